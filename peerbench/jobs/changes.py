@@ -1,0 +1,185 @@
+"""Keeping stored tables current as corrections and roster updates come in.
+
+A changed row keeps the time and number of the change that wrote it, and a voided event stays as a
+hidden row. A change applies only if it is newer than that. So batches may come in any order, and
+after a stop it is always safe to apply the same batch again.
+
+`merge_event_corrections` and `merge_roster_updates` each maintain one table. A store that holds the
+mart is maintained by `refresh_mart`, which keeps its tables consistent with each other.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from peerbench.jobs.build import store_part
+from peerbench.operators.changes import newer_changes
+from peerbench.operators.frames import stack
+from peerbench.operators.joins import flag_orphans, lookup
+from peerbench.parallel import side_by_side
+from peerbench.plans import mart
+from peerbench.plans.dimensions import LEARNER_COLUMNS, learner_dimension
+from peerbench.plans.fact import FACT_COLUMNS
+from peerbench.plans.model import FACT, MART, Model
+from peerbench.plans.staging import stage_events, stage_learners
+from peerbench.scratch import checkpoint
+from peerbench.sources.store import Draft, Store, Version
+
+EVENTS = "stg_assessment_events"
+LEARNERS = "dim_learner"
+STATUS_CHANGES = "mart_status_changes"
+REJECTED_CORRECTIONS = "rejected_corrections"
+REJECTED_UPDATES = "rejected_roster_updates"
+
+_CORRECTION_ORDER = ("changed_at", "change_id")
+_UPDATE_ORDER = ("changed_at", "update_id")
+_PERSONAL_FIELDS = ("first_name", "last_name", "email")
+
+
+def store_fact(model: Model, store: Store) -> Version:
+    """Store what `merge_event_corrections` starts from: the fact and its two lookups."""
+    return store_part(model, store, ("learner_lookup", "session_lookup"), (FACT,))
+
+
+def store_learners(model: Model, store: Store) -> Version:
+    """Store what `merge_roster_updates` starts from: the learner dimension."""
+    return store_part(model, store, (LEARNERS,))
+
+
+def store_mart(model: Model, store: Store) -> Version:
+    """Store the least that `refresh_mart` starts from. A whole model serves as well."""
+    return store_part(model, store, (EVENTS, "stg_competency_crosswalk", LEARNERS), (MART,))
+
+
+def merge_event_corrections(store: Store, corrections: DataFrame) -> Version:
+    """Insert, replace and delete rows of the stored fact. Only the changed rows are written."""
+    draft = _draft_without_mart(store)
+    flagged = Model.stored(draft).flag_events(_stage_corrections(draft, FACT, corrections))
+    _correct(draft, FACT, flagged.select(*FACT_COLUMNS, *_CORRECTION_ORDER, "is_void"), corrections)
+    return draft.commit()
+
+
+def corrected_fact(version: Version) -> DataFrame:
+    """The stored fact, with the `change_id` that wrote each row, if one did."""
+    return _with_columns(version[FACT], change_id="long").select(*FACT_COLUMNS, "change_id")
+
+
+def merge_roster_updates(store: Store, updates: DataFrame) -> Version:
+    """Replace and add rows of the stored learner dimension. Only the changed rows are written."""
+    draft = _draft_without_mart(store)
+    _update(draft, _updated_learners(draft, updates), updates)
+    return draft.commit()
+
+
+def current_learners(version: Version) -> DataFrame:
+    """The stored dimension, with how each learner has changed and by which update."""
+    learners = _with_columns(version[LEARNERS], change_kind="string", update_id="long")
+    return learners.fillna({"change_kind": "untouched"}).select(
+        *LEARNER_COLUMNS, "change_kind", "update_id"
+    )
+
+
+def refresh_mart(store: Store, corrections: DataFrame, updates: DataFrame) -> Version:
+    """Apply both kinds of change and publish the mart that a full rebuild would give.
+
+    Only the learners whom a change touches are averaged again, from events that are staged already;
+    the others keep their stored averages. Everyone is judged anew, because benchmarks move. The
+    pairs that were added, removed or changed status are appended to a log under the new version's
+    number. If the store holds the fact, it is flagged anew in the same version.
+    """
+    before = store.current()
+    draft = store.draft(before)
+    corrected = checkpoint(_stage_corrections(draft, EVENTS, corrections))
+    updated = checkpoint(_updated_learners(draft, updates))
+    _correct(draft, EVENTS, corrected, corrections)
+    _update(draft, updated, updates)
+
+    old = Model.stored(before)
+    new = Model({name: draft[name] for name in draft if name not in (FACT, MART)}, old.rules)
+    replaced = lookup(before[EVENTS], corrected, ["event_id"], "left_semi")
+    touched = checkpoint(
+        stack(rows.select("learner_id") for rows in (replaced, corrected, updated)).distinct()
+    )
+    their_events = lookup(new.stg_assessment_events, touched, ["learner_id"], "left_semi")
+    rescored = mart.pair_scores(mart.pair_totals(their_events, new.evidence_links), new.cohort_members)
+    kept = lookup(old.scored_pairs.select(rescored.columns), touched, ["learner_id"], "left_anti")
+
+    draft.write(MART, new.given(pair_scores=checkpoint(kept.union(rescored))).mart)
+    moves = _status_changes(before[MART], draft[MART])
+    draft.append(STATUS_CHANGES, moves.withColumn("version", F.lit(draft.number)))
+    if FACT in draft:
+        draft.write(FACT, new.fact)
+    return draft.commit()
+
+
+def refreshed_mart(version: Version) -> DataFrame:
+    """The mart that a refresh published, with each pair's `previous_status`; null for new pairs."""
+    moves = version[STATUS_CHANGES].where(F.col("version") == version.number)
+    moved = lookup(version[MART], moves.select(*mart.PAIR, "change", "previous_status"), mart.PAIR)
+    previous = F.nvl2("change", "previous_status", "monitor_status")
+    return moved.select(*mart.MART_COLUMNS, previous.alias("previous_status"))
+
+
+def _draft_without_mart(store: Store) -> Draft:
+    current = store.current()
+    if MART in current:
+        raise ValueError(f"This would leave the mart in {store.root} stale; use refresh_mart")
+    return store.draft(current)
+
+
+def _stage_corrections(draft: Draft, table: str, corrections: DataFrame) -> DataFrame:
+    winners = newer_changes(corrections, draft.with_deleted(table), "event_id", _CORRECTION_ORDER)
+    return stage_events(winners, Model.stored(draft).rules, keep=(*_CORRECTION_ORDER, "is_void"))
+
+
+def _correct(draft: Draft, table: str, patch: DataFrame, corrections: DataFrame) -> None:
+    rejected = corrections.where("event_id IS NULL").distinct()
+    _upsert_all(
+        draft,
+        (table, patch, ["event_id"], "is_void"),
+        (REJECTED_CORRECTIONS, rejected.withColumn("reason", F.lit("no_event_id")), ["change_id"]),
+    )
+
+
+def _updated_learners(draft: Draft, updates: DataFrame) -> DataFrame:
+    staged = stage_learners(updates, Model.stored(draft).rules, keep=_UPDATE_ORDER)
+    winners = newer_changes(
+        staged.drop(*_PERSONAL_FIELDS), draft[LEARNERS], "learner_id", _UPDATE_ORDER
+    )
+    exported = current_learners(draft).where("change_kind != 'inserted'").select("learner_id")
+    rows = learner_dimension(winners, keep=_UPDATE_ORDER)
+    kind = F.when(F.col("is_new"), "inserted").otherwise("replaced")
+    return flag_orphans(rows, exported, "learner_id", "is_new").select(
+        *rows.columns, kind.alias("change_kind")
+    )
+
+
+def _update(draft: Draft, patch: DataFrame, updates: DataFrame) -> None:
+    staged = stage_learners(updates, Model.stored(draft).rules, keep=_UPDATE_ORDER)
+    rejected = staged.where("learner_id IS NULL").drop(*_PERSONAL_FIELDS).distinct()
+    _upsert_all(
+        draft,
+        (LEARNERS, patch, ["learner_id"]),
+        (REJECTED_UPDATES, rejected.withColumn("reason", F.lit("no_learner_id")), ["update_id"]),
+    )
+
+
+def _upsert_all(draft: Draft, *upserts: tuple) -> None:
+    side_by_side(draft.store.spark, lambda arguments: draft.upsert(*arguments), upserts)
+
+
+def _status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    old = before.select(F.struct(*mart.PAIR).alias("pair"), F.col("monitor_status").alias("previous_status"))
+    new = after.select(F.struct(*mart.PAIR).alias("pair"), "monitor_status")
+    previous, status = F.col("previous_status"), F.col("monitor_status")
+    change = F.when(previous.isNull(), "added").when(status.isNull(), "removed").otherwise("changed")
+    return (
+        old.join(new, "pair", "full")
+        .where(~previous.eqNullSafe(status))
+        .select("pair.*", change.alias("change"), previous, status)
+    )
+
+
+def _with_columns(rows: DataFrame, **types: str) -> DataFrame:
+    """Add, as nulls, those columns that a table gets only with its first change."""
+    missing = {name: kind for name, kind in types.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
