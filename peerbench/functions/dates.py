@@ -22,10 +22,10 @@ class DateShape(NamedTuple):
     to_iso: str | None
 
 
-_YEAR = "(?!0000)([0-9]{4})"
-_MONTH_DAY = "([0-9]{1,2})/([0-9]{1,2})"
+_YEAR = r"(?!0000)(\d{4})"
+_MONTH_DAY = r"(\d\d?)/(\d\d?)"
 
-ISO = DateShape("%Y-%m-%d", whole_value(_YEAR + "-[0-9]{1,2}-[0-9]{1,2}"), None)
+ISO = DateShape("%Y-%m-%d", whole_value(_YEAR + r"-\d\d?-\d\d?"), None)
 
 # The ways assessment dates are written. Two-digit years run from 1969 to 2068.
 DATE_SHAPES = (

@@ -18,11 +18,11 @@ def normalize_prefixed_id(raw: Column, prefix: str, width: int = 4) -> Column:
     `7` and `lr-007` both give `LR0007`. Longer numbers are never cut, as that would merge people.
     """
     cleaned = F.replace(F.upper(trim(raw)), F.lit("-"), F.lit(""))
-    digits_follow = r"(?=[0-9]++\z)"
+    digits_follow = r"(?=\d++\z)"
     overpadded = F.regexp_replace(cleaned, rf"\A(?:{prefix})?{digits_follow}", prefix + "0" * width)
-    spare_zeros = rf"\A{prefix}{digits_follow}0*(?=[0-9]{{{width}}})"
+    spare_zeros = rf"\A{prefix}{digits_follow}0*(?=\d{{{width}}})"
     # Most ids arrive in their final form, and one match is much cheaper than the rewrite.
-    is_final = raw.rlike(rf"\A{prefix}[1-9][0-9]{{{width - 1},}}+\z")
+    is_final = raw.rlike(rf"\A{prefix}[1-9]\d{{{width - 1},}}\z")
     return F.when(is_final, raw).when(
         cleaned != "", F.regexp_replace(overpadded, spare_zeros, prefix)
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from peerbench.functions.text import is_blank, trim, whole_value
 from peerbench.labels import ScoreClass
 
-_INTEGER = whole_value("[+-]?[0-9]++")
-_DECIMAL = whole_value(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
+_INTEGER = whole_value(r"[+-]?\d+")
+_DECIMAL = whole_value(r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?")
 
 DECIMALS = 9
 
@@ -24,7 +24,9 @@ def parse_number(text: Column) -> Column:
 
     A plain cast would also accept `NaN`, `Infinity`, `1d` and hexadecimal.
     """
-    number = F.when(text.rlike(_DECIMAL), trim(text).try_cast("double"))
+    # Most values are bare digits, which need neither the full pattern nor trimming.
+    digits = F.when(text.rlike(r"\A\d+\z"), text).when(text.rlike(_DECIMAL), trim(text))
+    number = digits.try_cast("double")
     # Infinity minus itself is NaN, so a number that overflowed ends as null.
     return F.nanvl(number + (number - number), F.lit(None))
 
@@ -44,16 +46,20 @@ def settle(fraction: Column) -> Column:
     return F.signum(fraction) * F.floor(F.abs(fraction) * scale + 0.5) / scale + 0.0
 
 
+def is_mark(text: Column, *marks: str) -> Column:
+    """Whether a score is one of the letters that stand for a pass or a fail, in any case."""
+    return F.upper(trim(text)).isin(*map(str.upper, marks))
+
+
 def classify_score(
     score_text: Column, max_text: Column, score: Column, maximum: Column, marks: Sequence[str]
 ) -> Column:
     """The `ScoreClass` of a result, from its raw texts and the numbers parsed from them.
 
     Faults of the score text come before faults of the maximum, and those before the range.
-    `marks` are the texts that stand for a pass or a fail, in any case.
     """
     unreadable_score = (
-        F.when(F.upper(trim(score_text)).isin(*map(str.upper, marks)), ScoreClass.PASS_FAIL)
+        F.when(is_mark(score_text, *marks), ScoreClass.PASS_FAIL)
         .when(is_blank(score_text), ScoreClass.MISSING)
         .otherwise(ScoreClass.NOT_A_NUMBER)
     )

@@ -38,7 +38,7 @@ def fold(text: Column) -> Column:
 
 def whole_value(pattern: str) -> str:
     """A regular expression for values that are `pattern` and nothing else but padding."""
-    return rf"\A{WHITESPACE_PATTERN}*+{pattern}{WHITESPACE_PATTERN}*+\z"
+    return rf"\A{WHITESPACE_PATTERN}*{pattern}{WHITESPACE_PATTERN}*\z"
 
 
 def relabel(value: Column, labels: Mapping) -> Column:

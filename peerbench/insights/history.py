@@ -11,7 +11,6 @@ from peerbench.insights.scenarios import Scenario, compare_scenarios
 from peerbench.operators.entities import count_rows
 from peerbench.operators.joins import identified
 from peerbench.plans import mart
-from peerbench.plans.fact import is_scorable
 from peerbench.plans.model import Model
 from peerbench.rules import Rules
 from peerbench.scratch import checkpoint
@@ -35,7 +34,7 @@ def monthly_snapshots(model: Model) -> DataFrame:
     so_far = [F.when(F.col("assessment_date") <= end, F.col("weight")) for end in ends]
     compared = compare_scenarios(
         model,
-        mart.weigh_by_domain(model.stg_assessment_events.where(is_scorable()), model.evidence_links),
+        model.weighed_events,
         [Scenario(weight, F.col("score_pct"), model.rules.min_events) for weight in so_far],
         [(max(month - 1, 0), month) for month in range(len(ends))],
         whole_grid=True,
@@ -78,7 +77,7 @@ def learner_score_trends(model: Model, min_dates: int = 3) -> DataFrame:
     }
 
     # The same daily totals give the trend and the status, so the events are read once.
-    daily = mart.pair_totals(model.stg_assessment_events, model.evidence_links, day)
+    daily = mart.pair_totals(model.weighed_events, day)
     totals = mart.add_totals(daily, **trend)
     scores = checkpoint(mart.pair_scores(totals, model.cohort_members, keep=list(trend)))
     trending = identified(scores, "competency_domain", "slope_per_30_days")

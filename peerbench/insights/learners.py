@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerbench.functions.identifiers import normalize_code
-from peerbench.labels import ScoreClass, Status
+from peerbench.functions.numbers import is_mark
+from peerbench.labels import Status
 from peerbench.operators.entities import count_rows
-from peerbench.operators.joins import identified, lookup
+from peerbench.operators.joins import lookup, measured
 from peerbench.operators.ranking import rank_fractions
 from peerbench.plans import mart
-from peerbench.plans.fact import is_active, is_in_window, is_scorable
+from peerbench.plans.fact import is_active, is_in_window
 from peerbench.plans.model import Model
+from peerbench.plans.staging import read_dates
 from peerbench.rules import DEFAULT_RULES, Rules
 
 _EVIDENCE_FIELDS = (
@@ -29,12 +30,12 @@ def pass_fail_summary(model: Model) -> DataFrame:
     The indicator leaves these results out. A fail outweighs a pass on the same day.
     """
     rules = model.rules
-    day, failed = F.col("assessment_date"), F.col("failed")
+    day, score = F.col("assessment_date"), F.col("score_raw")
+    failed = is_mark(score, rules.fail_mark)
+    attestations = model.keyed_events.where(is_mark(score, rules.pass_mark, rules.fail_mark))
     marks = (
-        model.stg_assessment_events.where(
-            (F.col("score_quality_status") == ScoreClass.PASS_FAIL) & is_in_window()
-        )
-        .withColumn("failed", normalize_code(F.col("score_raw")) == rules.fail_mark.upper())
+        read_dates(attestations, rules)
+        .where(is_in_window())
         .groupBy("learner_id")
         .agg(
             F.count_if(~failed).alias("pass_count"),
@@ -74,12 +75,11 @@ def learner_review_packets(model: Model) -> DataFrame:
         )
     )
 
-    linked = mart.weigh_by_domain(
-        model.stg_assessment_events.where(is_scorable()), model.evidence_links
-    )
-    entries = F.sort_array(F.collect_list(F.struct(F.struct(*_EVIDENCE_FIELDS).alias("row"), "copies")))
+    monitored = measured(model.scored_pairs.where(is_monitor).select(*mart.PAIR))
+    counted = F.struct(F.struct(*_EVIDENCE_FIELDS).alias("row"), "copies")
+    entries = F.sort_array(F.collect_list(counted))
     evidence = (
-        lookup(linked, model.scored_pairs.where(is_monitor), mart.PAIR, "left_semi")
+        lookup(model.weighed_events, monitored, mart.PAIR, "left_semi")
         .groupBy("learner_id", *_EVIDENCE_FIELDS)
         .agg(F.sum("weight").cast("int").alias("copies"))
         .groupBy("learner_id")

@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.functions.numbers import settle
-from peerbench.labels import ScoreClass, Status
 from peerbench.insights.scenarios import Scenario, compare_scenarios
+from peerbench.labels import ScoreClass, Status
 from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import constant_rows, stack
-from peerbench.operators.joins import broadcast_if_small, flag_orphans, lookup
+from peerbench.operators.joins import flag_orphans, lookup, measured
 from peerbench.plans import mart
 from peerbench.plans.fact import has_valid_score, is_in_window, is_scorable
 from peerbench.plans.model import Model
 from peerbench.plans.staging import stage_distinct_events
 from peerbench.reports.signals import monitor_learners, pairs_with
 from peerbench.rules import DEFAULT_RULES, Rules
-from peerbench.scratch import checkpoint
 
 
 def threshold_sensitivity(
@@ -33,7 +32,7 @@ def threshold_sensitivity(
     minimums = list(dict.fromkeys([model.rules.min_events, *min_events]))
     compared = compare_scenarios(
         model,
-        mart.weigh_by_domain(model.stg_assessment_events.where(is_scorable()), model.evidence_links),
+        model.weighed_events,
         [Scenario(F.col("weight"), F.col("score_pct"), minimum) for minimum in minimums],
         [(0, minimums.index(minimum)) for minimum in min_events],
     )
@@ -43,9 +42,13 @@ def threshold_sensitivity(
     judged = compared.withColumn(
         "threshold_points", F.explode(F.lit(list(threshold_points)))
     ).withColumn("monitor_status", status)
+    # These rows count nothing; they keep a setting in the result when no pair has evidence.
     settings = constant_rows(
         judged.sparkSession,
-        [{"threshold_points": t, "min_events": m} for t, m in product(threshold_points, min_events)],
+        [
+            {"threshold_points": points, "min_events": minimum}
+            for points, minimum in product(threshold_points, min_events)
+        ],
     )
     return (
         stack([judged, settings])
@@ -127,13 +130,13 @@ def benchmark_mean_vs_median(scored_pairs: DataFrame, rules: Rules = DEFAULT_RUL
     """For every trusted benchmark, the signals against the median and against the mean."""
     average = F.col("learner_avg_score_pct")
     peers = scored_pairs.where(mart.has_status(Status.MONITOR, Status.ON_TRACK, Status.STRENGTH))
-    means = checkpoint(peers.groupBy(*mart.PEER_GROUP).agg(F.avg(average).alias("mean_score_pct")))
+    means = measured(peers.groupBy(*mart.PEER_GROUP).agg(F.avg(average).alias("mean_score_pct")))
     verdicts = {
         "median": F.col("monitor_status"),
         "mean": mart.signal(settle(average - F.col("mean_score_pct")), rules.gap_threshold),
     }
     return (
-        lookup(peers, broadcast_if_small(means), mart.PEER_GROUP, "inner")
+        lookup(peers, means, mart.PEER_GROUP, "inner")
         .withColumns(verdicts)
         .groupBy(
             *mart.PEER_GROUP,

@@ -29,27 +29,27 @@ class Scenario:
 
 def compare_scenarios(
     model: Model,
-    linked_events: DataFrame,
+    weighed: DataFrame,
     scenarios: Sequence[Scenario],
     comparisons: Sequence[tuple[int, int]],
     whole_grid: bool = False,
 ) -> DataFrame:
-    """Judge every pair under both scenarios of each comparison, each with its own benchmarks.
+    """Every pair's status under both scenarios of each comparison, each with its own benchmarks.
 
     A pair's totals for all scenarios share one row until the end, so no mart is joined to another.
 
     Args:
         model: Supplies the cohort members, the grid and the rules.
-        linked_events: Rows of `mart.weigh_by_domain`.
+        weighed: Rows of `mart.weigh_by_domain`.
         scenarios: The variants to work out.
         comparisons: Positions in `scenarios`, as (before, after).
-        whole_grid: Whether to include the pairs that have no row in `linked_events`.
+        whole_grid: Whether to include the pairs that have no row in `weighed`.
 
     Returns:
         One row per pair and comparison: `comparison`, a position in `comparisons`; the mart's
         columns under the second scenario; and `before_count`, `before_gap` and `before_status`.
     """
-    pairs = checkpoint(mart.of_members(_totals(linked_events, scenarios), model.cohort_members))
+    pairs = checkpoint(mart.of_members(_totals(weighed, scenarios), model.cohort_members))
 
     def standing(index: int) -> dict[str, Column]:
         return {
@@ -65,7 +65,7 @@ def compare_scenarios(
         mart.peer_benchmarks(standings.where("valid_event_count >= min_events"), group)
     )
 
-    def judge(rows: DataFrame, side: str) -> DataFrame:
+    def with_status(rows: DataFrame, side: str) -> DataFrame:
         named = rows.withColumnsRenamed({f"{side}_{name}": name for name in standing(0)})
         rules = model.rules
         status = mart.progression_status(F.col("min_events"), rules.min_peers, rules.gap_threshold)
@@ -85,7 +85,7 @@ def compare_scenarios(
         else pairs.where("competency_domain IS NOT NULL")
     )
     cell = ("learner_id", *mart.PEER_GROUP)
-    judged_once = judge(cells.select(*cell, sides), "before").select(
+    halfway = with_status(cells.select(*cell, sides), "before").select(
         *cell,
         "comparison",
         *(f"after_{name}" for name in standing(0)),
@@ -93,13 +93,13 @@ def compare_scenarios(
         F.col("gap_from_cohort_median_pct").alias("before_gap"),
         F.col("monitor_status").alias("before_status"),
     )
-    return judge(judged_once, "after").drop("scenario")
+    return with_status(halfway, "after").drop("scenario")
 
 
-def _totals(linked_events: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
+def _totals(weighed: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
     figures = []
     for index, scenario in enumerate(scenarios):
         count = F.sum(scenario.weight)
         average = F.try_divide(F.sum(scenario.weight * scenario.score), count)
         figures += [count.alias(f"count_{index}"), average.alias(f"average_{index}")]
-    return linked_events.groupBy(*mart.PAIR).agg(*figures)
+    return weighed.groupBy(*mart.PAIR).agg(*figures)

@@ -9,19 +9,24 @@ scenarios AS (
         threshold_points / 100 AS threshold
     FROM settings
 ),
-counted AS (SELECT unnest((SELECT list(scenario) FROM scenarios)) AS scenario, * FROM {{evidence}}),
-marts AS {{scenario_marts}}
+counted AS (SELECT scenario, e.* FROM {{evidence}} e, scenarios),
+marts AS (
+    SELECT
+        *,
+        max(if(scenario = '10/2', monitor_status, NULL))
+            OVER (PARTITION BY learner_id, competency_domain) AS usual_status
+    FROM {{scenario_marts}}
+)
 SELECT
     threshold_points,
     min_events,
-    count(*) FILTER (m.monitor_status = 'monitor') AS monitor_pairs,
-    count(*) FILTER (m.monitor_status = 'strength') AS strength_pairs,
-    count(*) FILTER (m.monitor_status = 'on_track') AS on_track_pairs,
-    count(*) FILTER (m.monitor_status = 'limited_evidence') AS limited_evidence_pairs,
-    count(*) FILTER (m.monitor_status = 'limited_benchmark') AS limited_benchmark_pairs,
-    count(DISTINCT learner_id) FILTER (m.monitor_status = 'monitor') AS monitor_learners,
-    count(*) FILTER (m.monitor_status <> usual.monitor_status) AS changed_pairs
+    count(*) FILTER (monitor_status = 'monitor') AS monitor_pairs,
+    count(*) FILTER (monitor_status = 'strength') AS strength_pairs,
+    count(*) FILTER (monitor_status = 'on_track') AS on_track_pairs,
+    count(*) FILTER (monitor_status = 'limited_evidence') AS limited_evidence_pairs,
+    count(*) FILTER (monitor_status = 'limited_benchmark') AS limited_benchmark_pairs,
+    count(DISTINCT learner_id) FILTER (monitor_status = 'monitor') AS monitor_learners,
+    count(*) FILTER (monitor_status <> usual_status) AS changed_pairs
 FROM scenarios
-LEFT JOIN marts m USING (scenario)
-LEFT JOIN (FROM marts WHERE scenario = '10/2') usual USING (learner_id, competency_domain)
+LEFT JOIN marts USING (scenario)
 GROUP BY ALL

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerbench.jobs.build import store_part
 from peerbench.operators.changes import newer_changes
 from peerbench.operators.frames import stack
-from peerbench.operators.joins import flag_orphans, lookup
+from peerbench.operators.joins import broadcast_if_small, flag_orphans, lookup, measured
 from peerbench.parallel import side_by_side
 from peerbench.plans import mart
 from peerbench.plans.dimensions import LEARNER_COLUMNS, learner_dimension
@@ -95,26 +95,32 @@ def refresh_mart(store: Store, corrections: DataFrame, updates: DataFrame) -> Ve
 
     old = Model.stored(before)
     new = Model({name: draft[name] for name in draft if name not in (FACT, MART)}, old.rules)
-    replaced = lookup(before[EVENTS], corrected, ["event_id"], "left_semi")
-    touched = checkpoint(
+    corrected_ids = broadcast_if_small(corrected.select("event_id"))
+    replaced = lookup(before[EVENTS], corrected_ids, ["event_id"], "left_semi")
+    touched = measured(
         stack(rows.select("learner_id") for rows in (replaced, corrected, updated)).distinct()
     )
     their_events = lookup(new.stg_assessment_events, touched, ["learner_id"], "left_semi")
-    rescored = mart.pair_scores(mart.pair_totals(their_events, new.evidence_links), new.cohort_members)
+    their_totals = new.given(stg_assessment_events=their_events).pair_totals
+    rescored = mart.pair_scores(their_totals, new.cohort_members)
     kept = lookup(old.scored_pairs.select(rescored.columns), touched, ["learner_id"], "left_anti")
 
     draft.write(MART, new.given(pair_scores=checkpoint(kept.union(rescored))).mart)
-    moves = _status_changes(before[MART], draft[MART])
+    moves = _compare_marts(before[MART], draft[MART])
     draft.append(STATUS_CHANGES, moves.withColumn("version", F.lit(draft.number)))
     if FACT in draft:
         draft.write(FACT, new.fact)
     return draft.commit()
 
 
+def status_changes(version: Version) -> DataFrame:
+    """The pairs that the refresh behind a version `added`, `removed` or `changed` in status."""
+    return version[STATUS_CHANGES].where(F.col("version") == version.number).drop("version")
+
+
 def refreshed_mart(version: Version) -> DataFrame:
     """The mart that a refresh published, with each pair's `previous_status`; null for new pairs."""
-    moves = version[STATUS_CHANGES].where(F.col("version") == version.number)
-    moved = lookup(version[MART], moves.select(*mart.PAIR, "change", "previous_status"), mart.PAIR)
+    moved = lookup(version[MART], status_changes(version).drop("monitor_status"), mart.PAIR)
     previous = F.nvl2("change", "previous_status", "monitor_status")
     return moved.select(*mart.MART_COLUMNS, previous.alias("previous_status"))
 
@@ -167,11 +173,14 @@ def _upsert_all(draft: Draft, *upserts: tuple) -> None:
     side_by_side(draft.store.spark, lambda arguments: draft.upsert(*arguments), upserts)
 
 
-def _status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    old = before.select(F.struct(*mart.PAIR).alias("pair"), F.col("monitor_status").alias("previous_status"))
-    new = after.select(F.struct(*mart.PAIR).alias("pair"), "monitor_status")
+def _compare_marts(before: DataFrame, after: DataFrame) -> DataFrame:
     previous, status = F.col("previous_status"), F.col("monitor_status")
-    change = F.when(previous.isNull(), "added").when(status.isNull(), "removed").otherwise("changed")
+    # Inside a struct, a null id or domain equals null.
+    pair = F.struct(*mart.PAIR).alias("pair")
+    old, new = before.select(pair, status.alias("previous_status")), after.select(pair, status)
+    change = (
+        F.when(previous.isNull(), "added").when(status.isNull(), "removed").otherwise("changed")
+    )
     return (
         old.join(new, "pair", "full")
         .where(~previous.eqNullSafe(status))

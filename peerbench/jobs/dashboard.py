@@ -43,13 +43,16 @@ def refresh_dashboard(
 def dashboard_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Every figure of the stored reports in one long table, by `section`, `item` and `detail`."""
     signal_counts = reports["follow_up"].agg(
-        *(F.count_if(has_status(status)).alias(status) for status in (Status.MONITOR, Status.STRENGTH))
+        *(F.count_if(has_status(kind)).alias(kind) for kind in (Status.MONITOR, Status.STRENGTH))
     )
     tables = {**reports, "follow_up": signal_counts}
     status, cohort = F.col("monitor_status"), F.col("cohort_year")
     figures = {
         "kpi": [_figure(name, name) for name in tables["kpi"].columns],
-        "status": [_figure("row_count", status, "pairs"), _figure("learner_count", status, "learners")],
+        "status": [
+            _figure("row_count", status, "pairs"),
+            _figure("learner_count", status, "learners"),
+        ],
         "domain": [_figure("row_count", F.col("competency_domain"), status)],
         "follow_up": [_figure(name, name) for name in signal_counts.columns],
         "quality": [_figure("event_count", F.col("score_quality_status"))],

@@ -87,7 +87,9 @@ def _session_tests(model: Model) -> _Suite:
     sessions = model.dim_session.join(spellings, "session_id")
     return _Suite(
         checked=model.dim_session,
-        examined=attach_link_counts(sessions, model.stg_competency_crosswalk, "session_id", "links"),
+        examined=attach_link_counts(
+            sessions, model.stg_competency_crosswalk, "session_id", "links"
+        ),
         fails={
             "missing_crosswalks": F.col("links") == 0,
             "duplicate_session_metadata": F.col("has_metadata_conflict"),

@@ -1,8 +1,12 @@
 WITH declared AS (
-    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INTEGER AS position
+    SELECT
+        table_name,
+        unnest(names) AS column_name,
+        generate_subscripts(names, 1)::INTEGER AS position
     FROM (VALUES
         ('raw_learners', [
-            'learner_id', 'first_name', 'last_name', 'cohort', 'matriculation_year', 'email', 'status'
+            'learner_id', 'first_name', 'last_name', 'cohort', 'matriculation_year', 'email',
+            'status'
         ]),
         ('raw_curricular_experiences', [
             'session_id', 'session_title', 'block', 'delivery_date', 'modality'

@@ -2,12 +2,14 @@ WITH kpis AS {{headline_kpis}},
 figures (section, item, detail, value) AS (
     SELECT 'kpi', name, NULL, value::DOUBLE FROM (UNPIVOT kpis ON COLUMNS(*))
     UNION ALL
-    SELECT 'status', monitor_status, unnest(['pairs', 'learners']), unnest([row_count, learner_count])
+    SELECT
+        'status', monitor_status, unnest(['pairs', 'learners']), unnest([row_count, learner_count])
     FROM {{status_distribution}}
     UNION ALL
     SELECT 'domain', * FROM {{domain_status_counts}}
     UNION ALL
-    SELECT 'follow_up', unnest(['monitor', 'strength']), NULL, unnest([monitor_pairs, strength_pairs])
+    SELECT
+        'follow_up', unnest(['monitor', 'strength']), NULL, unnest([monitor_pairs, strength_pairs])
     FROM kpis
     UNION ALL
     SELECT 'quality', score_quality_status, NULL, event_count FROM {{score_quality_counts}}

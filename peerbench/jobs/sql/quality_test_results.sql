@@ -12,4 +12,5 @@ tests (test_name, checked_rows, failed_rows) AS (
     SELECT 'duplicate_session_metadata', count(*), count(*) FILTER (has_metadata_conflict)
     FROM sessions
 )
-SELECT *, failed_rows / nullif(checked_rows, 0) AS failed_share, failed_rows = 0 AS passed FROM tests
+SELECT *, failed_rows / nullif(checked_rows, 0) AS failed_share, failed_rows = 0 AS passed
+FROM tests

@@ -12,7 +12,7 @@ from peerbench.functions.dates import date_literal
 from peerbench.labels import Status
 from peerbench.learning.holdout import is_test, is_train, split_by
 from peerbench.operators.frames import named
-from peerbench.operators.joins import broadcast_if_small, identified, lookup
+from peerbench.operators.joins import identified, lookup, measured
 from peerbench.plans import mart
 from peerbench.plans.model import Model
 from peerbench.scratch import checkpoint
@@ -37,8 +37,7 @@ def early_pairs(model: Model, cutoff: date | None = None) -> DataFrame:
     cutoff = cutoff or date(model.rules.window_start.year + 1, 1, 1)
     early = F.when(F.col("assessment_date") < date_literal(cutoff), F.col("weight"))
     totals = mart.pair_totals(
-        model.stg_assessment_events,
-        model.evidence_links,
+        model.weighed_events,
         early_event_count=F.sum(early),
         early_avg_score_pct=F.sum(early * F.col("score_pct")) / F.sum(early),
     )
@@ -95,7 +94,7 @@ def risk_quality(risks: DataFrame) -> DataFrame:
 def _describe(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
     """Add the features, which draw on early evidence and cohort years only, and name them."""
     count, average = F.col("early_event_count"), F.col("early_avg_score_pct")
-    groups = checkpoint(
+    groups = measured(
         pairs.groupBy(*mart.PEER_GROUP).agg(
             F.count("*").alias("group_pairs"),
             F.avg(count).alias("group_count"),
@@ -117,5 +116,5 @@ def _describe(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
         "group_evidence": F.log("group_count") / count,
         "group_smallness": 1 / F.col("group_pairs"),
     }
-    placed = lookup(pairs, broadcast_if_small(groups), mart.PEER_GROUP, "inner")
+    placed = lookup(pairs, groups, mart.PEER_GROUP, "inner")
     return placed.select(*pairs.columns, *named(features)), list(features)

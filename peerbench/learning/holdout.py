@@ -8,7 +8,7 @@ TEST = "test"
 
 
 def split_by(key: str) -> Column:
-    """`test` for ids that end in 0 or 1, about a fifth, else `train`. It never changes for an id."""
+    """`test` for ids that end in 0 or 1, about a fifth, else `train`."""
     return F.when(F.right(key, F.lit(1)).isin("0", "1"), TEST).otherwise(TRAIN)
 
 

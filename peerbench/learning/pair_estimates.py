@@ -42,11 +42,11 @@ def estimate_pair_scores(pairs: DataFrame, domains: tuple[str, ...]) -> DataFram
     offset = F.col("learner_avg_score_pct") - F.col("level")
     # At most 100 cohorts times the listed domains.
     levelled = lookup(pairs, F.broadcast(_cohort_levels(pairs)), mart.PEER_GROUP, "inner")
-    described = checkpoint(levelled.withColumn("elsewhere", _elsewhere(offset, domains))).withColumn(
-        "features", array_to_vector(_in_own_block(F.col("elsewhere"), domains))
-    )
+    compared = checkpoint(levelled.withColumn("elsewhere", _elsewhere(offset, domains)))
+    features = array_to_vector(_in_own_block(F.col("elsewhere"), domains))
+    described = compared.withColumns({"features": features, "label": offset})
 
-    train = described.where(is_train() & offset.isNotNull()).select("features", offset.alias("label"))
+    train = identified(described.where(is_train()), "label")
     if train.where("label != 0").isEmpty():
         predicted = described.withColumn("prediction", F.lit(0.0))
     else:
@@ -64,7 +64,7 @@ def estimate_pair_scores(pairs: DataFrame, domains: tuple[str, ...]) -> DataFram
 
 
 def estimate_quality(estimates: DataFrame) -> DataFrame:
-    """One row on the scored test rows: the estimates' error, and that of the domain's train mean."""
+    """One row on the scored test rows: the estimates' error, and that of the domains' means."""
     actual = F.col("learner_avg_score_pct")
     held_out = F.when(is_test(), actual)
     domains = estimates.groupBy("competency_domain").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.operators.frames import one_row_each
+from peerbench.operators.ranking import number_rows
 from peerbench.plans.mart import is_peer
 from peerbench.plans.model import Model
 from peerbench.rules import DEFAULT_RULES, Rules
@@ -18,14 +19,9 @@ CENTRES = "segment_centres"
 
 def publish_segments(model: Model, store: Store, segments: int = 4) -> Version:
     """Store each learner's segment, and each segment's size and centre by domain."""
-    members, centres = segment_learners(gap_vectors(model.scored_pairs, model.rules), segments)
-    by_domain = one_row_each(
-        {"competency_domain": name, "centre_gap": F.col("centre")[index]}
-        for index, name in enumerate(model.rules.domains)
-    )
-    return store.publish(
-        {MEMBERS: members, CENTRES: centres.select("segment", "learner_count", by_domain)}
-    )
+    vectors = gap_vectors(model.scored_pairs, model.rules)
+    members, centres = segment_learners(vectors, model.rules.domains, segments)
+    return store.publish({MEMBERS: members, CENTRES: centres})
 
 
 def gap_vectors(scored_pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -40,33 +36,36 @@ def gap_vectors(scored_pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 
 def segment_learners(
-    vectors: DataFrame, segments: int = 4, seed: int = 0
+    vectors: DataFrame, domains: tuple[str, ...], segments: int = 4, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster `gap_vectors` by k-means, numbering the segments from the largest.
 
     Returns:
-        The learners with their `segment` and their `distance` from its centre, and the segments
-        with their `learner_count` and `centre`.
+        The learners with their `segment` and their `distance` from its centre, and one row per
+        segment and domain with the segment's `learner_count` and its `centre_gap`.
     """
     clustered = _cluster(checkpoint(vectors), segments, seed)
-    width = clustered.select(F.size("gaps")).first()
-    centre = F.array(*(F.avg(F.col("gaps")[index]) for index in range(width[0] if width else 1)))
-    # One row per segment.
+    axes = range(len(domains))
+    centre = F.array(*(F.avg(F.col("gaps")[axis]) for axis in axes))
     clusters = clustered.groupBy("cluster").agg(
-        F.count("*").alias("learner_count"), F.min("learner_id").alias("first"), centre.alias("centre")
+        F.count("*").alias("learner_count"),
+        F.min("learner_id").alias("first_member"),
+        centre.alias("centre"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("learner_count"), "first", "cluster", "learner_count", "centre")))
-    centres = checkpoint(
-        clusters.agg(in_order.alias("in_order"))
-        .select(F.posexplode("in_order"))
-        .select((F.col("pos") + 1).alias("segment"), "col.cluster", "col.learner_count", "col.centre")
+    numbered = number_rows(clusters, F.desc("learner_count"), "first_member").withColumn(
+        "segment", F.col("position").cast("int")
     )
-    squares = F.zip_with("gaps", "centre", lambda gap, middle: (gap - middle) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    members = clustered.join(F.broadcast(centres), "cluster").select(
-        "learner_id", "compared_domains", "segment", distance.alias("distance")
+
+    squares = ((F.col("gaps")[axis] - F.col("centre")[axis]) ** 2 for axis in axes)
+    # One row per segment.
+    members = clustered.join(F.broadcast(numbered), "cluster").select(
+        "learner_id", "compared_domains", "segment", F.sqrt(sum(squares)).alias("distance")
+    )
+    by_domain = one_row_each(
+        {"competency_domain": name, "centre_gap": F.col("centre")[axis]}
+        for axis, name in enumerate(domains)
     )
-    return members, centres.drop("cluster")
+    return members, numbered.select("segment", "learner_count", by_domain)
 
 
 def _cluster(vectors: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -74,14 +73,19 @@ def _cluster(vectors: DataFrame, segments: int, seed: int) -> DataFrame:
     if vectors.isEmpty():
         return vectors.withColumn("cluster", F.lit(0))
     points = vectors.withColumn("features", array_to_vector("gaps"))
-    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster").fit(points)
+    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster")
+    fitted = kmeans.fit(points)
     clustered = fitted.transform(points).drop("features")
 
-    # When few vectors differ, seeding by sample can miss some. Each then opens a cluster of its own.
+    # When few vectors differ, the sampled seeds can miss some. These then open their own clusters.
     found = sum(size > 0 for size in fitted.summary.clusterSizes)
     for spare in range(segments, 2 * segments - found):
-        ends = clustered.groupBy("cluster").agg(F.min("gaps").alias("low"), F.max("gaps").alias("high"))
-        outlier = ends.where("low != high").agg(F.max("high")).first()[0]
+        mixed = (
+            clustered.groupBy("cluster")
+            .agg(F.min("gaps").alias("low"), F.max("gaps").alias("high"))
+            .where("low != high")
+        )
+        outlier = mixed.agg(F.max("high")).first()[0]
         if outlier is None:
             break
         moved = F.when(F.col("gaps") == F.lit(outlier), spare).otherwise(F.col("cluster"))

@@ -1,13 +1,17 @@
-"""Suggesting a competency for unmapped sessions from their titles, for faculty to confirm."""
+"""Suggesting a competency for unmapped sessions from their titles, for faculty to confirm.
+
+The model is naive Bayes over the terms that a chi-squared test ties to a domain. It is itself a
+table, one row per term, so the vocabulary can be of any size.
+"""
+
+import math
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerbench.functions.text import null_to_empty, relabel, trim
+from peerbench.functions.text import null_to_empty, trim
 from peerbench.learning.holdout import is_test, is_train, split_by
+from peerbench.operators.joins import lookup, measured
 from peerbench.plans.model import Model
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
@@ -19,8 +23,8 @@ QUALITY = "suggestion_quality"
 
 UNMAPPED = "unmapped"
 
-# Terms are hashed into this many features, which fixes the size of the model.
-_FEATURES = 2**15
+# Each term counts this many imagined sessions that are spread over the domains like all others.
+_PRIOR_SESSIONS = 3
 
 
 def publish_suggestions(model: Model, store: Store) -> Version:
@@ -31,23 +35,15 @@ def publish_suggestions(model: Model, store: Store) -> Version:
         suggest_session_domains(model.dim_session, model.stg_competency_crosswalk, model.rules),
     )
     suggestions = draft[SUGGESTIONS]
-    unmapped = suggestions.where(F.col("split") == UNMAPPED)
-    draft.write_all(
-        {
-            TO_CONFIRM: unmapped.drop("split", "known_domains"),
-            QUALITY: suggestion_quality(suggestions),
-        }
-    )
+    unmapped = suggestions.where(F.col("split") == UNMAPPED).drop("split", "known_domains")
+    draft.write_all({TO_CONFIRM: unmapped, QUALITY: suggestion_quality(suggestions)})
     return draft.commit()
 
 
 def suggest_session_domains(
     sessions: DataFrame, links: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The likeliest domain of every session, by naive Bayes over its title, block and modality.
-
-    A session with several domains is an example of each, at a share of its weight.
-    """
+    """The likeliest domain of every session and its probability; null without a train session."""
     known = (
         links.where(F.col("competency_domain").isin(*rules.domains))
         .groupBy("session_id")
@@ -63,24 +59,33 @@ def suggest_session_domains(
             _terms().alias("terms"),
         )
     )
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES).transform(described)
-    examples = hashed.where(is_train()).select(
-        "features",
-        (1 / F.size("known_domains")).alias("weight"),
-        F.explode("known_domains").alias("domain"),
-    )
+    listed, train = described.drop("terms"), described.where(is_train())
+
+    shares = train.agg(*(F.avg(_share(domain)) for domain in rules.domains)).first()
+    priors = {domain: share for domain, share in zip(rules.domains, shares) if share}
+    if not priors:
+        nothing = F.lit(None)
+        return listed.withColumns(
+            {"suggested_domain": nothing.cast("string"), "confidence": nothing.cast("double")}
+        )
 
-    seen = sorted(examples.agg(F.collect_set("domain")).first()[0])
-    suggestion = {"suggested_domain": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-    if seen:
-        label = relabel(F.col("domain"), {name: float(index) for index, name in enumerate(seen)})
-        fitted = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(examples.withColumn("label", label))
-        hashed = fitted.transform(hashed)
-        suggestion = {
-            "suggested_domain": F.lit(seen)[F.col("prediction").cast("int")],
-            "confidence": F.array_max(vector_to_array("probability")),
-        }
-    return hashed.withColumns(suggestion).select(*described.drop("terms").columns, *suggestion)
+    mentions = described.select("session_id", F.explode("terms").alias("term"))
+    hints = (
+        lookup(mentions, measured(_term_hints(train, priors)), ["term"], "inner")
+        .groupBy("session_id")
+        .agg(F.array(*(F.sum(F.col("hints")[i]) for i in range(len(priors)))).alias("hints"))
+    )
+    log_odds = [
+        math.log(prior) + F.coalesce(F.col("hints")[index], F.lit(0.0))
+        for index, prior in enumerate(priors.values())
+    ]
+    best = F.array_max(F.array(*log_odds))
+    place = F.array_position(F.array(*log_odds), best).cast("int")
+    return listed.join(hints, "session_id", "left").select(
+        *listed.columns,
+        F.element_at(F.lit(list(priors)), place).alias("suggested_domain"),
+        (1 / sum(F.exp(odds - best) for odds in log_odds)).alias("confidence"),
+    )
 
 
 def suggestion_quality(suggestions: DataFrame) -> DataFrame:
@@ -91,14 +96,35 @@ def suggestion_quality(suggestions: DataFrame) -> DataFrame:
     )
 
 
-_SMOOTHING = 0.1
-
-
 def _terms() -> Column:
+    """The distinct words of a session's title, and its block and modality, whatever their case."""
     title = F.upper(null_to_empty(F.col("session_title")))
     words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}]+"), 0)
     settings = [
         F.concat(F.lit(f"{name}="), F.upper(trim(null_to_empty(F.col(name)))))
         for name in ("block", "modality")
     ]
-    return F.concat(words, F.array(*settings))
+    return F.array_union(words, F.array(*settings))
+
+
+def _share(domain: str) -> Column:
+    """How much of a mapped session belongs to a domain: its domains share it equally."""
+    return F.array_contains("known_domains", domain).cast("double") / F.size("known_domains")
+
+
+def _term_hints(train: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """For each telling term, what it adds to the log odds of each domain, in the priors' order."""
+    uses = F.count("*")
+    seen = [(F.sum(_share(domain)), prior) for domain, prior in priors.items()]
+    chi_squared = sum((count - uses * prior) ** 2 / (uses * prior) for count, prior in seen)
+    hints = [
+        F.log((count / prior + _PRIOR_SESSIONS) / (uses + _PRIOR_SESSIONS)) for count, prior in seen
+    ]
+    freedom = len(priors) - 1
+    beyond_chance = freedom + 2 * math.sqrt(2 * freedom)
+    return (
+        train.select("known_domains", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.array(*hints).alias("hints"), chi_squared.alias("chi_squared"))
+        .where(F.col("chi_squared") > beyond_chance)
+    )

@@ -9,7 +9,9 @@ from peerbench.operators.entities import latest_per_key
 from peerbench.operators.joins import identified, lookup
 
 
-def newer_changes(changes: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def newer_changes(
+    changes: DataFrame, stored: DataFrame, key: str, order: Sequence[str]
+) -> DataFrame:
     """For each key, the last of `changes` by `order`, if it comes after the stored row's.
 
     A stored row carries the `order` columns of the change that wrote it. Rows that no change has

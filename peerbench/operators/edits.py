@@ -1,33 +1,26 @@
 """Finding texts that are one edit apart, with an equi-join instead of comparing all pairs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNPLACED = 0
 
 
-def one_edit_apart(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Join rows whose texts differ by exactly one inserted, deleted or replaced character.
+def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of texts that differ by exactly one inserted, deleted or replaced character.
 
     Both sides are keyed by a place and by what remains of the text without that place, so every
     match is a true one and none is missed. A text of n characters makes n + 1 keys on the right and
-    3n + 1 on the left, so put the smaller table on the left. Each side's rows must be distinct.
+    3n + 1 on the left, so put the smaller table on the left.
 
     Args:
-        left: A table with the column `left_text`.
-        left_text: The text to compare on the left.
-        right: A table with the column `right_text`. It shares only `within` with `left`.
-        right_text: The text to compare on the right.
-        within: Columns that must be equal on both sides.
+        left: One column of distinct texts.
+        right: One column of distinct texts, under another name.
     """
-    ours, theirs, place = F.col(left_text), F.col(right_text), F.col("_place")
+    ours, theirs, place = map(F.col, (*left.columns, *right.columns, "_place"))
 
     def key(at: Column | int, rest: Column) -> Column:
-        return F.xxhash64(*within, F.lit(at), rest)
+        return F.xxhash64(F.lit(at), rest)
 
     def without_place(text: Column) -> Column:
         return F.overlay(text, F.lit(""), place, 1)
@@ -41,14 +34,13 @@ def one_edit_apart(
     offered = key(place, F.when(place == _UNPLACED, theirs).otherwise(without_place(theirs)))
 
     seekers = _each_place(left, 1, F.length(ours) + 1).select(
-        *left.columns, F.explode(sought).alias("_key")
-    )
-    offers = _each_place(right, _UNPLACED, F.length(theirs)).select(
-        *right.columns, offered.alias("_key")
+        ours, F.explode(sought).alias("_key")
     )
-    # The distance test drops equal texts and hash collisions.
+    offers = _each_place(right, _UNPLACED, F.length(theirs)).select(theirs, offered.alias("_key"))
+    # Spark's size estimate ignores how the keys multiply the rows, so it must not choose to
+    # broadcast. The distance test drops equal texts and hash collisions.
     return (
-        seekers.join(offers, ["_key", *within])
+        seekers.join(offers.hint("merge"), "_key")
         .where(F.levenshtein(ours, theirs, 1) == 1)
         .drop("_key")
         .distinct()

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+from peerbench.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 INLINE_LIMIT = 1000
@@ -48,12 +51,11 @@ def attach_link_counts(rows: DataFrame, links: DataFrame, key: str, name: str) -
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a checkpointed table of plain columns measures under the broadcast limit."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
-        F.lit(8 * len(table.columns) + 8).cast("long"),
-    )
+    """Whether a checkpointed table measures under the broadcast limit."""
+    row_bytes = F.lit(8 * len(table.columns) + 8).cast("long")
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType | BooleanType):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
@@ -66,21 +68,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def repeat_per_value(
-    rows: DataFrame, values: DataFrame, inline_limit: int = INLINE_LIMIT
-) -> DataFrame:
+def measured(table: DataFrame) -> DataFrame:
+    """Checkpoint a lookup table, and mark it for broadcast if it turns out to fit."""
+    return broadcast_if_small(checkpoint(table))
+
+
+def repeat_per_value(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Every row once for each row of `values`, a table of one column of distinct values.
 
-    Up to `inline_limit` values travel in the plan and cost no shuffle. More are packed into blocks
+    Up to `INLINE_LIMIT` values travel in the plan and cost no shuffle. More are packed into blocks
     of about that size, which the rows fetch by block number.
     """
     (field,) = values.schema
-    first = [value for (value,) in values.limit(inline_limit + 1).collect()]
-    if len(first) <= inline_limit:
+    first = [value for (value,) in values.limit(INLINE_LIMIT + 1).collect()]
+    if len(first) <= INLINE_LIMIT:
         listed = F.lit(first).cast(f"array<{field.dataType.simpleString()}>")
         return rows.withColumn(field.name, F.explode(listed))
 
-    block_count = math.ceil(values.count() / inline_limit)
+    block_count = math.ceil(values.count() / INLINE_LIMIT)
     blocks = values.groupBy(F.pmod(F.hash(field.name), F.lit(block_count)).alias("_block")).agg(
         F.collect_list(F.struct(field.name)).alias("_values")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from peerbench.operators.joins import broadcast_if_small, lookup
 from peerbench.scratch import checkpoint
 
-TASK_LIMIT = 100_000
+# The most rows of one group that a task is ever given.
+TASK_LIMIT = 500_000
 HISTOGRAM_CELLS = 4096
 
 
@@ -19,12 +20,11 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     count: str,
     weight: str | None = None,
-    task_limit: int = TASK_LIMIT,
 ) -> DataFrame:
     """One row per group, with linearly interpolated quantiles of its finite, non-null values.
 
     Spark's `percentile` holds a whole group in one task, so it gets only the groups of up to
-    `task_limit` rows. In larger ones each wanted rank is located by histograms, which shuffle
+    `TASK_LIMIT` rows. In larger ones each wanted rank is located by histograms, which shuffle
     counts instead of values.
 
     Args:
@@ -34,21 +34,20 @@ def exact_quantiles(
         quantiles: The probability for each result column.
         count: The result column for the number of values.
         weight: A column that tells how many equal values a row stands for.
-        task_limit: The most rows of one group that a task may be given.
     """
     values = rows.select(
         *keys,
         F.col(value).alias("_value"),
         (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight"),
     )
-    large = values.groupBy(*keys).agg(*_span()).where(F.col("_rows") > task_limit)
+    large = values.groupBy(*keys).agg(*_span()).where(F.col("_rows") > TASK_LIMIT)
     if large.isEmpty():
         return _within_tasks(values, keys, quantiles, count)
 
     large = checkpoint(large)
     in_small_groups = lookup(values, broadcast_if_small(large), keys, "left_anti")
     return _within_tasks(in_small_groups, keys, quantiles, count).unionByName(
-        _by_histograms(values, large, keys, quantiles, count, task_limit)
+        _by_histograms(values, large, keys, quantiles, count)
     )
 
 
@@ -77,7 +76,6 @@ def _by_histograms(
     keys: Sequence[str],
     quantiles: Mapping[str, float],
     count: str,
-    task_limit: int,
 ) -> DataFrame:
     """Search for the two ranks around each quantile until the range of each is a single value."""
     places = {name: (F.col(count) - 1) * share for name, share in quantiles.items()}
@@ -86,7 +84,7 @@ def _by_histograms(
         "*", F.lit(0).alias("_below"), F.explode(F.array_distinct(F.array(*ranks))).alias("_rank")
     )
     while not searches.where("_low < _high").isEmpty():
-        searches = checkpoint(_narrow(values, searches, keys, count, task_limit))
+        searches = checkpoint(_narrow(values, searches, keys, count))
 
     def interpolated(place: Column) -> Column:
         nearness = 1 - F.abs(F.col("_rank") - place)
@@ -97,12 +95,10 @@ def _by_histograms(
     )
 
 
-def _narrow(
-    values: DataFrame, searches: DataFrame, keys: Sequence[str], count: str, task_limit: int
-) -> DataFrame:
+def _narrow(values: DataFrame, searches: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Cut the range of every search into cells and keep the cell that holds its rank."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    cell = F.when(F.col("_rows") <= task_limit, value).otherwise(
+    cell = F.when(F.col("_rows") <= TASK_LIMIT, value).otherwise(
         F.floor(F.try_divide(value - low, high - low) * HISTOGRAM_CELLS)
     )
     cells = (

@@ -18,7 +18,7 @@ def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Sort the rows and put a `position` from 1 before them.
 
     The sorted slices are checkpointed, so their boundaries cannot move afterwards. Each then
-    numbers its own rows, starting after the slices before it; only one count per slice is collected.
+    numbers its own rows, starting after the slices before it. One count per slice is collected.
     """
     ordered = checkpoint(
         rows.orderBy(*order).withColumns(

@@ -16,10 +16,11 @@ def stratified_sample(
     The times of a row's copies can be produced in ascending order, so only rows whose first copy is
     among the winners are expanded, and by no more than `size` copies each.
     """
-    identity = F.to_json(F.struct(*content))
+    # The hash skips nulls, so which fields are null is hashed as well.
+    identity = F.xxhash64(F.lit(seed), *content, *(F.isnull(name) for name in content))
 
     def wait_for(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy, identity), 12) + 0.5) / 2.0**52
+        uniform = (F.shiftrightunsigned(F.xxhash64(identity, copy), 12) + 0.5) / 2.0**52
         return -F.log(uniform) / (F.col(copies) - copy + 1)
 
     def winners(runners: DataFrame, time: Column) -> DataFrame:

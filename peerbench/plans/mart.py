@@ -65,7 +65,8 @@ def coverage_grid(members: DataFrame, domains: DataFrame) -> DataFrame:
 def expand_events(events: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
     """The evidence, row by row: the columns of the staged event, a cohort year and a domain."""
     domains = identified(links, "session_id").select("session_id", "competency_domain")
-    return lookup(of_members(events.where(is_scorable()), members), domains, ["session_id"], "inner")
+    eligible = of_members(events.where(is_scorable()), members)
+    return lookup(eligible, domains, ["session_id"], "inner")
 
 
 def weigh_by_domain(events: DataFrame, links: DataFrame, *link_columns: str) -> DataFrame:
@@ -80,22 +81,16 @@ def weigh_by_domain(events: DataFrame, links: DataFrame, *link_columns: str) ->
     return lookup(events, weights, ["session_id"], "inner")
 
 
-def pair_totals(
-    events: DataFrame, links: DataFrame, *split_by: str | Column, **others: Column
-) -> DataFrame:
-    """`valid_event_count`, `score_sum` and any `others` aggregates of each pair's scorable events.
+def pair_totals(weighed: DataFrame, *split_by: str | Column, **others: Column) -> DataFrame:
+    """`valid_event_count`, `score_sum` and any `others` aggregates of each pair's weighed events.
 
     The roster is joined only afterwards, so the events are never shuffled by learner and a
     placeholder id with millions of results shrinks to a few rows.
     """
-    return (
-        weigh_by_domain(events.where(is_scorable()), links)
-        .groupBy(*PAIR, *split_by)
-        .agg(
-            F.sum("weight").alias("valid_event_count"),
-            F.sum(F.col("weight") * F.col("score_pct")).alias("score_sum"),
-            *named(others),
-        )
+    return weighed.groupBy(*PAIR, *split_by).agg(
+        F.sum("weight").alias("valid_event_count"),
+        F.sum(F.col("weight") * F.col("score_pct")).alias("score_sum"),
+        *named(others),
     )
 
 
@@ -149,7 +144,9 @@ def signal(gap: Column, threshold: Column | float) -> Column:
     )
 
 
-def progression_status(min_events: Column | int, min_peers: int, threshold: Column | float) -> Column:
+def progression_status(
+    min_events: Column | int, min_peers: int, threshold: Column | float
+) -> Column:
     """The `Status` of a row of `peer_gaps`: a signal only where the evidence can bear one."""
     evidence = F.col("valid_event_count")
     comparison = F.when(

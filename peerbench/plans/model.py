@@ -48,6 +48,8 @@ class Model:
     @classmethod
     def stored(cls, version: Version) -> "Model":
         """The model in a version of a store, under the rules that it was built with."""
+        if "rules" not in version.notes:
+            raise FileNotFoundError(f"No model is stored in {version.store.root}")
         return cls(version, Rules.from_json(version.notes["rules"]))
 
     def given(self, **tables: DataFrame) -> "Model":
@@ -157,10 +159,16 @@ class Model:
             self.stg_assessment_events, self.cohort_members, self.evidence_links
         )
 
+    @_table
+    def weighed_events(self) -> DataFrame:
+        """One row per scorable result and domain, on the roster or not, with its links' number."""
+        scorable = self.stg_assessment_events.where(fact.is_scorable())
+        return mart.weigh_by_domain(scorable, self.evidence_links)
+
     @_table
     def pair_totals(self) -> DataFrame:
         """The count and sum of the scorable results of every pair, on the roster or not."""
-        return mart.pair_totals(self.stg_assessment_events, self.evidence_links)
+        return mart.pair_totals(self.weighed_events)
 
     @_table
     def pair_scores(self) -> DataFrame:

@@ -46,6 +46,11 @@ def event_fact(spark: SparkSession, folder: str) -> DataFrame:
     return Model.read(spark, folder).fact
 
 
+def coverage_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active learner with a cohort in every domain: the pairs that the mart must cover."""
+    return Model.read(spark, folder).coverage_grid
+
+
 def expand_events(spark: SparkSession, folder: str) -> DataFrame:
     """The evidence behind the indicator: each eligible result once per link."""
     return Model.read(spark, folder).evidence.select(

@@ -1,4 +1 @@
-SELECT
-    *,
-    unnest((SELECT list(competency_domain) FROM {{competency_dimension}})) AS competency_domain
-FROM {{cohort_members}}
+SELECT learner_id, cohort_year, competency_domain FROM {{cohort_members}}, {{competency_dimension}}

@@ -1,9 +1,7 @@
 -- One mart per scenario. The including statement defines
 --   scenarios (scenario, min_events, threshold) and
 --   counted (scenario, learner_id, competency_domain, score_pct), the evidence of each.
-WITH cells AS (
-    SELECT *, unnest((SELECT list(s) FROM scenarios s), recursive := true) FROM {{coverage_grid}}
-),
+WITH cells AS (FROM {{coverage_grid}}, scenarios),
 averaged AS (
     SELECT cells.*, count(score_pct) AS n, favg(score_pct) AS average
     FROM cells

@@ -58,13 +58,27 @@ def feasibility_summary(feasible: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(screened_fact: DataFrame) -> DataFrame:
+def reconcile(
+    fact: DataFrame, roster: DataFrame, links: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The results under each combination of the profile's and the model's verdict."""
+    # The profile asks only whether a session is linked, so one session can stand for all that are
+    # alike in that, and a learner's results shrink to a few rows before they are screened.
+    alike = fact.groupBy(
+        "learner_id",
+        "score_quality_status",
+        coverage_reason().alias("model_reason"),
+        F.isnull("session_id").alias("lacks_session"),
+        (F.col("competency_crosswalk_count") > 0).alias("has_links"),
+    ).agg(F.max("session_id").alias("session_id"), F.count("*").alias("events"))
     kept = F.col("profile_outcome") == Screening.KEPT
     used = F.col("model_reason") == CoverageReason.USED
-    return count_rows(
-        screened_fact, "profile_outcome", coverage_reason().alias("model_reason"), name="event_count"
-    ).withColumn("agrees", kept == used)
+    return (
+        screen_events(alike, roster, links, rules)
+        .groupBy("profile_outcome", "model_reason")
+        .agg(F.sum("events").alias("event_count"))
+        .withColumn("agrees", kept == used)
+    )
 
 
 def _enrolment(roster: DataFrame, rules: Rules) -> DataFrame:

@@ -39,7 +39,7 @@ class Profile:
 
     def duplicate_emails(self) -> DataFrame:
         """The emails that are listed more than once."""
-        return keys.duplicate_attributes(self.model.stg_learners, "email")
+        return keys.duplicate_attributes(self._roster, "email")
 
     def orphan_keys(self) -> DataFrame:
         """The ids that results use but the roster or the session list lacks."""
@@ -59,7 +59,7 @@ class Profile:
 
     def value_frequencies(self) -> DataFrame:
         """The values of the roster's and the crosswalk's categories."""
-        return values.value_frequencies(self.model.stg_learners, self._links)
+        return values.value_frequencies(self._roster, self._links)
 
     def date_format_profile(self) -> DataFrame:
         """The date formats in use and the range of the dates."""
@@ -79,12 +79,14 @@ class Profile:
 
     def exclusion_funnel(self) -> DataFrame:
         """The results that each first-pass test excludes."""
-        return feasibility.exclusion_funnel(self._screen(self.model.scored_events))
+        events = self.model.scored_events
+        screened = feasibility.screen_events(events, self._roster, self._links, self.rules)
+        return feasibility.exclusion_funnel(screened)
 
     def feasible_rows(self) -> DataFrame:
         """The evidence that the first-pass tests leave."""
         return feasibility.feasible_rows(
-            self.model.scored_events, self.model.stg_learners, self._links, self.rules
+            self.model.scored_events, self._roster, self._links, self.rules
         )
 
     def feasibility_summary(self) -> DataFrame:
@@ -93,10 +95,11 @@ class Profile:
 
     def reconciliation(self) -> DataFrame:
         """Where the first-pass tests and the model's rules agree and differ."""
-        return feasibility.reconcile(self._screen(self.model.fact))
+        return feasibility.reconcile(self.model.fact, self._roster, self._links, self.rules)
 
-    def _screen(self, events: DataFrame) -> DataFrame:
-        return feasibility.screen_events(events, self.model.stg_learners, self._links, self.rules)
+    @property
+    def _roster(self) -> DataFrame:
+        return self.model.stg_learners
 
     @property
     def _links(self) -> DataFrame:
@@ -104,7 +107,7 @@ class Profile:
 
     @cached_property
     def _roster_ids(self) -> DataFrame:
-        return keys.key_counts(self.model.stg_learners, "learner_id")
+        return keys.key_counts(self._roster, "learner_id")
 
     @cached_property
     def _listed_ids(self) -> DataFrame:

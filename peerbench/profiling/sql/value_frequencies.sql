@@ -2,7 +2,8 @@ WITH roster AS {{staged_learners}},
 cells (field, value) AS (
     SELECT 'cohort', coalesce(cohort_year, '(missing)') FROM roster
     UNION ALL
-    SELECT 'matriculation_year', coalesce(nullif(raw_matriculation_year, ''), '(missing)') FROM roster
+    SELECT 'matriculation_year', coalesce(nullif(raw_matriculation_year, ''), '(missing)')
+    FROM roster
     UNION ALL
     SELECT 'status', coalesce(status, '') FROM roster
     UNION ALL

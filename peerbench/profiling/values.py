@@ -22,7 +22,7 @@ _EVENT_IDS = ("event_id", "raw_learner_id", "raw_session_id")
 
 
 def value_frequencies(roster: DataFrame, links: DataFrame) -> DataFrame:
-    """Every cohort, matriculation year, status and domain with its rows, ranked within its field."""
+    """Every cohort, matriculation year, status and domain with its rows, ranked per field."""
     roster_values = {
         "cohort": F.coalesce("cohort_year", F.lit(MISSING)),
         "matriculation_year": F.coalesce(
@@ -35,7 +35,8 @@ def value_frequencies(roster: DataFrame, links: DataFrame) -> DataFrame:
         rows.select(one_row_each({"field": name, "value": value} for name, value in fields.items()))
         for rows, fields in ((roster, roster_values), (links, link_values))
     )
-    ranked = number_rows(count_rows(values, "field", "value"), "field", F.desc("row_count"), "value")
+    counts = count_rows(values, "field", "value")
+    ranked = number_rows(counts, "field", F.desc("row_count"), "value")
     # One row for each of the four fields.
     starts = F.broadcast(ranked.groupBy("field").agg(F.min("position").alias("start")))
     within_field = (F.col("position") - F.col("start") + 1).cast("int")
@@ -72,7 +73,8 @@ def date_readings(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def date_format_profile(readings: DataFrame) -> DataFrame:
     """The results and the date range of each format, and of `all`, which always has a row."""
-    twice = readings.withColumn("date_format", F.explode(F.array("date_format", F.lit(ALL_FORMATS))))
+    own_and_all = F.explode(F.array("date_format", F.lit(ALL_FORMATS)))
+    twice = readings.withColumn("date_format", own_and_all)
     seed = constant_rows(readings.sparkSession, [{"date_format": ALL_FORMATS, "event_count": 0}])
     return (
         stack([twice, seed])

@@ -8,7 +8,7 @@ from peerbench.sources.store import Store
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Active learners, review and strength signals, thin evidence and unused results, in one row."""
+    """Active learners, review and strength signals, thin evidence and unused results."""
     model = Model.read(spark, folder)
     flagged = model.flag_eligible(model.stg_assessment_events)
     return signals.headline_kpis(model.dim_learner, flagged, model.scored_pairs)
@@ -37,7 +37,7 @@ def follow_up_list(spark: SparkSession, folder: str) -> DataFrame:
 def follow_up_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the follow-up list as CSV for a reader, and return what the files hold."""
     pairs = Model.read(spark, folder).scored_pairs
-    return signals.publish_follow_up_export(pairs, Store.scratch(spark))["follow_up_export"]
+    return signals.publish_follow_up_export(pairs, Store.scratch(spark))[signals.FOLLOW_UP_EXPORT]
 
 
 def cohort_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from peerbench.plans.mart import PAIR, has_status
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.sources.store import Store, Version
 
+FOLLOW_UP_EXPORT = "follow_up_export"
+
 
 def pairs_with(status: Status) -> Column:
     """Aggregate: the number of mart rows with a status, as `<status>_pairs`."""
@@ -30,7 +32,7 @@ def monitor_learners() -> Column:
 def headline_kpis(
     learners: DataFrame, fact: DataFrame, mart: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row of headline counts. Results whose eligibility is unknown are not counted as unused."""
+    """One row of headline counts. Results of unknown eligibility do not count as unused."""
     figures = stack(
         [
             learners.agg(F.count_if(is_active(rules)).alias("active_learners")),
@@ -117,7 +119,7 @@ def follow_up_export(mart: DataFrame) -> DataFrame:
 def publish_follow_up_export(mart: DataFrame, store: Store) -> Version:
     """Write the export as CSV files whose names sort in the order of the list."""
     draft = store.draft()
-    draft.write("follow_up_export", follow_up_export(mart), format="csv")
+    draft.write(FOLLOW_UP_EXPORT, follow_up_export(mart), format="csv")
     return draft.commit()
 
 

@@ -78,8 +78,9 @@ class Rules:
             "window_start": date.fromisoformat,
             "window_end": date.fromisoformat,
         }
-        given = json.loads(text).items()
-        return cls(**{key: readers[key](value) if key in readers else value for key, value in given})
+        given = json.loads(text)
+        typed = {key: read(given[key]) for key, read in readers.items() if key in given}
+        return cls(**{**given, **typed})
 
     def to_json(self) -> str:
         """The rules in the form that `from_json` reads."""

@@ -10,8 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress well, so a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Above 2,000 partitions Spark records only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Lets a task write all monthly partitions at once instead of sorting its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every Column operation takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

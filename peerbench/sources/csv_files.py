@@ -1,6 +1,7 @@
-"""Headered CSV files whose fields are all text and survive a round trip unchanged."""
+"""Headered CSV files whose fields are all text and are read exactly as they were written."""
 
 import csv
+import re
 from collections import defaultdict
 from urllib.parse import unquote
 
@@ -49,12 +50,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise MalformedCsv(f"{path} holds no file with a header")
     line_ends = side_by_side(spark, lambda name: _check_header(files, name, schema.names), names)
 
-    # Left to detect the line end itself, Spark also rewrites CRLF inside quoted fields.
+    # Left to detect the line end itself, Spark also rewrites CRLF inside quoted fields. So the
+    # files are read by line end, with their names escaped because Spark takes them as patterns.
     by_line_end = defaultdict(list)
     for name, line_end in zip(names, line_ends):
-        by_line_end[line_end].append(name)
+        by_line_end[line_end].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
     return stack(
-        spark.read.schema(schema).options(**CSV_OPTIONS, lineSep=line_end).csv(group)
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS, lineSep=line_end)
+        .csv(group if len(by_line_end) > 1 else path)
         for line_end, group in by_line_end.items()
     )
 

@@ -16,6 +16,11 @@ class Files:
         """Whether a file or folder lies at `path`."""
         return self._system.exists(self._path(path))
 
+    def subfolders(self, path: str) -> list[str]:
+        """The paths of the folders directly inside a folder."""
+        entries = self._system.listStatus(self._path(path))
+        return sorted(f"{path}/{e.getPath().getName()}" for e in entries if e.isDirectory())
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))

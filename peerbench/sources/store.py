@@ -11,6 +11,7 @@ the next one is written. One job writes to a store at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -192,6 +193,21 @@ class Store:
         draft.write_all(tables)
         return draft.commit(**notes)
 
+    def superseded_folders(self) -> list[str]:
+        """The table folders that the current version does not use.
+
+        The owner of the store may remove them once no job or reader of an older version is running.
+        """
+        current = self.current()
+        in_use = {folder for name in current for folder in current.folders(name)}
+        written = (
+            folder
+            for table in self.files.subfolders(self.root)
+            for folder in self.files.subfolders(table)
+            if re.search("/[0-9a-f]{32}$", folder)
+        )
+        return [folder for folder in written if folder not in in_use]
+
     def version_path(self, number: int) -> str:
         """The file that lists a version's tables."""
         return f"{self.root}/{self._log}/{number:010d}.json"

@@ -30,7 +30,8 @@ class Sources(Mapping[str, DataFrame]):
         listing = self.spark.read.format("binaryFile").load(
             [self.path(name) for name in RAW_SCHEMAS], recursiveFileLookup=True
         )
-        return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(listing.agg(combined).first()[0])
 
     def __contains__(self, name: object) -> bool:
         return name in SCHEMAS
@@ -53,7 +54,7 @@ class ParquetSources(Sources):
 
 
 class CsvSources(Sources):
-    """Sources as the programme exports them, such as `learners.csv`: a file or a folder of files."""
+    """The programme's exports, such as `learners.csv`, each a file or a folder of files."""
 
     @classmethod
     def export(cls, tables: Sources, folder: str) -> "CsvSources":

@@ -8,12 +8,12 @@ from peerbench.labels import ScoreClass
 from peerbench.operators.edits import one_edit_apart
 from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import one_row_each, stack
-from peerbench.operators.joins import identified, lookup
+from peerbench.operators.joins import identified, lookup, measured
 from peerbench.operators.ranking import number_rows
 from peerbench.operators.sampling import stratified_sample
 from peerbench.plans.fact import coverage_reason, is_scorable
 from peerbench.plans.model import Model
-from peerbench.plans.staging import RAW_EVENT_NAMES, stage_distinct_events
+from peerbench.plans.staging import RAW_EVENT_NAMES, read_dates, read_scores, stage_distinct_events
 from peerbench.scratch import checkpoint
 
 _SKETCH_GROUPS = 256
@@ -22,7 +22,7 @@ _SKETCH_GROUPS = 256
 def duplicate_event_audit(model: Model) -> DataFrame:
     """The event ids on several rows: copies or conflicts, and how they enter the indicator."""
     raw = model.tables["raw_assessment_events"]
-    repeated = count_rows(identified(raw, "event_id"), "event_id").where("row_count > 1")
+    repeated = measured(count_rows(identified(raw, "event_id"), "event_id").where("row_count > 1"))
     versions = stage_distinct_events(lookup(raw, repeated, ["event_id"], "left_semi"), model.rules)
     used = F.col("use_in_indicator")
     return (
@@ -48,7 +48,7 @@ def orphan_id_candidates(events: DataFrame, roster: DataFrame) -> DataFrame:
     unknown = count_rows(events, "learner_id").join(known, "learner_id", "left_anti")
     orphans = identified(checkpoint(unknown), "learner_id").toDF("orphan_learner_id", "event_count")
     candidates = (
-        one_edit_apart(orphans.drop("event_count"), "orphan_learner_id", known, "learner_id")
+        one_edit_apart(orphans.select("orphan_learner_id"), known)
         .groupBy("orphan_learner_id")
         .agg(F.sort_array(F.collect_list("learner_id")).alias("found"))
     )
@@ -68,7 +68,7 @@ def unmapped_session_backlog(model: Model) -> DataFrame:
         return lookup(identified(rows, "session_id"), links, ["session_id"], "left_anti")
 
     sittings = (
-        unmapped(model.stg_assessment_events)
+        read_dates(read_scores(unmapped(model.keyed_events), model.rules), model.rules)
         .groupBy("session_id", "learner_id")
         .agg(
             F.count("*").alias("events"),
@@ -111,7 +111,10 @@ def frequent_event_keys(events: DataFrame, one_in: int = 1000) -> DataFrame:
     )
     sketches = (
         ids.groupBy("entity", "sketch_group")
-        .agg(F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"),
+            F.count("*").alias("rows"),
+        )
         .groupBy("entity")
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
@@ -128,9 +131,9 @@ def audit_sample(model: Model, size: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable random sample of `size` raw results for every coverage reason."""
     content = ("event_id", "instrument", *RAW_EVENT_NAMES.values())
     versions = stage_distinct_events(model.tables["raw_assessment_events"], model.rules)
-    candidates = checkpoint(model.flag_events(versions).select(coverage_reason(), *content, "copies"))
+    candidates = model.flag_events(versions).select(coverage_reason(), *content, "copies")
     # One row for each of the fourteen possible reasons at most.
-    strata = F.broadcast(candidates.groupBy("reason").agg(F.sum("copies").alias("stratum_rows")))
+    strata = F.broadcast(count_rows(model.fact, coverage_reason(), name="stratum_rows"))
     return (
         stratified_sample(candidates, "reason", content, "copies", size, seed)
         .join(strata, "reason")

@@ -119,10 +119,8 @@ def _candidates(records: DataFrame) -> DataFrame:
         .agg(F.min(record).alias("one"))
     )
     other_names = names.toDF("other_name", "other")
-    typos = one_edit_apart(
-        names.select("name"), "name", other_names.select("other_name"), "other_name"
-    ).where("name < other_name")
-    similar = lookup(lookup(typos, names, ["name"], "inner"), other_names, ["other_name"], "inner")
+    typos = one_edit_apart(names.select("name"), other_names.select("other_name"))
+    similar = typos.where("name < other_name").join(names, "name").join(other_names, "other_name")
 
     pairs = equal.select("one", "other").union(similar.select("one", "other"))
     return pairs.where("one.learner_id != other.learner_id")

@@ -20,13 +20,13 @@ def learner_conflicts(roster: DataFrame) -> DataFrame:
 
     Names and emails are compared whatever their case and padding, and their values are not shown.
     """
-    repeated = count_rows(identified(roster, "learner_id"), "learner_id", name="source_record_count")
+    sizes = count_rows(identified(roster, "learner_id"), "learner_id", name="source_record_count")
     fields = [{"field": name, "value": fold(F.col(name))} for name in _PERSONAL_FIELDS] + [
         {"field": name, "value": F.col(name).cast("string")} for name in _OPEN_FIELDS
     ]
     shown = F.when(F.col("field").isin(*_OPEN_FIELDS), F.col("value"))
     return (
-        lookup(roster, repeated.where("source_record_count > 1"), ["learner_id"], "inner")
+        lookup(roster, sizes.where("source_record_count > 1"), ["learner_id"], "inner")
         .select("learner_id", "source_record_count", one_row_each(fields))
         .distinct()
         .groupBy("learner_id", "field")

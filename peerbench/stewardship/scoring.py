@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerbench.functions.numbers import settle
 from peerbench.functions.text import fold
 from peerbench.operators.entities import count_rows
-from peerbench.operators.joins import identified, lookup
+from peerbench.operators.joins import identified, lookup, measured
 from peerbench.operators.quantiles import exact_quantiles
 from peerbench.operators.ranking import number_rows
 from peerbench.plans.fact import has_valid_score
@@ -37,14 +37,14 @@ def session_score_profile(events: DataFrame) -> DataFrame:
     quartiles = exact_quantiles(
         tallies, sitting, "score_pct", QUARTILES, count="event_count", weight="results"
     )
-    results = F.col("results")
+    results, maximum = F.col("results"), F.col("max_score_numeric")
     scales = (
-        tallies.groupBy(*sitting, "max_score_numeric")
+        tallies.groupBy(*sitting, maximum)
         .agg(F.sum(results).alias("results"), F.sum(results * F.col("score_pct")).alias("total"))
         .groupBy(*sitting)
         .agg(
             (F.sum("total") / F.sum(results)).alias("avg_score_pct"),
-            F.max(F.struct(results, "max_score_numeric")).max_score_numeric.alias("usual_max_score"),
+            F.max_by(maximum, F.struct(results, maximum)).alias("usual_max_score"),
             (F.sum(results) - F.max(results)).alias("off_scale_count"),
         )
     )
@@ -67,7 +67,8 @@ def score_anomaly_ranking(events: DataFrame, min_surprise: float = 4.0) -> DataF
     )
     overall = results.agg(F.avg(score)).first()[0] or 0.0
 
-    levelled = checkpoint(_subtract_others(results.withColumn("rest", score - overall), "session_id"))
+    centred = results.withColumn("rest", score - overall)
+    levelled = checkpoint(_subtract_others(centred, "session_id"))
     residuals = _subtract_others(levelled, "learner_id")
     error = _spread_within_learners(levelled) * F.sqrt(
         1 + F.col("session_id_doubt") + F.col("learner_id_doubt")
@@ -98,7 +99,7 @@ def _subtract_others(rows: DataFrame, key: str) -> DataFrame:
 
     `<key>_doubt` is the variance of that mean, relative to the variance of one result.
     """
-    groups = (
+    groups = measured(
         identified(rows, key).groupBy(key).agg(F.count("*").alias("n"), F.sum("rest").alias("sum"))
     )
     doubt = 1 / (F.coalesce(F.col("n") - 1, F.lit(0)) + _PRIOR_RESULTS)

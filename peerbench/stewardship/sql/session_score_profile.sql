@@ -18,6 +18,7 @@ SELECT
     last(max_score_numeric ORDER BY on_scale, max_score_numeric) AS usual_max_score,
     count(*) - max(on_scale) AS off_scale_count
 FROM (
-    SELECT *, count(*) OVER (PARTITION BY session_id, kind, max_score_numeric) AS on_scale FROM valid
+    SELECT *, count(*) OVER (PARTITION BY session_id, kind, max_score_numeric) AS on_scale
+    FROM valid
 )
 GROUP BY 1, 2

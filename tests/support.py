@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peerbench.definitions import definition
-from peerbench.sources.schemas import SCHEMAS
+from peerbench.plans.model import Model
+from peerbench.rules import DEFAULT_RULES, Rules
+from peerbench.sources.schemas import RAW_SCHEMAS, SCHEMAS
 
 
 def arrow_table(records: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -27,6 +31,38 @@ def frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> Data
     return spark.createDataFrame(arrow_table(records, struct), struct)
 
 
+def learner(learner_id, cohort="2026", status="Active", email=None, first=None, last=None) -> tuple:
+    """A roster row."""
+    return (learner_id, first, last, cohort, "2022", email, status)
+
+
+def event(learner_id, score, maximum="100", session="S1", day="2024-09-05", event_id=None) -> tuple:
+    """A row of the assessment results."""
+    return (event_id, learner_id, session, "Quiz", str(score), maximum, day)
+
+
+def model_of(
+    spark: SparkSession,
+    learners: Iterable[Sequence] = (),
+    events: Iterable[Sequence] = (),
+    links: Iterable[Sequence] = (("S1", "PC"),),
+    sessions: Iterable[Sequence] = (("S1", "Title", "Block", "2024-09-01", "Lecture"),),
+    rules: Rules = DEFAULT_RULES,
+) -> Model:
+    """A model over a few rows. By default there is one session, linked to Patient Care."""
+    given = zip(RAW_SCHEMAS, (learners, sessions, links, events))
+    return Model({name: frame(spark, records, name) for name, records in given}, rules)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and give the physical plan that adaptive execution ended with."""
+    result.collect()
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Lay out a folder of Parquet sources. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -40,7 +76,8 @@ def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
