@@ -70,7 +70,8 @@ def segment_learners(
 
 def _cluster(vectors: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add a `cluster`. There are `segments` of them unless there are fewer distinct vectors."""
-    if vectors.isEmpty():
+    # `KMeans` fails unless it finds two different points.
+    if not vectors.agg(F.min("gaps") != F.max("gaps")).first()[0]:
         return vectors.withColumn("cluster", F.lit(0))
     points = vectors.withColumn("features", array_to_vector("gaps"))
     kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster")

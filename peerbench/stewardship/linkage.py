@@ -105,7 +105,9 @@ def _with_bearers(records: DataFrame) -> DataFrame:
 
 def _candidates(records: DataFrame) -> DataFrame:
     """Pairs of records with different ids, as the structs `one` and `other`."""
-    record = F.struct(*records.columns).alias("one")
+    # The smallest record of a group is thus the most complete one of its smallest id.
+    unknown = sum(F.isnull(field).cast("int") for field in AGREEMENT_RATES).alias("unknown")
+    record = F.struct("learner_id", unknown, *records.drop("learner_id").columns).alias("one")
     keys = [
         F.concat(F.lit(f"{number}:"), *(F.concat(field, F.lit(" ")) for field in fields))
         for number, fields in enumerate(MATCH_KEYS)
