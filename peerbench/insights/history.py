@@ -9,11 +9,9 @@ from peerbench.functions.dates import date_literal
 from peerbench.functions.numbers import settle
 from peerbench.insights.scenarios import Scenario, compare_scenarios
 from peerbench.operators.entities import count_rows
-from peerbench.operators.joins import identified
 from peerbench.plans import mart
 from peerbench.plans.model import Model
 from peerbench.rules import Rules
-from peerbench.scratch import checkpoint
 from peerbench.sources.store import Store, Version
 
 SNAPSHOTS = "mart_snapshots"
@@ -76,12 +74,9 @@ def learner_score_trends(model: Model, min_dates: int = 3) -> DataFrame:
         "latest_score_pct": F.max_by(total / count, day),
     }
 
-    # The same daily totals give the trend and the status, so the events are read once.
     daily = mart.pair_totals(model.weighed_events, day)
-    totals = mart.add_totals(daily, **trend)
-    scores = checkpoint(mart.pair_scores(totals, model.cohort_members, keep=list(trend)))
-    trending = identified(scores, "competency_domain", "slope_per_30_days")
-    benchmarks = model.given(pair_scores=scores).peer_benchmarks
-    return mart.judge_pairs(trending, benchmarks, model.rules).select(
-        *mart.PAIR, "valid_event_count", *trend, "monitor_status"
+    return (
+        model.scored_pairs_from(mart.add_totals(daily, **trend))
+        .where("slope_per_30_days IS NOT NULL")
+        .select(*mart.PAIR, "valid_event_count", *trend, "monitor_status")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerbench.functions.numbers import is_mark
+from peerbench.functions.numbers import is_mark, settle
 from peerbench.labels import Status
 from peerbench.operators.entities import count_rows
 from peerbench.operators.joins import lookup, measured
@@ -12,6 +12,7 @@ from peerbench.plans import mart
 from peerbench.plans.fact import is_active, is_in_window
 from peerbench.plans.model import Model
 from peerbench.plans.staging import read_dates
+from peerbench.reports.signals import follow_up_rows
 from peerbench.rules import DEFAULT_RULES, Rules
 
 _EVIDENCE_FIELDS = (
@@ -92,6 +93,34 @@ def learner_review_packets(model: Model) -> DataFrame:
     return signals.join(evidence, "learner_id")
 
 
+def signal_robustness(model: Model) -> DataFrame:
+    """For every signal, whether its gap still reaches the threshold without its most extreme score.
+
+    One mistyped score can make a review signal. The lowest evidence row is left out of a review
+    signal and the highest out of a strength; the benchmark stays as it is.
+    """
+    totals = mart.pair_totals(
+        model.weighed_events, lowest=F.min("score_pct"), highest=F.max("score_pct")
+    )
+    signals = follow_up_rows(model.scored_pairs_from(totals))
+
+    count = F.col("valid_event_count")
+    extreme = F.when(mart.has_status(Status.MONITOR), F.col("lowest")).otherwise(F.col("highest"))
+    others = F.try_divide(F.col("learner_avg_score_pct") * count - extreme, count - 1)
+    gap = settle(others - F.col("cohort_median_score_pct"))
+    holds = (count > 1) & (mart.signal(gap, model.rules.gap_threshold) == F.col("monitor_status"))
+    return signals.select(
+        "learner_id",
+        *mart.PEER_GROUP,
+        "monitor_status",
+        count,
+        "gap_from_cohort_median_pct",
+        extreme.alias("extreme_score_pct"),
+        gap.alias("gap_without_extreme"),
+        holds.alias("still_holds"),
+    )
+
+
 def cohort_percentile_ranks(peers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each peer's exact rank, best first, and percentile within their cohort and domain."""
     size = F.col("group_size")

@@ -39,6 +39,11 @@ def learner_review_packets(spark: SparkSession, folder: str) -> DataFrame:
     return Store.scratch(spark).publish({"review_packets": packets})["review_packets"]
 
 
+def signal_robustness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which review and strength signals rest on a single score."""
+    return learners.signal_robustness(Model.read(spark, folder))
+
+
 def cohort_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each learner's exact rank and percentile among their peers, per domain."""
     return learners.cohort_percentile_ranks(Model.read(spark, folder).peers)

@@ -22,6 +22,7 @@ from peerbench.plans.fact import FACT_COLUMNS
 from peerbench.plans.model import FACT, MART, Model
 from peerbench.plans.staging import stage_events, stage_learners
 from peerbench.scratch import checkpoint
+from peerbench.sources.schemas import CORRECTION_ORDER, PERSONAL_FIELDS, UPDATE_ORDER
 from peerbench.sources.store import Draft, Store, Version
 
 EVENTS = "stg_assessment_events"
@@ -30,10 +31,6 @@ STATUS_CHANGES = "mart_status_changes"
 REJECTED_CORRECTIONS = "rejected_corrections"
 REJECTED_UPDATES = "rejected_roster_updates"
 
-_CORRECTION_ORDER = ("changed_at", "change_id")
-_UPDATE_ORDER = ("changed_at", "update_id")
-_PERSONAL_FIELDS = ("first_name", "last_name", "email")
-
 
 def store_fact(model: Model, store: Store) -> Version:
     """Store what `merge_event_corrections` starts from: the fact and its two lookups."""
@@ -54,7 +51,7 @@ def merge_event_corrections(store: Store, corrections: DataFrame) -> Version:
     """Insert, replace and delete rows of the stored fact. Only the changed rows are written."""
     draft = _draft_without_mart(store)
     flagged = Model.stored(draft).flag_events(_stage_corrections(draft, FACT, corrections))
-    _correct(draft, FACT, flagged.select(*FACT_COLUMNS, *_CORRECTION_ORDER, "is_void"), corrections)
+    _correct(draft, FACT, flagged.select(*FACT_COLUMNS, *CORRECTION_ORDER, "is_void"), corrections)
     return draft.commit()
 
 
@@ -133,8 +130,8 @@ def _draft_without_mart(store: Store) -> Draft:
 
 
 def _stage_corrections(draft: Draft, table: str, corrections: DataFrame) -> DataFrame:
-    winners = newer_changes(corrections, draft.with_deleted(table), "event_id", _CORRECTION_ORDER)
-    return stage_events(winners, Model.stored(draft).rules, keep=(*_CORRECTION_ORDER, "is_void"))
+    winners = newer_changes(corrections, draft.with_deleted(table), "event_id", CORRECTION_ORDER)
+    return stage_events(winners, Model.stored(draft).rules, keep=(*CORRECTION_ORDER, "is_void"))
 
 
 def _correct(draft: Draft, table: str, patch: DataFrame, corrections: DataFrame) -> None:
@@ -147,12 +144,12 @@ def _correct(draft: Draft, table: str, patch: DataFrame, corrections: DataFrame)
 
 
 def _updated_learners(draft: Draft, updates: DataFrame) -> DataFrame:
-    staged = stage_learners(updates, Model.stored(draft).rules, keep=_UPDATE_ORDER)
+    staged = stage_learners(updates, Model.stored(draft).rules, keep=UPDATE_ORDER)
     winners = newer_changes(
-        staged.drop(*_PERSONAL_FIELDS), draft[LEARNERS], "learner_id", _UPDATE_ORDER
+        staged.drop(*PERSONAL_FIELDS), draft[LEARNERS], "learner_id", UPDATE_ORDER
     )
     exported = current_learners(draft).where("change_kind != 'inserted'").select("learner_id")
-    rows = learner_dimension(winners, keep=_UPDATE_ORDER)
+    rows = learner_dimension(winners, keep=UPDATE_ORDER)
     kind = F.when(F.col("is_new"), "inserted").otherwise("replaced")
     return flag_orphans(rows, exported, "learner_id", "is_new").select(
         *rows.columns, kind.alias("change_kind")
@@ -160,8 +157,8 @@ def _updated_learners(draft: Draft, updates: DataFrame) -> DataFrame:
 
 
 def _update(draft: Draft, patch: DataFrame, updates: DataFrame) -> None:
-    staged = stage_learners(updates, Model.stored(draft).rules, keep=_UPDATE_ORDER)
-    rejected = staged.where("learner_id IS NULL").drop(*_PERSONAL_FIELDS).distinct()
+    staged = stage_learners(updates, Model.stored(draft).rules, keep=UPDATE_ORDER)
+    rejected = staged.where("learner_id IS NULL").drop(*PERSONAL_FIELDS).distinct()
     _upsert_all(
         draft,
         (LEARNERS, patch, ["learner_id"]),

@@ -41,10 +41,7 @@ def early_pairs(model: Model, cutoff: date | None = None) -> DataFrame:
         early_event_count=F.sum(early),
         early_avg_score_pct=F.sum(early * F.col("score_pct")) / F.sum(early),
     )
-    scores = checkpoint(mart.pair_scores(totals, model.cohort_members, keep=_EARLY))
-    benchmarks = model.given(pair_scores=scores).peer_benchmarks
-    seen_early = identified(scores, "competency_domain", "early_event_count")
-    return mart.judge_pairs(seen_early, benchmarks, model.rules).select(
+    return identified(model.scored_pairs_from(totals), "early_event_count").select(
         *mart.PAIR,
         "cohort_year",
         split_by("learner_id").alias("split"),

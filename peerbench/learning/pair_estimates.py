@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerbench.learning.holdout import is_test, is_train, split_by
-from peerbench.operators.joins import identified, lookup
+from peerbench.operators.joins import identified
 from peerbench.plans import mart
 from peerbench.plans.model import Model
 from peerbench.scratch import checkpoint
@@ -40,8 +40,7 @@ def estimate_pair_scores(pairs: DataFrame, domains: tuple[str, ...]) -> DataFram
     """
     pairs = checkpoint(pairs.withColumn("split", split_by("learner_id")))
     offset = F.col("learner_avg_score_pct") - F.col("level")
-    # At most 100 cohorts times the listed domains.
-    levelled = lookup(pairs, F.broadcast(_cohort_levels(pairs)), mart.PEER_GROUP, "inner")
+    levelled = _with_cohort_level(pairs)
     compared = checkpoint(levelled.withColumn("elsewhere", _elsewhere(offset, domains)))
     features = array_to_vector(_in_own_block(F.col("elsewhere"), domains))
     described = compared.withColumns({"features": features, "label": offset})
@@ -85,17 +84,23 @@ def estimate_quality(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _cohort_levels(pairs: DataFrame) -> DataFrame:
+def _with_cohort_level(pairs: DataFrame) -> DataFrame:
+    """Add `level`: the mean of the other train learners of the row's cohort and domain."""
     known = F.when(is_train(), F.col("learner_avg_score_pct"))
+    own_count, own_score = known.isNotNull().cast("int"), F.coalesce(known, F.lit(0.0))
     domain = Window.partitionBy("competency_domain")
-    overall = F.coalesce(
-        F.try_divide(F.sum("total").over(domain), F.sum("n").over(domain)), F.lit(_NO_KNOWLEDGE)
-    )
-    level = (F.col("total") + _PRIOR_LEARNERS * overall) / (F.col("n") + _PRIOR_LEARNERS)
-    return (
+    overall = F.try_divide(F.sum("total").over(domain), F.sum("n").over(domain))
+    cohorts = (
         pairs.groupBy(*mart.PEER_GROUP)
-        .agg(F.count(known).alias("n"), F.coalesce(F.sum(known), F.lit(0.0)).alias("total"))
-        .select(*mart.PEER_GROUP, level.alias("level"))
+        .agg(F.sum(own_count).alias("n"), F.sum(own_score).alias("total"))
+        .withColumn("overall", F.coalesce(overall, F.lit(_NO_KNOWLEDGE)))
+    )
+    level = (F.col("total") - own_score + _PRIOR_LEARNERS * F.col("overall")) / (
+        F.col("n") - own_count + _PRIOR_LEARNERS
+    )
+    # At most 100 cohorts times the listed domains.
+    return pairs.join(F.broadcast(cohorts), list(mart.PEER_GROUP)).select(
+        *pairs.columns, level.alias("level")
     )
 
 

@@ -100,13 +100,17 @@ def add_totals(totals: DataFrame, **others: Column) -> DataFrame:
     return totals.groupBy(*PAIR).agg(*named({**sums, **others}))
 
 
-def pair_scores(totals: DataFrame, members: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The amount of evidence and the plain mean of its ratios, for the pairs of cohort members."""
+def pair_scores(totals: DataFrame, members: DataFrame) -> DataFrame:
+    """The amount of evidence and the plain mean of its ratios, for the pairs of cohort members.
+
+    Any further figures of `totals` stay on the rows.
+    """
     average = F.col("score_sum") / F.col("valid_event_count")
+    further = totals.drop(*PAIR_SCORE_COLUMNS, "score_sum").columns
     return (
         of_members(totals, members)
         .withColumn("learner_avg_score_pct", average)
-        .select(*PAIR_SCORE_COLUMNS, *keep)
+        .select(*PAIR_SCORE_COLUMNS, *further)
     )
 
 
@@ -160,7 +164,7 @@ def progression_status(
     )
 
 
-def judge_pairs(
+def assign_statuses(
     scores: DataFrame, benchmarks: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Turn pair scores, or a filled grid, into rows of the mart."""

@@ -189,7 +189,7 @@ class Model:
     def mart_learner_competency_progression(self) -> DataFrame:
         """The status of every cohort member in every domain."""
         filled = mart.fill_grid(self.coverage_grid, self.pair_scores)
-        return mart.judge_pairs(filled, self.peer_benchmarks, self.rules)
+        return mart.assign_statuses(filled, self.peer_benchmarks, self.rules)
 
     @cached_property
     def scored_pairs(self) -> DataFrame:
@@ -197,7 +197,12 @@ class Model:
         if MART in self.tables:
             return self.mart.where("valid_event_count > 0")
         scores = identified(self.pair_scores, "competency_domain")
-        return mart.judge_pairs(scores, self.peer_benchmarks, self.rules)
+        return mart.assign_statuses(scores, self.peer_benchmarks, self.rules)
+
+    def scored_pairs_from(self, totals: DataFrame) -> DataFrame:
+        """`scored_pairs` from totals that carry further figures, which saves a pass for those."""
+        tables = {"pair_totals": totals, "cohort_members": self.cohort_members}
+        return Model(tables, self.rules).scored_pairs
 
     @cached_property
     def peers(self) -> DataFrame:

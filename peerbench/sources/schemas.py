@@ -20,6 +20,7 @@ LEARNER_FIELDS = (
     "email",
     "status",
 )
+PERSONAL_FIELDS = ("first_name", "last_name", "email")
 SESSION_FIELDS = ("session_id", "session_title", "block", "delivery_date", "modality")
 LINK_FIELDS = ("session_id", "competency_domain")
 EVENT_FIELDS = (
@@ -32,6 +33,10 @@ EVENT_FIELDS = (
     "assessment_date",
 )
 
+# What orders the changes of one event or learner: the time, and on a tie the number.
+CORRECTION_ORDER = ("changed_at", "change_id")
+UPDATE_ORDER = ("changed_at", "update_id")
+
 
 def _schema(text_fields: tuple[str, ...], **leading: DataType) -> StructType:
     types = {**leading, **dict.fromkeys(text_fields, StringType())}

@@ -100,7 +100,7 @@ def _with_bearers(records: DataFrame) -> DataFrame:
     for field, people in (("first_name", names), ("last_name", names), ("email", addresses)):
         bearers = count_rows(identified(people, field), field, name=f"{field}_bearers")
         records = lookup(records, bearers, [field])
-    return records.withColumn("email_bearers", F.col("email_bearers") * SHARED_MAILBOX_RATE)
+    return records
 
 
 def _candidates(records: DataFrame) -> DataFrame:
@@ -141,5 +141,10 @@ def _agreement(field: str) -> Column:
 def _likelihood_ratio(field: str, population: int) -> Column:
     agreement = F.col(f"{field}_match")
     bearers = F.greatest(f"one.{field}_bearers", f"other.{field}_bearers")
+    # If the two records spell their name differently, they were counted as two of the bearers.
+    one_spelling = F.expr("(one.first_name, one.last_name) = (other.first_name, other.last_name)")
+    bearers -= ((agreement == "same") & ~one_spelling).cast("int")
+    if field == "email":
+        bearers *= SHARED_MAILBOX_RATE
     by_chance = F.when(agreement == "different", 1.0).otherwise(bearers / population)
     return F.coalesce(relabel(agreement, AGREEMENT_RATES[field]) / by_chance, F.lit(1.0))

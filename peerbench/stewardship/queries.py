@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerbench.plans.model import Model
-from peerbench.stewardship import events, linkage, roster, scoring
+from peerbench.plans.staging import read_dates
+from peerbench.sources.tables import ParquetSources
+from peerbench.stewardship import events, linkage, offices, roster, scoring
 
 
 def learner_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +62,19 @@ def session_score_profile(spark: SparkSession, folder: str) -> DataFrame:
 def score_anomaly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Scores within range that look like entry errors, most surprising first."""
     return scoring.score_anomaly_ranking(Model.read(spark, folder).scored_events)
+
+
+def assessment_timing_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions with results dated before their delivery, or long after it."""
+    model = Model.read(spark, folder)
+    return offices.assessment_timing_check(read_dates(model.keyed_events), model.dim_session)
+
+
+def regrade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sessions' results were regraded, voided or added later, and which way scores moved."""
+    return offices.regrade_summary(Model.read(spark, folder))
+
+
+def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads that repeat an earlier file, whose results would otherwise count twice."""
+    return offices.resent_uploads(ParquetSources(spark, folder)["assessment_uploads"])

@@ -10,8 +10,8 @@ from peerbench.operators.frames import one_row_each
 from peerbench.operators.joins import identified, lookup
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
+from peerbench.sources.schemas import PERSONAL_FIELDS
 
-_PERSONAL_FIELDS = ("first_name", "last_name", "email")
 _OPEN_FIELDS = ("cohort_year", "matriculation_year", "status")
 
 
@@ -21,7 +21,7 @@ def learner_conflicts(roster: DataFrame) -> DataFrame:
     Names and emails are compared whatever their case and padding, and their values are not shown.
     """
     sizes = count_rows(identified(roster, "learner_id"), "learner_id", name="source_record_count")
-    fields = [{"field": name, "value": fold(F.col(name))} for name in _PERSONAL_FIELDS] + [
+    fields = [{"field": name, "value": fold(F.col(name))} for name in PERSONAL_FIELDS] + [
         {"field": name, "value": F.col(name).cast("string")} for name in _OPEN_FIELDS
     ]
     shown = F.when(F.col("field").isin(*_OPEN_FIELDS), F.col("value"))

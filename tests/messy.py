@@ -21,7 +21,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "raw_assessment_events": maker.table(maker.event, 2500),
         "assessment_corrections": maker.changes(lambda: (maker.rarely(0.2), *maker.event()), 400),
         "roster_updates": maker.changes(lambda: maker.learner(ids=90), 50),
-        "assessment_uploads": [maker.upload(number) for number in range(40)],
+        "assessment_uploads": maker.uploads(40),
     }
 
 
@@ -92,7 +92,15 @@ class _Maker:
             self.mostly(self.chance.choice(days), "2/30/2025", "3/4/69", "3/4/68", "0001-01-01"),
         )
 
-    def upload(self, number):
+    def uploads(self, size):
+        contents = [self.file() for _ in range(size)]
+        contents += self.chance.choices(contents, k=size // 5)
+        return [
+            (number, datetime(2025, 1, self.chance.randint(1, 2)), "marks.csv", content)
+            for number, content in enumerate(contents)
+        ]
+
+    def file(self):
         names = self.chance.sample([*EVENT_FIELDS, "remark"], 8)
         if self.rarely(0.2):
             names[0] = self.chance.choice(["Score", "score"])
@@ -106,5 +114,4 @@ class _Maker:
         line_end = self.chance.choice(["\n", "\r\n"])
         csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(records)
         content = "\N{BOM}" * self.rarely(0.3) + text.getvalue() * (not self.rarely())
-        content = content.removesuffix(line_end) if self.rarely(0.3) else content
-        return number, datetime(2025, 1, 1), "marks.csv", content
+        return content.removesuffix(line_end) if self.rarely(0.3) else content

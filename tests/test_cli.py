@@ -1,12 +1,13 @@
 """The command line, from CSV exports to a refreshed dashboard. All people are made up."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from peerbench import Model, Store
-from peerbench.cli import main
+from peerbench.cli import main, named_queries
 from tests.support import frame, learner, rows
 
 EXPORTS = {
@@ -76,3 +77,8 @@ def test_a_query_and_the_uploads_are_written(spark, run, tiny, tmp_path):
     run(f"uploads --uploads {tiny}/assessment_uploads.parquet --target @uploads")
     assert spark.read.parquet(f"{tmp_path}/inventory").count() == 4
     assert len(Store(spark, tmp_path / "uploads").current()) == 2
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(named_queries())
