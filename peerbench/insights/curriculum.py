@@ -7,6 +7,7 @@ from peerbench.labels import Status
 from peerbench.operators.frames import one_row_each
 from peerbench.operators.joins import lookup
 from peerbench.operators.quantiles import exact_quantiles
+from peerbench.operators.skew import HotKeys
 from peerbench.plans.mart import PEER_GROUP, has_status
 from peerbench.reports.signals import monitor_learners
 from peerbench.scratch import checkpoint
@@ -29,7 +30,9 @@ def evidence_coverage_rollup(mart: DataFrame) -> DataFrame:
     return rollup.select("level", *rollup.drop("level").columns)
 
 
-def block_modality_scores(eligible: DataFrame, sessions: DataFrame) -> DataFrame:
+def block_modality_scores(
+    eligible: DataFrame, sessions: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Eligible results of listed sessions by block and modality, by block, and overall.
 
     One pass reduces the results to the distinct scores, sessions and learners of each block and
@@ -37,7 +40,7 @@ def block_modality_scores(eligible: DataFrame, sessions: DataFrame) -> DataFrame
     """
     unit = ("block", "modality")
     facets = ("score_pct", "session_id", "learner_id")
-    placed = lookup(eligible, sessions.select("session_id", *unit), ["session_id"], "inner")
+    placed = lookup(eligible, sessions.select("session_id", *unit), ["session_id"], "inner", hot)
     distinct = checkpoint(
         placed.groupingSets([(*unit, facet) for facet in facets], *unit, *facets).agg(
             F.count("*").alias("events")

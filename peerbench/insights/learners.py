@@ -80,7 +80,7 @@ def learner_review_packets(model: Model) -> DataFrame:
     counted = F.struct(F.struct(*_EVIDENCE_FIELDS).alias("row"), "copies")
     entries = F.sort_array(F.collect_list(counted))
     evidence = (
-        lookup(model.weighed_events, monitored, mart.PAIR, "left_semi")
+        lookup(model.weighed_events, monitored, mart.PAIR, "left_semi", model.hot_keys)
         .groupBy("learner_id", *_EVIDENCE_FIELDS)
         .agg(F.sum("weight").cast("int").alias("copies"))
         .groupBy("learner_id")

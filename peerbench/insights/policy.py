@@ -84,7 +84,7 @@ def score_policy_impact(model: Model, extra_credit_limit: float = 1.1) -> DataFr
     )
     compared = compare_scenarios(
         model,
-        mart.weigh_by_domain(events, model.evidence_links),
+        mart.weigh_by_domain(events, model.evidence_links, model.hot_keys),
         [current, *policies.values()],
         [(0, 1), (0, 2)],
         whole_grid=True,
@@ -106,7 +106,7 @@ def strict_evidence_impact(model: Model) -> DataFrame:
     ratio, minimum = F.col("score_pct"), model.rules.min_events
     compared = compare_scenarios(
         model,
-        mart.weigh_by_domain(versions.where(is_scorable()), links, "is_unlisted"),
+        mart.weigh_by_domain(versions.where(is_scorable()), links, model.hot_keys),
         [
             Scenario(F.col("copies") * F.col("weight"), ratio, minimum),
             Scenario(F.when(~F.col("is_unlisted"), 1), ratio, minimum),

@@ -57,7 +57,9 @@ def evidence_coverage_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def block_modality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores compared across teaching blocks and forms of teaching."""
     model = Model.read(spark, folder)
-    return curriculum.block_modality_scores(model.eligible_events, model.dim_session)
+    return curriculum.block_modality_scores(
+        model.eligible_events, model.dim_session, model.hot_keys
+    )
 
 
 def monthly_status_transitions(spark: SparkSession, folder: str) -> DataFrame:

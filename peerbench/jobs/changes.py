@@ -15,10 +15,11 @@ from peerbench.jobs.build import store_part
 from peerbench.operators.changes import newer_changes
 from peerbench.operators.frames import stack
 from peerbench.operators.joins import broadcast_if_small, flag_orphans, lookup, measured
+from peerbench.operators.skew import HotKeys
 from peerbench.parallel import side_by_side
 from peerbench.plans import mart
 from peerbench.plans.dimensions import LEARNER_COLUMNS, learner_dimension
-from peerbench.plans.fact import FACT_COLUMNS
+from peerbench.plans.fact import FACT_COLUMNS, is_scorable
 from peerbench.plans.model import FACT, MART, Model
 from peerbench.plans.staging import stage_events, stage_learners
 from peerbench.scratch import checkpoint
@@ -50,7 +51,8 @@ def store_mart(model: Model, store: Store) -> Version:
 def merge_event_corrections(store: Store, corrections: DataFrame) -> Version:
     """Insert, replace and delete rows of the stored fact. Only the changed rows are written."""
     draft = _draft_without_mart(store)
-    flagged = Model.stored(draft).flag_events(_stage_corrections(draft, FACT, corrections))
+    model = Model.stored(draft).given(raw_assessment_events=corrections)
+    flagged = model.flag_events(_stage_corrections(draft, FACT, corrections))
     _correct(draft, FACT, flagged.select(*FACT_COLUMNS, *CORRECTION_ORDER, "is_void"), corrections)
     return draft.commit()
 
@@ -93,13 +95,15 @@ def refresh_mart(store: Store, corrections: DataFrame, updates: DataFrame) -> Ve
     old = Model.stored(before)
     new = Model({name: draft[name] for name in draft if name not in (FACT, MART)}, old.rules)
     corrected_ids = broadcast_if_small(corrected.select("event_id"))
-    replaced = lookup(before[EVENTS], corrected_ids, ["event_id"], "left_semi")
+    old_events = old.stg_assessment_events
+    replaced = lookup(old_events, corrected_ids, ["event_id"], "left_semi", HotKeys(old_events))
     touched = measured(
         stack(rows.select("learner_id") for rows in (replaced, corrected, updated)).distinct()
     )
-    their_events = lookup(new.stg_assessment_events, touched, ["learner_id"], "left_semi")
-    their_totals = new.given(stg_assessment_events=their_events).pair_totals
-    rescored = mart.pair_scores(their_totals, new.cohort_members)
+    scorable = new.stg_assessment_events.where(is_scorable())
+    theirs = lookup(scorable, touched, ["learner_id"], "left_semi", old.hot_keys)
+    weighed = mart.weigh_by_domain(theirs, new.evidence_links, old.hot_keys)
+    rescored = mart.pair_scores(mart.pair_totals(weighed), new.cohort_members)
     kept = lookup(old.scored_pairs.select(rescored.columns), touched, ["learner_id"], "left_anti")
 
     draft.write(MART, new.given(pair_scores=checkpoint(kept.union(rescored))).mart)

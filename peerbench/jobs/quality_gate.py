@@ -71,7 +71,9 @@ def _event_tests(model: Model) -> _Suite:
     enrolled = model.stg_learners.select("learner_id").distinct()
     return _Suite(
         checked=model.raw_events,
-        examined=flag_orphans(model.scored_events, enrolled, "learner_id", "is_orphan"),
+        examined=flag_orphans(
+            model.scored_events, enrolled, "learner_id", "is_orphan", model.hot_keys
+        ),
         fails={
             "orphan_learners": F.col("is_orphan"),
             "out_of_range_scores": F.col("score_quality_status").isin(*OUT_OF_RANGE),

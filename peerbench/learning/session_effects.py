@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from peerbench.operators.frames import stack_named
 from peerbench.operators.joins import fits_broadcast, lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.scratch import checkpoint
 
 _MAX_STEPS = 1000
@@ -57,6 +58,7 @@ class _Sittings:
                 F.count("*").alias("n"), F.sum("score_pct").alias("total")
             )
         )
+        self._hot = HotKeys(self._cells)
         self._learners = checkpoint(self._cells.groupBy("learner_id").agg(*_sums()))
         self.mean = self._learners.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
         self._is_small = {"learner_id": fits_broadcast(self._learners)}
@@ -116,8 +118,9 @@ class _Sittings:
         )
 
     def _spread(self, values: DataFrame, key: str) -> DataFrame:
-        table = F.broadcast(values) if self._is_small[key] else values
-        return lookup(self._cells, table, [key], "inner")
+        if self._is_small[key]:
+            return lookup(self._cells, F.broadcast(values), [key], "inner")
+        return lookup(self._cells, values, [key], "inner", self._hot)
 
     def _excess(self) -> Column:
         return F.col("total") - self.mean * F.col("n")

@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 
 from peerbench.operators.frames import one_row_each
 from peerbench.operators.joins import lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.scratch import checkpoint
 
 
-def link_to_first(memberships: DataFrame, node: str, group: list[str], first: str) -> DataFrame:
+def link_to_first(memberships: DataFrame, node: str, group: str, first: str) -> DataFrame:
     """Tie every member of a group to its smallest one, added as the column `first`.
 
     That connects a group of n members with n - 1 rows rather than with all its pairs.
+    `memberships` is read more than once and should be stored or checkpointed.
     """
     smallest = (
-        memberships.groupBy(*group)
+        memberships.groupBy(group)
         .agg(F.min(node).alias(first), F.max(node).alias("_last"))
         .where(F.col(first) != F.col("_last"))
         .drop("_last")
     )
-    return lookup(memberships, smallest, group, "inner").where(F.col(node) != F.col(first))
+    linked = lookup(memberships, smallest, [group], "inner", HotKeys(memberships))
+    return linked.where(F.col(node) != F.col(first))
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -60,7 +63,7 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to the smallest node it knows."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return lookup(links, smallest, ["root"]).select(
+    return lookup(links, smallest, ["root"], hot=HotKeys(links)).select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 

@@ -7,20 +7,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from peerbench.operators.skew import HotKeys, will_be_broadcast
 from peerbench.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 INLINE_LIMIT = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Join `table` to `rows` on `keys`, where null equals null. `rows` keeps its column order.
 
-    Spark broadcasts `table` if it measures it as small. Otherwise both sides are shuffled and
-    adaptive execution splits a hot key of `rows` over many tasks. It does that only when both
-    inputs come straight from a shuffle, which a table just aggregated by `keys` would not under a
-    plain equi-join. Null-safe keys hash differently, so the table always gets a shuffle of its own.
+    Spark broadcasts `table` if it is small. Otherwise both sides are shuffled, and a frequent key
+    of `rows` is spread over many tasks in two ways:
+
+    - The values of the first key that `hot` knows are salted, whatever the session's settings.
+    - Adaptive execution splits any partition that is still too large. It does that only when both
+      inputs come straight from a shuffle, which a table just aggregated by `keys` would not under a
+      plain equi-join. Null-safe keys hash differently, so the table always gets its own shuffle.
+
+    `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
+    slices = hot.slices(keys[0]) if hot and not will_be_broadcast(table) else None
+    if slices is not None:
+        # A retried task has the same partition id, so its rows go where they went before.
+        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), slices))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
     theirs = {key: f"_their_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
@@ -31,13 +50,15 @@ def identified(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
-def flag_orphans(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_orphans(
+    rows: DataFrame, table: DataFrame, key: str, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the columns of `table`, which has one row per key, and `flag` where it has none.
 
     A null key is always an orphan.
     """
     known = identified(table, key).withColumn(flag, F.lit(False))
-    return lookup(rows, known, [key]).fillna({flag: True})
+    return lookup(rows, known, [key], hot=hot).fillna({flag: True})
 
 
 def link_counts(links: DataFrame, key: str, name: str) -> DataFrame:
@@ -45,9 +66,11 @@ def link_counts(links: DataFrame, key: str, name: str) -> DataFrame:
     return identified(links, key).groupBy(key).agg(F.count("*").alias(name))
 
 
-def attach_link_counts(rows: DataFrame, links: DataFrame, key: str, name: str) -> DataFrame:
+def attach_link_counts(
+    rows: DataFrame, links: DataFrame, key: str, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the number of link rows with each row's key, 0 if none. No row is multiplied."""
-    return lookup(rows, link_counts(links, key, name), [key]).fillna({name: 0})
+    return lookup(rows, link_counts(links, key, name), [key], hot=hot).fillna({name: 0})
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from peerbench.functions.display import as_words
 from peerbench.labels import CoverageReason, DateQuality, ScoreClass
 from peerbench.operators.frames import stack
 from peerbench.operators.joins import flag_orphans, identified, lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.rules import DEFAULT_RULES, Rules
 
 FACT_COLUMNS = (
@@ -77,16 +78,22 @@ def session_lookup(sessions: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def flag_events(
-    staged: DataFrame, learners: DataFrame, sessions: DataFrame, rules: Rules = DEFAULT_RULES
+    staged: DataFrame,
+    learners: DataFrame,
+    sessions: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the fact's flags to a table or stream of staged events, given the two lookups above."""
-    placed = lookup(staged, sessions, ["session_id"]).fillna(
+    placed = lookup(staged, sessions, ["session_id"], hot=hot).fillna(
         {"has_orphan_session": True, "competency_crosswalk_count": 0}
     )
-    return flag_eligible(placed, learners, rules.require_known_session)
+    return flag_eligible(placed, learners, rules.require_known_session, hot)
 
 
-def flag_eligible(events: DataFrame, learners: DataFrame, listed_only: bool = False) -> DataFrame:
+def flag_eligible(
+    events: DataFrame, learners: DataFrame, listed_only: bool = False, hot: HotKeys | None = None
+) -> DataFrame:
     """Add `has_orphan_learner` and `use_in_indicator` to events that know their link count.
 
     `use_in_indicator` is null when everything holds except that the learner's status is unknown.
@@ -100,7 +107,7 @@ def flag_eligible(events: DataFrame, learners: DataFrame, listed_only: bool = Fa
     if listed_only:
         eligible &= ~F.col("has_orphan_session")
     return (
-        flag_orphans(events, learners, "learner_id", "has_orphan_learner")
+        flag_orphans(events, learners, "learner_id", "has_orphan_learner", hot)
         .withColumn("use_in_indicator", eligible)
         .drop("is_benchmarked")
     )

@@ -15,6 +15,7 @@ from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import named
 from peerbench.operators.joins import broadcast_if_small, identified, lookup, repeat_per_value
 from peerbench.operators.quantiles import exact_quantiles
+from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import is_benchmarked, is_scorable
 from peerbench.rules import DEFAULT_RULES, Rules
 
@@ -52,9 +53,9 @@ def cohort_members(learners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return learners.where(is_benchmarked(rules)).select("learner_id", "cohort_year")
 
 
-def of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+def of_members(rows: DataFrame, members: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows that belong to a cohort member, with the member's cohort year."""
-    return lookup(rows, identified(members, "learner_id"), ["learner_id"], "inner")
+    return lookup(rows, identified(members, "learner_id"), ["learner_id"], "inner", hot)
 
 
 def coverage_grid(members: DataFrame, domains: DataFrame) -> DataFrame:
@@ -62,23 +63,19 @@ def coverage_grid(members: DataFrame, domains: DataFrame) -> DataFrame:
     return repeat_per_value(members, domains.select("competency_domain"))
 
 
-def expand_events(events: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+def expand_events(
+    events: DataFrame, members: DataFrame, links: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The evidence, row by row: the columns of the staged event, a cohort year and a domain."""
     domains = identified(links, "session_id").select("session_id", "competency_domain")
-    eligible = of_members(events.where(is_scorable()), members)
-    return lookup(eligible, domains, ["session_id"], "inner")
-
-
-def weigh_by_domain(events: DataFrame, links: DataFrame, *link_columns: str) -> DataFrame:
-    """Each event once per domain of its session. `weight` counts the links to that domain."""
-    weights = count_rows(
-        identified(links, "session_id"),
-        "session_id",
-        "competency_domain",
-        *link_columns,
-        name="weight",
-    )
-    return lookup(events, weights, ["session_id"], "inner")
+    eligible = of_members(events.where(is_scorable()), members, hot)
+    return lookup(eligible, domains, ["session_id"], "inner", hot)
+
+
+def weigh_by_domain(events: DataFrame, links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Each event once per distinct link of its session. `weight` counts the link's copies."""
+    weights = count_rows(identified(links, "session_id"), *links.columns, name="weight")
+    return lookup(events, weights, ["session_id"], "inner", hot)
 
 
 def pair_totals(weighed: DataFrame, *split_by: str | Column, **others: Column) -> DataFrame:

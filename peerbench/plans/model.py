@@ -7,6 +7,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from peerbench.operators.joins import attach_link_counts, identified, lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.plans import dimensions, fact, mart, staging
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
@@ -71,6 +72,12 @@ class Model:
         """The events with their ids and scores staged, for jobs that need no dates."""
         return staging.read_scores(self.keyed_events, self.rules)
 
+    @cached_property
+    def hot_keys(self) -> HotKeys:
+        """The learners and sessions with so many results that joins must spread them."""
+        is_stored = "stg_assessment_events" in self.tables
+        return HotKeys(self.stg_assessment_events if is_stored else self.keyed_events)
+
     @_table
     def stg_learners(self) -> DataFrame:
         """The staged roster."""
@@ -117,15 +124,17 @@ class Model:
         return fact.session_lookup(self.stg_curricular_experiences, self.stg_competency_crosswalk)
 
     def flag_events(self, staged: DataFrame) -> DataFrame:
-        """Add all of the fact's flags to staged events."""
-        return fact.flag_events(staged, self.learner_lookup, self.session_lookup, self.rules)
+        """Add all of the fact's flags to some of the model's staged events."""
+        return fact.flag_events(
+            staged, self.learner_lookup, self.session_lookup, self.rules, self.hot_keys
+        )
 
     def flag_eligible(self, staged: DataFrame) -> DataFrame:
         """Add `use_in_indicator` to staged events; by default the session list is not needed."""
         linked = attach_link_counts(
-            staged, self.evidence_links, "session_id", "competency_crosswalk_count"
+            staged, self.evidence_links, "session_id", "competency_crosswalk_count", self.hot_keys
         )
-        return fact.flag_eligible(linked, self.learner_lookup)
+        return fact.flag_eligible(linked, self.learner_lookup, hot=self.hot_keys)
 
     @_table
     def fact_assessment_event(self) -> DataFrame:
@@ -156,14 +165,14 @@ class Model:
     def evidence(self) -> DataFrame:
         """One row per eligible result and link."""
         return mart.expand_events(
-            self.stg_assessment_events, self.cohort_members, self.evidence_links
+            self.stg_assessment_events, self.cohort_members, self.evidence_links, self.hot_keys
         )
 
     @_table
     def weighed_events(self) -> DataFrame:
         """One row per scorable result and domain, on the roster or not, with its links' number."""
         scorable = self.stg_assessment_events.where(fact.is_scorable())
-        return mart.weigh_by_domain(scorable, self.evidence_links)
+        return mart.weigh_by_domain(scorable, self.evidence_links, self.hot_keys)
 
     @_table
     def pair_totals(self) -> DataFrame:

@@ -12,18 +12,25 @@ from peerbench.labels import CoverageReason, Screening
 from peerbench.operators.entities import count_rows
 from peerbench.operators.joins import lookup
 from peerbench.operators.ranking import rank_labels
+from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import coverage_reason, has_valid_score, is_active
 from peerbench.rules import DEFAULT_RULES, Rules
+from peerbench.scratch import checkpoint
 
 
 def screen_events(
-    events: DataFrame, roster: DataFrame, links: DataFrame, rules: Rules = DEFAULT_RULES
+    events: DataFrame,
+    roster: DataFrame,
+    links: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add `profile_outcome`, the first test that each result fails, or `kept`."""
     linked = links.select("session_id", F.lit(True).alias("is_linked")).distinct()
-    return lookup(
-        lookup(events, _enrolment(roster, rules), ["learner_id"]), linked, ["session_id"]
-    ).select(*events.columns, _outcome().alias("profile_outcome"))
+    with_learner = lookup(events, _enrolment(roster, rules), ["learner_id"], hot=hot)
+    return lookup(with_learner, linked, ["session_id"], hot=hot).select(
+        *events.columns, _outcome().alias("profile_outcome")
+    )
 
 
 def exclusion_funnel(screened: DataFrame) -> DataFrame:
@@ -33,13 +40,17 @@ def exclusion_funnel(screened: DataFrame) -> DataFrame:
 
 
 def feasible_rows(
-    events: DataFrame, roster: DataFrame, links: DataFrame, rules: Rules = DEFAULT_RULES
+    events: DataFrame,
+    roster: DataFrame,
+    links: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The results that pass every test, once for each distinct domain of their session."""
     enrolled = _enrolment(roster, rules).where("was_active AND cohort_year IS NOT NULL")
     domains = links.select("session_id", "competency_domain").distinct()
-    of_enrolled = lookup(events.where(has_valid_score()), enrolled, ["learner_id"], "inner")
-    return lookup(of_enrolled, domains, ["session_id"], "inner").select(
+    of_enrolled = lookup(events.where(has_valid_score()), enrolled, ["learner_id"], "inner", hot)
+    return lookup(of_enrolled, domains, ["session_id"], "inner", hot).select(
         null_to_empty(F.col("learner_id")).alias("learner_id"),
         "cohort_year",
         null_to_empty(F.col("competency_domain")).alias("competency_domain"),
@@ -64,17 +75,19 @@ def reconcile(
     """The results under each combination of the profile's and the model's verdict."""
     # The profile asks only whether a session is linked, so one session can stand for all that are
     # alike in that, and a learner's results shrink to a few rows before they are screened.
-    alike = fact.groupBy(
-        "learner_id",
-        "score_quality_status",
-        coverage_reason().alias("model_reason"),
-        F.isnull("session_id").alias("lacks_session"),
-        (F.col("competency_crosswalk_count") > 0).alias("has_links"),
-    ).agg(F.max("session_id").alias("session_id"), F.count("*").alias("events"))
+    alike = checkpoint(
+        fact.groupBy(
+            "learner_id",
+            "score_quality_status",
+            coverage_reason().alias("model_reason"),
+            F.isnull("session_id").alias("lacks_session"),
+            (F.col("competency_crosswalk_count") > 0).alias("has_links"),
+        ).agg(F.max("session_id").alias("session_id"), F.count("*").alias("events"))
+    )
     kept = F.col("profile_outcome") == Screening.KEPT
     used = F.col("model_reason") == CoverageReason.USED
     return (
-        screen_events(alike, roster, links, rules)
+        screen_events(alike, roster, links, rules, HotKeys(alike))
         .groupBy("profile_outcome", "model_reason")
         .agg(F.sum("events").alias("event_count"))
         .withColumn("agrees", kept == used)

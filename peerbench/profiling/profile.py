@@ -79,14 +79,15 @@ class Profile:
 
     def exclusion_funnel(self) -> DataFrame:
         """The results that each first-pass test excludes."""
-        events = self.model.scored_events
-        screened = feasibility.screen_events(events, self._roster, self._links, self.rules)
+        screened = feasibility.screen_events(
+            self.model.scored_events, self._roster, self._links, self.rules, self.model.hot_keys
+        )
         return feasibility.exclusion_funnel(screened)
 
     def feasible_rows(self) -> DataFrame:
         """The evidence that the first-pass tests leave."""
         return feasibility.feasible_rows(
-            self.model.scored_events, self._roster, self._links, self.rules
+            self.model.scored_events, self._roster, self._links, self.rules, self.model.hot_keys
         )
 
     def feasibility_summary(self) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from peerbench.operators.entities import latest_per_key
 from peerbench.operators.frames import stack
 from peerbench.operators.joins import lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.parallel import side_by_side
 from peerbench.scratch import new_folder
 from peerbench.sources.csv_files import CSV_OPTIONS
@@ -68,7 +69,7 @@ class Version(Mapping[str, DataFrame]):
             self._read(table, [folder]).withColumn("_patch", F.lit(number))
             for number, folder in enumerate(table.patches)
         )
-        unpatched = lookup(rows, patches.select(table.key), table.key, "left_anti")
+        unpatched = lookup(rows, patches.select(table.key), table.key, "left_anti", HotKeys(rows))
         return unpatched.unionByName(latest_per_key(patches, table.key, ["_patch"]).drop("_patch"))
 
     def __contains__(self, name: object) -> bool:

@@ -11,6 +11,7 @@ from peerbench.operators.frames import one_row_each, stack
 from peerbench.operators.joins import identified, lookup, measured
 from peerbench.operators.ranking import number_rows
 from peerbench.operators.sampling import stratified_sample
+from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import coverage_reason, is_scorable
 from peerbench.plans.model import Model
 from peerbench.plans.staging import RAW_EVENT_NAMES, read_dates, read_scores, stage_distinct_events
@@ -23,7 +24,8 @@ def duplicate_event_audit(model: Model) -> DataFrame:
     """The event ids on several rows: copies or conflicts, and how they enter the indicator."""
     raw = model.tables["raw_assessment_events"]
     repeated = measured(count_rows(identified(raw, "event_id"), "event_id").where("row_count > 1"))
-    versions = stage_distinct_events(lookup(raw, repeated, ["event_id"], "left_semi"), model.rules)
+    their_rows = lookup(raw, repeated, ["event_id"], "left_semi", HotKeys(raw))
+    versions = stage_distinct_events(their_rows, model.rules)
     used = F.col("use_in_indicator")
     return (
         model.flag_eligible(versions)
@@ -65,7 +67,8 @@ def unmapped_session_backlog(model: Model) -> DataFrame:
     links = model.stg_competency_crosswalk.select("session_id").distinct()
 
     def unmapped(rows: DataFrame) -> DataFrame:
-        return lookup(identified(rows, "session_id"), links, ["session_id"], "left_anti")
+        named = identified(rows, "session_id")
+        return lookup(named, links, ["session_id"], "left_anti", model.hot_keys)
 
     sittings = (
         read_dates(read_scores(unmapped(model.keyed_events), model.rules), model.rules)
@@ -76,7 +79,7 @@ def unmapped_session_backlog(model: Model) -> DataFrame:
             F.count_if(is_scorable()).alias("scorable"),
         )
     )
-    listed = unmapped(model.stg_curricular_experiences.select("session_id"))
+    listed = unmapped(model.stg_curricular_experiences.select("session_id").distinct())
     mentions = stack(
         [
             lookup(sittings, identified(model.learner_lookup, "learner_id"), ["learner_id"]),

@@ -16,6 +16,7 @@ from peerbench.operators.components import link_to_first
 from peerbench.operators.edits import one_edit_apart
 from peerbench.operators.entities import count_rows, latest_per_key
 from peerbench.operators.joins import identified, lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.scratch import checkpoint
 
 # The share of learners who are assumed to have enrolled under a second id.
@@ -97,9 +98,10 @@ def _with_bearers(records: DataFrame) -> DataFrame:
     """
     names = records.select("first_name", "last_name").distinct()
     addresses = records.drop("learner_id").distinct()
+    hot = HotKeys(records)
     for field, people in (("first_name", names), ("last_name", names), ("email", addresses)):
         bearers = count_rows(identified(people, field), field, name=f"{field}_bearers")
-        records = lookup(records, bearers, [field])
+        records = lookup(records, bearers, [field], hot=hot)
     return records
 
 
@@ -113,7 +115,7 @@ def _candidates(records: DataFrame) -> DataFrame:
         for number, fields in enumerate(MATCH_KEYS)
     ]
     keyed = identified(records.select(record, F.explode(F.array(*keys)).alias("key")), "key")
-    equal = link_to_first(keyed, "one", ["key"], "other")
+    equal = link_to_first(keyed, "one", "key", "other")
 
     names = checkpoint(
         identified(records, "first_name", "last_name")

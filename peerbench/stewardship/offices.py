@@ -7,6 +7,7 @@ from peerbench.functions.numbers import settle
 from peerbench.operators.components import link_to_first
 from peerbench.operators.entities import count_rows, latest_per_key
 from peerbench.operators.joins import broadcast_if_small, identified, lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import has_valid_score, is_in_window
 from peerbench.plans.model import Model
 from peerbench.plans.staging import stage_events
@@ -53,7 +54,8 @@ def regrade_summary(model: Model) -> DataFrame:
         )
     )
     corrected = broadcast_if_small(after.select("event_id"))
-    exported = lookup(model.tables["raw_assessment_events"], corrected, ["event_id"], "left_semi")
+    raw = model.tables["raw_assessment_events"]
+    exported = lookup(raw, corrected, ["event_id"], "left_semi", HotKeys(raw))
     before = (
         stage_events(exported, model.rules)
         .groupBy("event_id")
@@ -88,7 +90,7 @@ def resent_uploads(uploads: DataFrame) -> DataFrame:
         F.struct("uploaded_at", "upload_id", "file_name").alias("this"),
         F.sha2("content", 256).alias("digest"),
     )
-    return link_to_first(checkpoint(sent), "this", ["digest"], "first").select(
+    return link_to_first(checkpoint(sent), "this", "digest", "first").select(
         "this.upload_id",
         "this.uploaded_at",
         "this.file_name",

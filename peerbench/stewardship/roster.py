@@ -8,6 +8,7 @@ from peerbench.operators.components import connected_components, link_to_first
 from peerbench.operators.entities import collect_variants, count_rows
 from peerbench.operators.frames import one_row_each
 from peerbench.operators.joins import identified, lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
 from peerbench.sources.schemas import PERSONAL_FIELDS
@@ -21,12 +22,13 @@ def learner_conflicts(roster: DataFrame) -> DataFrame:
     Names and emails are compared whatever their case and padding, and their values are not shown.
     """
     sizes = count_rows(identified(roster, "learner_id"), "learner_id", name="source_record_count")
+    repeated = sizes.where("source_record_count > 1")
     fields = [{"field": name, "value": fold(F.col(name))} for name in PERSONAL_FIELDS] + [
         {"field": name, "value": F.col(name).cast("string")} for name in _OPEN_FIELDS
     ]
     shown = F.when(F.col("field").isin(*_OPEN_FIELDS), F.col("value"))
     return (
-        lookup(roster, sizes.where("source_record_count > 1"), ["learner_id"], "inner")
+        lookup(roster, repeated, ["learner_id"], "inner", HotKeys(roster))
         .select("learner_id", "source_record_count", one_row_each(fields))
         .distinct()
         .groupBy("learner_id", "field")
@@ -71,13 +73,13 @@ def learner_identity_clusters(roster: DataFrame) -> DataFrame:
         identified(roster, "learner_id").select("learner_id", fold(F.col("email")).alias("email"))
     )
     addresses = emails.where(F.col("email").contains("@"))
-    shared = link_to_first(addresses, "learner_id", ["email"], "first_id")
+    shared = link_to_first(addresses, "learner_id", "email", "first_id")
     roots = connected_components(shared, "learner_id", "first_id").toDF("learner_id", "person_id")
     other_ids = count_rows(roots, "person_id", name="other_ids")
 
     people = lookup(emails.select("learner_id").distinct(), roots, ["learner_id"]).select(
         "learner_id", F.coalesce("person_id", "learner_id").alias("person_id")
     )
-    return lookup(people, other_ids, ["person_id"]).select(
+    return lookup(people, other_ids, ["person_id"], hot=HotKeys(roots)).select(
         *people.columns, (F.coalesce("other_ids", F.lit(0)) + 1).alias("cluster_size")
     )

@@ -9,6 +9,7 @@ from peerbench.operators.entities import count_rows
 from peerbench.operators.joins import identified, lookup, measured
 from peerbench.operators.quantiles import exact_quantiles
 from peerbench.operators.ranking import number_rows
+from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import has_valid_score
 from peerbench.plans.mart import QUARTILES
 from peerbench.scratch import checkpoint
@@ -105,7 +106,7 @@ def _subtract_others(rows: DataFrame, key: str) -> DataFrame:
     doubt = 1 / (F.coalesce(F.col("n") - 1, F.lit(0)) + _PRIOR_RESULTS)
     others = F.coalesce(F.col("sum") - F.col("rest"), F.lit(0.0)) * doubt
     return (
-        lookup(rows, groups, [key])
+        lookup(rows, groups, [key], hot=HotKeys(rows))
         .withColumns({"rest": F.col("rest") - others, f"{key}_doubt": doubt})
         .drop("n", "sum")
     )

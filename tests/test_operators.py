@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peerbench.operators import joins, quantiles
+from peerbench.operators import joins, quantiles, skew
 from peerbench.operators.components import connected_components
 from peerbench.operators.edits import one_edit_apart
 from peerbench.operators.ranking import number_rows, rank_fractions
@@ -151,6 +151,19 @@ def test_a_table_is_broadcast_only_if_its_bytes_fit(spark, set_conf, monkeypatch
     assert join in final_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_row_of_a_join(spark, set_conf, monkeypatch, how):
+    monkeypatch.setattr(skew, "MIN_ROWS", 1)
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = ["hot", "hot", None, "unknown"] * 50 + ["cold", "", "rare"]
+    left = frame(spark, zip(keys, range(len(keys))), "key string, number int").repartition(6)
+    known = ["hot", "hot", None, "cold", "unused"]
+    right = frame(spark, zip(known, range(len(known))), "key string, value int")
+    salted = joins.lookup(left, right, ["key"], how, skew.HotKeys(left))
+    assert "_salt" in final_plan(salted)
+    assert_same_rows(salted, joins.lookup(left, right, ["key"], how))
+
+
 def test_a_null_key_is_an_orphan_and_has_no_links(spark):
     keys = frame(spark, [("a",), ("b",), (None,)], "key string")
     known = frame(spark, [("a",), (None,)], "key string")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from peerbench import Model
 from peerbench.insights import queries as insights
-from peerbench.operators import joins, quantiles
+from peerbench.operators import joins, quantiles, skew
 from peerbench.plans import queries as plans
 from peerbench.profiling import queries as profiling
 from peerbench.reports import queries as reports
 from peerbench.stewardship import queries as stewardship
-from tests.support import assert_same_rows, expected, final_plan, learner, model_of
+from tests.support import assert_same_rows, expected, final_plan, learner, model_of, rows
 
 # Scales Spark's limits down, so that a small table is treated like a very large one.
 AS_IF_LARGE = {
@@ -41,8 +41,22 @@ def skewed(spark, set_conf):
     return static.given(raw_assessment_events=events)
 
 
+@pytest.mark.parametrize("table", ["fact", "evidence", "weighed_events"])
+def test_hot_keys_are_salted_without_adaptive_execution(skewed, set_conf, table):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    salted = getattr(skewed, table)
+    sizes = [size for _, size in rows(salted.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 7
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    broadcast = getattr(skewed.given(), table)
+    assert "_salt" not in final_plan(broadcast)
+    assert_same_rows(salted, broadcast)
+
+
 @pytest.mark.parametrize(("table", "splits"), [("fact", 2), ("evidence", 2), ("pair_totals", 1)])
-def test_hot_keys_are_split_in_every_join_of_the_events(skewed, table, splits):
+def test_adaptive_execution_splits_hot_keys_that_were_missed(skewed, monkeypatch, table, splits):
+    monkeypatch.setattr(skew.HotKeys, "slices", lambda *_: None)
     plan = final_plan(getattr(skewed, table))
     assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == splits
 
@@ -55,6 +69,7 @@ def test_hot_keys_are_split_in_every_join_of_the_events(skewed, table, splits):
         insights.score_policy_impact,
         insights.block_modality_scores,
         stewardship.session_score_profile,
+        stewardship.learner_identity_clusters,
     ],
 )
 def test_the_paths_for_large_tables_give_the_same_rows(spark, set_conf, monkeypatch, messy, query):
@@ -62,6 +77,7 @@ def test_the_paths_for_large_tables_give_the_same_rows(spark, set_conf, monkeypa
     monkeypatch.setattr(quantiles, "TASK_LIMIT", 6)
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "INLINE_LIMIT", 2)
+    monkeypatch.setattr(skew, "MIN_ROWS", 1)
     assert_same_rows(query(spark, messy), expected(query.__name__, messy))
 
 
