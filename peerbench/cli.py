@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerbench.jobs import build, changes, dashboard, profile, quality_gate, uploads
+from peerbench.jobs import build, dashboard, profile, quality_gate, refresh, uploads
 from peerbench.operators.frames import no_rows, table_row_counts
 from peerbench.plans.model import Model
 from peerbench.profiling.profile import Profile
@@ -112,12 +112,12 @@ def _uploads(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Apply corrections and roster updates to a stored model and count the moves."""
-    version = changes.refresh_mart(
+    version = refresh.refresh_mart(
         Store(spark, options.model),
         _parquet(spark, "assessment_corrections", options.corrections),
         _parquet(spark, "roster_updates", options.updates),
     )
-    _show(changes.status_changes(version).groupBy("change").count())
+    _show(refresh.status_changes(version).groupBy("change").count())
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

@@ -100,7 +100,7 @@ def score_policy_impact(model: Model, extra_credit_limit: float = 1.1) -> DataFr
 
 def strict_evidence_impact(model: Model) -> DataFrame:
     """The pairs whose status rests on repeated results, repeated links or unlisted sessions."""
-    versions = stage_distinct_events(model.tables["raw_assessment_events"], model.rules)
+    versions = stage_distinct_events(model.source_events, model.rules)
     listed = model.stg_curricular_experiences.select("session_id").distinct()
     links = flag_orphans(model.evidence_links, listed, "session_id", "is_unlisted")
     ratio, minimum = F.col("score_pct"), model.rules.min_events

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerbench.jobs import build, changes, dashboard, profile, uploads
+from peerbench.jobs import build, dashboard, merges, profile, refresh, uploads
 from peerbench.jobs import quality_gate as gate
 from peerbench.operators.frames import stack_named, table_row_counts
 from peerbench.parallel import side_by_side
@@ -83,29 +83,29 @@ def load_assessment_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def merge_event_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact, merge the corrections into it batch by batch and read it back."""
     model, store = Model.read(spark, folder), Store.scratch(spark)
-    changes.store_fact(model, store)
+    merges.store_fact(model, store)
     for batch in Deliveries(model.tables["assessment_corrections"]):
-        changes.merge_event_corrections(store, batch)
-    return changes.corrected_fact(store.current())
+        merges.merge_event_corrections(store, batch)
+    return merges.corrected_fact(store.current())
 
 
 def merge_roster_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Store the learners, merge the roster updates into them batch by batch and read them back."""
     model, store = Model.read(spark, folder), Store.scratch(spark)
-    changes.store_learners(model, store)
+    merges.store_learners(model, store)
     for batch in Deliveries(model.tables["roster_updates"]):
-        changes.merge_roster_updates(store, batch)
-    return changes.current_learners(store.current())
+        merges.merge_roster_updates(store, batch)
+    return merges.current_learners(store.current())
 
 
 def refresh_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Store the mart, refresh it with all changes and give it with each pair's previous status."""
     model, store = Model.read(spark, folder), Store.scratch(spark)
-    changes.store_mart(model, store)
-    refreshed = changes.refresh_mart(
+    refresh.store_mart(model, store)
+    refreshed = refresh.refresh_mart(
         store, model.tables["assessment_corrections"], model.tables["roster_updates"]
     )
-    return changes.refreshed_mart(refreshed)
+    return refresh.refreshed_mart(refreshed)
 
 
 def _as_csv(spark: SparkSession, folder: str) -> CsvSources:

@@ -24,3 +24,8 @@ def side_by_side(
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [job.result() for job in jobs]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run different steps side by side."""
+    side_by_side(spark, lambda step: step(), steps)

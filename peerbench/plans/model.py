@@ -14,6 +14,8 @@ from peerbench.scratch import checkpoint
 from peerbench.sources.store import Version
 from peerbench.sources.tables import ParquetSources
 
+EVENTS = "stg_assessment_events"
+LEARNERS = "dim_learner"
 FACT = "fact_assessment_event"
 MART = "mart_learner_competency_progression"
 
@@ -33,8 +35,8 @@ class Model:
     """Every table of the model, on top of whichever ones exist already.
 
     `tables` may be a folder of sources, a stored version or a plain dictionary. Whatever it lacks
-    is derived on first use, so a report runs the same on raw sources and on a stored model. Only
-    the pair scores and the benchmarks, which are read repeatedly, are computed at that moment.
+    is derived on first use, so a report runs the same on raw sources and on a stored model. Most
+    tables stay lazy; the pair scores and the benchmarks, read repeatedly, are checkpointed.
     """
 
     def __init__(self, tables: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES):
@@ -57,10 +59,17 @@ class Model:
         """A model in which `tables` stand in for the tables of those names."""
         return Model(ChainMap(tables, self.tables), self.rules)
 
+    @cached_property
+    def source_events(self) -> DataFrame:
+        """The events' source fields. Stored staged events come first: they hold any corrections."""
+        if EVENTS in self.tables:
+            return staging.unstage_events(self.stg_assessment_events)
+        return self.tables["raw_assessment_events"]
+
     @cached_property
     def raw_events(self) -> DataFrame:
         """The source events, under the names that staging keeps raw values by."""
-        return staging.as_raw(self.tables["raw_assessment_events"])
+        return staging.as_raw(self.source_events)
 
     @cached_property
     def keyed_events(self) -> DataFrame:
@@ -74,9 +83,8 @@ class Model:
 
     @cached_property
     def hot_keys(self) -> HotKeys:
-        """The learners and sessions with so many results that joins must spread them."""
-        is_stored = "stg_assessment_events" in self.tables
-        return HotKeys(self.stg_assessment_events if is_stored else self.keyed_events)
+        """The ids with so many results that joins must spread them."""
+        return HotKeys(self.stg_assessment_events if EVENTS in self.tables else self.keyed_events)
 
     @_table
     def stg_learners(self) -> DataFrame:

@@ -109,6 +109,13 @@ def stage_distinct_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return stage_events(count_rows(events, *EVENT_FIELDS, name="copies"), rules, keep=("copies",))
 
 
+def unstage_events(staged: DataFrame) -> DataFrame:
+    """The source rows that staged events were made from."""
+    return staged.select([RAW_EVENT_NAMES.get(name, name) for name in EVENT_FIELDS]).toDF(
+        *EVENT_FIELDS
+    )
+
+
 def as_raw(events: DataFrame) -> DataFrame:
     """Source events under the names that staging keeps raw values by."""
     return events.withColumnsRenamed(RAW_EVENT_NAMES)

@@ -3,13 +3,15 @@
 import csv
 import re
 from collections import defaultdict
-from urllib.parse import unquote
+from urllib.parse import unquote as unquote_uri
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerbench.operators.frames import stack
+from peerbench.functions.csv_text import has_broken_quotes, split_fields, unquote
+from peerbench.operators.frames import compute_once, stack
+from peerbench.operators.joins import measured
 from peerbench.parallel import side_by_side
 from peerbench.sources.files import Files
 
@@ -25,6 +27,11 @@ CSV_OPTIONS = {
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
+# Spark's reader gives a whole file to one task when fields may hold line breaks. Reading a file in
+# blocks is several times the work, so it pays only for a large file that would hold up the job.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
+BLOCK_READ_COST = 8
+
 _HEADER_BYTES = 4096
 
 
@@ -41,26 +48,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file, or a folder of files, whose header must spell out `schema` exactly.
 
     An empty field is null. A wrong header raises `MalformedCsv` at once; a record with the wrong
-    number of fields fails the job that reads it. Since a quoted field may hold a line break, a file
-    cannot be split between tasks: deliver a large source as many files.
+    number of fields fails the job that reads it.
     """
     files = Files(spark, path)
-    names = [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+    names = [unquote_uri(uri) for uri in spark.read.text(path).inputFiles()]
     if not names:
         raise MalformedCsv(f"{path} holds no file with a header")
+
     line_ends = side_by_side(spark, lambda name: _check_header(files, name, schema.names), names)
+    sizes = side_by_side(spark, files.size, names)
+    even_share = sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size_limit = max(LARGE_FILE_BYTES, BLOCK_READ_COST * even_share)
 
-    # Left to detect the line end itself, Spark also rewrites CRLF inside quoted fields. So the
-    # files are read by line end, with their names escaped because Spark takes them as patterns.
-    by_line_end = defaultdict(list)
-    for name, line_end in zip(names, line_ends):
-        by_line_end[line_end].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
-    return stack(
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS, lineSep=line_end)
-        .csv(group if len(by_line_end) > 1 else path)
-        for line_end, group in by_line_end.items()
-    )
+    alike = defaultdict(list)
+    for name, line_end, size in zip(names, line_ends, sizes):
+        # Spark takes a path as a pattern.
+        alike[line_end, size > size_limit].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
+
+    def read(group: list[str], line_end: str, is_large: bool) -> DataFrame:
+        if is_large:
+            return _read_in_blocks(spark, group, schema.names)
+        # Left to detect the line end itself, Spark would also rewrite CRLF inside quoted fields.
+        return spark.read.schema(schema).options(**CSV_OPTIONS, lineSep=line_end).csv(group)
+
+    return stack(read(group, *kind) for kind, group in alike.items())
 
 
 def check_quotes_closed(loaded: DataFrame, path: str) -> None:
@@ -91,3 +102,58 @@ def _check_header(files: Files, name: str, expected: list[str]) -> str:
     if header != expected or "\r" in line[:-1]:
         raise MalformedCsv(f"{name} must open with a line that names {', '.join(expected)}")
     return "\r\n" if line.endswith("\r") else "\n"
+
+
+def _read_in_blocks(spark: SparkSession, names: list[str], columns: list[str]) -> DataFrame:
+    """Read large files with many tasks each. Here a quote inside an unquoted field is an error."""
+    record = F.col("record")
+    is_sound = (F.size("split") == len(columns)) & ~has_broken_quotes(record)
+    failure = F.raise_error(F.concat(F.lit("Malformed CSV record in "), "file_path"))
+    checked = compute_once(
+        _records(spark, names).withColumn("split", split_fields(record)),
+        fields=F.when(is_sound, F.col("split")).otherwise(failure),
+    )
+    return checked.select(
+        [unquote(F.col("fields")[index]).alias(name) for index, name in enumerate(columns)]
+    )
+
+
+def _records(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The text of every data record, from lines that are read block by block.
+
+    A record that spans lines opens and closes on a line with an odd number of quotes. Counting such
+    lines from the start of the file therefore tells which record any line belongs to.
+    """
+    block = ["file_path", "file_block_start"]
+    line, is_odd = F.col("value"), F.col("is_odd")
+    lines = spark.read.text(names, lineSep="\n").select(
+        *(f"_metadata.{name}" for name in block),
+        F.monotonically_increasing_id().alias("serial"),
+        line,
+        F.bit_get(F.regexp_count(line, F.lit('"')), F.lit(0)).alias("is_odd"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    blocks = (
+        lines.groupBy(block)
+        .agg(F.sum(is_odd).alias("odd"))
+        .select(*block, (F.sum("odd").over(in_file) - F.col("odd")).alias("odd_before"))
+    )
+
+    so_far = Window.partitionBy(block).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+    filled_lines = F.count_if(~line.isin("", "\r")).over(so_far)
+    placed = lines.join(measured(blocks), block).withColumns(
+        {
+            "odd_so_far": F.col("odd_before") + F.sum(is_odd).over(so_far),
+            "is_data": (F.col("file_block_start") > 0) | (filled_lines > 1),
+        }
+    )
+    is_part = F.expr("is_odd = 1 OR bit_get(odd_so_far, 0) = 1")
+    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "serial", line)))
+    joined = (
+        placed.where(F.col("is_data") & is_part)
+        .groupBy("file_path", F.expr("(odd_so_far + 1) DIV 2"))
+        .agg(F.array_join(parts["value"], "\n").alias("value"))
+    )
+    whole = placed.where(F.col("is_data") & ~is_part)
+    record = F.regexp_replace(line, r"\r\z", "").alias("record")
+    return stack(rows.select("file_path", record) for rows in (whole, joined)).where("record != ''")

@@ -16,6 +16,10 @@ class Files:
         """Whether a file or folder lies at `path`."""
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def subfolders(self, path: str) -> list[str]:
         """The paths of the folders directly inside a folder."""
         entries = self._system.listStatus(self._path(path))

@@ -30,6 +30,7 @@ from peerbench.sources.csv_files import CSV_OPTIONS
 from peerbench.sources.files import Files
 
 MAX_PATCHES = 8
+MAX_PATCH_SHARE = 0.2
 
 _OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
@@ -65,12 +66,9 @@ class Version(Mapping[str, DataFrame]):
         rows = self._read(table, table.folders)
         if not table.patches:
             return rows
-        patches = stack(
-            self._read(table, [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        )
-        unpatched = lookup(rows, patches.select(table.key), table.key, "left_anti", HotKeys(rows))
-        return unpatched.unionByName(latest_per_key(patches, table.key, ["_patch"]).drop("_patch"))
+        patched_keys = self._read(table, table.patches).select(table.key)
+        unpatched = lookup(rows, patched_keys, table.key, "left_anti", HotKeys(rows))
+        return unpatched.unionByName(self._patched_rows(table))
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -90,6 +88,15 @@ class Version(Mapping[str, DataFrame]):
         """Whether the version lists a table and none of its folders has been removed."""
         return name in self and all(map(self.store.files.exists, self.folders(name)))
 
+    def _patched_rows(self, table: TableFiles) -> DataFrame:
+        if len(table.patches) == 1:
+            return self._read(table, table.patches)
+        numbered = stack(
+            self._read(table, [folder]).withColumn("_patch", F.lit(number))
+            for number, folder in enumerate(table.patches)
+        )
+        return latest_per_key(numbered, table.key, ["_patch"]).drop("_patch")
+
     def _read(self, table: TableFiles, folders: list[str]) -> DataFrame:
         reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
         paths = [f"{self.store.root}/{folder}" for folder in folders]
@@ -123,21 +130,20 @@ class Draft(Version):
     ) -> None:
         """Let each of `rows`, which are unique by `key`, replace all stored rows with its key.
 
-        Only `rows` are written, as a patch; every few patches the table is rewritten to keep reads
-        fast. `rows` may bring new columns, which are null on the other rows. A row whose
-        `deleted_flag` column is true is kept, but hidden from readers.
+        Only `rows` are written, as a patch; patches are merged now and then to keep reads fast.
+        `rows` may bring new columns, which are null on the other rows. A row whose `deleted_flag`
+        column is true is kept, but hidden from readers.
         """
         table = self._tables.get(name) or TableFiles({}, "parquet", [])
         folder = self._save(name, rows, table.format)
         folders, patches = (
             (table.folders, [*table.patches, folder]) if table.folders else ([folder], [])
         )
-        table = self._tables[name] = TableFiles(
+        self._tables[name] = TableFiles(
             rows.schema.jsonValue(), table.format, folders, list(key), patches, deleted_flag
         )
         if len(patches) > MAX_PATCHES:
-            merged = self._save(name, self.with_deleted(name), table.format)
-            self._tables[name] = replace(table, folders=[merged], patches=[])
+            self._compact(name)
 
     def commit(self, **notes: object) -> Version:
         """Publish the draft. Raises `FileExistsError` if another job has committed meanwhile."""
@@ -149,6 +155,17 @@ class Draft(Version):
         self.store.files.move(unfinished, path)
         return Version(self.store, self.number, dict(self._tables), notes)
 
+    def _compact(self, name: str) -> None:
+        """Merge a table's patches into one, or into the table once they are a large part of it."""
+        table = self._tables[name]
+        sizes = [self.store.files.size(folder) for folder in self.folders(name)]
+        if sum(sizes[len(table.folders) :]) > MAX_PATCH_SHARE * sum(sizes):
+            rewritten = self._save(name, self.with_deleted(name), table.format)
+            self._tables[name] = replace(table, folders=[rewritten], patches=[])
+        else:
+            merged = self._save(name, self._patched_rows(table), table.format)
+            self._tables[name] = replace(table, patches=[merged])
+
     def _save(
         self, name: str, rows: DataFrame, format: str, partition_by: str | None = None
     ) -> str:

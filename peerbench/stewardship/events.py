@@ -11,7 +11,6 @@ from peerbench.operators.frames import one_row_each, stack
 from peerbench.operators.joins import identified, lookup, measured
 from peerbench.operators.ranking import number_rows
 from peerbench.operators.sampling import stratified_sample
-from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import coverage_reason, is_scorable
 from peerbench.plans.model import Model
 from peerbench.plans.staging import RAW_EVENT_NAMES, read_dates, read_scores, stage_distinct_events
@@ -22,9 +21,9 @@ _SKETCH_GROUPS = 256
 
 def duplicate_event_audit(model: Model) -> DataFrame:
     """The event ids on several rows: copies or conflicts, and how they enter the indicator."""
-    raw = model.tables["raw_assessment_events"]
+    raw = model.source_events
     repeated = measured(count_rows(identified(raw, "event_id"), "event_id").where("row_count > 1"))
-    their_rows = lookup(raw, repeated, ["event_id"], "left_semi", HotKeys(raw))
+    their_rows = lookup(raw, repeated, ["event_id"], "left_semi", model.hot_keys)
     versions = stage_distinct_events(their_rows, model.rules)
     used = F.col("use_in_indicator")
     return (
@@ -133,7 +132,7 @@ def frequent_event_keys(events: DataFrame, one_in: int = 1000) -> DataFrame:
 def audit_sample(model: Model, size: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable random sample of `size` raw results for every coverage reason."""
     content = ("event_id", "instrument", *RAW_EVENT_NAMES.values())
-    versions = stage_distinct_events(model.tables["raw_assessment_events"], model.rules)
+    versions = stage_distinct_events(model.source_events, model.rules)
     candidates = model.flag_events(versions).select(coverage_reason(), *content, "copies")
     # One row for each of the fourteen possible reasons at most.
     strata = F.broadcast(count_rows(model.fact, coverage_reason(), name="stratum_rows"))

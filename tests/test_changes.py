@@ -4,8 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from peerbench import Model, ParquetSources
-from peerbench.jobs import build, changes
+from peerbench import Model, ParquetSources, Rules
+from peerbench.jobs import build, merges, refresh
 from peerbench.plans import staging
 from peerbench.plans.model import FACT, MART
 from peerbench.sources import store as store_module
@@ -42,15 +42,15 @@ def test_the_newest_correction_wins_in_any_order(spark, store, monkeypatch, orde
         [correction(4, 2, "A", 20), correction(5, 2, "B", 20), correction(6, 2, "D")],
         [correction(7, 2, "D", 70), correction(8, 1, "E", 80), correction(3, 1, None, 1)],
     ]
-    changes.store_fact(model_of(spark, [learner("1")], exported), store)
+    merges.store_fact(model_of(spark, [learner("1")], exported), store)
     for index in order:
-        version = changes.merge_event_corrections(store, corrections(spark, *batches[index]))
+        version = merges.merge_event_corrections(store, corrections(spark, *batches[index]))
     assert_same_rows(
-        changes.corrected_fact(version).select("event_id", "score_raw", "change_id"),
+        merges.corrected_fact(version).select("event_id", "score_raw", "change_id"),
         [("A", "50", 1), ("D", "70", 7), ("E", "80", 8)]
         + [(name, "10", None) for name in ("C", "C", None)],
     )
-    assert rows(version[changes.REJECTED_CORRECTIONS].select("change_id")) == [(3,)]
+    assert rows(version[merges.REJECTED_CORRECTIONS].select("change_id")) == [(3,)]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
@@ -59,11 +59,11 @@ def test_the_newest_roster_update_wins_in_any_order(spark, store, order):
         [update(1, 5, "1", status="On leave"), update(2, 1, "9"), update(3, 1, "-", first="Ada")],
         [update(4, 2, "lr-1"), update(5, 1, "009", status=None, email="ada@example.org")],
     ]
-    changes.store_learners(model_of(spark, [learner("1"), learner("1"), learner(None)]), store)
+    merges.store_learners(model_of(spark, [learner("1"), learner("1"), learner(None)]), store)
     for index in order:
-        version = changes.merge_roster_updates(store, updates(spark, *batches[index]))
+        version = merges.merge_roster_updates(store, updates(spark, *batches[index]))
     assert_same_rows(
-        changes.current_learners(version).select(
+        merges.current_learners(version).select(
             "learner_id", "status", "source_record_count", "change_kind", "update_id"
         ),
         [
@@ -72,23 +72,46 @@ def test_the_newest_roster_update_wins_in_any_order(spark, store, order):
             (None, "Active", 1, "untouched", None),
         ],
     )
-    assert rows(version[changes.REJECTED_UPDATES].select("update_id")) == [(3,)]
+    assert rows(version[merges.REJECTED_UPDATES].select("update_id")) == [(3,)]
     assert "ada" not in repr([rows(table) for table in version.values()]).lower()
 
 
+def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, store, monkeypatch):
+    merges.store_fact(model_of(spark, [learner("1")], [event("1", 10, event_id="A")]), store)
+    batch = corrections(spark, correction(1, 1, "A"), correction(2, 1, "B", 20))
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(store_module.Draft, "commit", stop)
+        merges.merge_event_corrections(store, batch)
+    assert rows(merges.corrected_fact(store.current()).select("event_id")) == [("A",)]
+    assert rows(merges.merge_event_corrections(store, batch)[FACT].select("event_id")) == [("B",)]
+
+
+def test_a_result_can_move_to_another_learner_under_the_stored_rules(spark, store):
+    results = [event("1", 10, event_id="A"), event("2", 99, session="S9")]
+    links, rules = [("S1", "PC"), ("S9", "PC")], Rules(require_known_session=True)
+    refresh.store_mart(model_of(spark, map(learner, "12"), results, links, rules=rules), store)
+    moved = corrections(spark, correction(1, 1, "A", 10, learner_id="2"))
+    model = Model.stored(refresh.refresh_mart(store, moved, updates(spark)))
+    assert_same_rows(
+        model.mart.select("learner_id", "learner_avg_score_pct"),
+        [("LR0001", None), ("LR0002", 0.1)],
+    )
+    assert_same_rows(model.source_events, [event("2", 10, event_id="A"), results[1]])
+
+
 def test_a_refresh_logs_added_removed_and_changed_pairs(spark, store):
     scores = {"1": 60, "2": 68, "3": 75, "4": 76, "5": 30}
     results = [event(n, score, event_id=f"E{n}{c}") for n, score in scores.items() for c in "ab"]
-    changes.store_mart(model_of(spark, map(learner, "1234"), results), store)
+    refresh.store_mart(model_of(spark, map(learner, "1234"), results), store)
 
     # The median moves from 0.715 to 0.64, which changes learner 1, whom no change touches.
-    version = changes.refresh_mart(
+    version = refresh.refresh_mart(
         store,
         corrections(spark, correction(1, 1, "E3a", 85, "3")),
         updates(spark, update(1, 1, "4", status="On leave"), update(2, 1, "5")),
     )
     assert_same_rows(
-        changes.status_changes(version).drop("competency_domain"),
+        refresh.status_changes(version).drop("competency_domain"),
         [
             ("LR0001", "changed", "monitor", "on_track"),
             ("LR0003", "changed", "on_track", "strength"),
@@ -103,22 +126,22 @@ def test_refreshes_of_a_whole_model_equal_a_rebuild(spark, messy, store, monkeyp
     fixes, moves = sources["assessment_corrections"], sources["roster_updates"]
     first = build.build_model(sources, store)
     with pytest.raises(ValueError, match="refresh_mart"):
-        changes.merge_roster_updates(store, moves)
+        merges.merge_roster_updates(store, moves)
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
         stopped.setattr(store_module.Draft, "commit", stop)
-        changes.refresh_mart(store, fixes, moves)
+        refresh.refresh_mart(store, fixes, moves)
     assert store.current().folders(MART) == first.folders(MART)
 
     # From here on, staging the exported events again would fail.
     monkeypatch.setattr(staging, "stage_events", stop)
-    changes.refresh_mart(store, fixes.where("change_id >= 200"), moves.where("update_id < 25"))
-    refreshed = changes.refresh_mart(store, fixes, moves)
+    refresh.refresh_mart(store, fixes.where("change_id >= 200"), moves.where("update_id < 25"))
+    refreshed = refresh.refresh_mart(store, fixes, moves)
     rebuilt = expected("refreshed_mart", messy).drop(["previous_status"])
     assert_same_rows(refreshed[MART], rebuilt)
     from_staging = Model({name: refreshed[name] for name in refreshed if name != FACT})
     assert_same_rows(refreshed[FACT], from_staging.fact)
 
-    replayed = changes.refresh_mart(store, fixes, moves)
+    replayed = refresh.refresh_mart(store, fixes, moves)
     assert sorted(map(repr, rows(replayed[MART]))) == sorted(map(repr, rows(refreshed[MART])))
-    assert changes.status_changes(replayed).isEmpty()
+    assert refresh.status_changes(replayed).isEmpty()
