@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only make the jobs faster or sturdier.
@@ -26,8 +27,14 @@ RECOMMENDED_SETTINGS = {
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("peerbench")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or reuse a session.
+
+    The arguments override what was given to `spark-submit`, and that overrides the recommendations.
+    """
+    # A `SparkConf` sees the submitted settings only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
+    conf = SparkConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    builder = SparkSession.builder.config(conf=conf).config(map=dict(settings or {}))
+    return (builder.master(master) if master else builder).appName("peerbench").getOrCreate()

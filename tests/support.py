@@ -95,7 +95,9 @@ def rows(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(record) for record in table]
 
 
-def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table | Iterable[Sequence]
+) -> None:
     """Assert equal rows in any order, with doubles equal to their ninth decimal."""
     if isinstance(wanted, DataFrame | pa.Table):
         assert actual.schema.names == wanted.schema.names
