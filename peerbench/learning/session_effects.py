@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from peerbench.operators.frames import stack_named
 from peerbench.operators.joins import fits_broadcast, lookup
 from peerbench.operators.skew import HotKeys
-from peerbench.scratch import checkpoint
+from peerbench.scratch import checkpoint, written
 
 _MAX_STEPS = 1000
 
@@ -143,7 +143,7 @@ def _solve(sittings: _Sittings, sessions: DataFrame, bound: float) -> DataFrame:
         error = sessions.agg(F.max(F.abs(residual) / F.col("margin"))).first()[0] or 0.0
         if error <= max(bound, 1e-13):
             return sessions
-        sessions = checkpoint(sessions.join(sittings.echo(sessions, step), "session_id"))
+        sessions = written(sessions.join(sittings.echo(sessions, step), "session_id"))
         norm, curvature = sessions.agg(F.sum(residual * step), F.sum(step_image * step)).first()
         carry = norm / last_norm if last_norm else 0.0
         length = norm / (curvature - (carry * norm / length if carry else 0.0))

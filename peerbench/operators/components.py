@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from peerbench.operators.frames import one_row_each
 from peerbench.operators.joins import lookup
 from peerbench.operators.skew import HotKeys
-from peerbench.scratch import checkpoint
+from peerbench.scratch import checkpoint, written
 
 
 def link_to_first(memberships: DataFrame, node: str, group: str, first: str) -> DataFrame:
@@ -32,7 +32,7 @@ def link_to_first(memberships: DataFrame, node: str, group: str, first: str) ->
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every node that is not a root."""
-    links = checkpoint(
+    links = written(
         edges.select(
             F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
         )
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         .distinct()
     )
     while not _only_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = written(_small_star(checkpoint(_large_star(links))))
     return links
 
 

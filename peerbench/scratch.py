@@ -40,6 +40,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table. Loops use this for what they carry along.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a loop
+    that number doubles in length with every pass, until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="peerbench-", ignore_cleanup_errors=True)

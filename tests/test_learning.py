@@ -48,7 +48,7 @@ def test_adjusted_scores_reach_the_minimum(spark, request, sources):
 
 
 def test_adjusted_scores_reach_the_minimum_on_a_weakly_joined_chain(spark):
-    chain = [(f"L{n}", f"S{n + step}", n * step / 8) for n in range(8) for step in (0, 1)] * 200
+    chain = [(f"L{n}", f"S{n + step}", n * step / 40) for n in range(40) for step in (0, 1)] * 200
     found = session_effects.session_adjusted_scores(frame(spark, chain, SITTINGS))
     assert adjusted(found) == pytest.approx(ridge_solution(chain, 5), rel=1e-4)
 

@@ -91,6 +91,12 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert_same_rows(found, [(node, root) for node, root in roots if node != root])
 
 
+def test_a_chain_of_a_hundred_thousand_nodes_is_one_component(spark):
+    edges = spark.range(100_000).select("id", (F.col("id") + 1).alias("next"))
+    found = connected_components(edges, "id", "next")
+    assert rows(found.groupBy("root").count()) == [(0, 100_000)]
+
+
 def test_every_single_edit_is_found_and_nothing_else(spark):
     letters = "ab😀"
     words = ["".join(word) for length in range(5) for word in product(letters, repeat=length)]
