@@ -14,7 +14,7 @@ from peerbench.functions.numbers import settle
 from peerbench.functions.text import empty_to_null, fold, relabel
 from peerbench.operators.components import link_to_first
 from peerbench.operators.edits import one_edit_apart
-from peerbench.operators.entities import count_rows, latest_per_key
+from peerbench.operators.entities import latest_per_key
 from peerbench.operators.joins import identified, lookup
 from peerbench.operators.skew import HotKeys
 from peerbench.scratch import checkpoint
@@ -32,9 +32,13 @@ AGREEMENT_RATES = {
 # The share of addresses that are assumed to serve more than one person.
 SHARED_MAILBOX_RATE = 0.001
 
+# One person is assumed to have at most this many addresses. A name with more has several bearers.
+ADDRESSES_PER_PERSON = 25
+
 # Records that are equal in one of these sets of fields are candidates.
 MATCH_KEYS = (
     ("first_name", "last_name"),
+    ("name_letters",),
     ("email",),
     ("email", "first_name"),
     ("email", "last_name"),
@@ -52,8 +56,9 @@ def fuzzy_learner_linkage(roster: DataFrame, min_probability: float = 0.5) -> Da
     """Pairs of ids that are probably one person, with how their fields agree but not their values.
 
     Records that are equal in a match key are each paired with the smallest id among them, and
-    names one typo apart are paired by their smallest ids. A person's ids therefore form a connected
-    set of proposals, and the work grows with the roster rather than with its square.
+    names one typo apart are paired by their smallest ids. So the work grows with the roster rather
+    than with its square. `match_probability` rests on the rates assumed above; it is for ordering
+    the list and has not been calibrated.
     """
     records = checkpoint(
         identified(roster, "learner_id")
@@ -93,14 +98,17 @@ def comparable_name(name: Column) -> Column:
 def _with_bearers(records: DataFrame) -> DataFrame:
     """Add, for each field, about how many people bear the record's value.
 
-    People are told apart by their full names, so that many ids of one person do not make their name
-    look common.
+    People are counted by their full names rather than their ids, so that the many ids of one person
+    do not make their name look common.
     """
-    names = records.select("first_name", "last_name").distinct()
-    addresses = records.drop("learner_id").distinct()
+    contacts = F.count_distinct(F.coalesce("email", "learner_id"))
+    names = records.groupBy("first_name", "last_name").agg(
+        F.ceil(contacts / ADDRESSES_PER_PERSON).alias("people")
+    )
+    addresses = records.drop("learner_id").distinct().withColumn("people", F.lit(1))
     hot = HotKeys(records)
     for field, people in (("first_name", names), ("last_name", names), ("email", addresses)):
-        bearers = count_rows(identified(people, field), field, name=f"{field}_bearers")
+        bearers = people.groupBy(field).agg(F.sum("people").alias(f"{field}_bearers"))
         records = lookup(records, bearers, [field], hot=hot)
     return records
 
@@ -114,7 +122,10 @@ def _candidates(records: DataFrame) -> DataFrame:
         F.concat(F.lit(f"{number}:"), *(F.concat(field, F.lit(" ")) for field in fields))
         for number, fields in enumerate(MATCH_KEYS)
     ]
-    keyed = identified(records.select(record, F.explode(F.array(*keys)).alias("key")), "key")
+    lettered = records.withColumn(
+        "name_letters", F.concat(_letters(F.col("first_name")), _letters(F.col("last_name")))
+    )
+    keyed = identified(lettered.select(record, F.explode(F.array(*keys)).alias("key")), "key")
     equal = link_to_first(keyed, "one", "key", "other")
 
     names = checkpoint(
@@ -130,11 +141,17 @@ def _candidates(records: DataFrame) -> DataFrame:
     return pairs.where("one.learner_id != other.learner_id")
 
 
+def _letters(text: Column) -> Column:
+    """The text's letters in order, which two swapped letters do not change."""
+    return F.array_join(F.sort_array(F.split(text, "")), "")
+
+
 def _agreement(field: str) -> Column:
     one, other = F.col(f"one.{field}"), F.col(f"other.{field}")
     return (
         F.when(one == other, "same")
         .when(F.levenshtein(one, other, 1) == 1, "similar")
+        .when((F.levenshtein(one, other, 2) == 2) & (_letters(one) == _letters(other)), "similar")
         .when(one != other, "different")
         .otherwise("missing")
     )

@@ -92,7 +92,8 @@ def score_anomaly_ranking(events: DataFrame, min_surprise: float = 4.0) -> DataF
         )
         .where(F.col("surprise") >= min_surprise)
     )
-    return number_rows(suspects, F.desc("surprise"), *_RESULT)
+    # Sorting reads its input twice, and the suspects are few compared with the results.
+    return number_rows(checkpoint(suspects), F.desc("surprise"), *_RESULT)
 
 
 def _subtract_others(rows: DataFrame, key: str) -> DataFrame:

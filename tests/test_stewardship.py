@@ -40,6 +40,8 @@ def test_linkage_finds_planted_people_and_nobody_else(spark):
         learner("4", first="Imre", last="Married", email=" IS@example.org"),
         learner("5", first="Thandeka", last="Quill", email="none"),
         learner("6", first="Tandeka", last="Quill, Jr.", email="none"),
+        learner("10", first="Wendeline", last="Achterberg"),
+        learner("11", first="Wendeline", last="Achterbreg"),
         # These share only a mailbox, a placeholder, an id or the lack of one.
         learner("7", first="Rune", last="Askeland", email="office@example.org"),
         learner("8", first="Pia", last="Marchetti", email="office@example.org"),
@@ -52,6 +54,7 @@ def test_linkage_finds_planted_people_and_nobody_else(spark):
         ("LR0002", "LR0001"): ("same", "similar", "different"),
         ("LR0004", "LR0003"): ("same", "different", "same"),
         ("LR0006", "LR0005"): ("similar", "same", "missing"),
+        ("LR0011", "LR0010"): ("same", "similar", "missing"),
     }
 
 
@@ -63,6 +66,12 @@ def test_sharing_a_common_name_is_not_enough(spark):
     assert proposals(spark, namesakes + many_anns + many_lees + others[200:]) == []
 
 
+def test_a_placeholder_name_links_nobody(spark):
+    others = strangers(2000)
+    unnamed = [(row[0], "Not", "Known", *row[3:]) for row in others[:600]]
+    assert proposals(spark, unnamed + others[600:]) == []
+
+
 def test_many_ids_of_one_person_make_a_star_and_not_all_pairs(spark):
     ids = [learner(str(n), first="Ann", last="Lee", email="al@example.org") for n in range(500)]
     found = proposals(spark, ids + strangers(1000))
