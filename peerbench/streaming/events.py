@@ -1,7 +1,7 @@
 """Jobs over arriving assessment results. Roster, sessions and links are fixed when a job is made.
 
-Running totals live in stored tables rather than in a streaming aggregation. The queries so stay
-stateless, which lets adaptive execution split hot learners and sessions in their joins.
+Running totals live in stored tables rather than in a streaming aggregation. That keeps the queries
+stateless, and only in stateless streams can Spark split hot learners and sessions in a join.
 """
 
 from pyspark.sql import DataFrame

@@ -78,20 +78,27 @@ class VersionedJob(StreamJob):
 
     def stored(self) -> Version:
         """The job's tables. Before the first batch, they are created as for no rows."""
-        if self.store.current().number == 0:
-            self.commit_batch(no_rows(self.store.spark, SCHEMAS[self.source]), -1)
-        return self.store.current()
+        current = self.store.current()
+        if current.number:
+            return current
+        draft = self.store.draft(current)
+        self._take_in(no_rows(self.store.spark, SCHEMAS[self.source]), draft)
+        return draft.commit(batch=-1)
 
-    def commit_batch(self, batch: DataFrame, number: int) -> None:
-        """Take in a batch, unless the store has it already."""
+    def _commit_batch(self, batch: DataFrame, number: int) -> None:
         current = self.store.current()
-        if current.number and number <= current.notes["batch"]:
+        stream = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        notes = current.notes if current.number else {"batch": -1}
+        if "batch" not in notes or notes.get("stream", stream) != stream:
+            # Batch numbers mean nothing across streams, so going on could skip or double rows.
+            raise ValueError(f"{self.store.root} belongs to another job, or its progress was lost")
+        if number <= notes["batch"]:
             # Stateful steps save their state only when their output is read.
             batch.write.format("noop").mode("append").save()
             return
         draft = self.store.draft(current)
         self._take_in(batch, draft)
-        draft.commit(batch=number)
+        draft.commit(stream=stream, batch=number)
 
     def _sink(self, arriving: DataFrame) -> DataStreamWriter:
-        return arriving.writeStream.foreachBatch(self.commit_batch)
+        return arriving.writeStream.foreachBatch(self._commit_batch)

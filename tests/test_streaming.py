@@ -69,6 +69,13 @@ def test_the_fact_ignores_a_batch_that_is_run_again(spark, store, tmp_path):
     assert sorted(rows(fact.select("score_raw"))) == [("50",), ("50",), ("70",)]
 
 
+@pytest.mark.parametrize("notes", [{}, {"stream": "an earlier stream", "batch": 0}])
+def test_a_job_refuses_a_store_that_it_did_not_fill(spark, store, tmp_path, notes):
+    store.publish({}, **notes)
+    with pytest.raises(StreamingQueryException, match="belongs to another job"):
+        deliver(WeeklyQualityStream(model_of(spark), store), tmp_path, event("1", 50))
+
+
 def test_csv_files_are_taken_in_one_per_batch(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name in "ab":
@@ -78,6 +85,7 @@ def test_csv_files_are_taken_in_one_per_batch(spark, store, tmp_path):
     job.catch_up(Inbox(f"{tmp_path}/inbox", "csv", files_per_batch=1))
     assert rows(job.result()) == [(date(2024, 9, 2), 2, 2, 0, 0, 0, 0, 0.5)]
     assert store.current().number == 2
+    assert store.current().notes["stream"]
 
 
 def test_a_status_follows_its_benchmark_without_a_new_event(spark, store, tmp_path):
