@@ -1,51 +1,41 @@
 """Finding texts that are one edit apart, with an equi-join instead of comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNPLACED = 0
+MAX_GAPS = 128
 
 
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs of texts that differ by exactly one inserted, deleted or replaced character.
 
-    Both sides are keyed by a place and by what remains of the text without that place, so every
-    match is a true one and none is missed. A text of n characters makes n + 1 keys on the right and
-    3n + 1 on the left, so put the smaller table on the left.
+    Two such texts are equal before and after a gap around the edit. So each text is keyed by what
+    surrounds every possible gap, and no pair is missed. A gap is one character wide, which leaves
+    few texts per key; only in texts longer than `MAX_GAPS` is it wider, to keep their cost linear.
+    The left side makes three times as many keys, so it should be the smaller.
 
     Args:
         left: One column of distinct texts.
         right: One column of distinct texts, under another name.
     """
-    ours, theirs, place = map(F.col, (*left.columns, *right.columns, "_place"))
-
-    def key(at: Column | int, rest: Column) -> Column:
-        return F.xxhash64(F.lit(at), rest)
-
-    def without_place(text: Column) -> Column:
-        return F.overlay(text, F.lit(""), place, 1)
-
-    is_ours = place <= F.length(ours)
-    sought = F.array(
-        key(place, ours),  # Their text has one more character, at this place.
-        F.when(is_ours, key(place, without_place(ours))),  # It has another character there.
-        F.when(is_ours, key(_UNPLACED, without_place(ours))),  # It lacks this character.
-    )
-    offered = key(place, F.when(place == _UNPLACED, theirs).otherwise(without_place(theirs)))
-
-    seekers = _each_place(left, 1, F.length(ours) + 1).select(
-        ours, F.explode(sought).alias("_key")
-    )
-    offers = _each_place(right, _UNPLACED, F.length(theirs)).select(theirs, offered.alias("_key"))
-    # Spark's size estimate ignores how the keys multiply the rows, so it must not choose to
-    # broadcast. The distance test drops equal texts and hash collisions.
+    ours, theirs = map(F.col, (*left.columns, *right.columns))
+    is_one_edit = F.when(ours != theirs, F.levenshtein(ours, theirs, 1) == 1)
+    # Spark's size estimate ignores how the keys multiply the rows, so it must not pick a broadcast.
+    offers = _gap_keys(right, length_changes=(0,)).hint("merge")
+    seekers = _gap_keys(left, length_changes=(-1, 0, 1))
+    return seekers.join(offers, "_key").where(is_one_edit).drop("_key").distinct()
+
+
+def _gap_keys(texts: DataFrame, length_changes: tuple[int, ...]) -> DataFrame:
+    """Each text with one key per gap that a text of a nearby length, `_length`, would have."""
+    text, length, start = F.col(texts.columns[0]), F.col("_length"), F.col("_start")
+    lengths = F.array(*(F.length(text) + change for change in length_changes))
+    width = F.greatest(F.ceil(length / MAX_GAPS), F.lit(1)).cast("int")
+    starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), width)
+    key = F.xxhash64(length, start, F.left(text, start), F.right(text, length - start - width))
     return (
-        seekers.join(offers.hint("merge"), "_key")
-        .where(F.levenshtein(ours, theirs, 1) == 1)
-        .drop("_key")
-        .distinct()
+        texts.withColumn("_length", F.explode(lengths))
+        .where(length >= 0)
+        .withColumn("_start", F.explode(starts))
+        .select(text, key.alias("_key"))
     )
-
-
-def _each_place(rows: DataFrame, first: int, last: Column) -> DataFrame:
-    return rows.withColumn("_place", F.explode(F.sequence(F.lit(first), last)))

@@ -97,7 +97,17 @@ def test_a_chain_of_a_hundred_thousand_nodes_is_one_component(spark):
     assert rows(found.groupBy("root").count()) == [(0, 100_000)]
 
 
-def test_every_single_edit_is_found_and_nothing_else(spark):
+def test_very_long_texts_are_compared_whole(spark):
+    long = "ab" * 10_000
+    near = [long + "c", long[:9000] + long[9001:], "c" + long[1:]]
+    theirs = frame(spark, zip([*near, long, "c" + long[1:-1] + "c"]), "theirs string")
+    found = one_edit_apart(frame(spark, [(long,)], "ours string"), theirs)
+    assert_same_rows(found, [(long, text) for text in near])
+
+
+@pytest.mark.parametrize("max_gaps", [2, 128])
+def test_every_single_edit_is_found_and_nothing_else(spark, monkeypatch, max_gaps):
+    monkeypatch.setattr("peerbench.operators.edits.MAX_GAPS", max_gaps)
     letters = "ab😀"
     words = ["".join(word) for length in range(5) for word in product(letters, repeat=length)]
 
