@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerbench.plans.model import Model
 from peerbench.plans.staging import read_dates
 from peerbench.sources.tables import ParquetSources
-from peerbench.stewardship import events, linkage, offices, roster, scoring
+from peerbench.stewardship import enrolment, events, linkage, offices, roster, scoring
 
 
 def learner_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +28,18 @@ def fuzzy_learner_linkage(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.fuzzy_learner_linkage(Model.read(spark, folder).stg_learners)
 
 
+def learner_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each learner's periods of status and cohort, from the roster and its updates."""
+    model = Model.read(spark, folder)
+    return enrolment.learner_status_history(model.dim_learner, model.tables["roster_updates"])
+
+
+def results_while_inactive(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaves and other inactive periods in which a learner nevertheless has results."""
+    dated = read_dates(Model.read(spark, folder).keyed_events)
+    return enrolment.results_while_inactive(dated, learner_status_history(spark, folder))
+
+
 def duplicate_event_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated event ids: copies or conflicts, and how often each enters the indicator."""
     return events.duplicate_event_audit(Model.read(spark, folder))
