@@ -48,8 +48,8 @@ class HotKeys:
             .where(F.col("count") > max(per_task / 2, sampled / _MAX_HOT_VALUES))
             .collect()
         )
-        # Slices of a quarter of a task's share, since several may be hashed to the same task.
         hottest_first = sorted(frequent, key=lambda row: -row["count"])
+        # A slice is a quarter of a task's share, since several may be hashed to the same task.
         return {value: math.ceil(4 * count / per_task) for value, count in hottest_first}
 
 

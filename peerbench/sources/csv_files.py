@@ -20,6 +20,8 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Without this, a NUL character before a quote would be dropped.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -62,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     alike = defaultdict(list)
     for name, line_end, size in zip(names, line_ends, sizes):
-        # Spark takes a path as a pattern.
+        # Spark takes a path as a pattern, so brackets and the like in a name must be escaped.
         alike[line_end, size > size_limit].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
 
     def read(group: list[str], line_end: str, is_large: bool) -> DataFrame:

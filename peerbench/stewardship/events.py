@@ -79,9 +79,10 @@ def unmapped_session_backlog(model: Model) -> DataFrame:
         )
     )
     listed = unmapped(model.stg_curricular_experiences.select("session_id").distinct())
+    learners = identified(model.learner_lookup, "learner_id")
     mentions = stack(
         [
-            lookup(sittings, identified(model.learner_lookup, "learner_id"), ["learner_id"]),
+            lookup(sittings, learners, ["learner_id"], hot=model.hot_keys),
             listed.withColumn("is_listed", F.lit(True)),
         ]
     ).fillna(0)
