@@ -15,7 +15,7 @@ from peerbench.operators.ranking import rank_labels
 from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import coverage_reason, has_valid_score, is_active
 from peerbench.rules import DEFAULT_RULES, Rules
-from peerbench.scratch import checkpoint
+from peerbench.scratch import checkpoint, written
 
 
 def screen_events(
@@ -73,21 +73,25 @@ def reconcile(
     fact: DataFrame, roster: DataFrame, links: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The results under each combination of the profile's and the model's verdict."""
-    # The profile asks only whether a session is linked, so one session can stand for all that are
-    # alike in that, and a learner's results shrink to a few rows before they are screened.
+    # The profile asks only whether a session is linked, which the fact knows unless the id is
+    # missing. So two ids can stand for all others, and a learner's results shrink to a few rows.
+    has_id = F.isnotnull("session_id")
+    stand_in = F.when(F.col("competency_crosswalk_count") > 0, "linked").when(has_id, "unlinked")
+    stand_in_links = written(links.select(F.when(has_id, "linked").alias("session_id")).distinct())
     alike = checkpoint(
-        fact.groupBy(
+        count_rows(
+            fact,
             "learner_id",
+            stand_in.alias("session_id"),
             "score_quality_status",
             coverage_reason().alias("model_reason"),
-            F.isnull("session_id").alias("lacks_session"),
-            (F.col("competency_crosswalk_count") > 0).alias("has_links"),
-        ).agg(F.max("session_id").alias("session_id"), F.count("*").alias("events"))
+            name="events",
+        )
     )
     kept = F.col("profile_outcome") == Screening.KEPT
     used = F.col("model_reason") == CoverageReason.USED
     return (
-        screen_events(alike, roster, links, rules, HotKeys(alike))
+        screen_events(alike, roster, stand_in_links, rules, HotKeys(alike))
         .groupBy("profile_outcome", "model_reason")
         .agg(F.sum("events").alias("event_count"))
         .withColumn("agrees", kept == used)
