@@ -10,7 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerbench.insights import history, learners
 from peerbench.jobs import build, dashboard, profile, quality_gate, refresh, uploads
+from peerbench.learning import early_warning, pair_estimates, segments, session_domains
 from peerbench.operators.frames import no_rows, table_row_counts
 from peerbench.plans.model import Model
 from peerbench.profiling.profile import Profile
@@ -41,6 +43,14 @@ _EVENT_STREAMS = {
     "mart": ProgressionMartStream,
     "weekly-quality": WeeklyQualityStream,
 }
+_PRODUCTS = {
+    "monthly-snapshots": history.backfill_snapshots,
+    "review-packets": learners.publish_review_packets,
+    "early-warnings": early_warning.publish_early_warnings,
+    "pair-estimates": pair_estimates.publish_pair_estimates,
+    "segments": segments.publish_segments,
+    "domain-suggestions": session_domains.publish_suggestions,
+}
 _SHOWN_ROWS = 200
 
 
@@ -49,6 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("peerbench").setLevel(logging.INFO)
+    if options.model and options.target and Path(options.model) == Path(options.target):
+        raise SystemExit("The result would replace the model; give --target a folder of its own")
     spark = SparkSession.getActiveSession() or get_session(options.master)
     return options.run(spark, options) or 0
 
@@ -91,6 +103,12 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     print(*exported.folders(FOLLOW_UP_EXPORT))
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Derive further tables from a stored model and print each one's rows."""
+    publish = _PRODUCTS[options.product]
+    _show(table_row_counts(publish(_stored_model(spark, options), Store(spark, options.target))))
+
+
 def _profile(spark: SparkSession, options: Namespace) -> None:
     """Store every finding about the sources and print their counts."""
     findings = Profile(_model(spark, options))
@@ -167,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *needed: str) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, model=None, target=None)
         for name in needed:
             options.add_argument(name, required=True, help=locations[name])
         if "--sources" in needed:
@@ -179,12 +197,13 @@ def _parser() -> argparse.ArgumentParser:
         command(run, "--sources", "--target")
     command(_dashboard, "--sources", "--model", "--target")
     command(_export, "--model", "--target")
+    command(_publish, "--model", "--target").add_argument("product", choices=_PRODUCTS)
     command(_uploads, "--uploads", "--target")
     command(_superseded, "--target")
 
-    refresh = command(_refresh, "--model")
-    refresh.add_argument("--corrections", help="Parquet table of assessment corrections")
-    refresh.add_argument("--updates", help="Parquet table of roster updates")
+    changes = command(_refresh, "--model")
+    changes.add_argument("--corrections", help="Parquet table of assessment corrections")
+    changes.add_argument("--updates", help="Parquet table of roster updates")
 
     stream = command(_stream, "--inbox", "--target")
     stream.add_argument("job", choices=[*_EVENT_STREAMS, "corrections", "uploads"])

@@ -14,6 +14,9 @@ from peerbench.plans.model import Model
 from peerbench.plans.staging import read_dates
 from peerbench.reports.signals import follow_up_rows
 from peerbench.rules import DEFAULT_RULES, Rules
+from peerbench.sources.store import Store, Version
+
+REVIEW_PACKETS = "review_packets"
 
 _EVIDENCE_FIELDS = (
     "competency_domain",
@@ -93,6 +96,11 @@ def learner_review_packets(model: Model) -> DataFrame:
     return signals.join(evidence, "learner_id")
 
 
+def publish_review_packets(model: Model, store: Store) -> Version:
+    """Store the review packets in place of earlier ones."""
+    return store.publish({REVIEW_PACKETS: learner_review_packets(model)})
+
+
 def signal_robustness(model: Model) -> DataFrame:
     """For every signal, whether its gap still reaches the threshold without its most extreme score.
 

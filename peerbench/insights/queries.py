@@ -35,8 +35,8 @@ def pass_fail_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def learner_review_packets(spark: SparkSession, folder: str) -> DataFrame:
     """Store one record per learner with a review signal, with its evidence, and return them."""
-    packets = learners.learner_review_packets(Model.read(spark, folder))
-    return Store.scratch(spark).publish({"review_packets": packets})["review_packets"]
+    stored = learners.publish_review_packets(Model.read(spark, folder), Store.scratch(spark))
+    return stored[learners.REVIEW_PACKETS]
 
 
 def signal_robustness(spark: SparkSession, folder: str) -> DataFrame:

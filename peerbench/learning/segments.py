@@ -70,25 +70,24 @@ def segment_learners(
 
 def _cluster(vectors: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add a `cluster`. There are `segments` of them unless there are fewer distinct vectors."""
-    # `KMeans` fails unless it finds two different points.
-    if not vectors.agg(F.min("gaps") != F.max("gaps")).first()[0]:
+    # `KMeans` fails if it is seeded with fewer than k different points. So k is no more than there
+    # are, and seeding gets k steps, each of which all but surely finds a new one.
+    k = vectors.select("gaps").distinct().limit(segments).count()
+    if k < 2:
         return vectors.withColumn("cluster", F.lit(0))
     points = vectors.withColumn("features", array_to_vector("gaps"))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster")
+    kmeans = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster")
     fitted = kmeans.fit(points)
     clustered = fitted.transform(points).drop("features")
 
-    # When few vectors differ, the sampled seeds can miss some. These then open their own clusters.
-    found = sum(size > 0 for size in fitted.summary.clusterSizes)
-    for spare in range(segments, 2 * segments - found):
+    # A centre can lose all its points. A vector from a mixed cluster then takes its place.
+    for emptied in (number for number, size in enumerate(fitted.summary.clusterSizes) if not size):
         mixed = (
             clustered.groupBy("cluster")
             .agg(F.min("gaps").alias("low"), F.max("gaps").alias("high"))
             .where("low != high")
         )
         outlier = mixed.agg(F.max("high")).first()[0]
-        if outlier is None:
-            break
-        moved = F.when(F.col("gaps") == F.lit(outlier), spare).otherwise(F.col("cluster"))
+        moved = F.when(F.col("gaps") == F.lit(outlier), emptied).otherwise(F.col("cluster"))
         clustered = clustered.withColumn("cluster", moved)
     return clustered

@@ -29,6 +29,7 @@ from peerbench.scratch import new_folder
 from peerbench.sources.csv_files import CSV_OPTIONS
 from peerbench.sources.files import Files
 
+MAX_FOLDERS = 32
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.2
 
@@ -118,12 +119,17 @@ class Draft(Version):
         side_by_side(self.store.spark, lambda name: self.write(name, tables[name]), tables)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to a table, creating it if need be."""
-        if name not in self:
-            return self.write(name, rows)
-        table = self._tables[name]
-        folder = self._save(name, rows, table.format)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        """Add `rows` to a table, creating it if need be.
+
+        Once a table has many folders, the smaller half of them is merged into one.
+        """
+        table = self._tables.get(name) or TableFiles(rows.schema.jsonValue(), "parquet", [])
+        folders = [*table.folders, self._save(name, rows, table.format)]
+        if len(folders) > MAX_FOLDERS:
+            folders.sort(key=lambda folder: -self.store.files.size(f"{self.store.root}/{folder}"))
+            larger, smaller = folders[: MAX_FOLDERS // 2], folders[MAX_FOLDERS // 2 :]
+            folders = [*larger, self._save(name, self._read(table, smaller), table.format)]
+        self._tables[name] = replace(table, folders=folders)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], deleted_flag: str | None = None

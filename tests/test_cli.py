@@ -67,6 +67,26 @@ def test_a_stream_takes_its_lookups_and_rules_from_a_stored_model(spark, run, tm
     assert sorted(rows(live.mart)) == sorted(rows(built.mart))
 
 
+def test_further_tables_are_published_from_a_stored_model(spark, run, tmp_path):
+    run("build --sources @exports --rules @rules.json --target @model")
+    sizes = {
+        "monthly-snapshots": ("mart_snapshots", 33),
+        "review-packets": ("review_packets", 1),
+        "early-warnings": ("early_warning_risks", 3),
+        "pair-estimates": ("pair_score_estimates", 3),
+        "segments": ("learner_segments", 3),
+        "domain-suggestions": ("session_domain_suggestions", 1),
+    }
+    for product, (table, size) in sizes.items():
+        run(f"publish {product} --model @model --target @{product}")
+        assert Store(spark, tmp_path / product).current()[table].count() == size
+
+
+def test_a_result_may_not_replace_the_model_it_comes_from(run):
+    with pytest.raises(SystemExit, match="folder of its own"):
+        run("export --model @model --target @model/")
+
+
 def test_the_gate_sets_the_exit_status_and_the_profile_does_not(run):
     assert run("gate --sources @exports --rules @rules.json --target @gate") == 1
     assert run("profile --sources @exports --target @profile") == 0

@@ -167,9 +167,11 @@ def test_segments_are_tight_and_numbered_by_size(spark, small, store):
     )
 
 
-@pytest.mark.parametrize("rare", [0, 1, 3])
-def test_rare_vectors_get_segments_of_their_own(spark, rare):
-    gaps = [0.5] * 300 + [0.5 + 1e-9 * step for step in range(1, rare + 1)]
+@pytest.mark.parametrize(
+    "offsets", [[], [1e-9], [0.3], [-0.3, 0.3], [1e-9, 2e-9, 3e-9], [0.4, 1e-4, 1e-8]]
+)
+def test_rare_vectors_get_segments_of_their_own(spark, offsets):
+    rare, gaps = len(offsets), [0.5] * 300 + [0.5 + offset for offset in offsets]
     vectors = frame(
         spark,
         [(f"L{n:03d}", 1, [gap]) for n, gap in enumerate(gaps)],
