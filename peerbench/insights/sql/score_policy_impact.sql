@@ -6,8 +6,7 @@ WITH scenarios AS (
 ),
 above AS (FROM {{linked_events}} WHERE score_quality_status = 'above_max_score'),
 counted (scenario, learner_id, competency_domain, score_pct) AS (
-    SELECT unnest(['current', 'cap', 'extra_credit']), learner_id, competency_domain, score_pct
-    FROM {{evidence}}
+    SELECT scenario, learner_id, competency_domain, score_pct FROM {{evidence}}, scenarios
     UNION ALL
     SELECT 'cap', learner_id, competency_domain, 1 FROM above
     UNION ALL
