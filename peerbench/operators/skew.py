@@ -1,56 +1,91 @@
 """Finding the key values that would overload one task of a shuffled join."""
 
 import math
+import threading
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerbench.functions.text import null_to_empty, relabel
 
 # A table of fewer rows cannot overload a task.
 MIN_ROWS = 10_000
+SAMPLE_SHARE = 0.05
 
-_SAMPLE_ROWS = 200_000
-_MAX_HOT_VALUES = 1000
+# A value is hot from one in so many rows on, at the earliest. That bounds what is collected.
+_ONE_IN = 1000
+_SKETCH_GROUPS = 256
+
+Shares = dict[str, dict[str, float]]
 
 
 class HotKeys:
-    """The frequent values in the key columns of `rows`, which should be cheap to scan.
+    """The frequent values in the key columns of `rows`, with their shares of the rows.
 
-    A key is examined only when a join first asks for it. The counts come from a sample: they decide
-    how evenly the work is spread, never what the join returns.
+    Nothing is read until a join first asks for a key that is not `known`. That key and all of
+    `keys` are then examined in one pass. The shares come from sketches of a sample: they decide how
+    evenly the work is spread, never what a join returns.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, keys: Sequence[str] = (), known: Shares | None = None):
         self._rows = rows
-        self._slices: dict[str, dict[str, int]] = {}
+        self._keys = keys
+        self._shares = dict(known or {})
+        self._lock = threading.Lock()
+
+    def shares(self, *keys: str) -> Shares:
+        """The hot values of `keys`, by default of the constructor's, as plain data to store."""
+        with self._lock:
+            if not self._shares.keys() >= set(keys or self._keys):
+                unknown = sorted({*keys, *self._keys} - self._shares.keys())
+                self._shares |= _frequent_values(self._rows, unknown)
+            return {key: self._shares[key] for key in keys or self._keys}
 
     def slices(self, key: str) -> Column | None:
         """Over how many tasks to spread each value of `key`; None if one each is enough."""
-        if key not in self._slices:
-            self._slices[key] = {} if self._rows.isStreaming else self._examine(key)
-        hot = self._slices[key]
+        hot = _slice_counts(self._rows.sparkSession, self.shares(key)[key])
         if not hot:
             return None
         value = _as_text(key)
         return F.when(value.isin(*hot), relabel(value, hot)).otherwise(1)
 
-    def _examine(self, key: str) -> dict[str, int]:
-        total = self._rows.count()
-        if total < MIN_ROWS:
-            return {}
-        sampled = min(total, _SAMPLE_ROWS)
-        per_task = sampled / int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frequent = (
-            self._rows.sample(fraction=sampled / total, seed=0)
-            .groupBy(_as_text(key))
-            .count()
-            .where(F.col("count") > max(per_task / 2, sampled / _MAX_HOT_VALUES))
-            .collect()
-        )
-        hottest_first = sorted(frequent, key=lambda row: -row["count"])
-        # A slice is a quarter of a task's share, since several may be hashed to the same task.
-        return {value: math.ceil(4 * count / per_task) for value, count in hottest_first}
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _slice_counts(spark: SparkSession, shares: Mapping[str, float]) -> dict[str, int]:
+    loads = {value: share * shuffle_tasks(spark) for value, share in shares.items()}
+    # A slice is a quarter of a task's load, since several may be hashed to the same task.
+    return {value: math.ceil(4 * load) for value, load in loads.items() if load > 0.5}
+
+
+def _frequent_values(rows: DataFrame, keys: Sequence[str]) -> Shares:
+    """Only sketches are shuffled, in two steps, so that no task receives one from every other."""
+    if rows.isStreaming:
+        return {key: {} for key in keys}
+
+    def each(call: str) -> list[Column]:
+        return [F.expr(call.format(key, 4 * _ONE_IN)).alias(key) for key in keys]
+
+    # Sampling the texts, not the rows, lets the scan skip all other columns.
+    sample = rows.select([_as_text(key).alias(key) for key in keys]).sample(SAMPLE_SHARE, seed=0)
+    sampled, *found = (
+        sample.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
+        .agg(F.count("*").alias("_rows"), *each("approx_top_k_accumulate({}, {})"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("_rows").alias("_rows"), *each("approx_top_k_combine({}, {})"))
+        .where(F.col("_rows") >= MIN_ROWS * SAMPLE_SHARE)
+        .select("_rows", *each(f"approx_top_k_estimate({{}}, {_ONE_IN})"))
+        .first()
+    ) or (0, *([] for _ in keys))
+    least = max(2, sampled / _ONE_IN)
+    return {
+        key: {value: count / sampled for value, count in counts if count >= least}
+        for key, counts in zip(keys, found)
+    }
 
 
 def _as_text(key: str) -> Column:

@@ -170,6 +170,7 @@ def test_a_table_is_broadcast_only_if_its_bytes_fit(spark, set_conf, monkeypatch
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_row_of_a_join(spark, set_conf, monkeypatch, how):
     monkeypatch.setattr(skew, "MIN_ROWS", 1)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     keys = ["hot", "hot", None, "unknown"] * 50 + ["cold", "", "rare"]
     left = frame(spark, zip(keys, range(len(keys))), "key string, number int").repartition(6)

@@ -78,6 +78,7 @@ def test_the_paths_for_large_tables_give_the_same_rows(spark, set_conf, monkeypa
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "INLINE_LIMIT", 2)
     monkeypatch.setattr(skew, "MIN_ROWS", 1)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     assert_same_rows(query(spark, messy), expected(query.__name__, messy))
 
 
