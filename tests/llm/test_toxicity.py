@@ -83,7 +83,7 @@ def test_the_sample_keeps_its_bounds_in_any_row_order(corpus, fits):
 
 
 def test_odd_rows_are_scored(spark, chain):
-    at_the_very_end = f"{prose(999, 100_000)} SNORKFACE"
+    at_the_very_end = prose(999, 100_000) + " SNORKFACE" * 1000
     odd = [(1, None), (2, ""), (None, "you grumblewit"), (4, at_the_very_end), (4, at_the_very_end)]
     docs = with_clashing_columns(frame(spark, odd, DOCUMENTS), "rejected")
     scored = score_documents(docs, chain, {"abuse": 0.5})
