@@ -9,9 +9,13 @@ WITH listed AS (
     WINDOW same_id AS (PARTITION BY session_id)
 )
 SELECT DISTINCT ON (session_id)
-    COLUMNS('^(session_id|session_title|block|delivery_date|modality)$'),
+    session_id,
+    session_title,
+    block,
+    delivery_date,
+    modality,
     copies AS source_record_count,
-    copies <> 1 AS has_likely_dup_source_records,
+    copies > 1 AS has_likely_dup_source_records,
     greatest(len(titles), len(dates)) > 1 AS has_metadata_conflict,
     list_aggregate(titles, 'string_agg', '; ') AS raw_session_titles_seen,
     list_aggregate(dates, 'string_agg', '; ') AS raw_delivery_dates_seen
