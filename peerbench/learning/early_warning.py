@@ -13,6 +13,7 @@ from peerbench.labels import Status
 from peerbench.learning.holdout import is_test, is_train, split_by
 from peerbench.operators.frames import named
 from peerbench.operators.joins import identified, lookup, measured
+from peerbench.operators.skew import HotKeys
 from peerbench.plans import mart
 from peerbench.plans.model import Model
 from peerbench.scratch import checkpoint
@@ -113,5 +114,5 @@ def _describe(pairs: DataFrame) -> tuple[DataFrame, list[str]]:
         "group_evidence": F.log("group_count") / count,
         "group_smallness": 1 / F.col("group_pairs"),
     }
-    placed = lookup(pairs, groups, mart.PEER_GROUP, "inner")
+    placed = lookup(pairs, groups, mart.PEER_GROUP, "inner", HotKeys(pairs))
     return placed.select(*pairs.columns, *named(features)), list(features)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from peerbench.functions.text import null_to_empty, trim
 from peerbench.learning.holdout import is_test, is_train, split_by
 from peerbench.operators.joins import lookup, measured
+from peerbench.operators.skew import HotKeys
 from peerbench.plans.model import Model
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
@@ -71,7 +72,7 @@ def suggest_session_domains(
 
     mentions = described.select("session_id", F.explode("terms").alias("term"))
     hints = (
-        lookup(mentions, measured(_term_hints(train, priors)), ["term"], "inner")
+        lookup(mentions, measured(_term_hints(train, priors)), ["term"], "inner", HotKeys(mentions))
         .groupBy("session_id")
         .agg(F.array(*(F.sum(F.col("hints")[i]) for i in range(len(priors)))).alias("hints"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from peerbench.operators.frames import stack_named
 from peerbench.operators.joins import fits_broadcast, lookup
 from peerbench.operators.skew import HotKeys
-from peerbench.scratch import checkpoint, written
+from peerbench.scratch import checkpoint, release, written
 
 _MAX_STEPS = 1000
 
@@ -139,11 +139,14 @@ def _solve(sittings: _Sittings, sessions: DataFrame, bound: float) -> DataFrame:
     step, step_image = residual / F.col("diagonal"), residual - F.col("echo")
     sessions = sessions.withColumns({"direction": F.lit(0.0), "image": F.lit(0.0)})
     last_norm = length = 0.0
+    stored = sessions
     for _ in range(_MAX_STEPS):
         error = sessions.agg(F.max(F.abs(residual) / F.col("margin"))).first()[0] or 0.0
         if error <= max(bound, 1e-13):
             return sessions
         sessions = written(sessions.join(sittings.echo(sessions, step), "session_id"))
+        release(stored)
+        stored = sessions
         norm, curvature = sessions.agg(F.sum(residual * step), F.sum(step_image * step)).first()
         carry = norm / last_norm if last_norm else 0.0
         length = norm / (curvature - (carry * norm / length if carry else 0.0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from peerbench.operators.frames import one_row_each
 from peerbench.operators.joins import lookup
 from peerbench.operators.skew import HotKeys
-from peerbench.scratch import checkpoint, written
+from peerbench.scratch import checkpoint, release, written
 
 
 def link_to_first(memberships: DataFrame, node: str, group: str, first: str) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         .distinct()
     )
     while not _only_stars(links):
-        links = written(_small_star(checkpoint(_large_star(links))))
+        earlier, links = links, written(_small_star(checkpoint(_large_star(links))))
+        release(earlier)
     return links
 
 

@@ -46,6 +46,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
 
-def count_rows(rows: DataFrame, *keys: str | Column, name: str = "row_count") -> DataFrame:
-    """The number of rows, as `name`, for every combination of `keys`."""
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+def count_rows(
+    rows: DataFrame, *keys: str | Column, name: str = "row_count", weight: str | None = None
+) -> DataFrame:
+    """The number of rows, as `name`, for every combination of `keys`.
+
+    If the rows are counts already, `weight` is the column that says how many each stands for.
+    """
+    return rows.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias(name))

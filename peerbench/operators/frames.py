@@ -14,7 +14,7 @@ def named(columns: Mapping[str, object]) -> list[Column]:
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns such that later filters use their values.
+    """Add or replace costly columns such that later filters use their values.
 
     Catalyst pushes a filter below a projection by pasting in the column's expression, once for
     each mention, so a value would be parsed several times. It cannot push one below the generator
@@ -22,7 +22,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     costly = [column.alias(f"_{name}") for name, column in columns.items()]
     handed_on = F.struct(*(F.col(f"_{name}").alias(name) for name in columns))
-    return rows.select("*", *costly).select(*rows.columns, F.inline(F.array(handed_on)))
+    others = rows.drop(*columns).columns
+    return rows.select("*", *costly).select(*others, F.inline(F.array(handed_on)))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from peerbench.operators.skew import HotKeys, will_be_broadcast
+from peerbench.operators.skew import HotKeys, shuffle_tasks, will_be_broadcast
 from peerbench.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -37,7 +37,7 @@ def lookup(
     if slices is not None:
         # A retried task has the same partition id, so its rows go where they went before.
         salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), slices))
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        copies = table.withColumn("_salt", _each_below(slices))
         return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
     theirs = {key: f"_their_{key}" for key in keys}
@@ -100,7 +100,8 @@ def repeat_per_value(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Every row once for each row of `values`, a table of one column of distinct values.
 
     Up to `INLINE_LIMIT` values travel in the plan and cost no shuffle. More are packed into blocks
-    of about that size, which the rows fetch by block number.
+    of about that size, which the rows fetch by block number. Each block is copied to several lanes,
+    so that a few blocks still keep all tasks busy.
     """
     (field,) = values.schema
     first = [value for (value,) in values.limit(INLINE_LIMIT + 1).collect()]
@@ -112,5 +113,16 @@ def repeat_per_value(rows: DataFrame, values: DataFrame) -> DataFrame:
     blocks = values.groupBy(F.pmod(F.hash(field.name), F.lit(block_count)).alias("_block")).agg(
         F.collect_list(F.struct(field.name)).alias("_values")
     )
-    requests = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-    return lookup(requests, blocks, ["_block"], "inner").select(*rows.columns, F.inline("_values"))
+    lanes = math.ceil(4 * shuffle_tasks(rows.sparkSession) / block_count)
+    requests = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+    fetched = lookup(
+        requests.withColumn("_block", _each_below(block_count)),
+        blocks.withColumn("_lane", _each_below(lanes)),
+        ["_block", "_lane"],
+        "inner",
+    )
+    return fetched.select(*rows.columns, F.inline("_values"))
+
+
+def _each_below(count: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerbench.operators.joins import broadcast_if_small, lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.scratch import checkpoint
 
 # The most rows of one group that a task is ever given.
@@ -44,10 +45,10 @@ def exact_quantiles(
     if large.isEmpty():
         return _within_tasks(values, keys, quantiles, count)
 
-    large = checkpoint(large)
-    in_small_groups = lookup(values, broadcast_if_small(large), keys, "left_anti")
+    large, hot = checkpoint(large), HotKeys(values)
+    in_small_groups = lookup(values, broadcast_if_small(large), keys, "left_anti", hot)
     return _within_tasks(in_small_groups, keys, quantiles, count).unionByName(
-        _by_histograms(values, large, keys, quantiles, count)
+        _by_histograms(values, large, keys, quantiles, count, hot)
     )
 
 
@@ -76,6 +77,7 @@ def _by_histograms(
     keys: Sequence[str],
     quantiles: Mapping[str, float],
     count: str,
+    hot: HotKeys,
 ) -> DataFrame:
     """Search for the two ranks around each quantile until the range of each is a single value."""
     places = {name: (F.col(count) - 1) * share for name, share in quantiles.items()}
@@ -84,7 +86,7 @@ def _by_histograms(
         "*", F.lit(0).alias("_below"), F.explode(F.array_distinct(F.array(*ranks))).alias("_rank")
     )
     while not searches.where("_low < _high").isEmpty():
-        searches = checkpoint(_narrow(values, searches, keys, count))
+        searches = checkpoint(_narrow(values, searches, keys, count, hot))
 
     def interpolated(place: Column) -> Column:
         nearness = 1 - F.abs(F.col("_rank") - place)
@@ -95,14 +97,16 @@ def _by_histograms(
     )
 
 
-def _narrow(values: DataFrame, searches: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+def _narrow(
+    values: DataFrame, searches: DataFrame, keys: Sequence[str], count: str, hot: HotKeys
+) -> DataFrame:
     """Cut the range of every search into cells and keep the cell that holds its rank."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     cell = F.when(F.col("_rows") <= TASK_LIMIT, value).otherwise(
         F.floor(F.try_divide(value - low, high - low) * HISTOGRAM_CELLS)
     )
     cells = (
-        lookup(values, broadcast_if_small(searches), keys, "inner")
+        lookup(values, broadcast_if_small(searches), keys, "inner", hot)
         .where(value.between(low, high))
         .groupBy(*keys, count, "_rank", "_below", cell.alias("_cell"))
         .agg(*_span())

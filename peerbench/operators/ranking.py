@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from peerbench.functions.numbers import settle
 from peerbench.operators.entities import count_rows
 from peerbench.operators.joins import lookup
+from peerbench.operators.skew import HotKeys
 from peerbench.scratch import checkpoint
 
 RANK_CELLS = 10_000
@@ -74,4 +75,4 @@ def rank_fractions(rows: DataFrame, keys: Sequence[str], fraction: str) -> DataF
         (up_to_here - F.col("_rows")).alias("lower"),
         (F.col("group_size") - up_to_here).alias("higher"),
     )
-    return lookup(placed, ranks, [*keys, "_value"], "inner").drop("_value")
+    return lookup(placed, ranks, ["_value", *keys], "inner", HotKeys(placed)).drop("_value")

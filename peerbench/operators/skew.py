@@ -31,20 +31,16 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str] = (), known: Shares | None = None):
         self._rows = rows
         self._keys = keys
-        self._shares = dict(known or {})
+        self.known = dict(known or {})
         self._lock = threading.Lock()
 
-    def shares(self, *keys: str) -> Shares:
-        """The hot values of `keys`, by default of the constructor's, as plain data to store."""
-        with self._lock:
-            if not self._shares.keys() >= set(keys or self._keys):
-                unknown = sorted({*keys, *self._keys} - self._shares.keys())
-                self._shares |= _frequent_values(self._rows, unknown)
-            return {key: self._shares[key] for key in keys or self._keys}
-
     def slices(self, key: str) -> Column | None:
         """Over how many tasks to spread each value of `key`; None if one each is enough."""
-        hot = _slice_counts(self._rows.sparkSession, self.shares(key)[key])
+        with self._lock:
+            if key not in self.known:
+                unknown = sorted({key, *self._keys} - self.known.keys())
+                self.known |= _frequent_values(self._rows, unknown)
+        hot = _slice_counts(self._rows.sparkSession, self.known[key])
         if not hot:
             return None
         value = _as_text(key)
@@ -64,8 +60,6 @@ def _slice_counts(spark: SparkSession, shares: Mapping[str, float]) -> dict[str,
 
 def _frequent_values(rows: DataFrame, keys: Sequence[str]) -> Shares:
     """Only sketches are shuffled, in two steps, so that no task receives one from every other."""
-    if rows.isStreaming:
-        return {key: {} for key in keys}
 
     def each(call: str) -> list[Column]:
         return [F.expr(call.format(key, 4 * _ONE_IN)).alias(key) for key in keys]

@@ -3,12 +3,16 @@
 import functools
 import re
 import tempfile
-import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerbench.sources.files import Files, own_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -27,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return own_folder(f"{shared_folder(spark)}/{purpose}-")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -49,7 +53,15 @@ def written(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _written_folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove the files of a table that `written` returned, once nothing will read it again."""
+    if folder := _written_folders.pop(table, None):
+        Files(table.sparkSession, folder).remove_if_own(folder)
 
 
 @functools.cache

@@ -1,12 +1,25 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
+
+def own_folder(prefix: str) -> str:
+    """A path that nobody has used, starting with `prefix`. This process may remove it again."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
 
 class Files:
-    """The file system that holds `location`. Nothing here removes or overwrites a file."""
+    """The file system that holds `location`.
+
+    Nothing here overwrites a file, and nothing is removed but this process's `own_folder`s.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -36,10 +49,17 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def read(self, path: str, limit: int | None = None) -> bytes:
-        """A small file, or the first `limit` bytes of any file."""
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a folder that `own_folder` named in this process. Any other path is left alone."""
+        if path not in _own_folders:
+            return False
+        _own_folders.discard(path)
+        return self._system.delete(self._path(path), True)
+
+    def read(self, path: str) -> bytes:
+        """A small file."""
         with closing(self._system.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
 
     def write(self, path: str, content: bytes) -> None:
         """Create a small file."""

@@ -6,8 +6,8 @@ A job writes its tables into new subfolders and then commits one small JSON file
     <root>/_versions/<number>.json
 
 Readers follow the file with the highest number. A job that stops before its commit has changed
-nothing, and since no file is ever overwritten or removed, a reader's version stays readable while
-the next one is written. One job writes to a store at a time.
+nothing, and since no file is ever overwritten, a reader's version stays readable while the next one
+is written. One job writes to a store at a time.
 """
 
 import json
@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerbench.operators.entities import latest_per_key
 from peerbench.operators.frames import stack
 from peerbench.operators.joins import lookup
 from peerbench.operators.skew import HotKeys
 from peerbench.parallel import side_by_side
 from peerbench.scratch import new_folder
 from peerbench.sources.csv_files import CSV_OPTIONS
-from peerbench.sources.files import Files
+from peerbench.sources.files import Files, own_folder
 
 MAX_FOLDERS = 32
 MAX_PATCHES = 8
@@ -96,7 +95,9 @@ class Version(Mapping[str, DataFrame]):
             self._read(table, [folder]).withColumn("_patch", F.lit(number))
             for number, folder in enumerate(table.patches)
         )
-        return latest_per_key(numbered, table.key, ["_patch"]).drop("_patch")
+        latest = numbered.groupBy(table.key).agg(F.max("_patch").alias("_patch"))
+        current = lookup(numbered, latest, latest.columns, "left_semi", HotKeys(numbered))
+        return current.drop("_patch")
 
     def _read(self, table: TableFiles, folders: list[str]) -> DataFrame:
         reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
@@ -134,7 +135,7 @@ class Draft(Version):
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], deleted_flag: str | None = None
     ) -> None:
-        """Let each of `rows`, which are unique by `key`, replace all stored rows with its key.
+        """Let `rows` replace all stored rows that share a `key` with any of them.
 
         Only `rows` are written, as a patch; patches are merged now and then to keep reads fast.
         `rows` may bring new columns, which are null on the other rows. A row whose `deleted_flag`
@@ -175,10 +176,9 @@ class Draft(Version):
     def _save(
         self, name: str, rows: DataFrame, format: str, partition_by: str | None = None
     ) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        path = f"{self.store.root}/{folder}"
+        path = own_folder(f"{self.store.root}/{name}/")
         rows.write.options(**_OPTIONS[format]).save(path, format, partitionBy=partition_by)
-        return folder
+        return path.removeprefix(f"{self.store.root}/")
 
 
 class Store:
@@ -232,6 +232,14 @@ class Store:
         )
         return [folder for folder in written if folder not in in_use]
 
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded folders that this process wrote, and give the others.
+
+        Folders of earlier runs are never removed here, because only their owner can know that no
+        other process still reads them. Readers of older versions in this process must be done.
+        """
+        return [path for path in self.superseded_folders() if not self.files.remove_if_own(path)]
+
     def version_path(self, number: int) -> str:
         """The file that lists a version's tables."""
         return f"{self.root}/{self._log}/{number:010d}.json"
