@@ -1,23 +1,12 @@
--- Every record of every upload, the header as number 0. It assumes that no quoting is broken.
-WITH files AS (
-    SELECT
-        upload_id,
-        [
-            regexp_replace(line, '\r?\n$', '')
-            FOR line IN regexp_extract_all(
-                regexp_replace(content, '^\x{FEFF}', ''), '("[^"]*"|[^"\n])+\n?'
-            )
-            IF line <> chr(13) || chr(10)
-        ] AS lines
-    FROM assessment_uploads
-),
+-- Every record of every upload whose quoting is sound, the header as number 0.
+WITH files AS (FROM {{upload_files}} WHERE has_sound_quotes),
 records AS (
     SELECT
         upload_id,
         record_number,
         [
             nullif(if(field[1] = '"', replace(field[2:-3], '""', '"'), field[:-2]), '')
-            FOR field IN regexp_extract_all(line || ',', '("[^"]*"|[^",])*,')
+            FOR field IN regexp_extract_all(line || ',', '("([^"]|"")*"|[^",][^,]*|),')
         ] AS fields
     FROM (
         SELECT

@@ -1,21 +1,30 @@
-"""Headered CSV files whose fields are all text and are read exactly as they were written."""
+"""Headered CSV files whose fields are read exactly as they were written.
+
+Spark's own reader gives a whole file to one task when fields may hold line breaks, takes one kind
+of line end per file and accepts a quote that never closes. So files of every size are read here as
+lines, block by block, and only the lines of a record that spans several are put together again.
+"""
 
-import csv
 import re
-from collections import defaultdict
+from collections.abc import Sequence
 from urllib.parse import unquote as unquote_uri
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerbench.functions.csv_text import has_broken_quotes, split_fields, unquote
+from peerbench.functions.csv_text import (
+    closes_quote,
+    has_broken_quotes,
+    opens_quote,
+    split_fields,
+    unquote,
+)
 from peerbench.operators.frames import compute_once, stack
-from peerbench.operators.joins import measured
-from peerbench.parallel import side_by_side
-from peerbench.sources.files import Files
+from peerbench.operators.joins import broadcast_if_small
+from peerbench.scratch import checkpoint
 
-# Doubled quotes, line breaks inside quotes, untouched padding and no tolerance for bad records.
+# How files are written: doubled quotes, line breaks inside quotes and untouched padding.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -25,16 +34,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
-# Spark's reader gives a whole file to one task when fields may hold line breaks. Reading a file in
-# blocks is several times the work, so it pays only for a large file that would hold up the job.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
-BLOCK_READ_COST = 8
-
-_HEADER_BYTES = 4096
+_BLOCK = ["file_path", "file_block_start", "file_block_length"]
 
 
 class MalformedCsv(ValueError):
@@ -46,116 +48,150 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a file, or a folder of files, whose header must spell out `schema` exactly.
-
-    An empty field is null. A wrong header raises `MalformedCsv` at once; a record with the wrong
-    number of fields fails the job that reads it.
-    """
-    files = Files(spark, path)
-    names = [unquote_uri(uri) for uri in spark.read.text(path).inputFiles()]
-    if not names:
-        raise MalformedCsv(f"{path} holds no file with a header")
-
-    line_ends = side_by_side(spark, lambda name: _check_header(files, name, schema.names), names)
-    sizes = side_by_side(spark, files.size, names)
-    even_share = sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size_limit = max(LARGE_FILE_BYTES, BLOCK_READ_COST * even_share)
-
-    alike = defaultdict(list)
-    for name, line_end, size in zip(names, line_ends, sizes):
-        # Spark takes a path as a pattern, so brackets and the like in a name must be escaped.
-        alike[line_end, size > size_limit].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", name))
-
-    def read(group: list[str], line_end: str, is_large: bool) -> DataFrame:
-        if is_large:
-            return _read_in_blocks(spark, group, schema.names)
-        # Left to detect the line end itself, Spark would also rewrite CRLF inside quoted fields.
-        return spark.read.schema(schema).options(**CSV_OPTIONS, lineSep=line_end).csv(group)
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+    """Read files, or folders of files, whose headers must spell out `schema` exactly.
 
-    return stack(read(group, *kind) for kind, group in alike.items())
+    Each record ends at LF, CRLF or the end of the file, and empty lines are skipped. A quote opens
+    a quoted field only as its first character. An empty field is null.
 
-
-def check_quotes_closed(loaded: DataFrame, path: str) -> None:
-    """Raise `MalformedCsv` if a quote that never closes swallowed the rest of a file.
-
-    Spark accepts that in a record's last field. The files are read again only if some last field
-    of `loaded`, the stored copy of `path`, does hold a line break.
+    A wrong header or a quote that never closes raises `MalformedCsv` at once. A record with the
+    wrong number of fields, or with text after a closing quote, fails the job that reads it.
     """
-    if loaded.where(F.col(loaded.columns[-1]).contains("\n")).isEmpty():
-        return
-    unclosed = (
-        loaded.sparkSession.read.text(path)
-        .select("_metadata.file_path", F.regexp_count("value", F.lit('"')).alias("quotes"))
-        .groupBy("file_path")
-        .agg(F.bit_get(F.sum("quotes"), F.lit(0)).alias("unpaired"))
-        .where("unpaired = 1")
-        .first()
+    text = spark.read.text(paths, lineSep="\n")
+    line = F.col("value")
+    lines = text.select(
+        *(f"_metadata.{name}" for name in _BLOCK),
+        F.monotonically_increasing_id().alias("serial"),
+        line,
+        (~line.isin("", "\r")).alias("is_filled"),
+        opens_quote(line).alias("opens"),
+        closes_quote(line).alias("closes"),
     )
-    if unclosed:
-        raise MalformedCsv(f"{unclosed.file_path} has a quote that is never closed")
-
-
-def _check_header(files: Files, name: str, expected: list[str]) -> str:
-    """Check the first line of a file and return the line end that the file uses."""
-    start = files.read(name, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    line = start.lstrip("\r\n").partition("\n")[0]
-    header = next(csv.reader(line.splitlines()), [])
-    if header != expected or "\r" in line[:-1]:
-        raise MalformedCsv(f"{name} must open with a line that names {', '.join(expected)}")
-    return "\r\n" if line.endswith("\r") else "\n"
-
+    blocks = checkpoint(_survey_blocks(lines))
+    _check_files(blocks, text.inputFiles(), schema.names)
 
-def _read_in_blocks(spark: SparkSession, names: list[str], columns: list[str]) -> DataFrame:
-    """Read large files with many tasks each. Here a quote inside an unquoted field is an error."""
     record = F.col("record")
-    is_sound = (F.size("split") == len(columns)) & ~has_broken_quotes(record)
+    is_sound = (F.size("split") == len(schema)) & ~has_broken_quotes(record)
     failure = F.raise_error(F.concat(F.lit("Malformed CSV record in "), "file_path"))
     checked = compute_once(
-        _records(spark, names).withColumn("split", split_fields(record)),
+        _records(lines, blocks).withColumn("split", split_fields(record)),
         fields=F.when(is_sound, F.col("split")).otherwise(failure),
     )
     return checked.select(
-        [unquote(F.col("fields")[index]).alias(name) for index, name in enumerate(columns)]
+        [
+            unquote(F.col("fields")[index]).cast(field.dataType).alias(field.name)
+            for index, field in enumerate(schema)
+        ]
     )
 
 
-def _records(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The text of every data record, from lines that are read block by block.
+def literal_path(uri: str) -> str:
+    """A file's URI as a path to read. Spark would take brackets and the like as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote_uri(uri))
 
-    A record that spans lines opens and closes on a line with an odd number of quotes. Counting such
-    lines from the start of the file therefore tells which record any line belongs to.
+
+def _survey_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it `starts_quoted`, the records `opened_before` it, and any `header`.
+
+    A block does not know by itself whether it starts inside a quoted field. So its few lines that
+    can open or close one are followed for both cases, and the blocks before it then decide.
     """
-    block = ["file_path", "file_block_start"]
-    line, is_odd = F.col("value"), F.col("is_odd")
-    lines = spark.read.text(names, lineSep="\n").select(
-        *(f"_metadata.{name}" for name in block),
-        F.monotonically_increasing_id().alias("serial"),
-        line,
-        F.bit_get(F.regexp_count(line, F.lit('"')), F.lit(0)).alias("is_odd"),
+
+    def follow(turns: Column, starts_quoted: bool) -> Column:
+        def step(state: Column, turn: Column) -> Column:
+            quoted = F.when(state.quoted, ~turn.closes).otherwise(turn.opens)
+            opened = state.opened + (quoted & ~state.quoted).cast("int")
+            return F.struct(quoted.alias("quoted"), opened.alias("opened"))
+
+        start = F.struct(F.lit(starts_quoted).alias("quoted"), F.lit(0).alias("opened"))
+        return F.aggregate(turns, start, step)
+
+    turn = F.when(F.col("opens") | F.col("closes"), F.struct("serial", "opens", "closes"))
+    turns = F.sort_array(F.collect_list(turn))
+    followed = (
+        lines.groupBy(_BLOCK)
+        .agg(
+            follow(turns, False).alias("if_plain"),
+            follow(turns, True).alias("if_quoted"),
+            F.min_by("value", F.when(F.col("is_filled"), F.col("serial"))).alias("first_line"),
+        )
+        .withColumns({"opens": F.col("if_plain.quoted"), "closes": ~F.col("if_quoted.quoted")})
     )
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    blocks = (
-        lines.groupBy(block)
-        .agg(F.sum(is_odd).alias("odd"))
-        .select(*block, (F.sum("odd").over(in_file) - F.col("odd")).alias("odd_before"))
+    actual = F.when(F.col("starts_quoted"), F.col("if_quoted")).otherwise(F.col("if_plain"))
+    return _mark_quoted_starts(followed, in_file, F.lit(False)).select(
+        *_BLOCK,
+        "starts_quoted",
+        (F.sum(actual.opened).over(in_file) - actual.opened).alias("opened_before"),
+        F.when(F.count("first_line").over(in_file) == 1, F.col("first_line")).alias("header"),
+        (actual.quoted & F.lead("file_path").over(in_file).isNull()).alias("is_cut_off"),
+    )
+
+
+def _mark_quoted_starts(pieces: DataFrame, order: WindowSpec, at_first: Column) -> DataFrame:
+    """Add whether each line or block `starts_quoted`, from how those before it act.
+
+    A piece that only `opens` or only `closes` settles the matter. One that does both reverses it.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, closes, is_reversed = F.col("opens"), F.col("closes"), F.col("is_reversed")
+    settled = F.last(F.when(opens != closes, opens != is_reversed), ignorenulls=True).over(earlier)
+    reversed_so_far = F.count(F.when(opens & closes, 1)).over(earlier) % 2 == 1
+    return pieces.withColumn("is_reversed", reversed_so_far).withColumn(
+        "starts_quoted", F.coalesce(settled, at_first) != is_reversed
     )
 
-    so_far = Window.partitionBy(block).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
-    filled_lines = F.count_if(~line.isin("", "\r")).over(so_far)
-    placed = lines.join(measured(blocks), block).withColumns(
+
+def _check_files(blocks: DataFrame, files: list[str], columns: list[str]) -> None:
+    header = _without_line_end(F.col("header"))
+    names = F.transform(split_fields(header), unquote)
+    is_right = (names == F.lit(columns)) & ~has_broken_quotes(header)
+    headers, wrong_header, cut_off = blocks.agg(
+        F.count("header"),
+        F.min(F.when(~is_right, F.col("file_path"))),
+        F.min(F.when(F.col("is_cut_off"), F.col("file_path"))),
+    ).first()
+    if wrong_header:
+        raise MalformedCsv(f"{wrong_header} must open with a line that names {', '.join(columns)}")
+    if cut_off:
+        raise MalformedCsv(f"{cut_off} has a quote that is never closed")
+    if headers < max(len(files), 1):
+        raise MalformedCsv(f"A file with the header {', '.join(columns)} is empty or missing")
+
+
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The text of every data `record`, with its `file_path`."""
+    starts = blocks.select(
+        *_BLOCK,
+        F.col("starts_quoted").alias("block_starts_quoted"),
+        "opened_before",
+        F.isnotnull("header").alias("has_header"),
+    )
+    unsurveyed = F.raise_error("The CSV files or their blocks changed while they were being read")
+    in_block = Window.partitionBy(_BLOCK).orderBy("serial")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_quoted, opens = F.col("starts_quoted"), F.col("opens")
+    placed = _mark_quoted_starts(
+        lines.join(broadcast_if_small(starts), _BLOCK, "left"),
+        in_block,
+        F.coalesce("block_starts_quoted", unsurveyed),
+    ).withColumns(
         {
-            "odd_so_far": F.col("odd_before") + F.sum(is_odd).over(so_far),
-            "is_data": (F.col("file_block_start") > 0) | (filled_lines > 1),
+            "number": F.col("opened_before") + F.count_if(opens & ~starts_quoted).over(so_far),
+            "is_data": ~F.col("has_header") | (F.count_if("is_filled").over(so_far) > 1),
         }
     )
-    is_part = F.expr("is_odd = 1 OR bit_get(odd_so_far, 0) = 1")
-    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "serial", line)))
+    data, is_part = placed.where("is_data"), starts_quoted | opens
+    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "serial", "value")))
     joined = (
-        placed.where(F.col("is_data") & is_part)
-        .groupBy("file_path", F.expr("(odd_so_far + 1) DIV 2"))
+        data.where(is_part)
+        .groupBy("file_path", "number")
         .agg(F.array_join(parts["value"], "\n").alias("value"))
     )
-    whole = placed.where(F.col("is_data") & ~is_part)
-    record = F.regexp_replace(line, r"\r\z", "").alias("record")
-    return stack(rows.select("file_path", record) for rows in (whole, joined)).where("record != ''")
+    whole = data.where(F.col("is_filled") & ~is_part)
+    record = _without_line_end(F.col("value")).alias("record")
+    return stack(rows.select("file_path", record) for rows in (whole, joined))
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -37,6 +37,8 @@ EVENT_FIELDS = (
 CORRECTION_ORDER = ("changed_at", "change_id")
 UPDATE_ORDER = ("changed_at", "update_id")
 
+UPLOAD_TABLES = ("assessment_uploads", "mailed_uploads")
+
 
 def _schema(text_fields: tuple[str, ...], **leading: DataType) -> StructType:
     types = {**leading, **dict.fromkeys(text_fields, StringType())}
@@ -56,7 +58,8 @@ SCHEMAS = {
         EVENT_FIELDS, change_id=LongType(), changed_at=TimestampNTZType(), is_void=BooleanType()
     ),
     "roster_updates": _schema(LEARNER_FIELDS, update_id=LongType(), changed_at=TimestampNTZType()),
-    "assessment_uploads": _schema(
-        ("file_name", "content"), upload_id=LongType(), uploaded_at=TimestampNTZType()
+    **dict.fromkeys(
+        UPLOAD_TABLES,
+        _schema(("file_name", "content"), upload_id=LongType(), uploaded_at=TimestampNTZType()),
     ),
 }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerbench.parallel import side_by_side
-from peerbench.sources.csv_files import check_quotes_closed, read_csv, write_csv
+from peerbench.sources.csv_files import read_csv, write_csv
 from peerbench.sources.schemas import RAW_SCHEMAS, SCHEMAS
 
 
@@ -22,9 +22,6 @@ class Sources(Mapping[str, DataFrame]):
     def path(self, name: str) -> str:
         """The file or folder that holds a table."""
 
-    def check_loaded(self, name: str, loaded: DataFrame) -> None:
-        """Raise if the stored copy of a table shows that its files were damaged."""
-
     def fingerprint(self) -> str:
         """A value that changes when a file of the four exports does. No file is opened."""
         listing = self.spark.read.format("binaryFile").load(
@@ -56,6 +53,10 @@ class ParquetSources(Sources):
 class CsvSources(Sources):
     """The programme's exports, such as `learners.csv`, each a file or a folder of files."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._opened: dict[str, DataFrame] = {}
+
     @classmethod
     def export(cls, tables: Sources, folder: str) -> "CsvSources":
         """Write the four raw tables of `tables` into `folder`, values unchanged."""
@@ -68,8 +69,8 @@ class CsvSources(Sources):
     def path(self, name: str) -> str:
         return f"{self.folder}/{name.removeprefix('raw_')}.csv"
 
-    def check_loaded(self, name: str, loaded: DataFrame) -> None:
-        check_quotes_closed(loaded, self.path(name))
-
     def __getitem__(self, name: str) -> DataFrame:
-        return read_csv(self.spark, self.path(name), SCHEMAS[name])
+        # Opening takes a pass over the files.
+        if name not in self._opened:
+            self._opened[name] = read_csv(self.spark, self.path(name), SCHEMAS[name])
+        return self._opened[name]

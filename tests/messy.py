@@ -12,9 +12,9 @@ BLANKS = [None, "", " ", "\t\xa0"]
 
 
 def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """All seven source tables, with repeated rows, all-null rows and dangling ids."""
+    """All eight source tables, with repeated rows, all-null rows and dangling ids."""
     maker = _Maker(random.Random(seed))
-    return {
+    tables = {
         "raw_learners": maker.table(maker.learner, 110),
         "raw_curricular_experiences": maker.table(maker.session, 30),
         "raw_competency_crosswalk": maker.table(maker.link, 45),
@@ -23,6 +23,9 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "roster_updates": maker.changes(lambda: maker.learner(ids=90), 50),
         "assessment_uploads": maker.uploads(40),
     }
+    mailed = [maker.edited_by_hand(upload) for upload in maker.uploads(40)]
+    copied = [(100 + number, *rest) for number, *rest in tables["assessment_uploads"][:5]]
+    return tables | {"mailed_uploads": mailed + copied}
 
 
 class _Maker:
@@ -100,6 +103,13 @@ class _Maker:
             for number, content in enumerate(contents)
         ]
 
+    def edited_by_hand(self, upload):
+        """The upload with a few characters slipped in, which may deliberately break its quoting."""
+        *about, content = upload
+        place = self.chance.randint(0, len(content))
+        slip = self.chance.choice(['"', '4"', "\r", "\n", ",", "\n  \n", '\n""\r\n', "\\"])
+        return (*about, content[:place] + slip + content[place:])
+
     def file(self):
         names = self.chance.sample([*EVENT_FIELDS, "remark"], 8)
         if self.rarely(0.2):
