@@ -1,5 +1,6 @@
 """How the model's tables derive from each other."""
 
+import threading
 from collections import ChainMap
 from collections.abc import Callable, Mapping
 from functools import cached_property, wraps
@@ -7,7 +8,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from peerbench.operators.joins import attach_link_counts, identified, lookup
-from peerbench.operators.skew import HotKeys
+from peerbench.operators.skew import HotKeys, Shares
 from peerbench.plans import dimensions, fact, mart, staging
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
@@ -19,6 +20,9 @@ LEARNERS = "dim_learner"
 FACT = "fact_assessment_event"
 MART = "mart_learner_competency_progression"
 
+# The note under which a stored model remembers its hot learners and sessions.
+HOT_KEYS = "hot_keys"
+
 
 def _table(derive: Callable[["Model"], DataFrame]) -> cached_property:
     """A table that is read if the model was given one of that name, and else derived, once."""
@@ -39,9 +43,17 @@ class Model:
     tables stay lazy; the pair scores and the benchmarks, read repeatedly, are checkpointed.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        rules: Rules = DEFAULT_RULES,
+        known_hot_keys: Shares | None = None,
+    ):
         self.tables = tables
         self.rules = rules
+        self._known_hot_keys = known_hot_keys
+        self._hot_keys: HotKeys | None = None
+        self._lock = threading.Lock()
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> "Model":
@@ -53,7 +65,7 @@ class Model:
         """The model in a version of a store, under the rules that it was built with."""
         if "rules" not in version.notes:
             raise FileNotFoundError(f"No model is stored in {version.store.root}")
-        return cls(version, Rules.from_json(version.notes["rules"]))
+        return cls(version, Rules.from_json(version.notes["rules"]), version.notes.get(HOT_KEYS))
 
     def given(self, **tables: DataFrame) -> "Model":
         """A model in which `tables` stand in for the tables of those names."""
@@ -74,17 +86,32 @@ class Model:
     @cached_property
     def keyed_events(self) -> DataFrame:
         """The events with only their ids staged, for jobs that need neither scores nor dates."""
+        if EVENTS in self.tables:
+            return self.stg_assessment_events
         return staging.read_keys(self.raw_events, self.rules)
 
     @cached_property
     def scored_events(self) -> DataFrame:
         """The events with their ids and scores staged, for jobs that need no dates."""
+        if EVENTS in self.tables:
+            return self.stg_assessment_events
         return staging.read_scores(self.keyed_events, self.rules)
 
     @cached_property
+    def dated_events(self) -> DataFrame:
+        """The events with their ids and dates staged, for jobs that need no scores."""
+        if EVENTS in self.tables:
+            return self.stg_assessment_events
+        return staging.read_dates(self.keyed_events, self.rules)
+
+    @property
     def hot_keys(self) -> HotKeys:
-        """The ids with so many results that joins must spread them."""
-        return HotKeys(self.stg_assessment_events if EVENTS in self.tables else self.keyed_events)
+        """The ids with so many results that joins must spread them. All jobs share one search."""
+        with self._lock:
+            if self._hot_keys is None:
+                events = self.stg_assessment_events if EVENTS in self.tables else self.keyed_events
+                self._hot_keys = HotKeys(events, ["learner_id", "session_id"], self._known_hot_keys)
+            return self._hot_keys
 
     @_table
     def stg_learners(self) -> DataFrame:
