@@ -18,10 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Lets a task write all monthly partitions at once instead of sorting its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Keeps the ids of all corrections seen so far on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every Column operation takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from peerbench.operators.frames import one_row_each
 from peerbench.scratch import checkpoint
 from peerbench.sources.store import Draft
-from peerbench.streaming.job import VersionedJob
+from peerbench.streaming.job import StreamJob
 
 LATEST_CORRECTIONS = "latest_corrections"
+SEEN_CHANGES = "seen_changes"
 
 _CHANGE = ("changed_at", "change_id", "is_void", "score")
 
 
-class LatestCorrectionsStream(VersionedJob):
+class LatestCorrectionsStream(StreamJob):
     """Keeps one row per corrected event: its number of changes, and its last two.
 
-    Spark's state store remembers every change id, without a watermark, because a change may be
-    delivered again after any time. A batch rewrites only the rows of the events that it changes.
+    Every change id is remembered, because a change may be delivered again after any time. A batch
+    rewrites only the rows of the events that it changes.
     """
 
     source = "assessment_corrections"
@@ -35,19 +35,19 @@ class LatestCorrectionsStream(VersionedJob):
             F.col("previous.score").alias("previous_score_raw"),
         )
 
-    def _sink(self, arriving: DataFrame) -> DataStreamWriter:
-        changes = arriving.where("event_id IS NOT NULL").select("event_id", *_CHANGE)
-        return super()._sink(changes.dropDuplicates(["change_id"]))
-
     def _take_in(self, batch: DataFrame, draft: Draft) -> None:
+        unseen = batch.where("event_id IS NOT NULL").select("event_id", *_CHANGE).distinct()
+        if SEEN_CHANGES in draft:
+            unseen = unseen.join(draft[SEEN_CHANGES], "change_id", "left_anti")
         changes = checkpoint(
-            batch.select(
+            unseen.select(
                 "event_id",
                 F.col("changed_at").alias("first_changed_at"),
                 F.lit(1).cast("long").alias("change_count"),
                 F.struct(*_CHANGE).alias("change"),
             )
         )
+        draft.append(SEEN_CHANGES, changes.select("change.change_id"))
         if LATEST_CORRECTIONS in draft:
             known = draft[LATEST_CORRECTIONS].join(changes, "event_id", "left_semi")
             remembered = one_row_each(

@@ -1,22 +1,19 @@
 """Jobs over arriving assessment results. Roster, sessions and links are fixed when a job is made.
 
-Running totals live in stored tables rather than in a streaming aggregation. That keeps the queries
-stateless, and only in stateless streams can Spark split hot learners and sessions in a join.
+Each batch is joined to them like any table, so its hot learners and sessions are found and salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from peerbench.operators.frames import named, no_rows
+from peerbench.operators.frames import named
 from peerbench.parallel import side_by_side
 from peerbench.plans import mart
 from peerbench.plans.fact import has_valid_score
 from peerbench.plans.model import FACT, MART, Model
 from peerbench.scratch import checkpoint
-from peerbench.sources.schemas import SCHEMAS
 from peerbench.sources.store import Draft, Store
-from peerbench.streaming.job import StreamJob, VersionedJob
+from peerbench.streaming.job import StreamJob
 
 PAIR_TOTALS = "pair_totals"
 WEEKLY_QUALITY = "weekly_quality"
@@ -32,21 +29,15 @@ class EventFactStream(StreamJob):
     def __init__(self, model: Model, store: Store):
         super().__init__(store)
         self._static = _fix(model, "learner_lookup", "session_lookup")
-        self._path = f"{store.root}/{FACT}"
 
     def result(self) -> DataFrame:
-        spark = self.store.spark
-        schema = self._flag(no_rows(spark, SCHEMAS[self.source])).schema
-        return spark.read.schema(schema).parquet(self._path)
+        return self.stored()[FACT]
 
-    def _sink(self, arriving: DataFrame) -> DataStreamWriter:
-        return self._flag(arriving).writeStream.format("parquet").option("path", self._path)
-
-    def _flag(self, events: DataFrame) -> DataFrame:
-        return self._static.given(raw_assessment_events=events).fact
+    def _take_in(self, batch: DataFrame, draft: Draft) -> None:
+        draft.append(FACT, self._static.given(raw_assessment_events=batch).fact)
 
 
-class ProgressionMartStream(VersionedJob):
+class ProgressionMartStream(StreamJob):
     """Adds each batch to the pairs' totals and publishes the mart with its moved benchmarks."""
 
     source = _SOURCE
@@ -66,7 +57,7 @@ class ProgressionMartStream(VersionedJob):
         draft.write(MART, self._static.given(pair_totals=draft[PAIR_TOTALS]).mart)
 
 
-class WeeklyQualityStream(VersionedJob):
+class WeeklyQualityStream(StreamJob):
     """Counts results and their faults by the week of their assessment, however late they arrive."""
 
     source = _SOURCE

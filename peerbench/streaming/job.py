@@ -4,35 +4,57 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from peerbench.operators.frames import no_rows
-from peerbench.sources.csv_files import CSV_OPTIONS
+from peerbench.scratch import checkpoint
+from peerbench.sources.csv_files import literal_path, read_csv
 from peerbench.sources.deliveries import Deliveries
 from peerbench.sources.schemas import SCHEMAS
 from peerbench.sources.store import Draft, Store, Version
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which whole Parquet or headered CSV files are moved as they arrive."""
+    """A folder into which whole Parquet or headered CSV files are moved as they arrive.
+
+    CSV files are read like the exports. A malformed one stops the job before anything of its batch
+    is stored; once the file is mended in place, a restart takes that batch in.
+    """
 
     folder: str
     format: str = "parquet"
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, as a stream with the declared schema of a source table."""
-        reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-        if self.format == "csv":
-            reader = reader.options(**CSV_OPTIONS, enforceSchema=False)
+    def watch(self, spark: SparkSession, table: str) -> DataFrame:
+        """A stream of the arriving rows, or for CSV of the arriving files' paths."""
+        reader = spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.load(self.folder, self.format)
+        if self.format == "csv":
+            return reader.load(self.folder, "binaryFile", _FILE_LISTING).select("path")
+        return reader.load(self.folder, self.format, SCHEMAS[table])
+
+    def rows(self, batch: DataFrame, table: str) -> DataFrame:
+        """The rows of one batch of that stream, with the declared schema of a source table."""
+        if self.format != "csv":
+            return batch
+        # Spark has just listed these files here, to form the batch.
+        paths = [literal_path(uri) for (uri,) in batch.collect()]
+        if not paths:
+            return no_rows(batch.sparkSession, SCHEMAS[table])
+        return checkpoint(read_csv(batch.sparkSession, paths, SCHEMAS[table]))
 
 
 class StreamJob(ABC):
-    """A job from the source table named `source` to a store, which also keeps its progress."""
+    """A job that turns each batch of the source table named `source` into a version of its store.
+
+    The version notes the batch's number. After a stop Spark may hand over the last batch again; it
+    is then recognized and not counted twice. All state lies in the store's tables, so one commit
+    covers it.
+    """
 
     source: str
 
@@ -44,13 +66,16 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     @abstractmethod
-    def _sink(self, arriving: DataFrame) -> DataStreamWriter:
-        """Where the arriving rows go."""
+    def _take_in(self, batch: DataFrame, draft: Draft) -> None:
+        """Bring the tables of `draft` up to date with a batch."""
 
     def start(self, inbox: Inbox, **trigger: object) -> StreamingQuery:
         """Start the job where it last stopped. `trigger` is as for `DataStreamWriter.trigger`."""
-        writer = self._sink(inbox.read(self.store.spark, self.source))
-        writer = writer.option("checkpointLocation", f"{self.store.root}/_stream_progress")
+        writer = (
+            inbox.watch(self.store.spark, self.source)
+            .writeStream.foreachBatch(lambda batch, number: self._commit(inbox, batch, number))
+            .option("checkpointLocation", f"{self.store.root}/_stream_progress")
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -64,18 +89,6 @@ class StreamJob(ABC):
             self.catch_up(Inbox(deliveries.inbox))
         return self.result()
 
-
-class VersionedJob(StreamJob):
-    """A job that turns each batch into one version of its store.
-
-    The version notes the batch's number. After a stop Spark may hand over the last batch again; it
-    is then recognized and not counted twice.
-    """
-
-    @abstractmethod
-    def _take_in(self, batch: DataFrame, draft: Draft) -> None:
-        """Bring the tables of `draft` up to date with a batch."""
-
     def stored(self) -> Version:
         """The job's tables. Before the first batch, they are created as for no rows."""
         current = self.store.current()
@@ -85,20 +98,14 @@ class VersionedJob(StreamJob):
         self._take_in(no_rows(self.store.spark, SCHEMAS[self.source]), draft)
         return draft.commit(batch=-1)
 
-    def _commit_batch(self, batch: DataFrame, number: int) -> None:
+    def _commit(self, inbox: Inbox, batch: DataFrame, number: int) -> None:
         current = self.store.current()
         stream = self.store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         notes = current.notes if current.number else {"batch": -1}
         if "batch" not in notes or notes.get("stream", stream) != stream:
             # Batch numbers mean nothing across streams, so going on could skip or double rows.
             raise ValueError(f"{self.store.root} belongs to another job, or its progress was lost")
-        if number <= notes["batch"]:
-            # Stateful steps save their state only when their output is read.
-            batch.write.format("noop").mode("append").save()
-            return
-        draft = self.store.draft(current)
-        self._take_in(batch, draft)
-        draft.commit(stream=stream, batch=number)
-
-    def _sink(self, arriving: DataFrame) -> DataStreamWriter:
-        return arriving.writeStream.foreachBatch(self._commit_batch)
+        if number > notes["batch"]:
+            draft = self.store.draft(current)
+            self._take_in(inbox.rows(batch, self.source), draft)
+            draft.commit(stream=stream, batch=number)

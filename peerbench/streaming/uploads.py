@@ -7,10 +7,10 @@ from peerbench.parallel import side_by_side
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
 from peerbench.sources.store import Draft, Store
-from peerbench.streaming.job import VersionedJob
+from peerbench.streaming.job import StreamJob
 
 
-class UploadLedgerStream(VersionedJob):
+class UploadLedgerStream(StreamJob):
     """Appends an upload's good records, its bad ones and its ledger row in one commit."""
 
     source = "assessment_uploads"

@@ -18,6 +18,7 @@ from peerbench.streaming.uploads import UploadLedgerStream
 from tests.support import assert_same_rows, event, expected, frame, learner, model_of, rows
 
 JOBS = {
+    "event_fact": EventFactStream,
     "progression_mart": ProgressionMartStream,
     "weekly_quality": WeeklyQualityStream,
     "latest_corrections": lambda _, store: LatestCorrectionsStream(store),
@@ -88,6 +89,44 @@ def test_csv_files_are_taken_in_one_per_batch(spark, store, tmp_path):
     assert store.current().notes["stream"]
 
 
+@pytest.mark.parametrize(
+    ("stream", "counted"),
+    [
+        (EventFactStream, "count_if(use_in_indicator)"),
+        (ProgressionMartStream, "sum(valid_event_count)"),
+        (WeeklyQualityStream, "sum(eligible_events)"),
+    ],
+)
+def test_a_damaged_csv_file_stops_the_job_until_it_is_mended(
+    spark, store, tmp_path, stream, counted
+):
+    # The first version of this made-up file deliberately lacks a closing quote.
+    content = ",".join(EVENT_FIELDS) + '\r\nA,1,"S\r\n1",Quiz,5,10,9/5/24\r\n'
+    content += 'B,1,S2,Quiz,5,10,"9/5/24{}\r\nC,1,S2,Quiz,5,10,9/5/24\r\n'
+    (file := tmp_path / "inbox" / "marks [1].csv").parent.mkdir()
+    # The first result counts only if the line end inside its session id survives.
+    job = stream(model_of(spark, [learner("1")], links=[("S\r\n1", "PC"), ("S2", "PC")]), store)
+
+    file.write_bytes(content.format("").encode())
+    with pytest.raises(StreamingQueryException, match="never closed"):
+        job.catch_up(Inbox(str(file.parent), "csv"))
+    assert store.current().number == 0
+
+    file.write_bytes(content.format('"').encode())
+    job.catch_up(Inbox(str(file.parent), "csv"))
+    assert rows(job.result().selectExpr(counted)) == [(3,)]
+
+
+def test_corrections_can_arrive_as_csv(store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    header = ",".join(["change_id", "changed_at", "is_void", *EVENT_FIELDS])
+    (tmp_path / "inbox" / "a.csv").write_text(f"{header}\n7,2025-01-02 00:00,false,E,1,S1,,9,10,")
+    job = LatestCorrectionsStream(store)
+    job.catch_up(Inbox(f"{tmp_path}/inbox", "csv"))
+    day = datetime(2025, 1, 2)
+    assert rows(job.result()) == [("E", 1, day, day, 7, False, "9", None)]
+
+
 def test_a_status_follows_its_benchmark_without_a_new_event(spark, store, tmp_path):
     job = ProgressionMartStream(model_of(spark, map(learner, "123")), store)
 
