@@ -26,6 +26,30 @@ def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     return seekers.join(offers, "_key").where(is_one_edit).drop("_key").distinct()
 
 
+def one_swap_apart(texts: DataFrame, other: str) -> DataFrame:
+    """Each of some distinct texts beside every `other` with two neighbouring characters swapped.
+
+    As for edits, a text is keyed by what surrounds each gap, and by the gap's sorted characters.
+    """
+    text, start = F.col(texts.columns[0]), F.col("_start")
+    step = F.ceil(F.length(text) / MAX_GAPS).cast("int")
+    gap = F.split(text.substr(start + 1, step + 1), "")
+    key = F.xxhash64(
+        start, F.left(text, start), F.sort_array(gap), F.substr(text, start + step + 2)
+    )
+    keyed = (
+        texts.where(F.length(text) > 1)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(text) - 2, step)))
+        .select(key.alias("_key"), text)
+    )
+    differences = F.zip_with(
+        F.split(text, ""), F.split(other, ""), lambda a, b: F.when(a == b, "=").otherwise("x")
+    )
+    is_one_swap = F.when(text != F.col(other), F.array_join(differences, "").rlike("^=*xx=*$"))
+    offers = keyed.toDF("_key", other).hint("merge")
+    return keyed.join(offers, "_key").where(is_one_swap).drop("_key").distinct()
+
+
 def _gap_keys(texts: DataFrame, length_changes: tuple[int, ...]) -> DataFrame:
     """Each text with one key per gap that a text of a nearby length, `_length`, would have."""
     text, length, start = F.col(texts.columns[0]), F.col("_length"), F.col("_start")

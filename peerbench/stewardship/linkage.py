@@ -3,8 +3,13 @@
 Candidates are weighed as in Fellegi and Sunter, "A Theory for Record Linkage" (1969): each field
 multiplies the odds by how much likelier its agreement is for one person than for two, so a rare
 name counts for more than a common one.
+
+The same weights choose the blocks. A record looks for others that agree with it in one field, and
+wherever that alone could not reach the threshold, in a second and third as well. So a common value
+is never a block of its own, and no pair that would be proposed is missed.
 """
 
+import math
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +17,12 @@ from pyspark.sql import functions as F
 
 from peerbench.functions.numbers import settle
 from peerbench.functions.text import empty_to_null, fold, relabel
-from peerbench.operators.components import link_to_first
-from peerbench.operators.edits import one_edit_apart
+from peerbench.operators.edits import one_edit_apart, one_swap_apart
 from peerbench.operators.entities import latest_per_key
+from peerbench.operators.frames import one_row_each, stack_named
 from peerbench.operators.joins import identified, lookup
 from peerbench.operators.skew import HotKeys
-from peerbench.scratch import checkpoint
+from peerbench.scratch import checkpoint, written
 
 # The share of learners who are assumed to have enrolled under a second id.
 REENROLMENT_RATE = 0.02
@@ -28,6 +33,8 @@ AGREEMENT_RATES = {
     "last_name": {"same": 0.85, "similar": 0.05, "different": 0.10},
     "email": {"same": 0.49, "similar": 0.01, "different": 0.50},
 }
+# The most telling field first, since it most often makes the others needless.
+FIELDS = ("email", "last_name", "first_name")
 
 # The share of addresses that are assumed to serve more than one person.
 SHARED_MAILBOX_RATE = 0.001
@@ -35,15 +42,6 @@ SHARED_MAILBOX_RATE = 0.001
 # One person is assumed to have at most this many addresses. A name with more has several bearers.
 ADDRESSES_PER_PERSON = 25
 
-# Records that are equal in one of these sets of fields are candidates.
-MATCH_KEYS = (
-    ("first_name", "last_name"),
-    ("name_letters",),
-    ("email",),
-    ("email", "first_name"),
-    ("email", "last_name"),
-)
-
 # Accented Latin letters with their base letters.
 _BASE_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -55,11 +53,13 @@ _BASE_LETTERS = {
 def fuzzy_learner_linkage(roster: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Pairs of ids that are probably one person, with how their fields agree but not their values.
 
-    Records that are equal in a match key are each paired with the smallest id among them, and
-    names one typo apart are paired by their smallest ids. So the work grows with the roster rather
-    than with its square. `match_probability` rests on the rates assumed above; it is for ordering
-    the list and has not been calibrated.
+    Records with equal names and email form one profile. Where two profiles match, or one matches
+    itself, each id of either is paired with the smallest id of the other. That links the same
+    people as all pairs would, however the ids are numbered. `match_probability` rests on the rates
+    assumed above; it is for ordering the list and has not been calibrated.
     """
+    if not 0 < min_probability < 1:
+        raise ValueError("min_probability must lie between 0 and 1")
     records = checkpoint(
         identified(roster, "learner_id")
         .select(
@@ -71,21 +71,36 @@ def fuzzy_learner_linkage(roster: DataFrame, min_probability: float = 0.5) -> Da
         .distinct()
     )
     population = max(records.count(), 1)
-    candidates = _candidates(checkpoint(_with_bearers(records)))
+    # From here on a value is its hash, so that very long names do not travel with every key.
+    ids = records.select("learner_id", *(_code(F.col(field)).alias(field) for field in FIELDS))
+    ids = ids.withColumn("profile", _block([F.col(field) for field in FIELDS]))
+    profiles = written(_profiles(ids, written(_describe_values(records))))
 
     agreements = {f"{field}_match": _agreement(field) for field in AGREEMENT_RATES}
-    odds = F.lit(REENROLMENT_RATE / population)
-    for field in AGREEMENT_RATES:
-        odds *= _likelihood_ratio(field, population)
-    ids = (F.col("one.learner_id"), F.col("other.learner_id"))
-    weighed = candidates.withColumns(agreements).select(
-        F.greatest(*ids).alias("learner_id"),
-        F.least(*ids).alias("matched_learner_id"),
-        settle(odds / (1 + odds)).alias("match_probability"),
-        *agreements,
+    ratios = (_likelihood_ratio(field, population) for field in FIELDS)
+    odds = REENROLMENT_RATE / population * math.prod(ratios)
+    both_ways = one_row_each(
+        {"profile": F.col(f"{side}.profile"), "partner_id": F.col(f"{partner}.first_id")}
+        for side, partner in (("one", "other"), ("other", "one"))
+    )
+    matches = (
+        _candidates(profiles, population, min_probability)
+        .withColumns(agreements)
+        .select(both_ways, settle(odds / (1 + odds)).alias("match_probability"), *agreements)
+        .where(F.col("match_probability") >= min_probability)
     )
-    best = latest_per_key(weighed, ["learner_id", "matched_learner_id"], ["match_probability"])
-    return best.where(F.col("match_probability") >= min_probability)
+    pair = ("learner_id", "partner_id")
+    proposals = (
+        lookup(ids, matches, ["profile"], "inner", HotKeys(ids))
+        .where("learner_id != partner_id")
+        .select(
+            F.greatest(*pair).alias("learner_id"),
+            F.least(*pair).alias("matched_learner_id"),
+            "match_probability",
+            *agreements,
+        )
+    )
+    return latest_per_key(proposals, ["learner_id", "matched_learner_id"], ["match_probability"])
 
 
 def comparable_name(name: Column) -> Column:
@@ -95,63 +110,109 @@ def comparable_name(name: Column) -> Column:
     return empty_to_null(plain)
 
 
-def _with_bearers(records: DataFrame) -> DataFrame:
-    """Add, for each field, about how many people bear the record's value.
+def _code(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def _block(codes: list[Column]) -> Column:
+    """One key for a code or null per field. The hash skips nulls, so they are marked as well."""
+    return F.xxhash64(*codes, *map(F.isnull, codes))
+
+
+def _describe_values(records: DataFrame) -> DataFrame:
+    """Per `field` and `code`: about how many people are its `bearers`, and the values `near` it.
 
     People are counted by their full names rather than their ids, so that the many ids of one person
-    do not make their name look common.
+    do not make their name look common. Near values are one edit or one swap away, so their number
+    is bounded by the value's length and the alphabet.
     """
     contacts = F.count_distinct(F.coalesce("email", "learner_id"))
     names = records.groupBy("first_name", "last_name").agg(
         F.ceil(contacts / ADDRESSES_PER_PERSON).alias("people")
     )
     addresses = records.drop("learner_id").distinct().withColumn("people", F.lit(1))
-    hot = HotKeys(records)
-    for field, people in (("first_name", names), ("last_name", names), ("email", addresses)):
-        bearers = people.groupBy(field).agg(F.sum("people").alias(f"{field}_bearers"))
-        records = lookup(records, bearers, [field], hot=hot)
-    return records
-
-
-def _candidates(records: DataFrame) -> DataFrame:
-    """Pairs of records with different ids, as the structs `one` and `other`."""
-    # The smallest record of a group is thus the most complete one of its smallest id.
-    unknown = sum(F.isnull(field).cast("int") for field in AGREEMENT_RATES).alias("unknown")
-    record = F.struct("learner_id", unknown, *records.drop("learner_id").columns).alias("one")
-    keys = [
-        F.concat(F.lit(f"{number}:"), *(F.concat(field, F.lit(" ")) for field in fields))
-        for number, fields in enumerate(MATCH_KEYS)
-    ]
-    lettered = records.withColumn(
-        "name_letters", F.concat(_letters(F.col("first_name")), _letters(F.col("last_name")))
-    )
-    keyed = identified(lettered.select(record, F.explode(F.array(*keys)).alias("key")), "key")
-    equal = link_to_first(keyed, "one", "key", "other")
-
-    names = checkpoint(
-        identified(records, "first_name", "last_name")
-        .groupBy(F.concat_ws(" ", "first_name", "last_name").alias("name"))
-        .agg(F.min(record).alias("one"))
+    counted = {
+        field: people.groupBy(F.col(field).alias("value")).agg(F.sum("people").alias("bearers"))
+        for field, people in (("first_name", names), ("last_name", names), ("email", addresses))
+    }
+    values = checkpoint(identified(stack_named(counted, "field"), "value"))
+    coded = values.select("field", _code(F.col("value")).alias("code"), "bearers")
+
+    texts = values.select("value").distinct()
+    typos = one_edit_apart(texts, texts.toDF("other")).union(one_swap_apart(texts, "other"))
+    near = (
+        typos.select(_code(F.col("value")).alias("own"), _code(F.col("other")).alias("code"))
+        .join(coded, "code")
+        .groupBy("field", "own")
+        .agg(F.collect_list(F.struct("code", "bearers")).alias("near"))
+        .withColumnRenamed("own", "code")
     )
-    other_names = names.toDF("other_name", "other")
-    typos = one_edit_apart(names.select("name"), other_names.select("other_name"))
-    similar = typos.where("name < other_name").join(names, "name").join(other_names, "other_name")
+    described = coded.join(near, ["field", "code"], "left")
+    return described.withColumn("near", F.coalesce("near", F.array()))
+
+
+def _profiles(ids: DataFrame, values: DataFrame) -> DataFrame:
+    """Each `profile` with its `first_id`, and each field as a row of `_describe_values` or null."""
+    codes = {field: f"{field}_code" for field in FIELDS}
+    coded = ids.withColumnsRenamed(codes)
+    profiles = coded.groupBy("profile", *codes.values()).agg(F.min("learner_id").alias("first_id"))
+    hot = HotKeys(coded, list(codes.values()))
+    for field, code in codes.items():
+        described = values.where(F.col("field") == field).select(
+            F.col("code").alias(code), F.struct("code", "bearers", "near").alias(field)
+        )
+        profiles = lookup(profiles, described, [code], hot=hot)
+    return profiles.drop(*codes.values())
 
-    pairs = equal.select("one", "other").union(similar.select("one", "other"))
-    return pairs.where("one.learner_id != other.learner_id")
 
+def _candidates(profiles: DataFrame, population: int, min_probability: float) -> DataFrame:
+    """Pairs of profiles, `one` and `other`, among which are all that reach `min_probability`.
 
-def _letters(text: Column) -> Column:
-    """The text's letters in order, which two swapped letters do not change."""
-    return F.array_join(F.sort_array(F.split(text, "")), "")
+    For each field in turn, a profile seeks its own value, a near one or any at all, and keeps the
+    choices that could still be enough. It stops choosing once they could be enough already.
+    """
+    # The margin covers the rounding of probabilities.
+    odds = (min_probability - 1e-9) / (1 - min_probability)
+    needed = max(odds * population / REENROLMENT_RATE, 1)
+
+    def choice(field: str, value: Column, agreement: str) -> Column:
+        # At best the other record is one of the bearers, as `_likelihood_ratio` allows for.
+        bearers = F.greatest(value["bearers"], F.col(f"one.{field}.bearers"))
+        fewest = F.greatest(bearers - int(agreement == "same"), F.lit(1))
+        ratio = AGREEMENT_RATES[field][agreement] / _by_chance(field, fewest, population)
+        return F.struct(value["code"].alias("code"), ratio.alias("ratio"))
+
+    anything = F.struct(F.lit(None).cast("long").alias("code"), F.lit(1.0).alias("ratio"))
+    own = {field: choice(field, F.col(f"one.{field}"), "same") for field in FIELDS}
+
+    def sought(field: str) -> Column:
+        near = F.transform(f"one.{field}.near", lambda value: choice(field, value, "similar"))
+        return F.when(F.col("bound") <= needed, F.array_append(near, own[field]))
+
+    def blocks(choices: dict[str, Column]) -> DataFrame:
+        rows = profiles.select(F.struct("*").alias("one"), F.lit(1.0).alias("bound"))
+        for done, field in enumerate(FIELDS, 1):
+            useful = F.filter(choices[field], lambda option: option["ratio"] > 1)
+            options = F.array_append(F.coalesce(useful, F.array()), anything)
+            rest = math.prod(F.greatest(own[later]["ratio"], F.lit(1.0)) for later in FIELDS[done:])
+            rows = (
+                rows.withColumn(field, F.explode(options))
+                .withColumn("bound", F.col("bound") * F.col(f"{field}.ratio"))
+                .where(F.col("bound") * rest > needed)
+            )
+        return rows.select(_block([F.col(f"{field}.code") for field in FIELDS]), "one")
+
+    seekers = blocks({field: sought(field) for field in FIELDS}).toDF("block", "one")
+    offers = blocks({field: F.array(own[field]) for field in FIELDS}).toDF("block", "other")
+    # Spark's size estimate ignores how the blocks multiply the rows, so it must not broadcast.
+    return seekers.join(offers.hint("merge"), "block").where("one.profile <= other.profile")
 
 
 def _agreement(field: str) -> Column:
-    one, other = F.col(f"one.{field}"), F.col(f"other.{field}")
+    one, other = F.col(f"one.{field}.code"), F.col(f"other.{field}.code")
     return (
         F.when(one == other, "same")
-        .when(F.levenshtein(one, other, 1) == 1, "similar")
-        .when((F.levenshtein(one, other, 2) == 2) & (_letters(one) == _letters(other)), "similar")
+        .when(F.array_contains(f"one.{field}.near.code", other), "similar")
         .when(one != other, "different")
         .otherwise("missing")
     )
@@ -159,11 +220,16 @@ def _agreement(field: str) -> Column:
 
 def _likelihood_ratio(field: str, population: int) -> Column:
     agreement = F.col(f"{field}_match")
-    bearers = F.greatest(f"one.{field}_bearers", f"other.{field}_bearers")
+    bearers = F.greatest(f"one.{field}.bearers", f"other.{field}.bearers")
     # If the two records spell their name differently, they were counted as two of the bearers.
-    one_spelling = F.expr("(one.first_name, one.last_name) = (other.first_name, other.last_name)")
-    bearers -= ((agreement == "same") & ~one_spelling).cast("int")
-    if field == "email":
-        bearers *= SHARED_MAILBOX_RATE
-    by_chance = F.when(agreement == "different", 1.0).otherwise(bearers / population)
-    return F.coalesce(relabel(agreement, AGREEMENT_RATES[field]) / by_chance, F.lit(1.0))
+    one_spelling, other_spelling = (
+        F.array(f"{side}.first_name.code", f"{side}.last_name.code") for side in ("one", "other")
+    )
+    bearers -= ((agreement == "same") & (one_spelling != other_spelling)).cast("int")
+    chance = F.when(agreement == "different", 1.0).otherwise(_by_chance(field, bearers, population))
+    return F.coalesce(relabel(agreement, AGREEMENT_RATES[field]) / chance, F.lit(1.0))
+
+
+def _by_chance(field: str, bearers: Column, population: int) -> Column:
+    """How likely a stranger is to have a value with so many bearers."""
+    return bearers * (SHARED_MAILBOX_RATE if field == "email" else 1.0) / population

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from peerbench.operators import joins, quantiles, skew
 from peerbench.operators.components import connected_components
-from peerbench.operators.edits import one_edit_apart
+from peerbench.operators.edits import one_edit_apart, one_swap_apart
 from peerbench.operators.ranking import number_rows, rank_fractions
 from peerbench.operators.sampling import stratified_sample
 from peerbench.scratch import checkpoint
@@ -124,6 +124,13 @@ def test_every_single_edit_is_found_and_nothing_else(spark, monkeypatch, max_gap
         one_edit_apart(texts, texts.toDF("theirs")),
         [(word, other) for word in words for other in edits(word).intersection(words)],
     )
+    swaps = [
+        (word, word[:place] + word[place + 1] + word[place] + word[place + 2 :])
+        for word in words
+        for place in range(len(word) - 1)
+        if word[place] != word[place + 1]
+    ]
+    assert_same_rows(one_swap_apart(texts, "theirs"), swaps)
 
 
 def draw(spark, records, size):

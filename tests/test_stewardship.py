@@ -1,8 +1,13 @@
 """Linkage and anomaly ranking find what was planted. All names and emails are made up."""
 
+import functools
+import math
 import random
 import string
+from collections import Counter, defaultdict
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from peerbench.stewardship import linkage, scoring
@@ -51,7 +56,8 @@ def test_linkage_finds_planted_people_and_nobody_else(spark):
     ]
     found = proposals(spark, planted + strangers(3000))
     assert {(one, other): tuple(fields) for one, other, _, *fields in found} == {
-        ("LR0002", "LR0001"): ("same", "similar", "different"),
+        # Of learner 1's two records, the one without an email is the better match.
+        ("LR0002", "LR0001"): ("same", "similar", "missing"),
         ("LR0004", "LR0003"): ("same", "different", "same"),
         ("LR0006", "LR0005"): ("similar", "same", "missing"),
         ("LR0011", "LR0010"): ("same", "similar", "missing"),
@@ -66,10 +72,96 @@ def test_sharing_a_common_name_is_not_enough(spark):
     assert proposals(spark, namesakes + many_anns + many_lees + others[200:]) == []
 
 
-def test_a_placeholder_name_links_nobody(spark):
-    others = strangers(2000)
-    unnamed = [(row[0], "Not", "Known", *row[3:]) for row in others[:600]]
-    assert proposals(spark, unnamed + others[600:]) == []
+@pytest.mark.parametrize("stranger_id", ["1", "9"])
+def test_a_namesake_does_not_hide_a_match(spark, stranger_id):
+    others = strangers(3000)
+    many_anns = [(row[0], "Ann", *row[2:]) for row in others[:200]]
+    many_lees = [(*row[:2], "Lee", *row[3:]) for row in others[200:400]]
+    emails = {"5": "annlee@example.org", "6": "anlee@example.org", stranger_id: "al@example.org"}
+    namesakes = [learner(n, first="Ann", last="Lee", email=email) for n, email in emails.items()]
+    found = proposals(spark, namesakes + many_anns + many_lees + others[400:])
+    assert [row[:2] for row in found] == [("LR0006", "LR0005")]
+
+
+@functools.cache
+def agreement(one, other):
+    if None in (one, other) or one == other:
+        return "missing" if None in (one, other) else "same"
+    while one[:1] == other[:1]:
+        one, other = one[1:], other[1:]
+    swapped = one[1::-1] + one[2:]
+    edits = [(one[1:], other[1:]), (one[1:], other), (one, other[1:]), (swapped, other)]
+    return "similar" if any(left == right for left, right in edits) else "different"
+
+
+def all_pairs_scored(records):
+    """The probability of every pair of ids, given each id's first name, last name and email."""
+    contacts, bearers = defaultdict(set), [Counter(), Counter(), Counter()]
+    for number, (*name, email) in records.items():
+        contacts[tuple(name)].add(email or number)
+    for name, known in contacts.items():
+        for counts, part in zip(bearers, name):
+            counts[part] += math.ceil(len(known) / linkage.ADDRESSES_PER_PERSON)
+    bearers[2].update(email for *_, email in set(records.values()))
+
+    for (one_id, one), (other_id, other) in combinations(sorted(records.items()), 2):
+        odds = linkage.REENROLMENT_RATE / len(records)
+        for field, counts, a, b in zip(linkage.AGREEMENT_RATES, bearers, one, other):
+            kind = agreement(a, b)
+            odds *= linkage.AGREEMENT_RATES[field].get(kind, 1)
+            if kind in ("same", "similar"):
+                count = max(counts[a], counts[b]) - (kind == "same" and one[:2] != other[:2])
+                odds *= len(records) / count / {"email": linkage.SHARED_MAILBOX_RATE}.get(field, 1)
+        yield (other_id, one_id), odds / (1 + odds)
+
+
+def people(pairs):
+    group = {}
+    for one, other in pairs:
+        joined = group.get(one, frozenset([one])) | group.get(other, frozenset([other]))
+        group.update(dict.fromkeys(joined, joined))
+    return set(group.values())
+
+
+@pytest.mark.parametrize(("numbering", "threshold"), [(0, 0.5), (1, 0.5), (1, 0.02)])
+def test_linkage_agrees_with_all_pairs_however_ids_are_numbered(spark, numbering, threshold):
+    chance = random.Random(12)
+
+    def word(length):
+        return "".join(chance.choices("abcde", [9, 4, 2, 1, 1], k=length))
+
+    def retyped(value, ending):
+        stem = (value or word(3)).removesuffix(ending)
+        stem = chance.choice([stem] * 4 + [stem + "e", stem[1::-1] + stem[2:], word(4), None])
+        return stem and stem + ending
+
+    made = [(word(3), word(4), word(5) + "@example.org") for _ in range(250)]
+    for _ in range(250):
+        made.append(tuple(map(retyped, chance.choice(made), ("", "", "@example.org"))))
+    numbers = random.Random(numbering).sample(range(1000, 1500), 500)
+    records = {f"LR{number}": record for number, record in zip(numbers, made)}
+    roster = [learner(n, first=a, last=b, email=to) for n, (a, b, to) in records.items()]
+
+    wanted = {pair: chance for pair, chance in all_pairs_scored(records) if chance >= threshold}
+    found = rows(linkage.fuzzy_learner_linkage(model_of(spark, roster).stg_learners, threshold))
+    assert all(row[2] == pytest.approx(wanted[row[:2]]) for row in found)
+    assert people(row[:2] for row in found) == people(wanted)
+    profiles = [{frozenset(map(records.get, row[:2])) for row in side} for side in (found, wanted)]
+    assert profiles[0] == profiles[1] and len(found) > 100
+
+
+def test_a_placeholder_name_links_nobody_and_is_no_block(spark, monkeypatch):
+    compared, search = [], linkage._candidates
+
+    def recording(*arguments):
+        compared.append(search(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(linkage, "_candidates", recording)
+    others = strangers(3000)
+    unnamed = [(row[0], "Not", "Known", *row[3:]) for row in others[:1000]]
+    assert proposals(spark, unnamed + others[1000:]) == []
+    assert compared[0].count() < 3 * len(others)
 
 
 def test_many_ids_of_one_person_make_a_star_and_not_all_pairs(spark):
