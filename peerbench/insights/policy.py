@@ -12,10 +12,11 @@ from peerbench.labels import ScoreClass, Status
 from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import constant_rows, stack
 from peerbench.operators.joins import flag_orphans, lookup, measured
+from peerbench.operators.skew import HotKeys
 from peerbench.plans import mart
 from peerbench.plans.fact import has_valid_score, is_in_window, is_scorable
 from peerbench.plans.model import Model
-from peerbench.plans.staging import stage_distinct_events
+from peerbench.plans.staging import RAW_EVENT_NAMES
 from peerbench.reports.signals import monitor_learners, pairs_with
 from peerbench.rules import DEFAULT_RULES, Rules
 
@@ -100,13 +101,15 @@ def score_policy_impact(model: Model, extra_credit_limit: float = 1.1) -> DataFr
 
 def strict_evidence_impact(model: Model) -> DataFrame:
     """The pairs whose status rests on repeated results, repeated links or unlisted sessions."""
-    versions = stage_distinct_events(model.source_events, model.rules)
+    fields = ("event_id", "instrument", *RAW_EVENT_NAMES.values())
+    scorable = model.stg_assessment_events.where(is_scorable())
+    versions = count_rows(scorable, *fields, "learner_id", "session_id", "score_pct", name="copies")
     listed = model.stg_curricular_experiences.select("session_id").distinct()
     links = flag_orphans(model.evidence_links, listed, "session_id", "is_unlisted")
     ratio, minimum = F.col("score_pct"), model.rules.min_events
     compared = compare_scenarios(
         model,
-        mart.weigh_by_domain(versions.where(is_scorable()), links, model.hot_keys),
+        mart.weigh_by_domain(versions, links, model.hot_keys),
         [
             Scenario(F.col("copies") * F.col("weight"), ratio, minimum),
             Scenario(F.when(~F.col("is_unlisted"), 1), ratio, minimum),
@@ -136,7 +139,7 @@ def benchmark_mean_vs_median(scored_pairs: DataFrame, rules: Rules = DEFAULT_RUL
         "mean": mart.signal(settle(average - F.col("mean_score_pct")), rules.gap_threshold),
     }
     return (
-        lookup(peers, means, mart.PEER_GROUP, "inner")
+        lookup(peers, means, mart.PEER_GROUP, "inner", HotKeys(peers))
         .withColumns(verdicts)
         .groupBy(
             *mart.PEER_GROUP,

@@ -17,8 +17,8 @@ from peerbench.sources.store import Store, Version
 from peerbench.sources.tables import Sources
 
 REPORTS: dict[str, Callable[[Model], DataFrame]] = {
-    "kpi": lambda m: signals.headline_kpis(m.dim_learner, m.fact, m.scored_pairs, m.rules),
-    "status": lambda m: signals.labelled_statuses(signals.status_distribution(m.mart)),
+    "kpi": signals.headline_kpis,
+    "status": lambda m: signals.labelled_statuses(signals.status_distribution(m)),
     "domain": lambda m: signals.domain_status_counts(m.mart),
     "follow_up": lambda m: signals.follow_up_list(m.mart),
     "quality": lambda m: coverage.score_quality_counts(m.fact),

@@ -1,37 +1,41 @@
 """Profiling the sources and storing every finding."""
 
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.operators.frames import stack
 from peerbench.parallel import side_by_side
-from peerbench.profiling.profile import Profile
+from peerbench.plans.model import Model
+from peerbench.profiling.profile import PreparedProfile
 from peerbench.sources.store import Store, Version
 
 FINDINGS = (
-    Profile.exclusion_funnel,
-    Profile.feasibility_summary,
-    Profile.value_frequencies,
-    Profile.orphan_keys,
-    Profile.key_cardinality,
-    Profile.score_class_counts,
-    Profile.score_outliers,
-    Profile.out_of_window_events,
-    Profile.date_format_profile,
-    Profile.dataset_inventory,
-    Profile.duplicate_keys,
-    Profile.duplicate_emails,
-    Profile.unmapped_sessions,
-    Profile.multi_domain_sessions,
+    "exclusion_funnel",
+    "feasibility_summary",
+    "value_frequencies",
+    "orphan_keys",
+    "key_cardinality",
+    "score_class_counts",
+    "score_outliers",
+    "out_of_window_events",
+    "date_format_profile",
+    "dataset_inventory",
+    "duplicate_keys",
+    "duplicate_emails",
+    "unmapped_sessions",
+    "multi_domain_sessions",
 )
 
 
-def profile_sources(profile: Profile, store: Store) -> Version:
+def profile_sources(model: Model, store: Store) -> Version:
     """Store each finding as a table of its name. The repeated emails are personal data."""
     draft = store.draft()
-    side_by_side(store.spark, lambda find: draft.write(find.__name__, find(profile)), FINDINGS)
+    with closing(PreparedProfile(model)) as profile:
+        finders = {name: getattr(profile, name) for name in FINDINGS}
+        side_by_side(store.spark, lambda name: draft.write(name, finders[name]()), finders)
     return draft.commit()
 
 

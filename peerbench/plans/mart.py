@@ -6,7 +6,7 @@ eligible results and each link from that result's session to the domain.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerbench.functions.numbers import settle
@@ -74,8 +74,23 @@ def expand_events(
 
 def weigh_by_domain(events: DataFrame, links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each event once per distinct link of its session. `weight` counts the link's copies."""
-    weights = count_rows(identified(links, "session_id"), *links.columns, name="weight")
-    return lookup(events, weights, ["session_id"], "inner", hot)
+    return lookup(events, _link_weights(links), ["session_id"], "inner", hot)
+
+
+def spread_over_domains(
+    events: DataFrame, links: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Like `weigh_by_domain`, but an event without a link stays, with a null `weight`.
+
+    Exactly one row of each event `is_first`, so one aggregation can count evidence and events.
+    """
+    place = F.row_number().over(Window.partitionBy("session_id").orderBy("competency_domain"))
+    weights = _link_weights(links).withColumn("is_first", place == 1)
+    return lookup(events, weights, ["session_id"], hot=hot).fillna({"is_first": True})
+
+
+def _link_weights(links: DataFrame) -> DataFrame:
+    return count_rows(identified(links, "session_id"), *links.columns, name="weight")
 
 
 def pair_totals(weighed: DataFrame, *split_by: str | Column, **others: Column) -> DataFrame:
@@ -133,7 +148,8 @@ def peer_gaps(
     """Add each pair's benchmark, from a checkpointed table, and its gap from that benchmark."""
     known = broadcast_if_small(identified(benchmarks, "competency_domain"))
     gap = settle(F.col("learner_avg_score_pct") - F.col("cohort_median_score_pct"))
-    return lookup(scores, known, group).withColumn("gap_from_cohort_median_pct", gap)
+    compared = lookup(scores, known, group, hot=HotKeys(scores))
+    return compared.withColumn("gap_from_cohort_median_pct", gap)
 
 
 def signal(gap: Column, threshold: Column | float) -> Column:

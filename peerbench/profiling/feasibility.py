@@ -14,6 +14,7 @@ from peerbench.operators.joins import lookup
 from peerbench.operators.ranking import rank_labels
 from peerbench.operators.skew import HotKeys
 from peerbench.plans.fact import coverage_reason, has_valid_score, is_active
+from peerbench.plans.mart import spread_over_domains
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint, written
 
@@ -33,9 +34,34 @@ def screen_events(
     )
 
 
-def exclusion_funnel(screened: DataFrame) -> DataFrame:
+def tally_events(
+    events: DataFrame,
+    roster: DataFrame,
+    links: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """The screened results, counted per learner, domain and score class for several findings.
+
+    `row_count` counts a result in each of its domains, and `events` in only one of them.
+    """
+    session = {"session_id": null_to_empty(F.col("session_id"))}
+    domains = links.select("session_id", "competency_domain").withColumns(session)
+    is_linked = F.when(F.isnotnull("weight"), True).alias("is_linked")
+    counts = (
+        spread_over_domains(events.withColumns(session), domains, hot)
+        .groupBy("learner_id", "competency_domain", is_linked, "score_quality_status")
+        .agg(F.count("*").alias("row_count"), F.count_if("is_first").alias("events"))
+    )
+    return lookup(counts, _enrolment(roster, rules), ["learner_id"]).select(
+        *counts.columns, _outcome().alias("profile_outcome")
+    )
+
+
+def exclusion_funnel(screened: DataFrame, weight: str | None = None) -> DataFrame:
     """The results that each test excludes, most frequent first."""
-    counts = count_rows(screened, F.col("profile_outcome").alias("reason"), name="event_count")
+    reason = F.col("profile_outcome").alias("reason")
+    counts = count_rows(screened, reason, name="event_count", weight=weight)
     return rank_labels(counts.where(F.col("reason") != Screening.KEPT), "reason", "event_count")
 
 
@@ -58,12 +84,12 @@ def feasible_rows(
     )
 
 
-def feasibility_summary(feasible: DataFrame) -> DataFrame:
+def feasibility_summary(feasible: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: how much evidence is left, for how many learners, and how thinly it is spread."""
     evidence = F.col("row_count")
-    return count_rows(feasible, "learner_id", "competency_domain").agg(
+    return count_rows(feasible, "learner_id", "competency_domain", weight=weight).agg(
         F.coalesce(F.sum(evidence), F.lit(0)).alias("valid_rows"),
-        F.count_distinct("learner_id").alias("learners_with_evidence"),
+        F.count_distinct(null_to_empty(F.col("learner_id"))).alias("learners_with_evidence"),
         F.count_if(evidence > 1).alias("pairs_with_two_or_more"),
         F.count_if(evidence == 1).alias("pairs_with_one"),
     )

@@ -21,9 +21,9 @@ def dataset_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_named(sizes, "dataset")
 
 
-def key_counts(rows: DataFrame, key: str) -> DataFrame:
+def key_counts(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """The `row_count` of every `normalized_id`. Most of this module starts from these counts."""
-    return count_rows(rows, null_to_empty(F.col(key)).alias("normalized_id"))
+    return count_rows(rows, null_to_empty(F.col(key)).alias("normalized_id"), weight=weight)
 
 
 def key_cardinality(counts: DataFrame) -> DataFrame:

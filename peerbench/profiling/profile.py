@@ -3,11 +3,15 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from peerbench.labels import Screening
 from peerbench.operators.frames import stack_named
 from peerbench.plans.model import Model
+from peerbench.plans.staging import unstage_events
 from peerbench.profiling import feasibility, keys, values
 from peerbench.reports.coverage import score_quality_counts
+from peerbench.scratch import checkpoint, release, written
 from peerbench.sources.schemas import RAW_SCHEMAS
 
 
@@ -43,11 +47,9 @@ class Profile:
 
     def orphan_keys(self) -> DataFrame:
         """The ids that results use but the roster or the session list lacks."""
-        events = self.model.keyed_events
-        return keys.orphan_keys(
-            keys.unknown_keys(keys.key_counts(events, "learner_id"), self._roster_ids),
-            keys.unknown_keys(keys.key_counts(events, "session_id"), self._listed_ids),
-        )
+        sessions = keys.key_counts(self.model.keyed_events, "session_id")
+        unknown_sessions = keys.unknown_keys(sessions, self._listed_ids)
+        return keys.orphan_keys(self._unknown_learners(), unknown_sessions)
 
     def unmapped_sessions(self) -> DataFrame:
         """The listed sessions without a link."""
@@ -71,11 +73,11 @@ class Profile:
 
     def out_of_window_events(self) -> DataFrame:
         """The results dated outside the academic year."""
-        return values.out_of_window_events(self.model.raw_events, self.rules)
+        return values.out_of_window_events(self.model.dated_events)
 
     def score_outliers(self) -> DataFrame:
         """The negative and above-maximum scores."""
-        return values.score_outliers(self.model.raw_events, self.rules)
+        return values.score_outliers(self.model.scored_events)
 
     def exclusion_funnel(self) -> DataFrame:
         """The results that each first-pass test excludes."""
@@ -98,6 +100,10 @@ class Profile:
         """Where the first-pass tests and the model's rules agree and differ."""
         return feasibility.reconcile(self.model.fact, self._roster, self._links, self.rules)
 
+    def _unknown_learners(self) -> DataFrame:
+        learners = keys.key_counts(self.model.keyed_events, "learner_id")
+        return keys.unknown_keys(learners, self._roster_ids)
+
     @property
     def _roster(self) -> DataFrame:
         return self.model.stg_learners
@@ -117,3 +123,36 @@ class Profile:
     @cached_property
     def _linked_ids(self) -> DataFrame:
         return keys.key_counts(self._links, "session_id")
+
+
+class PreparedProfile(Profile):
+    """A profile for taking all findings at once: the results are staged once and screened once."""
+
+    def __init__(self, model: Model):
+        self._staged = written(model.stg_assessment_events)
+        raw = unstage_events(self._staged)
+        super().__init__(model.given(raw_assessment_events=raw, stg_assessment_events=self._staged))
+        self._tally = checkpoint(
+            feasibility.tally_events(
+                self._staged, self._roster, self._links, self.rules, self.model.hot_keys
+            )
+        )
+
+    def close(self) -> None:
+        """Remove the staged results, once every finding has been stored."""
+        release(self._staged)
+
+    def score_class_counts(self) -> DataFrame:
+        return score_quality_counts(self._tally, "events")
+
+    def exclusion_funnel(self) -> DataFrame:
+        return feasibility.exclusion_funnel(self._tally, "events")
+
+    def feasibility_summary(self) -> DataFrame:
+        return feasibility.feasibility_summary(self._with_outcome(Screening.KEPT), "row_count")
+
+    def _unknown_learners(self) -> DataFrame:
+        return keys.key_counts(self._with_outcome(Screening.ORPHAN_LEARNER), "learner_id", "events")
+
+    def _with_outcome(self, outcome: Screening) -> DataFrame:
+        return self._tally.where(F.col("profile_outcome") == outcome)

@@ -87,21 +87,15 @@ def date_format_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def out_of_window_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The results with a readable date outside the academic year."""
-    return (
-        read_dates(events, rules)
-        .where(F.col("assessment_date_quality") == DateQuality.OUTSIDE_WINDOW)
-        .select(*_EVENT_IDS, "assessment_date_raw", "assessment_date")
-    )
+def out_of_window_events(dated: DataFrame) -> DataFrame:
+    """Of results whose dates have been read, those that lie outside the academic year."""
+    outside = dated.where(F.col("assessment_date_quality") == DateQuality.OUTSIDE_WINDOW)
+    return outside.select(*_EVENT_IDS, "assessment_date_raw", "assessment_date")
 
 
-def score_outliers(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The results whose score is negative or above a usable maximum."""
+def score_outliers(scored: DataFrame) -> DataFrame:
+    """Of results whose scores have been read, those below zero or above a usable maximum."""
     quality = F.col("score_quality_status")
     label = relabel(quality, SCORE_CLASS_LABELS).alias("score_class")
-    return (
-        read_scores(events, rules)
-        .where(quality.isin(*OUT_OF_RANGE))
-        .select(*_EVENT_IDS, "score_raw", "max_score_raw", label)
-    )
+    outliers = scored.where(quality.isin(*OUT_OF_RANGE))
+    return outliers.select(*_EVENT_IDS, "score_raw", "max_score_raw", label)

@@ -10,11 +10,12 @@ from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import stack_named
 from peerbench.operators.ranking import rank_labels
 from peerbench.plans.fact import coverage_reason
+from peerbench.scratch import checkpoint
 
 
-def score_quality_counts(events: DataFrame) -> DataFrame:
+def score_quality_counts(events: DataFrame, weight: str | None = None) -> DataFrame:
     """The results in each score class, most frequent first, with the class in plain words."""
-    counts = count_rows(events, "score_quality_status", name="event_count")
+    counts = count_rows(events, "score_quality_status", name="event_count", weight=weight)
     return rank_labels(counts, "score_quality_status", "event_count").select(
         "position",
         "score_quality_status",
@@ -51,10 +52,12 @@ def top_coverage_reasons(reasons: DataFrame, top: int = 6) -> DataFrame:
     )
 
 
-def dashboard_notes(quality: DataFrame, reasons: DataFrame) -> DataFrame:
-    """The caveats printed under the charts, from the two count tables above."""
+def dashboard_notes(fact: DataFrame) -> DataFrame:
+    """The caveats printed under the charts, from one pass over the fact."""
+    crossed = checkpoint(count_rows(fact, "score_quality_status", coverage_reason()))
+    reasons = count_rows(crossed, "reason", name="event_count", weight="row_count")
     notes = {
-        "score_quality": top_quality_summary(quality),
-        "coverage": top_coverage_reasons(reasons),
+        "score_quality": top_quality_summary(score_quality_counts(crossed, "row_count")),
+        "coverage": top_coverage_reasons(rank_labels(reasons, "reason", "event_count")),
     }
     return stack_named(notes, "section")

@@ -9,14 +9,12 @@ from peerbench.sources.store import Store
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Active learners, review and strength signals, thin evidence and unused results."""
-    model = Model.read(spark, folder)
-    flagged = model.flag_eligible(model.stg_assessment_events)
-    return signals.headline_kpis(model.dim_learner, flagged, model.scored_pairs)
+    return signals.headline_kpis(Model.read(spark, folder))
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many pairs and learners have each status, labelled and ordered for display."""
-    return signals.labelled_statuses(signals.status_distribution(Model.read(spark, folder).mart))
+    return signals.labelled_statuses(signals.status_distribution(Model.read(spark, folder)))
 
 
 def domain_status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +55,4 @@ def coverage_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The commonest score classes and coverage reasons, as text for the dashboard."""
-    return coverage.dashboard_notes(
-        score_quality_counts(spark, folder), coverage_reasons(spark, folder)
-    )
+    return coverage.dashboard_notes(Model.read(spark, folder).fact)

@@ -7,12 +7,14 @@ from peerbench.functions.display import percent, point_gap
 from peerbench.functions.text import relabel
 from peerbench.labels import STATUS_LABELS, Status
 from peerbench.operators.entities import count_rows
-from peerbench.operators.frames import stack
+from peerbench.operators.frames import one_row_each, stack
+from peerbench.operators.joins import identified, lookup
 from peerbench.operators.quantiles import exact_quantiles
 from peerbench.operators.ranking import number_rows
-from peerbench.plans.fact import is_active
-from peerbench.plans.mart import PAIR, has_status
-from peerbench.rules import DEFAULT_RULES, Rules
+from peerbench.plans.fact import is_active, is_scorable
+from peerbench.plans.mart import PAIR, has_status, pair_totals, spread_over_domains
+from peerbench.plans.model import FACT, Model
+from peerbench.scratch import checkpoint
 from peerbench.sources.store import Store, Version
 
 FOLLOW_UP_EXPORT = "follow_up_export"
@@ -29,29 +31,67 @@ def monitor_learners() -> Column:
     return F.count_distinct(monitored).alias("monitor_learners")
 
 
-def headline_kpis(
-    learners: DataFrame, fact: DataFrame, mart: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def headline_kpis(model: Model) -> DataFrame:
     """One row of headline counts. Results of unknown eligibility do not count as unused."""
+    if FACT in model.tables:
+        pairs, unused = model.scored_pairs, model.fact.agg(F.count_if(~F.col("use_in_indicator")))
+    else:
+        pairs, unused = _pairs_and_unused_results(model)
     figures = stack(
         [
-            learners.agg(F.count_if(is_active(rules)).alias("active_learners")),
-            mart.agg(
+            model.dim_learner.agg(F.count_if(is_active(model.rules)).alias("active_learners")),
+            pairs.agg(
                 pairs_with(Status.MONITOR),
                 monitor_learners(),
                 pairs_with(Status.STRENGTH),
                 pairs_with(Status.LIMITED_EVIDENCE),
             ),
-            fact.agg(F.count_if(~F.col("use_in_indicator")).alias("not_indicator_events")),
+            unused.toDF("not_indicator_events").fillna(0),
         ]
     )
     return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
 
 
-def status_distribution(mart: DataFrame) -> DataFrame:
-    """The pairs and the distinct learners with each status that occurs."""
-    return mart.groupBy("monitor_status").agg(
-        F.count("*").alias("row_count"), F.count_distinct("learner_id").alias("learner_count")
+def _pairs_and_unused_results(model: Model) -> tuple[DataFrame, DataFrame]:
+    """Both from one pass over the results, whose totals also count those that give no evidence."""
+    spread = spread_over_domains(model.stg_assessment_events, model.evidence_links, model.hot_keys)
+    totals = checkpoint(
+        pair_totals(
+            spread.withColumn("weight", F.when(is_scorable(), F.col("weight"))),
+            results=F.count_if("is_first"),
+            usable=F.count_if(F.col("is_first") & F.isnotnull("weight")),
+        )
+    )
+    not_ruled_out = identified(model.learner_lookup, "learner_id").select(
+        "learner_id", F.expr("int(is_benchmarked IS NOT FALSE)").alias("may_use")
+    )
+    unused = F.col("results") - F.col("usable") * F.coalesce("may_use", F.lit(0))
+    return (
+        model.scored_pairs_from(totals.where("valid_event_count > 0").drop("results", "usable")),
+        lookup(totals, not_ruled_out, ["learner_id"]).agg(F.sum(unused)),
+    )
+
+
+def status_distribution(model: Model) -> DataFrame:
+    """The pairs and the distinct learners with each status that occurs.
+
+    The grid is not built: a member is `not_scored` in as many domains as their scored pairs leave.
+    """
+    not_scored = F.lit(Status.NOT_SCORED).alias("monitor_status")
+    domains = F.lit(model.dim_competency.count()).alias("pairs")
+    moves = [(F.col("monitor_status"), 1), (not_scored, -1)]
+    moved = one_row_each({"monitor_status": status, "pairs": pairs} for status, pairs in moves)
+    entries = stack(
+        [
+            model.cohort_members.select("learner_id", not_scored, domains),
+            model.scored_pairs.select("learner_id", moved),
+        ]
+    )
+    return (
+        count_rows(entries, "monitor_status", "learner_id", weight="pairs")
+        .where("row_count > 0")
+        .groupBy("monitor_status")
+        .agg(F.sum("row_count").alias("row_count"), F.count("learner_id").alias("learner_count"))
     )
 
 

@@ -131,14 +131,23 @@ def frequent_event_keys(events: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def audit_sample(model: Model, size: int = 50, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of `size` raw results for every coverage reason."""
-    content = ("event_id", "instrument", *RAW_EVENT_NAMES.values())
-    versions = stage_distinct_events(model.source_events, model.rules)
-    candidates = model.flag_events(versions).select(coverage_reason(), *content, "copies")
-    # One row for each of the fourteen possible reasons at most.
-    strata = F.broadcast(count_rows(model.fact, coverage_reason(), name="stratum_rows"))
+    """A repeatable random sample of `size` raw results for every coverage reason.
+
+    The results are flagged once and drawn by a hash of their fields, which is all that is shuffled.
+    Only the drawn rows' fields are then fetched.
+    """
+    shown = ("event_id", *RAW_EVENT_NAMES.values())
+    # The hash skips nulls, so which fields are null is hashed as well.
+    identity = F.xxhash64(*shown, *map(F.isnull, shown)).alias("identity")
+    flagged = model.flag_events(model.stg_assessment_events.select("*", identity))
+    candidates = checkpoint(count_rows(flagged, coverage_reason(), "identity", name="copies"))
+    # Both are bounded, since there are fourteen possible reasons.
+    strata = F.broadcast(count_rows(candidates, "reason", name="stratum_rows", weight="copies"))
+    drawn = F.broadcast(stratified_sample(candidates, "reason", ["identity"], "copies", size, seed))
     return (
-        stratified_sample(candidates, "reason", content, "copies", size, seed)
+        model.raw_events.select(*shown, identity)
+        .join(drawn, "identity")
         .join(strata, "reason")
-        .select("reason", "sample_number", "stratum_rows", "event_id", *RAW_EVENT_NAMES.values())
+        .select("reason", "sample_number", "stratum_rows", *shown)
+        .distinct()
     )

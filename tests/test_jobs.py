@@ -51,6 +51,21 @@ def test_a_build_replaces_everything_and_a_failed_one_nothing(spark, store, tmp_
     assert store.current()[MART].count() == store.current()["raw_learners"].count() == 3
 
 
+def test_a_rebuild_removes_the_earlier_model_and_nothing_else(spark, store, tmp_path):
+    first = build.build_model(few_sources(spark, tmp_path / "first"), store)
+    not_ours = Path(store.root, "raw_learners", "0" * 32)
+    not_ours.mkdir()
+    kept = [not_ours / "part-0.parquet", Path(store.root, "notes.txt")]
+    for file in kept:
+        file.write_text("mine")
+
+    second = build.build_model(few_sources(spark, tmp_path / "second"), store)
+    assert not any(Path(folder).exists() for name in first for folder in first.folders(name))
+    assert all(map(second.is_intact, build.MODEL_TABLES))
+    assert [file.read_text() for file in kept] == ["mine", "mine"]
+    assert store.superseded_folders() == [str(not_ours)]
+
+
 def test_a_complete_model_is_left_untouched(spark, store, tmp_path):
     assert build.ensure_model(few_sources(spark, tmp_path / "sources"), store).built
     files = set(Path(store.root).rglob("*"))
@@ -105,12 +120,18 @@ def test_the_export_files_are_in_the_order_of_the_list(spark, set_conf, tiny, st
 
 def test_the_profile_stores_every_finding_despite_a_malformed_date(spark, store, tmp_path):
     sources = few_sources(spark, tmp_path / "sources", delivered="soon")
-    findings = profile.profile_sources(Profile(Model(sources)), store)
+    findings = profile.profile_sources(Model(sources), store)
     assert len(findings) == len(profile.FINDINGS)
     assert rows(findings["duplicate_emails"]) == [("a@example.org", 2, 2)]
     assert rows(findings["feasibility_summary"]) == [(2, 1, 1, 0)]
 
 
+def test_the_stored_findings_equal_those_taken_one_by_one(spark, messy, store):
+    findings = profile.profile_sources(Model.read(spark, messy), store)
+    for name, stored in findings.items():
+        assert_same_rows(stored, getattr(Profile.read(spark, messy), name)())
+
+
 def test_sorted_findings_are_sorted(spark, messy):
     findings = Profile.read(spark, messy)
     for listed in (Profile.orphan_keys, Profile.unmapped_sessions, Profile.multi_domain_sessions):

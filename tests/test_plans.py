@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from peerbench import Model
 from peerbench.insights import queries as insights
-from peerbench.operators import joins, quantiles, skew
+from peerbench.jobs.profile import profile_metrics, profile_sources
+from peerbench.learning import session_domains
+from peerbench.operators import joins, quantiles, ranking, skew
+from peerbench.plans import mart
 from peerbench.plans import queries as plans
+from peerbench.plans.model import FACT
 from peerbench.profiling import queries as profiling
+from peerbench.reports import coverage, signals
 from peerbench.reports import queries as reports
 from peerbench.stewardship import queries as stewardship
+from peerbench.stewardship.events import audit_sample
+from peerbench.streaming.events import EventFactStream
+from peerbench.streaming.job import Inbox
 from tests.support import assert_same_rows, expected, final_plan, learner, model_of, rows
 
 # Scales Spark's limits down, so that a small table is treated like a very large one.
@@ -41,12 +49,88 @@ def skewed(spark, set_conf):
     return static.given(raw_assessment_events=events)
 
 
+def assert_spread(table):
+    sizes = [size for _, size in rows(table.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 7
+
+
+@pytest.fixture
+def unaided(set_conf, monkeypatch):
+    """Every join is shuffled, and adaptive execution does not come to its rescue."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    set_conf(
+        {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    )
+
+
+def test_a_stream_salts_its_hot_keys(spark, skewed, unaided, store, tmp_path):
+    skewed.source_events.write.parquet(f"{tmp_path}/inbox")
+    EventFactStream(skewed, store).catch_up(Inbox(f"{tmp_path}/inbox"))
+    per_task = store.current()[FACT].groupBy(F.input_file_name()).count()
+    assert max(size for _, size in rows(per_task)) < 60_000 / 7
+
+
+def test_a_grid_with_very_many_domains_is_built_by_all_tasks(spark, unaided):
+    members = spark.range(400).selectExpr("string(id) AS learner_id", "'2026' AS cohort_year")
+    domains = spark.range(1001).selectExpr("string(id) AS competency_domain")
+    assert_spread(mart.coverage_grid(members, domains))
+
+
+def test_a_large_tie_is_ranked_by_many_tasks(spark, unaided):
+    peers = spark.range(30_000, numPartitions=12).selectExpr(
+        "'2026' AS cohort_year", "double(if(id % 3 = 0, 1, id / 30000)) AS average"
+    )
+    assert_spread(ranking.rank_fractions(peers, ["cohort_year"], "average"))
+
+
+def test_a_term_of_many_sessions_is_looked_up_by_many_tasks(spark, unaided, monkeypatch):
+    looked_up = []
+
+    def recording(*arguments):
+        looked_up.append(joins.lookup(*arguments))
+        return looked_up[-1]
+
+    monkeypatch.setattr(session_domains, "lookup", recording)
+    sessions = spark.range(12_000).selectExpr(
+        "string(id) AS session_id",
+        "'' AS session_title",
+        "'A' AS block",
+        "string(id % 2) AS modality",
+    )
+    domain = "if(modality = '0', 'Patient Care', 'Professionalism') AS competency_domain"
+    session_domains.suggest_session_domains(sessions, sessions.selectExpr("session_id", domain))
+    assert_spread(*looked_up)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        pytest.param(lambda model, _: model.fact, 2, id="fact"),
+        pytest.param(lambda model, _: signals.headline_kpis(model), 2, id="headline"),
+        pytest.param(lambda model, _: coverage.dashboard_notes(model.fact), 2, id="notes"),
+        pytest.param(lambda *given: profile_metrics(profile_sources(*given)), 1, id="profile"),
+        pytest.param(lambda model, _: audit_sample(model), 3, id="sample"),
+    ],
+)
+def test_the_scans_of_the_events_over_all_jobs(spark, set_conf, messy, store, job, scans):
+    set_conf(AS_IF_LARGE)
+    model, scanned = Model.read(spark, messy), spark.sparkContext.accumulator(0)
+
+    def count_scan(batches):
+        scanned.add(1)
+        return batches
+
+    events = model.source_events.coalesce(1)
+    counted = events.mapInArrow(count_scan, events.schema)
+    job(model.given(raw_assessment_events=counted), store).collect()
+    assert scanned.value == scans
+
+
 @pytest.mark.parametrize("table", ["fact", "evidence", "weighed_events"])
 def test_hot_keys_are_salted_without_adaptive_execution(skewed, set_conf, table):
     set_conf({"spark.sql.adaptive.enabled": "false"})
     salted = getattr(skewed, table)
-    sizes = [size for _, size in rows(salted.groupBy(F.spark_partition_id()).count())]
-    assert max(sizes) < sum(sizes) / 7
+    assert_spread(salted)
 
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     broadcast = getattr(skewed.given(), table)
