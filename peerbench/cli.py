@@ -11,11 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from peerbench.insights import history, learners
-from peerbench.jobs import build, dashboard, profile, quality_gate, refresh, uploads
+from peerbench.jobs import build, dashboard, profile, quality_gate, refresh, restate, uploads
 from peerbench.learning import early_warning, pair_estimates, segments, session_domains
 from peerbench.operators.frames import no_rows, table_row_counts
 from peerbench.plans.model import Model
-from peerbench.profiling.profile import Profile
 from peerbench.reports.signals import FOLLOW_UP_EXPORT, publish_follow_up_export
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.session import get_session
@@ -111,8 +110,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
     """Store every finding about the sources and print their counts."""
-    findings = Profile(_model(spark, options))
-    _show(profile.profile_metrics(profile.profile_sources(findings, Store(spark, options.target))))
+    findings = profile.profile_sources(_model(spark, options), Store(spark, options.target))
+    _show(profile.profile_metrics(findings))
 
 
 def _gate(spark: SparkSession, options: Namespace) -> int:
@@ -135,7 +134,14 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         _parquet(spark, "assessment_corrections", options.corrections),
         _parquet(spark, "roster_updates", options.updates),
     )
-    _show(refresh.status_changes(version).groupBy("change").count())
+    _show(refresh.status_changes(version).groupBy("change_kind").count())
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild a stored model with all uploads, corrections and roster updates folded in."""
+    deliveries = ParquetSources(spark, options.deliveries)
+    version = restate.restate_model(Store(spark, options.model), deliveries)
+    _show(version[restate.TOTALS].orderBy("section", "item"))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -180,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         "--model": "folder of the stored model",
         "--target": "folder of the store to write",
         "--uploads": "Parquet table of uploads",
+        "--deliveries": "folder of the Parquet tables of uploads, corrections and updates",
         "--inbox": "folder into which files arrive",
     }
 
@@ -199,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "--model", "--target")
     command(_publish, "--model", "--target").add_argument("product", choices=_PRODUCTS)
     command(_uploads, "--uploads", "--target")
+    command(_restate, "--model", "--deliveries")
     command(_superseded, "--target")
 
     changes = command(_refresh, "--model")

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerbench.jobs import build, dashboard, merges, profile, refresh, uploads
+from peerbench.jobs import build, dashboard, merges, profile, refresh, restate, uploads
 from peerbench.jobs import quality_gate as gate
 from peerbench.operators.frames import stack_named, table_row_counts
 from peerbench.parallel import side_by_side
 from peerbench.plans.model import Model
-from peerbench.profiling.profile import Profile
 from peerbench.scratch import new_folder
 from peerbench.sources.deliveries import Deliveries
-from peerbench.sources.store import Store
+from peerbench.sources.store import Store, Version
 from peerbench.sources.tables import CsvSources, ParquetSources
 
 
@@ -64,7 +63,7 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Store every finding about the sources, and sum them up as counts."""
-    findings = profile.profile_sources(Profile.read(spark, folder), Store.scratch(spark))
+    findings = profile.profile_sources(Model.read(spark, folder), Store.scratch(spark))
     return profile.profile_metrics(findings)
 
 
@@ -80,6 +79,13 @@ def load_assessment_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.load_assessment_uploads(files, Store.scratch(spark))[uploads.EVENTS]
 
 
+def upload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every rejected file and record, uploaded or mailed, with its reason and its text."""
+    records = uploads.read_uploads(uploads.all_uploads(ParquetSources(spark, folder)))
+    stored = Store.scratch(spark).publish({uploads.QUARANTINE: uploads.quarantined(records)})
+    return stored[uploads.QUARANTINE]
+
+
 def merge_event_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact, merge the corrections into it batch by batch and read it back."""
     model, store = Model.read(spark, folder), Store.scratch(spark)
@@ -99,13 +105,28 @@ def merge_roster_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the mart, refresh it with all changes and give it with each pair's previous status."""
+    """Store the model, refresh it with all changes and give the mart with its previous statuses."""
+    return refresh.refreshed_mart(_stored_and_refreshed(spark, folder))
+
+
+def mart_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the model, refresh it and give the pairs that were added, removed or changed status."""
+    return refresh.status_changes(_stored_and_refreshed(spark, folder))
+
+
+def restate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the model, rebuild it with all later deliveries and give the totals of both."""
+    store = Store.scratch(spark)
+    build.build_model(_as_csv(spark, folder), store)
+    return restate.restate_model(store, ParquetSources(spark, folder))[restate.TOTALS]
+
+
+def _stored_and_refreshed(spark: SparkSession, folder: str) -> Version:
     model, store = Model.read(spark, folder), Store.scratch(spark)
-    refresh.store_mart(model, store)
-    refreshed = refresh.refresh_mart(
+    refresh.store_fact_and_mart(model, store)
+    return refresh.refresh_mart(
         store, model.tables["assessment_corrections"], model.tables["roster_updates"]
     )
-    return refresh.refreshed_mart(refreshed)
 
 
 def _as_csv(spark: SparkSession, folder: str) -> CsvSources:

@@ -9,20 +9,23 @@ from peerbench.operators.frames import stack
 from peerbench.operators.joins import broadcast_if_small, lookup, measured
 from peerbench.parallel import side_by_side, together
 from peerbench.plans import mart
-from peerbench.plans.fact import is_scorable
-from peerbench.plans.model import EVENTS, FACT, LEARNERS, MART, Model
+from peerbench.plans.fact import FACT_COLUMNS, is_scorable, learner_lookup
+from peerbench.plans.model import EVENTS, FACT, HOT_KEYS, LEARNERS, MART, Model
 from peerbench.scratch import checkpoint
 from peerbench.sources.store import Store, Version
 
 STATUS_CHANGES = "mart_status_changes"
 
+# A correction affects all rows of an event id, and a roster update all rows of a learner.
+_FACT_KEY = ("event_id", "learner_id")
 
-def store_mart(model: Model, store: Store) -> Version:
-    """Store the least that `refresh_mart` starts from. A whole model serves as well."""
-    inputs = [EVENTS, "stg_competency_crosswalk", LEARNERS]
+
+def store_fact_and_mart(model: Model, store: Store) -> Version:
+    """Store the tables that `refresh_mart` reads and maintains. A whole model serves as well."""
+    inputs = [EVENTS, "stg_competency_crosswalk", LEARNERS, "session_lookup"]
     if model.rules.require_known_session:
         inputs.append("dim_session")
-    return store_part(model, store, inputs, [MART])
+    return store_part(model, store, inputs, [FACT, MART])
 
 
 def refresh_mart(store: Store, corrections: DataFrame, updates: DataFrame) -> Version:
@@ -30,8 +33,8 @@ def refresh_mart(store: Store, corrections: DataFrame, updates: DataFrame) -> Ve
 
     Only the learners whom a change touches are averaged again, from events that are staged already.
     Everyone gets a new status, because benchmarks move. The pairs that were added, removed or
-    changed status are appended to a log under the new version's number. If the store holds the
-    fact, it is flagged anew in the same version. Applying a change again has no effect.
+    changed status are appended to a log under the new version's number. Of the fact, only the rows
+    that a change affects are written. Applying a change again has no effect.
     """
     spark, before = store.spark, store.current()
     patches = (
@@ -49,34 +52,58 @@ def refresh_mart(store: Store, corrections: DataFrame, updates: DataFrame) -> Ve
     )
 
     old = Model.stored(before)
-    new = Model({name: draft[name] for name in draft if name not in (FACT, MART)}, old.rules)
-    scores = _rescore(old, new, _touched_learners(old, corrected, updated))
-    draft.write(MART, new.given(pair_scores=scores).mart)
-    moves = _compare_marts(old.mart, draft[MART])
-    draft.append(STATUS_CHANGES, moves.withColumn("version", F.lit(draft.number)))
-    if FACT in draft:
-        draft.write(FACT, new.fact)
+    inputs = {name: draft[name] for name in draft if name not in (FACT, MART)}
+    new = Model(inputs, old.rules, before.notes.get(HOT_KEYS))
+    replaced = _replaced_results(old, corrected)
+
+    def write_mart() -> None:
+        mentions = stack(rows.select("learner_id") for rows in (replaced, corrected, updated))
+        scores = _rescore(old, new, measured(mentions.distinct()))
+        draft.write(MART, new.given(pair_scores=scores).mart)
+        moves = _compare_marts(old.mart, draft[MART])
+        draft.append(STATUS_CHANGES, moves.withColumn("version", F.lit(draft.number)))
+
+    def patch_fact() -> None:
+        flagged = _flag_affected(new, corrected, _reflagged_learners(old, updated))
+        patch = stack([flagged, replaced.withColumn("is_void", F.lit(True))])
+        draft.upsert(FACT, patch, _FACT_KEY, deleted_flag="is_void")
+
+    together(spark, write_mart, patch_fact)
     return draft.commit()
 
 
 def status_changes(version: Version) -> DataFrame:
-    """The pairs that the refresh behind a version `added`, `removed` or `changed` in status."""
+    """The pairs that the refresh behind a version `added`, `removed` or `status_changed`."""
     return version[STATUS_CHANGES].where(F.col("version") == version.number).drop("version")
 
 
 def refreshed_mart(version: Version) -> DataFrame:
     """The mart that a refresh published, with each pair's `previous_status`; null for new pairs."""
-    moved = lookup(version[MART], status_changes(version).drop("monitor_status"), mart.PAIR)
-    previous = F.nvl2("change", "previous_status", "monitor_status")
+    moves = status_changes(version).select(*mart.PAIR, "change_kind", "previous_status")
+    moved = lookup(version[MART], moves, mart.PAIR)
+    previous = F.nvl2("change_kind", "previous_status", "monitor_status")
     return moved.select(*mart.MART_COLUMNS, previous.alias("previous_status"))
 
 
-def _touched_learners(old: Model, corrected: DataFrame, updated: DataFrame) -> DataFrame:
-    """The updated learners, and those who had a corrected event before or have it now."""
+def _replaced_results(old: Model, corrected: DataFrame) -> DataFrame:
+    """The corrected events that were stored before, with the learners they belonged to."""
     event_ids = broadcast_if_small(corrected.select("event_id"))
     replaced = lookup(old.stg_assessment_events, event_ids, ["event_id"], "left_semi", old.hot_keys)
-    mentions = stack(rows.select("learner_id") for rows in (replaced, corrected, updated))
-    return measured(mentions.distinct())
+    return checkpoint(replaced.select(*_FACT_KEY).distinct())
+
+
+def _reflagged_learners(old: Model, updated: DataFrame) -> DataFrame:
+    """The updated learners who are new, or whose results gain or lose their place in the mart."""
+    now = learner_lookup(updated, old.rules)
+    return measured(lookup(now, old.learner_lookup, now.columns, "left_anti").select("learner_id"))
+
+
+def _flag_affected(new: Model, corrected: DataFrame, learners: DataFrame) -> DataFrame:
+    """The fact's rows for all results of `learners`, and for everyone else's corrected results."""
+    theirs = lookup(new.stg_assessment_events, learners, ["learner_id"], "left_semi", new.hot_keys)
+    standing = corrected.where("NOT is_void")
+    others = lookup(standing, learners, ["learner_id"], "left_anti", new.hot_keys)
+    return new.flag_events(stack([theirs, others])).select(*FACT_COLUMNS)
 
 
 def _rescore(old: Model, new: Model, touched: DataFrame) -> DataFrame:
@@ -92,13 +119,16 @@ def _rescore(old: Model, new: Model, touched: DataFrame) -> DataFrame:
 def _compare_marts(before: DataFrame, after: DataFrame) -> DataFrame:
     previous, status = F.col("previous_status"), F.col("monitor_status")
     # Inside a struct, a null id or domain equals null.
-    pair = F.struct(*mart.PAIR).alias("pair")
-    old, new = before.select(pair, status.alias("previous_status")), after.select(pair, status)
-    change = (
-        F.when(previous.isNull(), "added").when(status.isNull(), "removed").otherwise("changed")
+    standing = (F.struct(*mart.PAIR).alias("pair"), "cohort_year", status)
+    old = before.select(*standing).toDF("pair", "previous_cohort_year", "previous_status")
+    kind = (
+        F.when(previous.isNull(), "added")
+        .when(status.isNull(), "removed")
+        .otherwise("status_changed")
+        .alias("change_kind")
     )
     return (
-        old.join(new, "pair", "full")
+        old.join(after.select(*standing), "pair", "full")
         .where(~previous.eqNullSafe(status))
-        .select("pair.*", change.alias("change"), previous, status)
+        .select("pair.*", kind, "previous_cohort_year", "cohort_year", previous, status)
     )

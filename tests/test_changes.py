@@ -5,11 +5,21 @@ from datetime import datetime
 import pytest
 
 from peerbench import Model, ParquetSources, Rules
-from peerbench.jobs import build, merges, refresh
+from peerbench.jobs import build, merges, refresh, restate, uploads
 from peerbench.plans import staging
 from peerbench.plans.model import FACT, MART
 from peerbench.sources import store as store_module
-from tests.support import assert_same_rows, event, expected, frame, learner, model_of, rows
+from peerbench.sources.schemas import EVENT_FIELDS
+from tests.support import (
+    assert_same_rows,
+    event,
+    expected,
+    frame,
+    learner,
+    model_of,
+    rows,
+    write_sources,
+)
 
 
 def correction(change_id, day, event_id, score=None, learner_id="1"):
@@ -89,7 +99,8 @@ def test_a_stopped_merge_changes_nothing_and_can_be_run_again(spark, store, monk
 def test_a_result_can_move_to_another_learner_under_the_stored_rules(spark, store):
     results = [event("1", 10, event_id="A"), event("2", 99, session="S9")]
     links, rules = [("S1", "PC"), ("S9", "PC")], Rules(require_known_session=True)
-    refresh.store_mart(model_of(spark, map(learner, "12"), results, links, rules=rules), store)
+    exported = model_of(spark, map(learner, "12"), results, links, rules=rules)
+    refresh.store_fact_and_mart(exported, store)
     moved = corrections(spark, correction(1, 1, "A", 10, learner_id="2"))
     model = Model.stored(refresh.refresh_mart(store, moved, updates(spark)))
     assert_same_rows(
@@ -102,7 +113,7 @@ def test_a_result_can_move_to_another_learner_under_the_stored_rules(spark, stor
 def test_a_refresh_logs_added_removed_and_changed_pairs(spark, store):
     scores = {"1": 60, "2": 68, "3": 75, "4": 76, "5": 30}
     results = [event(n, score, event_id=f"E{n}{c}") for n, score in scores.items() for c in "ab"]
-    refresh.store_mart(model_of(spark, map(learner, "1234"), results), store)
+    refresh.store_fact_and_mart(model_of(spark, map(learner, "1234"), results), store)
 
     # The median moves from 0.715 to 0.64, which changes learner 1, whom no change touches.
     version = refresh.refresh_mart(
@@ -113,14 +124,75 @@ def test_a_refresh_logs_added_removed_and_changed_pairs(spark, store):
     assert_same_rows(
         refresh.status_changes(version).drop("competency_domain"),
         [
-            ("LR0001", "changed", "monitor", "on_track"),
-            ("LR0003", "changed", "on_track", "strength"),
-            ("LR0004", "removed", "on_track", None),
-            ("LR0005", "added", None, "monitor"),
+            ("LR0001", "status_changed", "2026", "2026", "monitor", "on_track"),
+            ("LR0003", "status_changed", "2026", "2026", "on_track", "strength"),
+            ("LR0004", "removed", "2026", None, "on_track", None),
+            ("LR0005", "added", None, "2026", None, "monitor"),
         ],
     )
 
 
+def test_a_refresh_writes_only_the_affected_rows_of_the_fact(spark, store):
+    results = [event(n, 50, event_id=f"E{n}{copy}") for n in "1234" for copy in "ab"]
+    results += [event("2", 50)] * 2
+    first = refresh.store_fact_and_mart(model_of(spark, map(learner, "1234"), results), store)
+    version = refresh.refresh_mart(
+        store,
+        corrections(spark, correction(1, 1, "E1a", 85)),
+        updates(spark, update(1, 1, "2", status="On leave"), update(2, 1, "3", cohort="2027")),
+    )
+    *unchanged, patch = version.folders(FACT)
+    assert unchanged == first.folders(FACT)
+    assert_same_rows(
+        spark.read.parquet(patch).where("is_void IS NULL").select("event_id", "use_in_indicator"),
+        [("E1a", True), ("E2a", False), ("E2b", False), (None, False), (None, False)],
+    )
+    assert version[FACT].count() == len(results)
+
+
+def test_a_restatement_folds_everything_in_once(spark, store, tmp_path, monkeypatch):
+    def upload(upload_id, *records):
+        content = "\n".join([",".join(EVENT_FIELDS), *records])
+        return (upload_id, datetime(2025, 1, 9), "marks.csv", content)
+
+    sent = ("U1,2,S1,Quiz,70,100,9/5/24", "U2,2,S1,Quiz,P,,9/5/24", "U3,too short")
+    tables = {
+        "raw_learners": [learner("1"), learner("lr-1")],
+        "raw_curricular_experiences": [("S1", "Title", "A", "2024-09-01", "Lab")],
+        "raw_competency_crosswalk": [("S1", "PC")],
+        "raw_assessment_events": [event("1", 50, event_id="A"), event("2", 60, event_id="B")],
+        "assessment_uploads": [upload(1, *sent)],
+        "mailed_uploads": [upload(1, *sent), upload(2, 'U4,2,S1,"Quiz,70,100,9/5/24')],
+        "assessment_corrections": [correction(1, 1, "U2", 80, "2"), correction(2, 1, "A")]
+        + [correction(3, 1, "", 10)],
+        "roster_updates": [update(1, 1, "2"), update(2, 1, "001"), update(3, 1, " ")],
+    }
+    sources = ParquetSources(spark, write_sources(tmp_path / "sources", tables))
+    first = build.build_model(sources, store)
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(store_module.Draft, "commit", stop)
+        restate.restate_model(store, sources)
+    assert store.current().number == first.number and all(map(first.is_intact, first))
+
+    version = restate.restate_model(store, sources)
+    totals = {item: tuple(counts) for _, item, *counts in rows(version[restate.TOTALS])}
+    assert totals.items() >= {
+        ("raw_assessment_events", (2, 3)),
+        ("raw_learners", (2, 2)),
+        ("dim_learner", (1, 2)),
+        ("Orphan learner reference", (1, 0)),
+        ("Used in progression indicator", (1, 3)),
+        ("limited_evidence", (1, 0)),
+        ("not_scored", (0, 1)),
+        ("limited_benchmark", (0, 1)),
+    }
+    set_aside = (uploads.QUARANTINE, merges.REJECTED_CORRECTIONS, merges.REJECTED_UPDATES)
+    assert [version[name].count() for name in set_aside] == [3, 1, 1]
+    assert store.superseded_folders() == [] and not any(map(first.is_intact, first))
+    again = restate.restate_model(store, sources)
+    assert again[restate.TOTALS].where("count_before != count_after").isEmpty()
+
+
 def test_refreshes_of_a_whole_model_equal_a_rebuild(spark, messy, store, monkeypatch):
     sources = ParquetSources(spark, messy)
     fixes, moves = sources["assessment_corrections"], sources["roster_updates"]
