@@ -17,6 +17,7 @@ from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.sources.store import Store, Version
 
 REVIEW_PACKETS = "review_packets"
+REVIEW_EVIDENCE = "review_evidence"
 
 _EVIDENCE_FIELDS = (
     "competency_domain",
@@ -59,12 +60,19 @@ def pass_fail_summary(model: Model) -> DataFrame:
     )
 
 
-def learner_review_packets(model: Model) -> DataFrame:
-    """One record per learner with a review signal, holding all the evidence behind their signals.
+def review_evidence(model: Model) -> DataFrame:
+    """The evidence behind all review signals: one row per distinct item, with its `copies`.
 
-    Only the evidence of those signals is gathered, and copies travel as one row and a count until
-    the record is put together.
+    Unlike the packets, this gathers nothing, so it holds for a learner with any number of results.
     """
+    signals = model.scored_pairs.where(mart.has_status(Status.MONITOR))
+    monitored = measured(signals.select(*mart.PAIR))
+    behind = lookup(model.weighed_events, monitored, mart.PAIR, "left_semi", model.hot_keys)
+    return count_rows(behind, "learner_id", *_EVIDENCE_FIELDS, name="copies", weight="weight")
+
+
+def learner_review_packets(model: Model, evidence: DataFrame) -> DataFrame:
+    """One record per learner with a review signal, holding all of their `review_evidence`."""
     domain, gap = F.col("competency_domain"), F.col("gap_from_cohort_median_pct")
     is_monitor, is_strength = mart.has_status(Status.MONITOR), mart.has_status(Status.STRENGTH)
     by_gap = F.sort_array(F.collect_list(F.when(is_monitor, F.struct(gap, domain))))
@@ -79,26 +87,21 @@ def learner_review_packets(model: Model) -> DataFrame:
         )
     )
 
-    monitored = measured(model.scored_pairs.where(is_monitor).select(*mart.PAIR))
     counted = F.struct(F.struct(*_EVIDENCE_FIELDS).alias("row"), "copies")
-    entries = F.sort_array(F.collect_list(counted))
-    evidence = (
-        lookup(model.weighed_events, monitored, mart.PAIR, "left_semi", model.hot_keys)
-        .groupBy("learner_id", *_EVIDENCE_FIELDS)
-        .agg(F.sum("weight").cast("int").alias("copies"))
-        .groupBy("learner_id")
-        .agg(
-            F.flatten(
-                F.transform(entries, lambda entry: F.array_repeat(entry.row, entry.copies))
-            ).alias("evidence")
-        )
+    copies = F.transform(
+        F.sort_array(F.collect_list(counted)),
+        lambda entry: F.transform(F.sequence(F.lit(1), entry.copies), lambda _: entry.row),
     )
-    return signals.join(evidence, "learner_id")
+    gathered = evidence.groupBy("learner_id").agg(F.flatten(copies).alias("evidence"))
+    return signals.join(gathered, "learner_id")
 
 
 def publish_review_packets(model: Model, store: Store) -> Version:
-    """Store the review packets in place of earlier ones."""
-    return store.publish({REVIEW_PACKETS: learner_review_packets(model)})
+    """Store the review packets, and their evidence row by row, in place of earlier ones."""
+    draft = store.draft()
+    draft.write(REVIEW_EVIDENCE, review_evidence(model))
+    draft.write(REVIEW_PACKETS, learner_review_packets(model, draft[REVIEW_EVIDENCE]))
+    return draft.commit()
 
 
 def signal_robustness(model: Model) -> DataFrame:

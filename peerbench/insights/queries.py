@@ -39,6 +39,11 @@ def learner_review_packets(spark: SparkSession, folder: str) -> DataFrame:
     return stored[learners.REVIEW_PACKETS]
 
 
+def review_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The evidence behind every review signal, one row per item instead of one per learner."""
+    return learners.review_evidence(Model.read(spark, folder))
+
+
 def signal_robustness(spark: SparkSession, folder: str) -> DataFrame:
     """Which review and strength signals rest on a single score."""
     return learners.signal_robustness(Model.read(spark, folder))

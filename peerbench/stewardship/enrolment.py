@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerbench.functions.text import fold
 from peerbench.operators.entities import count_rows, latest_per_key
 from peerbench.operators.frames import stack
 from peerbench.operators.joins import identified
@@ -45,8 +46,13 @@ def learner_status_history(
 def results_while_inactive(
     events: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The periods in which a learner was known not to be active, yet has results of the year."""
+    """The periods in which a learner was known not to be active, yet has results of the year.
+
+    `is_misspelled_active` marks those whose status is the active one but for its case or padding.
+    They need a mended roster row, not a look at the results.
+    """
     day = F.col("assessment_date")
+    is_misspelled = fold(F.col("status")).eqNullSafe(fold(F.lit(rules.active_status)))
     days = count_rows(events.where(is_in_window()), "learner_id", day)
     return (
         days.join(history.where(F.col("status") != rules.active_status), "learner_id")
@@ -58,4 +64,5 @@ def results_while_inactive(
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
         )
+        .withColumn("is_misspelled_active", is_misspelled)
     )

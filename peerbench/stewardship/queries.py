@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerbench.plans.model import Model
-from peerbench.plans.staging import read_dates
 from peerbench.sources.tables import ParquetSources
 from peerbench.stewardship import enrolment, events, linkage, offices, roster, scoring
 
@@ -36,7 +35,7 @@ def learner_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def results_while_inactive(spark: SparkSession, folder: str) -> DataFrame:
     """The leaves and other inactive periods in which a learner nevertheless has results."""
-    dated = read_dates(Model.read(spark, folder).keyed_events)
+    dated = Model.read(spark, folder).dated_events
     return enrolment.results_while_inactive(dated, learner_status_history(spark, folder))
 
 
@@ -79,7 +78,7 @@ def score_anomaly_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def assessment_timing_check(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions with results dated before their delivery, or long after it."""
     model = Model.read(spark, folder)
-    return offices.assessment_timing_check(read_dates(model.keyed_events), model.dim_session)
+    return offices.assessment_timing_check(model.dated_events, model.dim_session)
 
 
 def regrade_summary(spark: SparkSession, folder: str) -> DataFrame:
