@@ -74,10 +74,9 @@ def write_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of Parquet sources."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
