@@ -75,7 +75,7 @@ def nearest_neighbours(
     its own length but those with its own id, and gets all of them if they are fewer than `k`.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number,
-    take no part. An id on several rows counts once, with its best score. Empty input gives no rows.
+    take no part. An id on several rows has the vector that sorts last. Empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -113,7 +113,8 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     # Spark orders NaN above infinity, and a null component makes the test null.
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     nonzero = F.exists("vector", lambda component: component != 0)
-    return rows.where(F.col("id").isNotNull() & finite & nonzero).distinct()
+    usable = rows.where(F.col("id").isNotNull() & finite & nonzero)
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 class Ranking:
@@ -137,8 +138,7 @@ class Ranking:
         good = (scores >= self.score_to_beat) & (ids != self.query_id)
         if good.any():
             ids, scores = np.append(self.ids, ids[good]), np.append(self.scores, scores[good])
-            order = np.lexsort((ids, -scores))
-            best = order[np.sort(np.unique(ids[order], return_index=True)[1])[: self.k]]
+            best = np.lexsort((ids, -scores))[: self.k]
             self.ids, self.scores = ids[best], scores[best]
 
 

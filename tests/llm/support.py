@@ -4,8 +4,6 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +45,3 @@ def sample_rows(folder: str, name: str, columns: Sequence[str]) -> list[tuple]:
     """Some columns of a sample table, read without Spark."""
     table = pq.read_table(Path(folder, f"{name}.parquet"))
     return list(zip(*(table[column].to_pylist() for column in columns)))
-
-
-def run_corpus_sql(statement: str, folder: str) -> pa.Table:
-    """The result of a DuckDB statement over a folder of corpus tables."""
-    with duckdb.connect() as database:
-        for name in ("documents", "pages", "conversations"):
-            database.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
-        return database.sql(statement).to_arrow_table()

@@ -5,7 +5,6 @@ import hashlib
 import json
 import os
 import sys
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +30,7 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKEN
 
 WORD_FILE, BYTE_FILE = FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 TRICKY = [
-    *"aaeé'sStT1٣½ \t\n\x00\x1c\x85  ̸́İΣςß<|>!.🦉中ก",
+    *"aaeé'sStT1٣½ \t\n\x00\x1c\x85\xa0\u2003\u0301\u0338İΣςß<|>!.🦉中ก",
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'ll", "the", "ing"),
 ]
 
@@ -58,8 +57,8 @@ def test_any_text_gets_the_ids_of_the_library(name, texts):
 
 def test_the_characters_of_all_scripts_are_read_as_the_library_reads_them():
     codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
-    texts = ["".join(f"a{chr(code)}̣!{chr(code)} " for code in few) for few in batched(codes, 4)]
-    assert_same_ids(WORD_FILE, texts)
+    uses = [f"a{chr(code)}\N{COMBINING DOT BELOW}!{chr(code)} " for code in codes]
+    assert_same_ids(WORD_FILE, ["".join(uses[at : at + 4]) for at in range(0, len(uses), 4)])
 
 
 @pytest.mark.parametrize("name", FILES)

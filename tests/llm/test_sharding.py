@@ -15,10 +15,9 @@ from tests.llm.support import (
     documents,
     kept_clashing_columns,
     prose,
-    run_corpus_sql,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, run_sql
 
 
 def placed_one_by_one(keys, ring):
@@ -82,5 +81,5 @@ def test_written_shards_hold_every_row(spark, tmp_path):
 def test_the_manifest_of_the_sample_documents(spark, small):
     manifest = queries.shard_manifest(spark, small)
     assert_balanced_without_gaps(manifest, 40)
-    wanted = run_corpus_sql(definition("stored_sizes"), small)
+    wanted = run_sql(definition("stored_sizes"), small)
     assert_same_rows(manifest.select("doc_id", "size"), wanted)

@@ -47,7 +47,7 @@ def plain_components(prints, distance=4):
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = [None, "", " \t", "One", "a B c", "a b c d e", "É é x\x1cy\x0bz Z İ", "a " * 9]
+    texts = [None, "", " \t", "One", "a B c", "a b c d e", "É é\xa0x\x1cy\x0bz Z İ", "a " * 9]
     texts.append(prose(1, 70_000))
     found = near_duplicate_groups(documents(spark, texts)).select("doc_id", "fingerprint")
     assert_same_rows(found, enumerate(signed(plain_fingerprint(text)) for text in texts))

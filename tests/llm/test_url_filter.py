@@ -8,8 +8,8 @@ import pytest
 from peerbench.definitions import definition
 from peerbench.llm import queries, recipe
 from peerbench.llm.url_filter import judge_urls, rule_table
-from tests.llm.support import run_corpus_sql, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows
+from tests.llm.support import with_clashing_columns
+from tests.support import assert_same_rows, frame, rows, run_sql
 
 PAGES = "page_id long, url string"
 RULES = "rule string, verdict string"
@@ -77,5 +77,5 @@ def test_an_unknown_verdict_is_refused(spark):
 
 
 def test_the_sample_pages_match_their_definition(spark, small):
-    wanted = run_corpus_sql(definition("url_verdicts"), small)
+    wanted = run_sql(definition("url_verdicts"), small)
     assert_same_rows(queries.url_verdicts(spark, small), wanted)
