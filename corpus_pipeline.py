@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 Its result is written as Parquet to the shared folder and read back, so the loss of an executor
 never repeats an earlier stage. All stages but the last return the columns they were given.
+
+    python corpus_pipeline.py FOLDER_OF_TABLES NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from peerbench.llm.columns import WORD
 from peerbench.llm.line_templates import drop_recurring_lines
 from peerbench.llm.simhash import drop_near_duplicates
 from peerbench.llm.vocabulary import Vocabulary
-from peerbench.scratch import written
+from peerbench.scratch import release, written
+from peerbench.session import get_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. An empty table gives an empty result."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
+        given, docs = docs, written(stage(spark, docs, sf_dir))
+        release(given)
     return docs
 
 
@@ -82,3 +88,11 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _restore(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select("others.*", "text").select(*(f"`{name}`" for name in docs.columns))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenise documents.")
+    parser.add_argument("folder", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("target", help="new folder for the tokenised mix")
+    options = parser.parse_args()
+    run(get_session(), options.folder).write.parquet(options.target)
