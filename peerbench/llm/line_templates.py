@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.llm.columns import document_key, pack, unpack, with_value, words
+from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import compute_once
-from peerbench.operators.joins import lookup, measured
+from peerbench.operators.joins import identified, lookup, measured
 from peerbench.operators.skew import HotKeys
 from peerbench.scratch import written
 
@@ -156,32 +157,31 @@ def _in_enough_texts(lines: DataFrame, group: str, rules: TemplateRules) -> Data
 def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """The `template` of every shape that has enough constant tokens to recur."""
     tokens = F.split("shape", " ")
-    fields = (
-        shapes.select("shape_id", "leaf", "n_texts", F.posexplode(tokens).alias("at", "token"))
-        .where(F.col("token") != WILDCARD)
-        .select("shape_id", "n_texts", "at", F.xxhash64("leaf", "at", "token").alias("field"))
+    field = F.when(F.col("token") != WILDCARD, F.xxhash64("leaf", "at", "token")).alias("field")
+    fields = shapes.select("*", F.posexplode(tokens).alias("at", "token")).select(
+        "shape_id", "n_texts", "at", field
     )
     constants = measured(
-        fields.groupBy("field")
-        .agg(F.sum("n_texts").alias("n_lines"))
+        count_rows(identified(fields, "field"), "field", name="n_lines", weight="n_texts")
         .where(F.col("n_lines") >= rules.min_documents)
-        .select("field", F.lit(True).alias("is_constant"))
+        .select("field", F.lit(1).alias("is_constant"))
     )
+    # One small number per token: it sorts by position, and is odd if the token is constant.
+    mark = 2 * F.col("at") + F.coalesce("is_constant", F.lit(0))
     similar = (
         lookup(fields.drop("n_texts"), constants, ["field"], hot=HotKeys(fields))
         .groupBy("shape_id")
         .agg(
-            (F.count("is_constant") / F.count("*")).alias("similarity"),
-            F.collect_list(F.when(F.isnull("is_constant"), F.col("at"))).alias("variable"),
+            F.try_divide(F.count("is_constant"), F.count("field")).alias("similarity"),
+            F.sort_array(F.collect_list(mark)).alias("marks"),
         )
         .where(F.col("similarity") >= rules.similarity)
     )
-
-    def generalised(token: Column, at: Column) -> Column:
-        return F.when(F.array_contains("variable", at), WILDCARD).otherwise(token)
-
+    generalised = F.zip_with(
+        tokens, "marks", lambda token, marked: F.when(marked % 2 == 1, token).otherwise(WILDCARD)
+    )
     return (
         shapes.join(similar, "shape_id")
-        .select("shape_id", F.array_join(F.transform(tokens, generalised), " ").alias("template"))
+        .select("shape_id", F.array_join(generalised, " ").alias("template"))
         .withColumn("template_id", F.xxhash64("template"))
     )
