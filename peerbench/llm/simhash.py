@@ -103,7 +103,7 @@ def drop_near_duplicates(
     texts = keyed.select("key", F.col("row")[text_column].alias("text"))
     groups = near_duplicate_groups(texts, max_distance, shingle_words, "key")
     keepers = groups.where("key = component_id").select("key").distinct()
-    return unpack(one_row_per_key(keyed).join(keepers, "key", "left_semi"))
+    return unpack(one_row_per_key(keyed).join(keepers, "key"))
 
 
 def link_fingerprints(
