@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 # Half a window, in radii. At this width the chance of a collision hardly depends on the dimension.
 _HALF_WINDOW = 1.6
-# The arrays of so many vectors stay in a core's cache, and their positions fit 16 bits.
+# The arrays of so many vectors stay in a core's cache.
 _SEGMENT_ROWS = 4096
+# A window takes in whole pages of an array, so one byte tells where a vector lies.
+_PAGES = 255
 
 
 @dataclass(frozen=True)
@@ -160,12 +162,15 @@ class CollisionIndex:
         self._directions = settings.directions(units.shape[1])
         projected = self._directions @ units.T
         order = projected.argsort(axis=1)
-        self._positions = order.argsort(axis=1).astype(np.min_scalar_type(len(ids)))
+        page_rows = math.ceil(len(ids) / _PAGES)
+        self._pages = (order.argsort(axis=1) // page_rows).astype(np.uint8)
+        self._scratch = np.empty_like(self._pages)
+        lowest = np.take_along_axis(projected, order[:, ::page_rows], axis=1)
         # The arrays lie end to end, each shifted clear of the last, so one search serves them all.
         arrays = np.arange(settings.projections)
-        self._starts = arrays * len(ids)
+        self._starts = arrays * lowest.shape[1]
         self._shifts = arrays * 2 * (math.sqrt(units.shape[1]) + 2 * _HALF_WINDOW)
-        self._sorted = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
+        self._page_lows = (lowest + self._shifts[:, None]).ravel()
 
     def search(self, ranking: Ranking) -> None:
         """Widen the windows until the radius takes in every vector that could enter the ranking."""
@@ -190,12 +195,14 @@ class CollisionIndex:
     def _collide_often(self, centres: np.ndarray, radius: float) -> np.ndarray:
         if radius >= 2:
             return np.ones(len(self._ids), bool)
-        first, end = (
-            (self._sorted.searchsorted(edges) - self._starts).astype(self._positions.dtype)[:, None]
-            for edges in (centres - _HALF_WINDOW * radius, centres + _HALF_WINDOW * radius)
+        before, end = (
+            self._page_lows.searchsorted(centres + side * _HALF_WINDOW * radius) - self._starts
+            for side in (-1, 1)
         )
-        # Positions are unsigned, so one before the window wraps around to a large number.
-        inside = (self._positions - first < end - first).view(np.uint8)
+        first = np.maximum(before - 1, 0)
+        # Page numbers are unsigned, so one before the window wraps around to a large number.
+        inside = np.subtract(self._pages, first.astype(np.uint8)[:, None], out=self._scratch)
+        np.less(inside, (end - first).astype(np.uint8)[:, None], out=inside.view(bool))
         return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres))) >= self._threshold
 
 
