@@ -67,7 +67,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
         opens_quote(line).alias("opens"),
         closes_quote(line).alias("closes"),
     )
-    blocks = checkpoint(_survey_blocks(lines))
+    blocks = checkpoint(_scan_blocks(lines))
     _check_files(blocks, text.inputFiles(), schema.names)
 
     record = F.col("record")
@@ -90,7 +90,7 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote_uri(uri))
 
 
-def _survey_blocks(lines: DataFrame) -> DataFrame:
+def _scan_blocks(lines: DataFrame) -> DataFrame:
     """Per block: whether it `starts_quoted`, the records `opened_before` it, and any `header`.
 
     A block does not know by itself whether it starts inside a quoted field. So its few lines that
@@ -167,14 +167,14 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         "opened_before",
         F.isnotnull("header").alias("has_header"),
     )
-    unsurveyed = F.raise_error("The CSV files or their blocks changed while they were being read")
+    unknown_block = F.raise_error("The CSV files or their blocks changed while they were being read")
     in_block = Window.partitionBy(_BLOCK).orderBy("serial")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts_quoted, opens = F.col("starts_quoted"), F.col("opens")
     placed = _mark_quoted_starts(
         lines.join(broadcast_if_small(starts), _BLOCK, "left"),
         in_block,
-        F.coalesce("block_starts_quoted", unsurveyed),
+        F.coalesce("block_starts_quoted", unknown_block),
     ).withColumns(
         {
             "number": F.col("opened_before") + F.count_if(opens & ~starts_quoted).over(so_far),
