@@ -57,7 +57,7 @@ def drop_recurring_lines(
     Repeated rows and rows without an id stay, and an empty table stays empty. Other columns pass
     through, but for those named like the two counts, which are replaced.
     """
-    dropped = measured(
+    dropped = (
         recurring_lines(docs, rules, id_column, text_column)
         .groupBy("key")
         .agg(F.collect_set("line_number").alias("dropped"))
