@@ -167,7 +167,7 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         "opened_before",
         F.isnotnull("header").alias("has_header"),
     )
-    unknown_block = F.raise_error("The CSV files or their blocks changed while they were being read")
+    unknown_block = F.raise_error("The CSV files or their blocks changed while they were read")
     in_block = Window.partitionBy(_BLOCK).orderBy("serial")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts_quoted, opens = F.col("starts_quoted"), F.col("opens")
