@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 _MIN_CHI_SQUARE = 19.5
 _MIN_TEXTS = 3
 _PENALTY = 0.25
+_ENTRIES_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,12 @@ def _telling_features(texts: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarr
     encoded, values = features.dictionary_encode(), values.to_numpy()
     codes = encoded.indices.to_numpy()
     is_positive = np.repeat(labels, pc.list_value_length(texts).to_numpy())
-    holders, sums, squares, positive_sums = (
-        np.bincount(codes, amounts) for amounts in (None, values, values**2, values * is_positive)
-    )
+    holders, sums, squares, positive_sums = totals = np.zeros((4, len(encoded.dictionary)))
+    for start in range(0, len(codes), _ENTRIES_AT_ONCE):
+        some = slice(start, start + _ENTRIES_AT_ONCE)
+        amounts = (None, values[some], values[some] ** 2, values[some] * is_positive[some])
+        for so_far, amount in zip(totals, amounts):
+            so_far += np.bincount(codes[some], amount, len(so_far))
     total, positives = max(len(labels), 1), labels.sum()
     share = positives / total
     variance = (squares - sums**2 / total) * share * (1 - share)

@@ -8,19 +8,21 @@ later model thus learns how far to trust an earlier one on new text, not on text
 The chain is fitted on a bounded sample of the labelled documents. Scoring needs no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.functions.text import null_to_empty
+from peerbench.llm.batches import bounded_slices
 from peerbench.llm.columns import pack, unpack, with_value
 from peerbench.llm.logistic import LinearModel, fit_linear_model
 from peerbench.operators.frames import compute_once
-from peerbench.scratch import written
+from peerbench.scratch import release, written
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A word's first letters stand for its inflected forms, most of which no labelled text has.
@@ -29,6 +31,7 @@ _STEM_LENGTHS = (4, 6)
 # weighs more in a short remark than once in a book.
 _HALF_VALUE_COUNT = 2
 _HALF_VALUE_COUNT_PER_WORD = 0.01
+_SLICE_HASHES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,8 @@ class Training:
     """The bounds of the training sample, which is held in memory, and its number of folds."""
 
     max_documents: int = 20_000
-    # Over all sampled documents, which are used whole or not at all. Each takes eight bytes.
-    max_features: int = 5_000_000
+    # Of all sampled texts, which are used whole or not at all. Their features take twice that.
+    max_bytes: int = 25_000_000
     folds: int = 3
     seed: int = 0
 
@@ -69,15 +72,13 @@ def fit_chain(
     """
     if not categories or training.folds < 2:
         raise ValueError("A chain needs a category and at least two folds")
-    sample = _training_sample(docs, labels, categories, training, id_column, text_column)
-    texts = sample["features"].combine_chunks()
+    *columns, texts = _training_sample(docs, labels, categories, training, id_column, text_column)
     folds = np.arange(len(texts)) % training.folds
     earlier = np.empty((len(texts), 0))
 
     chain = []
-    for number, category in enumerate(categories):
-        column = sample[f"label_{number}"]
-        known, truth = column.is_valid().to_numpy(), column.fill_null(False).to_numpy()
+    for category, column in zip(categories, columns):
+        known, truth = np.array(column.is_valid()), np.array(column.fill_null(False))
         out_of_fold = np.zeros(len(texts))
         for fold in range(training.folds):
             held, used = folds == fold, known & (folds != fold)
@@ -88,6 +89,7 @@ def fit_chain(
         flagged = known & (out_of_fold >= 0.5)
         chain.append(Link(category, model, _share(truth[flagged]), _share(flagged[truth])))
         earlier = np.column_stack([earlier, out_of_fold])
+        pa.default_memory_pool().release_unused()
     return chain
 
 
@@ -108,12 +110,12 @@ def score_documents(
         raise ValueError(f"The chain has no categories named {sorted(unknown)}")
 
     @F.arrow_udf("array<double>")
-    def predict(bags: pa.Array) -> pa.Array:
-        texts = _weigh(bags)
-        earlier = np.empty((len(texts), 0))
-        for link in chain:
-            earlier = np.column_stack([earlier, link.model.probabilities(texts, earlier)])
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(chain), earlier.ravel())
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _weigh_all(batches):
+            earlier = np.empty((len(texts), 0))
+            for link in chain:
+                earlier = np.column_stack([earlier, link.model.probabilities(texts, earlier)])
+            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(chain), earlier.ravel())
 
     scored = compute_once(pack(docs), scores=predict(_bag_of_hashes(F.col("row")[text_column])))
     scores = {category: F.col("scores")[number] for number, category in enumerate(categories)}
@@ -131,8 +133,8 @@ def _training_sample(
     training: Training,
     id_column: str,
     text_column: str,
-) -> pa.Table:
-    """The `features` and `label_N` of the labelled documents whose hashes come first."""
+) -> list[pa.Array]:
+    """Each category's labels and then the features, for the labelled texts that are drawn."""
     names = {f"label_{number}": category for number, category in enumerate(categories)}
     identity, seed = F.col(id_column).alias("id"), F.lit(training.seed)
     drawn = (
@@ -142,20 +144,23 @@ def _training_sample(
         .orderBy(F.xxhash64(seed, "id"), "id")
         .limit(training.max_documents)
     )
-    weigh = F.arrow_udf(_weigh, "array<struct<feature int, value float>>")
-    features = weigh(_bag_of_hashes(F.col("text"))).alias("features")
     sample = written(
-        docs.select(identity, F.col(text_column).alias("text"))
+        docs.select(identity, null_to_empty(F.col(text_column)).alias("text"))
         .join(F.broadcast(drawn), "id")
-        .select(*names, F.xxhash64(seed, "text").alias("draw"), features)
-        .groupBy("draw")
-        .agg(*(F.max(name).alias(name) for name in names), F.first("features").alias("features"))
+        .groupBy("text")
+        .agg(*(F.max(name).alias(name) for name in names))
+        .withColumns({"draw": F.xxhash64(seed, "text"), "size": F.octet_length("text")})
     )
-    sizes = sample.select("draw", F.size("features")).orderBy("draw").limit(training.max_documents)
+    sizes = sample.select("draw", "size").orderBy("draw").limit(training.max_documents)
     draws, counts = (column.to_numpy() for column in sizes.toArrow().columns)
-    fitting = draws[counts.cumsum() <= training.max_features]
+    fitting = draws[counts.cumsum() <= training.max_bytes]
     within_bounds = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return sample.where(within_bounds).toArrow().sort_by("draw")
+
+    weigh = F.arrow_udf(_weigh_all, "array<struct<feature int, value float>>")
+    features = weigh(_bag_of_hashes(F.col("text"))).alias("features")
+    table = sample.where(within_bounds).orderBy("draw").select(*names, features).toArrow()
+    release(sample)
+    return [column.combine_chunks() for column in table.columns]
 
 
 def _bag_of_hashes(text: Column) -> Column:
@@ -170,6 +175,10 @@ def _bag_of_hashes(text: Column) -> Column:
     return with_value(F.regexp_extract_all(F.lower(null_to_empty(text)), F.lit(_WORD), 0), hashes)
 
 
+def _weigh_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return map(_weigh, bounded_slices(batches, pc.list_value_length, _SLICE_HASHES))
+
+
 def _weigh(bags: pa.Array) -> pa.Array:
     """Each bag's distinct hashes as `feature`, with a `value` from 0 to 1 for their count."""
     features, values = [np.empty(0, np.int32)], [np.empty(0, np.float32)]

@@ -78,8 +78,9 @@ def test_the_sample_keeps_its_bounds_in_any_row_order(corpus, fits):
     for table in (docs, docs.repartition(7)):
         fit_chain(table, labels, ["insult"], Training(max_documents=90, folds=2))
     assert len(fits[2][0]) == 90 and fits[2][0] == fits[5][0]
-    fit_chain(docs, labels, ["insult"], Training(max_features=1000, folds=2))
-    assert 900 < len(fits[-1][0].flatten()) <= 1000
+    padded = docs.selectExpr("doc_id", "rpad(text, 200) AS text")
+    fit_chain(padded, labels, ["insult"], Training(max_bytes=2100, folds=2))
+    assert len(fits[-1][0]) == 10
 
 
 def test_odd_rows_are_scored(spark, chain):
