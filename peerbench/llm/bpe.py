@@ -16,8 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerbench.functions.text import null_to_empty
+from peerbench.llm.batches import bounded_slices
+from peerbench.llm.columns import pack, unpack
 from peerbench.llm.vocabulary import Vocabulary
 
 ID_TYPE = np.dtype("<u4")
@@ -27,23 +30,31 @@ _SLICE_BYTES = 2_000_000
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", and_decode: bool = False
 ) -> DataFrame:
-    """Add each whole text's `token_ids` and `n_tokens`; columns of those names are replaced.
+    """Add the `token_ids` and `n_tokens` of each text, however long.
 
     The ids are those of the `tokenizers` library without added special tokens, truncation or
     padding. A special token's string in a text becomes its id. A null text is empty and has no ids.
-    Every row stays, repeated ones too, and an empty table stays empty.
+    `and_decode` also adds what `decode_documents` would, without a second Python worker per task.
+
+    Every row stays, repeated ones too, and an empty table stays empty. Columns named like the added
+    ones are replaced.
     """
+    added = StructType.fromDDL("token_ids binary, n_tokens long" + ", decoded string" * and_decode)
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(added)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _slices(batches):
-            yield _as_binary(encode_texts(texts.to_pylist(), vocabulary))
+        for texts in bounded_slices(batches, pc.binary_length, _SLICE_BYTES):
+            ids = encode_texts(texts.to_pylist(), vocabulary)
+            columns = [_as_binary(ids), ids.value_lengths().cast(pa.int64())]
+            if and_decode:
+                columns.append(_decode(ids, vocabulary))
+            yield pa.StructArray.from_arrays(columns, added.names)
 
     text = F.make_valid_utf8(null_to_empty(F.col(text_column)))
-    count = (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long")
-    return docs.withColumn("token_ids", encode(text)).withColumn("n_tokens", count)
+    encoded = pack(docs, encoded=encode(text))
+    return unpack(encoded, {name: F.col("encoded")[name] for name in added.names})
 
 
 def decode_documents(
@@ -57,7 +68,7 @@ def decode_documents(
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for packed in _slices(batches):
+        for packed in bounded_slices(batches, pc.binary_length, _SLICE_BYTES):
             yield _decode(_as_lists(packed), vocabulary)
 
     return encoded.withColumn("decoded", decode(F.coalesce(ids_column, F.lit(b""))))
@@ -139,13 +150,6 @@ def _decode(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for values in batches:
-        slice_numbers = pc.binary_length(values).to_numpy().cumsum() // _SLICE_BYTES
-        _, starts, counts = np.unique(slice_numbers, return_index=True, return_counts=True)
-        yield from map(values.slice, starts, counts)
-
-
 def _concatenate(lists: pa.ListArray, group_offsets: np.ndarray) -> pa.ListArray:
     """One list for each run of lists."""
     return pa.ListArray.from_arrays(lists.offsets.take(group_offsets), lists.values)

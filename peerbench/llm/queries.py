@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peerbench.functions.text import null_to_empty
 from peerbench.llm import recipe
-from peerbench.llm.bpe import decode_documents, encode_documents
+from peerbench.llm.bpe import encode_documents
 from peerbench.llm.columns import hex64
 from peerbench.llm.line_templates import drop_recurring_lines
 from peerbench.llm.neighbours import nearest_neighbours
@@ -76,8 +76,8 @@ def mix_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of their decoded text."""
     vocabulary = Vocabulary.load(recipe.TOKENIZER_FILE)
-    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return encode_documents(docs, vocabulary, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -24,7 +24,7 @@ from tests.llm.support import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, final_plan, frame, rows
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is unset")
 
@@ -91,6 +91,14 @@ def test_odd_rows(spark, name):
     assert rows(decode_documents(encode_documents(docs.limit(0), vocabulary), vocabulary)) == []
 
 
+def test_decoding_along_with_encoding_takes_one_python_step(spark):
+    vocabulary, _ = both(WORD_FILE)
+    docs = frame(spark, enumerate([None, *TRICKY]), DOCUMENTS)
+    at_once = encode_documents(docs, vocabulary, and_decode=True)
+    assert_same_rows(at_once, decode_documents(encode_documents(docs, vocabulary), vocabulary))
+    assert final_plan(at_once).count("encode(") == 1
+
+
 def test_unknown_and_null_ids_are_skipped_in_decoding(spark):
     vocabulary, library = both(WORD_FILE)
     packed = np.array([500, 9_999_999, 600], ID_TYPE).tobytes()
