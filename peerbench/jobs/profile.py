@@ -7,35 +7,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.operators.frames import stack
-from peerbench.parallel import side_by_side
+from peerbench.parallel import side_by_side, together
 from peerbench.plans.model import Model
-from peerbench.profiling.profile import PreparedProfile
+from peerbench.profiling.profile import PreparedProfile, Profile
 from peerbench.sources.store import Store, Version
 
-FINDINGS = (
-    "exclusion_funnel",
-    "feasibility_summary",
-    "value_frequencies",
+_ABOUT_RESULTS = (
     "orphan_keys",
+    "feasibility_summary",
     "key_cardinality",
+    "exclusion_funnel",
     "score_class_counts",
     "score_outliers",
     "out_of_window_events",
     "date_format_profile",
     "dataset_inventory",
+)
+_ABOUT_LISTS = (
+    "value_frequencies",
     "duplicate_keys",
     "duplicate_emails",
     "unmapped_sessions",
     "multi_domain_sessions",
 )
+FINDINGS = _ABOUT_RESULTS + _ABOUT_LISTS
 
 
 def profile_sources(model: Model, store: Store) -> Version:
     """Store each finding as a table of its name. The repeated emails are personal data."""
     draft = store.draft()
-    with closing(PreparedProfile(model)) as profile:
-        finders = {name: getattr(profile, name) for name in FINDINGS}
-        side_by_side(store.spark, lambda name: draft.write(name, finders[name]()), finders)
+
+    def write(profile: Profile, names: tuple[str, ...]) -> None:
+        side_by_side(store.spark, lambda name: draft.write(name, getattr(profile, name)()), names)
+
+    def write_about_results() -> None:
+        with closing(PreparedProfile(model)) as profile:
+            write(profile, _ABOUT_RESULTS)
+
+    together(store.spark, write_about_results, lambda: write(Profile(model), _ABOUT_LISTS))
     return draft.commit()
 
 

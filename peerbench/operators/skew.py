@@ -16,6 +16,8 @@ SAMPLE_SHARE = 0.05
 # A value is hot from one in so many rows on, at the earliest. That bounds what is collected.
 _ONE_IN = 1000
 _SKETCH_GROUPS = 256
+# By default Spark cuts no file into pieces smaller than this.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 Shares = dict[str, dict[str, float]]
 
@@ -86,13 +88,26 @@ def _as_text(key: str) -> Column:
     return null_to_empty(F.col(key).cast("string"))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is worth several tasks, but too small for Spark to split among them.
+
+    For use before costly work on each row. Any other table is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_unsplit = _LEAST_SPLIT_BYTES // 4 < _estimated_bytes(rows) < _LEAST_SPLIT_BYTES * cores // 2
+    return rows.repartition(cores) if is_unsplit else rows
+
+
 def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table is marked for broadcast, or small enough by Spark's own estimate.
 
     PySpark has no accessor for either, so this asks the JVM.
     """
-    query = table._jdf.queryExecution()
-    if query.analyzed().nodeName() == "ResolvedHint":
+    if table._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint":
         return True
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(query.optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(table) <= threshold
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -8,7 +8,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from peerbench.operators.joins import attach_link_counts, identified, lookup
-from peerbench.operators.skew import HotKeys, Shares
+from peerbench.operators.skew import HotKeys, Shares, on_all_cores
 from peerbench.plans import dimensions, fact, mart, staging
 from peerbench.rules import DEFAULT_RULES, Rules
 from peerbench.scratch import checkpoint
@@ -131,7 +131,7 @@ class Model:
     @_table
     def stg_assessment_events(self) -> DataFrame:
         """The staged assessment results."""
-        return staging.stage_events(self.tables["raw_assessment_events"], self.rules)
+        return staging.stage_events(on_all_cores(self.tables["raw_assessment_events"]), self.rules)
 
     @_table
     def dim_learner(self) -> DataFrame:
