@@ -8,7 +8,7 @@ import pytest
 
 from peerbench import Model, Store
 from peerbench.cli import main, named_queries
-from tests.support import frame, learner, rows
+from tests.support import frame, learner, rows, write_sources
 
 EXPORTS = {
     "learners.csv": [
@@ -55,7 +55,12 @@ def test_build_refresh_report_and_export(spark, run, tmp_path, capsys):
     assert file.read_text().splitlines()[1] == first
 
     run("superseded --target @model")
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert Path(folder).parent.name == "mart_learner_competency_progression"
+
+    write_sources(tmp_path / "deliveries", {"roster_updates": enrolment})
+    run("restate --model @model --deliveries @deliveries")
+    assert re.search(r"raw_learners *\|3 *\|4", capsys.readouterr().out)
 
 
 def test_a_stream_takes_its_lookups_and_rules_from_a_stored_model(spark, run, tmp_path):
