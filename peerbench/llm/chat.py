@@ -107,7 +107,8 @@ def format_conversations(
     ends excluded. The loss covers the text of the `loss_roles`, without tags or placeholders.
 
     A conversation is one record, number 0. One of more than `record_bytes` `is_split` between turns
-    into records of about that size, which in ascending order add up to its whole text.
+    into records of about that size, which in ascending order add up to its whole text. A turn is
+    never cut, however long.
 
     Turns go by `turn`, null last, then by role and content; repeated rows are separate turns. A
     null role, text or list of parts is empty, and null is a conversation like any other. A part of

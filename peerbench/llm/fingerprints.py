@@ -76,9 +76,10 @@ def fingerprint_documents(
     scale: int = SCALE,
     shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
-    """Add each row's `sketch`, without a shuffle.
+    """Add the `sketch` of each whole text, however long, without a shuffle.
 
-    Every row stays, repeated ones too. A column that has the sketch's name is replaced.
+    Every row stays, repeated ones too, and an empty table stays empty. A null text has an empty
+    sketch. A column that has the sketch's name is replaced.
     """
     return docs.withColumn(sketch_column, sketch(F.col(text_column), scale, shingle_words))
 

@@ -80,9 +80,10 @@ def mix_sources(
     Null is a source like any other. One without a positive weight gives nothing, and weights listed
     twice add up.
 
-    The same documents and `seed` give the same mix in any row order. Rows equal in id, source and
-    text are one document; ids may be null. Null and blank texts have size 0 and are never taken. An
-    empty table gives an empty mix.
+    The same documents and `seed` give the same mix in any row order; equal finish times go by id.
+    Rows equal in id, source and text are one document, and ids may be null. A text is taken whole
+    or not at all, however long. Null and blank texts have size 0 and are never taken. An empty
+    table gives an empty mix.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("A mix needs at least one epoch, and no negative budget")

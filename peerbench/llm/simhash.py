@@ -39,7 +39,7 @@ _PAIRS_TESTED_IN_JOIN = 256
 
 
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """A text's 64-bit fingerprint: the bits that are set in over half of its shingles' hashes.
+    """A whole text's 64-bit fingerprint: the bits set in over half of its shingles' hashes.
 
     Words lie between ASCII white space and have A to Z lowered. Shingles are joined by spaces and
     hashed with XXH64; repeats count. A shorter text is one shingle; a null or blank one gives 0.

@@ -101,9 +101,9 @@ def score_documents(
 ) -> DataFrame:
     """Add `<category>_probability` for each category, and `rejected`.
 
-    A row is rejected if any category of `reject_from` reaches the probability given there. A null
-    text is scored like an empty one. Every row stays, repeated ones too, and an empty table stays
-    empty. Columns named like the added ones are replaced.
+    A row is rejected if any category of `reject_from` reaches the probability given there. A text
+    is scored whole, however long, and a null one like an empty one. Every row stays, repeated ones
+    too, and an empty table stays empty. Columns named like the added ones are replaced.
     """
     categories = [link.category for link in chain]
     if unknown := reject_from.keys() - set(categories):

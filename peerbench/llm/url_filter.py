@@ -39,8 +39,8 @@ def judge_urls(
     """Every page's id, `host`, `path`, deciding `rule` (null if none fits) and `verdict`.
 
     The host runs from the first `://` to a `/`, `?` or `#`, with A to Z lowered, and the path from
-    there to a `?` or `#`. Nothing else is normalised. A null URL, or one without `://`, has an
-    empty host and path, fits no rule and gets the `default`.
+    there to a `?` or `#`. Nothing else is normalised or cut. A null URL, or one without `://`, has
+    an empty host and path, fits no rule and gets the `default`.
 
     `rules` has the columns `rule` and `verdict`. A rule without a slash fits every path. The
     longest fitting rule wins, then the one with the longer host, then `block`. Rules without a host
