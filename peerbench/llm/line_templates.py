@@ -50,9 +50,10 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Every row without its recurring lines, and with `n_lines` before and `n_dropped`.
 
-    Lines end at LF. A recurring line goes from every document; all others stay exactly as they are,
-    blank ones included. Documents with equal texts count as one, so that copies do not erase each
-    other. A null text stays null and has no lines; a text that loses all lines becomes empty.
+    Lines end at LF and are compared whole, however long. A recurring line goes from every document;
+    all others stay exactly as they are, blank ones included. Documents with equal texts count as
+    one, so that copies do not erase each other. A null text stays null and has no lines; a text
+    that loses all lines becomes empty.
 
     Repeated rows and rows without an id stay, and an empty table stays empty. Other columns pass
     through, but for those named like the two counts, which are replaced.
@@ -161,7 +162,7 @@ def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     fields = shapes.select("*", F.posexplode(tokens).alias("at", "token")).select(
         "shape_id", "n_texts", "at", field
     )
-    constants = measured(
+    constants = (
         count_rows(identified(fields, "field"), "field", name="n_lines", weight="n_texts")
         .where(F.col("n_lines") >= rules.min_documents)
         .select("field", F.lit(1).alias("is_constant"))
