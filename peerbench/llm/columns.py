@@ -49,10 +49,12 @@ def unpack(packed: DataFrame, results: dict[str, Column] | None = None) -> DataF
 
 def document_key(id_column: str, *content: str) -> Column:
     """What tells documents apart even where ids repeat or are null. It sorts by id, null last."""
+    # Every field is nullable, as it is after a trip through Parquet. Otherwise a join with stored
+    # keys would cast this one, and shuffle rows again that are partitioned by it already.
     return F.struct(
-        F.isnull(id_column).alias("lacks_id"),
+        F.when(F.isnull(id_column), True).alias("lacks_id"),
         F.col(id_column).alias("id"),
-        F.xxhash64(*content, *map(F.isnull, content)).alias("content"),
+        F.try_add(F.xxhash64(*content, *map(F.isnull, content)), F.lit(0)).alias("content"),
     )
 
 

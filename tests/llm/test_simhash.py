@@ -17,7 +17,7 @@ from tests.llm.support import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, final_plan, frame, rows
 
 
 def plain_fingerprint(text):
@@ -87,6 +87,7 @@ def test_one_document_of_each_group_stays(spark, as_if_large):
     texts += [f"{article} {ending}" for ending in ("Thanks", "The end")] + [article.upper()]
     kept = drop_near_duplicates(documents(spark, texts))
     assert_same_rows(kept, enumerate(texts[:201]))
+    assert "hashpartitioning(cast(key" not in final_plan(kept)
 
 
 def test_odd_rows(spark):
