@@ -104,7 +104,7 @@ def recurring_lines(
     # A shape is a line once its obvious variables are masked. Each is generalised only once.
     candidates = written(
         lookup(lines, busy_leaves, ["leaf"], "left_semi", HotKeys(lines))
-        .select("key", "line_number", "leaf", _shape(words(F.col("line"))).alias("shape"))
+        .select("key", "line_number", "leaf", _shape(F.split("line", " ")).alias("shape"))
         .withColumn("shape_id", F.xxhash64("shape"))
     )
     shapes = written(
@@ -123,18 +123,23 @@ def recurring_lines(
 
 
 def _route(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: str) -> DataFrame:
-    """Every line that is not blank, with its `leaf`."""
-
-    def leaf(tokens: Column) -> Column:
-        leading = F.transform(F.slice(tokens, 1, rules.leading_tokens), _mask)
-        return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), leading))
+    """Every line that is not blank, with single spaces between its tokens, and its `leaf`.
 
+    This sees the whole corpus, so it counts spaces instead of splitting lines into tokens, and
+    keeps the regular expression for the few lines with other white space.
+    """
     keyed = docs.select(
         document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")
     )
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    routed = compute_once(lines, leaf=with_value(words(F.col("line")), leaf))
-    return routed.where("leaf IS NOT NULL")
+    line = F.col("line")
+    is_untidy = F.greatest(*map(line.contains, ("  ", "\t", "\v", "\f", "\r")))
+    tidy = F.trim(F.when(is_untidy, F.array_join(words(line), " ")).otherwise(line))
+
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    leading = F.transform(F.split(F.substring_index(line, " ", rules.leading_tokens), " "), _mask)
+    filled = compute_once(lines, line=tidy).where(line != "")
+    return compute_once(filled, leaf=F.xxhash64(spaces, leading))
 
 
 def _mask(token: Column) -> Column:

@@ -98,7 +98,7 @@ def test_odd_rows(spark):
         (3, footer): (3, "", 1, 1),
         (None, f"no id\r\n  {footer}\r\n"): (None, "no id\r\n", 3, 1),
         (4, f"{footer}\nfirst"): (4, "first", 2, 1),
-        (4, f"second\n{footer}"): (4, "second", 2, 1),
+        (4, "second\nAll\trights  reserved. "): (4, "second", 2, 1),
         (5, long_line + f"\n{footer}" * 20_000): (5, long_line, 20_001, 20_000),
     }
     docs = frame(spark, [*records, *odd, *odd], DOCUMENTS)
