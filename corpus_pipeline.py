@@ -34,9 +34,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines whose template recurs, and the documents that had no other words.
 
-    Texts that were null or blank before pass unchanged.
+    A long passage stays in the first document that has it, so an article with many near copies is
+    not lost. Texts that were null or blank before pass unchanged.
     """
-    cleaned = drop_recurring_lines(_set_aside(docs))
+    cleaned = drop_recurring_lines(_set_aside(docs), passage_tokens=recipe.PASSAGE_TOKENS)
     return _restore(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)), docs)
 
 

@@ -47,6 +47,7 @@ def drop_recurring_lines(
     rules: TemplateRules = TemplateRules(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    passage_tokens: int | None = None,
 ) -> DataFrame:
     """Every row without its recurring lines, and with `n_lines` before and `n_dropped`.
 
@@ -55,14 +56,19 @@ def drop_recurring_lines(
     one, so that copies do not erase each other. A null text stays null and has no lines; a text
     that loses all lines becomes empty.
 
+    Near copies do erase each other's lines, unless `passage_tokens` is given. A document in which
+    templates of so many tokens in all occur for the first time, by id and line, then keeps those
+    first occurrences. So a reprinted article stays once, while a footer goes from every page.
+
     Repeated rows and rows without an id stay, and an empty table stays empty. Other columns pass
     through, but for those named like the two counts, which are replaced.
     """
-    dropped = (
-        recurring_lines(docs, rules, id_column, text_column)
-        .groupBy("key")
-        .agg(F.collect_set("line_number").alias("dropped"))
-    )
+    recurring = recurring_lines(docs, rules, id_column, text_column)
+    dropped = recurring.groupBy("key").agg(F.collect_set("line_number").alias("dropped"))
+    if passage_tokens is not None:
+        dropped = dropped.join(_first_passages(recurring, passage_tokens), "key", "left").select(
+            "key", F.coalesce(F.array_except("dropped", "spared"), "dropped").alias("dropped")
+        )
     text = F.col("row")[text_column]
     marked = lookup(pack(docs, key=document_key(id_column, text_column)), dropped, ["key"])
 
@@ -122,6 +128,20 @@ def recurring_lines(
     )
 
 
+def _first_passages(recurring: DataFrame, passage_tokens: int) -> DataFrame:
+    """The `key` of each document that is the source of a passage, and its `spared` line numbers."""
+    return (
+        recurring.groupBy("template")
+        .agg(F.min(F.struct("key", "line_number")).alias("first"))
+        .groupBy("first.key")
+        .agg(
+            F.collect_list("first.line_number").alias("spared"),
+            F.sum(F.size(F.split("template", " "))).alias("n_tokens"),
+        )
+        .where(F.col("n_tokens") >= passage_tokens)
+    )
+
+
 def _route(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: str) -> DataFrame:
     """Every line that is not blank, with single spaces between its tokens, and its `leaf`.
 

@@ -22,6 +22,9 @@ URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK,
 # Spam comes first in the chain and informs the toxicity model, but only toxicity rejects.
 REJECT_FROM = {"toxic": 0.5}
 
+# From this length on, recurring text is content rather than boilerplate, and stays in one document.
+PASSAGE_TOKENS = 50
+
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2

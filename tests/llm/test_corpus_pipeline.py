@@ -62,6 +62,14 @@ def test_one_of_each_group_of_copies_stays(outputs):
     assert kept == Counter([*CLEAN, *WITH_FOOTER, 401, None, 500])
 
 
+def test_an_article_with_many_near_copies_stays_once_and_whole(spark):
+    article = "\n".join(prose(600 + line, 25) for line in range(8))
+    reprints = [(n, f"{article}\nReprinted in issue {n}", "a") for n in range(12)]
+    cleaned = corpus_pipeline.remove_boilerplate(spark, frame(spark, reprints, DOCUMENTS), "")
+    kept = corpus_pipeline.remove_near_duplicates(spark, written(cleaned), "")
+    assert rows(kept) == reprints[:1]
+
+
 def test_the_mix_repeats_documents_and_every_use_is_encoded(outputs):
     uses = Counter(number for (number,) in rows(outputs["source_mixing"].select("doc_id")))
     assert max(uses.values()) == 2 and uses.keys() <= texts_of(outputs["simhash_near_dedup"]).keys()

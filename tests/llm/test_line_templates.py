@@ -89,6 +89,24 @@ def test_a_template_in_every_document_with_shuffled_joins(spark, as_if_large):
     assert_same_rows(result.select("doc_id", "text"), enumerate(cleaned_plainly(texts)))
 
 
+def test_a_passage_stays_in_its_first_document_but_footers_and_logs_in_none(spark, as_if_large):
+    passage = "\n".join(prose(100 + line, 10) for line in range(5))
+    too_short = prose(200, 49)
+    # Made-up log output, long but of one template.
+    log = "\n".join(f"10:{minute} INFO request served" for minute in range(30))
+    ids = [None, *range(1, 18)]
+    bodies = {number: prose(number or 0, 8) for number in ids}
+    shared = {number: [passage, too_short, log][at % 3] for at, number in enumerate(ids)}
+    records = [(n, f"{shared[n]}\n{bodies[n]}\n{shared[n]}") for n in ids]
+    docs = frame(spark, [*records, *records, (0, None)], DOCUMENTS).repartition(5)
+
+    result = drop_recurring_lines(docs, passage_tokens=50)
+    wanted = bodies | {3: f"{passage}\n{bodies[3]}"}
+    assert_same_rows(result.select("doc_id", "text"), [*wanted.items(), *wanted.items(), (0, None)])
+    assert not re.search("Python|Arrow|Pandas", final_plan(result))
+    assert rows(drop_recurring_lines(docs.limit(0), passage_tokens=50)) == []
+
+
 def test_odd_rows(spark):
     footer, long_line = "All rights reserved.", prose(99, 100_000)
     records = [(number, f"{prose(number, 5)}\n{footer}") for number in range(10, 15)]
