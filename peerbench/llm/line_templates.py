@@ -5,8 +5,10 @@ Fixed Depth Tree" (2017), restated as aggregations so that no result depends on
 
 1. Tokens that hold a digit, an `@` or `://` are variable from the start.
 2. A line's token count and leading tokens lead to its leaf of the tree.
-3. In a leaf, a token is constant if enough lines have it in that position, else variable too.
-4. A line with its variable tokens replaced by `<*>` is its template.
+3. A core of a line is a part of its tokens, large enough to make all lines that have it similar.
+   A line recurs if enough texts have one of its cores, however frequent its other tokens are.
+4. Each such line joins its most widely held core. A position is constant if all of that core's
+   lines agree in it, and the others are `<*>` in their template.
 
 Most lines end in a leaf that too few documents reach, and are never looked at token by token.
 Everything here is built from Spark's own functions.
@@ -14,13 +16,13 @@ Everything here is built from Spark's own functions.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerbench.llm.columns import document_key, pack, unpack, with_value, words
 from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import compute_once
-from peerbench.operators.joins import identified, lookup, measured
+from peerbench.operators.joins import lookup, measured
 from peerbench.operators.skew import HotKeys
 from peerbench.scratch import written
 
@@ -38,7 +40,7 @@ class TemplateRules:
     # The least share of a line's plain tokens that its template keeps. Below that the line is
     # prose that merely starts like others, and it is not generalised.
     similarity: float = 0.7
-    # So many documents make a template recur, and so many lines make a token constant.
+    # So many documents make a template recur.
     min_documents: int = 5
 
 
@@ -119,13 +121,10 @@ def recurring_lines(
         )
     )
     places = candidates.select("key", "line_number", "shape_id")
-    parsed = written(
-        lookup(places, _generalise(shapes, rules), ["shape_id"], "inner", HotKeys(places))
-    )
-    recurring = _in_enough_texts(parsed, "template_id", rules)
-    return lookup(parsed, recurring, ["template_id"], "left_semi", HotKeys(parsed)).select(
-        "key", "line_number", "template"
-    )
+    cores = written(_cores(shapes, rules).join(_holders(places, rules), "shape_id"))
+    templates = _generalise(written(shapes.join(_recurring_core(cores, rules), "shape_id")))
+    parsed = lookup(places, templates, ["shape_id"], "inner", HotKeys(places))
+    return written(parsed.select("key", "line_number", "template"))
 
 
 def _first_passages(recurring: DataFrame, passage_tokens: int) -> DataFrame:
@@ -180,34 +179,83 @@ def _in_enough_texts(lines: DataFrame, group: str, rules: TemplateRules) -> Data
     return counts.where(F.col("n_texts") >= rules.min_documents).select(group)
 
 
-def _generalise(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The `template` of every shape that has enough constant tokens to recur."""
+def _cores(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The hashed `cores` of every shape that has enough common tokens to recur.
+
+    Trying every subset of the tokens would take exponential time. But the values of fields have a
+    smaller share of their template's lines than its constants, so ranking by frequency sets them
+    apart. A core is all common tokens, or all but any one stretch of that ranking: not only the
+    rarest, because a rare template can share its values with a frequent one in the same leaf.
+    """
     tokens = F.split("shape", " ")
-    field = F.when(F.col("token") != WILDCARD, F.xxhash64("leaf", "at", "token")).alias("field")
-    fields = shapes.select("*", F.posexplode(tokens).alias("at", "token")).select(
-        "shape_id", "n_texts", "at", field
+    needed = F.ceil(F.round(F.size(F.array_remove(tokens, WILDCARD)) * rules.similarity, 9))
+    fields = (
+        compute_once(shapes, needed=needed.cast("int"))
+        .select("shape_id", "leaf", "n_texts", "needed", F.posexplode(tokens).alias("at", "token"))
+        .where(F.col("token") != WILDCARD)
+        .withColumn("field", F.xxhash64("leaf", "at", "token"))
     )
-    constants = (
-        count_rows(identified(fields, "field"), "field", name="n_lines", weight="n_texts")
-        .where(F.col("n_lines") >= rules.min_documents)
-        .select("field", F.lit(1).alias("is_constant"))
+    common = count_rows(fields, "field", name="n_lines", weight="n_texts").where(
+        F.col("n_lines") >= rules.min_documents
     )
-    # One small number per token: it sorts by position, and is odd if the token is constant.
-    mark = 2 * F.col("at") + F.coalesce("is_constant", F.lit(0))
+    # A set of tokens hashes to the XOR of its members, so two running values leave a stretch out.
+    ranking = Window.partitionBy("shape_id").orderBy("n_lines", "at")
+    ranked = F.sort_array(F.collect_list(F.struct("n_lines", "at", "so_far")))
     similar = (
-        lookup(fields.drop("n_texts"), constants, ["field"], hot=HotKeys(fields))
+        lookup(fields, common, ["field"], "inner", HotKeys(fields))
+        .withColumn("so_far", F.bit_xor("field").over(ranking))
+        .groupBy("shape_id", "needed")
+        .agg(F.array_prepend(ranked["so_far"], F.lit(0).cast("long")).alias("running"))
+        .withColumn("spare", F.size("running") - 1 - F.col("needed"))
+        .where(F.col("spare") >= 0)
+    )
+    running, whole = F.col("running"), F.element_at("running", -1)
+    partial = F.transform(
+        F.sequence(F.lit(0), "needed"),
+        lambda start: whole.bitwiseXOR(running[start]).bitwiseXOR(running[start + F.col("spare")]),
+    )
+    return similar.select("shape_id", F.array_union(partial, F.array(whole)).alias("cores"))
+
+
+def _holders(places: DataFrame, rules: TemplateRules) -> DataFrame:
+    """As many of each shape's texts as it takes to tell exactly whether a core recurs."""
+    by_text = Window.partitionBy("shape_id").orderBy("content")
+    return (
+        places.select("shape_id", "key.content")
+        .distinct()
+        .withColumn("number", F.row_number().over(by_text))
+        .where(F.col("number") <= rules.min_documents)
         .groupBy("shape_id")
-        .agg(
-            F.try_divide(F.count("is_constant"), F.count("field")).alias("similarity"),
-            F.sort_array(F.collect_list(mark)).alias("marks"),
-        )
-        .where(F.col("similarity") >= rules.similarity)
+        .agg(F.collect_list("content").alias("holders"))
     )
-    generalised = F.zip_with(
-        tokens, "marks", lambda token, marked: F.when(marked % 2 == 1, token).otherwise(WILDCARD)
+
+
+def _recurring_core(cores: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The most widely held `core` of every shape that has one in enough texts."""
+    members = cores.select("shape_id", "holders", F.explode("cores").alias("core"))
+    recurring = (
+        members.select("core", F.explode("holders").alias("content"))
+        .groupBy("core")
+        .agg(F.count_distinct("content").alias("n_texts"))
+        .where(F.col("n_texts") >= rules.min_documents)
     )
     return (
-        shapes.join(similar, "shape_id")
-        .select("shape_id", F.array_join(generalised, " ").alias("template"))
-        .withColumn("template_id", F.xxhash64("template"))
+        lookup(members, recurring, ["core"], "inner", HotKeys(members))
+        .groupBy("shape_id")
+        .agg(F.max(F.struct("n_texts", "core"))["core"].alias("core"))
+    )
+
+
+def _generalise(shapes: DataFrame) -> DataFrame:
+    """The `template` of every shape: the tokens that all shapes with its `core` agree on."""
+    agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
+    in_order = F.sort_array(F.collect_list(F.struct("at", "token")))["token"]
+    templates = (
+        shapes.select("core", F.posexplode(F.split("shape", " ")).alias("at", "token"))
+        .groupBy("core", "at")
+        .agg(agreed.alias("token"))
+        .groupBy("core")
+        .agg(F.array_join(in_order, " ").alias("template"))
     )
+    members = shapes.select("shape_id", "core")
+    return lookup(members, templates, ["core"], "inner", HotKeys(members)).drop("core")

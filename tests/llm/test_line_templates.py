@@ -1,8 +1,11 @@
 """Template-based line removal against hand-worked cases and a plain version of the tree."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from peerbench.llm import queries
 from peerbench.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_templates
 from tests.llm.support import (
@@ -31,19 +34,22 @@ def cleaned_plainly(texts, rules=TemplateRules()):
     for (leaf, shape), held_by in holders.items():
         support.update({(leaf, *field): len(held_by) for field in enumerate(shape)})
 
-    template_of, template_holders = {}, defaultdict(set)
+    cores_of, core_holders = defaultdict(list), defaultdict(set)
     for (leaf, shape), held_by in holders.items():
-        template = tuple(
-            token if support[leaf, at, token] >= rules.min_documents else "<*>"
-            for at, token in enumerate(shape)
-        )
-        kept, plain = (len(tokens) - tokens.count("<*>") for tokens in (template, shape))
-        if plain and kept / plain >= rules.similarity:
-            template_of[leaf, shape] = template
-            template_holders[template] |= held_by
+        plain = [(leaf, at, token) for at, token in enumerate(shape) if token != "<*>"]
+        common = [field for field in plain if support[field] >= rules.min_documents]
+        common.sort(key=support.get)
+        sizes = [n for n in range(1, len(common) + 1) if n / len(plain) >= rules.similarity]
+        if sizes:
+            spare = len(common) - sizes[0]
+            partial = [common[:start] + common[start + spare :] for start in range(sizes[0] + 1)]
+            cores_of[leaf, shape] = [frozenset(core) for core in (common, *partial)]
+        for core in cores_of[leaf, shape]:
+            core_holders[core] |= held_by
 
     def stays(line):
-        return len(template_holders[template_of.get(shape_of(line))]) < rules.min_documents
+        cores = cores_of[shape_of(line)]
+        return all(len(core_holders[core]) < rules.min_documents for core in cores)
 
     return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
 
@@ -64,6 +70,32 @@ def test_lines_that_differ_in_variable_fields_share_a_template(spark):
     assert_same_rows(drop_recurring_lines(docs), [(n, prose(n, 30) + "\n", 4, 2) for n in range(8)])
 
 
+def bylines(count, place):
+    # Made-up comment headers, from 1,000 first and 1,000 last names.
+    chance, firsts, lasts = random.Random(count), prose(1, 1000).split(), prose(2, 1000).split()
+    names = (f"{chance.choice(firsts)} {chance.choice(lasts)}" for _ in range(count))
+    return [f"Posted by {name} {place}\n{number}" for number, name in enumerate(names)]
+
+
+@pytest.mark.parametrize("count", [100, 5000, 50_000])
+def test_two_word_fields_are_variable_at_any_size(spark, count):
+    docs = documents(spark, bylines(count, "in the general discussion forum"))
+    assert_same_rows(drop_recurring_lines(docs), [(n, str(n), 2, 1) for n in range(count)])
+
+
+def test_rare_templates_are_found_in_the_leaf_of_a_frequent_one(spark):
+    notice = "Posted by mistake and since taken down for good"
+    texts = bylines(20_000, "in the general discussion forum")
+    texts += bylines(6, "on the tiny gardening blog")
+    texts += [f"{notice}\nPosted by {prose(number, 7)}" for number in range(10, 15)]
+    wanted = [
+        ("Posted by <*> <*> in the general discussion forum", 20_000, 20_000),
+        ("Posted by <*> <*> on the tiny gardening blog", 6, 6),
+        (notice, 5, 5),
+    ]
+    assert_same_rows(recurring_templates(documents(spark, texts)), wanted)
+
+
 def test_what_is_not_boilerplate_stays(spark):
     same_start = [f"It was {prose(number, 4)}" for number in range(20)]
     table_rows = [f"{number} {number * 7} {number * 9}" for number in range(20)]
