@@ -11,6 +11,8 @@ Fixed Depth Tree" (2017), restated as aggregations so that no result depends on
    lines agree in it, and the others are `<*>` in their template.
 
 Most lines end in a leaf that too few documents reach, and are never looked at token by token.
+Passages, that is long lines or runs of lines, are compared verbatim by their hashes, whatever their
+leaves, and two texts are enough for one to repeat.
 Everything here is built from Spark's own functions.
 """
 
@@ -24,7 +26,7 @@ from peerbench.operators.entities import count_rows
 from peerbench.operators.frames import compute_once
 from peerbench.operators.joins import lookup, measured
 from peerbench.operators.skew import HotKeys
-from peerbench.scratch import written
+from peerbench.scratch import release, written
 
 WILDCARD = "<*>"
 
@@ -42,6 +44,8 @@ class TemplateRules:
     similarity: float = 0.7
     # So many documents make a template recur.
     min_documents: int = 5
+    # A line or run of lines with more tokens is a passage, which recurs from two texts on.
+    max_short_tokens: int = 50
 
 
 def drop_recurring_lines(
@@ -53,24 +57,33 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Every row without its recurring lines, and with `n_lines` before and `n_dropped`.
 
-    Lines end at LF and are compared whole, however long. A recurring line goes from every document;
-    all others stay exactly as they are, blank ones included. Documents with equal texts count as
-    one, so that copies do not erase each other. A null text stays null and has no lines; a text
-    that loses all lines becomes empty.
+    Lines end at LF and are compared whole, however long. A short line whose template recurs goes
+    from every document, and a long one stays only where it first occurs. A passage, a long line or
+    run of lines that two texts share, goes from all but the first of them by id. All other lines
+    stay exactly as they are, blank ones included, which do not interrupt a run. Documents with
+    equal texts count as one, so that copies do not erase each other. A null text stays null and has
+    no lines; a text that loses all lines becomes empty.
 
-    Near copies do erase each other's lines, unless `passage_tokens` is given. A document in which
-    templates of so many tokens in all occur for the first time, by id and line, then keeps those
-    first occurrences. So a reprinted article stays once, while a footer goes from every page.
+    Near copies that are enough to make templates recur do erase each other's short lines, unless
+    `passage_tokens` is given. A document in which templates of so many tokens in all occur for the
+    first time, by id and line, then keeps those first occurrences. So a reprinted article stays
+    once, while a footer goes from every page.
 
     Repeated rows and rows without an id stay, and an empty table stays empty. Other columns pass
     through, but for those named like the two counts, which are replaced.
     """
-    recurring = recurring_lines(docs, rules, id_column, text_column)
-    dropped = recurring.groupBy("key").agg(F.collect_set("line_number").alias("dropped"))
-    if passage_tokens is not None:
-        dropped = dropped.join(_first_passages(recurring, passage_tokens), "key", "left").select(
-            "key", F.coalesce(F.array_except("dropped", "spared"), "dropped").alias("dropped")
-        )
+    lines = _route(docs, rules, id_column, text_column)
+    outline = written(lines.withColumn("line", F.xxhash64("line")))
+    recurring = _recurring_lines(lines, outline, rules)
+    dropped = (
+        recurring.select("key", "line_number")
+        .unionByName(_repeated_passages(outline, rules))
+        .groupBy("key")
+        .agg(F.collect_set("line_number").alias("dropped"))
+        .join(_first_passages(recurring, rules, passage_tokens), "key", "left")
+        .select("key", F.coalesce(F.array_except("dropped", "spared"), "dropped").alias("dropped"))
+    )
+    release(outline)
     text = F.col("row")[text_column]
     marked = lookup(pack(docs, key=document_key(id_column, text_column)), dropped, ["key"])
 
@@ -95,7 +108,7 @@ def recurring_templates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """What `drop_recurring_lines` would remove: each `template`, its `n_texts` and `n_lines`."""
+    """Each `template` that `drop_recurring_lines` would remove, its `n_texts` and `n_lines`."""
     return (
         recurring_lines(docs, rules, id_column, text_column)
         .groupBy("template")
@@ -106,12 +119,20 @@ def recurring_templates(
 def recurring_lines(
     docs: DataFrame, rules: TemplateRules, id_column: str, text_column: str
 ) -> DataFrame:
-    """The document's `key`, the `line_number` from 0 and the `template` of each recurring line."""
+    """The document's `key`, the `line_number` from 0 and the `template` of each recurring line.
+
+    A line `is_first` if no line before it, by id and number, shares a recurring core with it.
+    """
     lines = _route(docs, rules, id_column, text_column)
-    busy_leaves = measured(_in_enough_texts(lines, "leaf", rules))
+    return _recurring_lines(lines, lines, rules)
+
+
+def _recurring_lines(lines: DataFrame, outline: DataFrame, rules: TemplateRules) -> DataFrame:
+    """`outline` has the same rows as `lines`, and is read where their tokens are not needed."""
+    busy_leaves = measured(_in_enough_texts(outline, "leaf", rules))
     # A shape is a line once its obvious variables are masked. Each is generalised only once.
     candidates = written(
-        lookup(lines, busy_leaves, ["leaf"], "left_semi", HotKeys(lines))
+        lookup(lines, busy_leaves, ["leaf"], "left_semi", HotKeys(outline))
         .select("key", "line_number", "leaf", _shape(F.split("line", " ")).alias("shape"))
         .withColumn("shape_id", F.xxhash64("shape"))
     )
@@ -124,25 +145,66 @@ def recurring_lines(
     cores = written(_cores(shapes, rules).join(_holders(places, rules), "shape_id"))
     templates = _generalise(written(shapes.join(_recurring_core(cores, rules), "shape_id")))
     parsed = lookup(places, templates, ["shape_id"], "inner", HotKeys(places))
-    return written(parsed.select("key", "line_number", "template"))
+    is_first = (F.struct("key", "line_number") == F.col("first")).alias("is_first")
+    return written(parsed.select("key", "line_number", "template", is_first))
 
 
-def _first_passages(recurring: DataFrame, passage_tokens: int) -> DataFrame:
-    """The `key` of each document that is the source of a passage, and its `spared` line numbers."""
-    return (
-        recurring.groupBy("template")
-        .agg(F.min(F.struct("key", "line_number")).alias("first"))
-        .groupBy("first.key")
+def _repeated_passages(outline: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The `key` and `line_number` of the lines in passages that an earlier text has too.
+
+    A shared passage of any length is covered by the shortest passages that start or end at one of
+    its lines, so only those are compared: at most two for each line.
+    """
+    limit = rules.max_short_tokens
+    in_text = Window.partitionBy("key")
+    onwards = in_text.orderBy("start").rangeBetween(0, limit)
+    backwards = in_text.orderBy("end").rangeBetween(-limit, 0)
+
+    def passage(run: Column) -> Column:
+        is_long = F.array_max(run["end"]) - run[0]["start"] > limit
+        digest = F.xxhash64(run["line"]).alias("passage")
+        return F.when(is_long, F.struct(digest, run["line_number"].alias("lines")))
+
+    member = F.struct("line_number", "line", "start", "end")
+    both = F.array(passage(F.col("onwards")), passage(F.col("backwards")))
+    passages = written(
+        outline.select("key", "line_number", "line", "n_tokens")
+        .distinct()
+        .withColumn("end", F.sum("n_tokens").over(in_text.orderBy("line_number")))
+        .withColumn("start", F.col("end") - F.col("n_tokens"))
+        .withColumn("onwards", F.collect_list(member).over(onwards))
+        .withColumn("backwards", F.collect_list(member).over(backwards))
+        .select("key", F.inline(F.array_distinct(F.array_compact(both))))
+    )
+    sources = (
+        passages.groupBy("passage")
         .agg(
-            F.collect_list("first.line_number").alias("spared"),
-            F.sum(F.size(F.split("template", " "))).alias("n_tokens"),
+            F.min("key")["content"].alias("source"),
+            (F.min("key.content") != F.max("key.content")).alias("is_shared"),
         )
-        .where(F.col("n_tokens") >= passage_tokens)
+        .where("is_shared")
+        .drop("is_shared")
+    )
+    return (
+        lookup(passages, sources, ["passage"], "inner", HotKeys(passages))
+        .where(F.col("key.content") != F.col("source"))
+        .select("key", F.explode("lines").alias("line_number"))
     )
 
 
+def _first_passages(
+    recurring: DataFrame, rules: TemplateRules, passage_tokens: int | None
+) -> DataFrame:
+    """The `key` of each document where a template first occurs, and its `spared` line numbers."""
+    n_tokens, number = F.size(F.split("template", " ")), F.col("line_number")
+    spared = F.collect_list(F.when(n_tokens > rules.max_short_tokens, number))
+    if passage_tokens is not None:
+        spared = F.when(F.sum(n_tokens) >= passage_tokens, F.collect_list(number)).otherwise(spared)
+    return recurring.where("is_first").distinct().groupBy("key").agg(spared.alias("spared"))
+
+
 def _route(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: str) -> DataFrame:
-    """Every line that is not blank, with single spaces between its tokens, and its `leaf`.
+    """Every line that is not blank, with single spaces between its `n_tokens`, and its `leaf`.
 
     This sees the whole corpus, so it counts spaces instead of splitting lines into tokens, and
     keeps the regular expression for the few lines with other white space.
@@ -158,7 +220,8 @@ def _route(docs: DataFrame, rules: TemplateRules, id_column: str, text_column: s
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     leading = F.transform(F.split(F.substring_index(line, " ", rules.leading_tokens), " "), _mask)
     filled = compute_once(lines, line=tidy).where(line != "")
-    return compute_once(filled, leaf=F.xxhash64(spaces, leading))
+    counted = compute_once(filled, n_tokens=spaces + 1)
+    return compute_once(counted, leaf=F.xxhash64("n_tokens", leading))
 
 
 def _mask(token: Column) -> Column:
@@ -218,31 +281,33 @@ def _cores(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _holders(places: DataFrame, rules: TemplateRules) -> DataFrame:
-    """As many of each shape's texts as it takes to tell exactly whether a core recurs."""
-    by_text = Window.partitionBy("shape_id").orderBy("content")
+    """Each shape's `first` place, and enough of its texts to tell exactly whether a core recurs."""
+    in_order = Window.partitionBy("shape_id").orderBy("first")
     return (
-        places.select("shape_id", "key.content")
-        .distinct()
-        .withColumn("number", F.row_number().over(by_text))
+        places.groupBy("shape_id", F.col("key.content").alias("content"))
+        .agg(F.min(F.struct("key", "line_number")).alias("first"))
+        .withColumn("number", F.row_number().over(in_order))
         .where(F.col("number") <= rules.min_documents)
         .groupBy("shape_id")
-        .agg(F.collect_list("content").alias("holders"))
+        .agg(F.collect_list("content").alias("holders"), F.min("first").alias("first"))
     )
 
 
 def _recurring_core(cores: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The most widely held `core` of every shape that has one in enough texts."""
-    members = cores.select("shape_id", "holders", F.explode("cores").alias("core"))
+    """Of each shape's cores in enough texts, the most widely held `core` and the `first` place."""
+    members = cores.select("shape_id", "holders", "first", F.explode("cores").alias("core"))
     recurring = (
-        members.select("core", F.explode("holders").alias("content"))
+        members.select("core", "first", F.explode("holders").alias("content"))
         .groupBy("core")
-        .agg(F.count_distinct("content").alias("n_texts"))
+        .agg(F.count_distinct("content").alias("n_texts"), F.min("first").alias("first"))
         .where(F.col("n_texts") >= rules.min_documents)
     )
     return (
-        lookup(members, recurring, ["core"], "inner", HotKeys(members))
+        lookup(members.select("shape_id", "core"), recurring, ["core"], "inner", HotKeys(members))
         .groupBy("shape_id")
-        .agg(F.max(F.struct("n_texts", "core"))["core"].alias("core"))
+        .agg(
+            F.max(F.struct("n_texts", "core"))["core"].alias("core"), F.min("first").alias("first")
+        )
     )
 
 
@@ -257,5 +322,5 @@ def _generalise(shapes: DataFrame) -> DataFrame:
         .groupBy("core")
         .agg(F.array_join(in_order, " ").alias("template"))
     )
-    members = shapes.select("shape_id", "core")
+    members = shapes.select("shape_id", "core", "first")
     return lookup(members, templates, ["core"], "inner", HotKeys(members)).drop("core")

@@ -25,6 +25,22 @@ def shape_of(line):
     return (len(tokens), *masked[:2]), tuple(tokens if set(masked) == {"<*>"} else masked)
 
 
+def repeated_plainly(texts, rules):
+    """Each text's line numbers in long runs that an earlier text has, trying every run."""
+    sources, repeated = {}, defaultdict(set)
+    for text in texts:
+        lines = [re.findall(r"[^ \t-\r]+", line) for line in text.split("\n")]
+        filled = [(at, len(line), " ".join(line)) for at, line in enumerate(lines) if line]
+        for start in range(len(filled)):
+            run, length, numbers = 0, 0, []
+            for at, n_tokens, line in filled[start:]:
+                run, length = hash((run, line)), length + n_tokens
+                numbers.append(at)
+                if length > rules.max_short_tokens and sources.setdefault(run, text) != text:
+                    repeated[text].update(numbers)
+    return repeated
+
+
 def cleaned_plainly(texts, rules=TemplateRules()):
     holders = defaultdict(set)
     for text in texts:
@@ -47,11 +63,19 @@ def cleaned_plainly(texts, rules=TemplateRules()):
         for core in cores_of[leaf, shape]:
             core_holders[core] |= held_by
 
-    def stays(line):
-        cores = cores_of[shape_of(line)]
-        return all(len(core_holders[core]) < rules.min_documents for core in cores)
+    repeated, seen = repeated_plainly(texts, rules), set()
+
+    def stays(text, at, line):
+        leaf, shape = shape_of(line)
+        cores = {c for c in cores_of[leaf, shape] if len(core_holders[c]) >= rules.min_documents}
+        is_spared = len(shape) > rules.max_short_tokens and seen.isdisjoint(cores)
+        seen.update(cores)
+        return at not in repeated[text] and (not cores or is_spared)
 
-    return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
+    return [
+        "\n".join(line for at, line in enumerate(text.split("\n")) if stays(text, at, line))
+        for text in texts
+    ]
 
 
 def noisy_page(number):
@@ -108,7 +132,7 @@ def test_what_is_not_boilerplate_stays(spark):
 
 
 def test_the_sample_documents_match_the_plain_version(spark, small):
-    ids, texts = zip(*sample_rows(small, "documents", ["doc_id", "text"]))
+    ids, texts = zip(*sorted(sample_rows(small, "documents", ["doc_id", "text"])))
     result = queries.texts_without_boilerplate(spark, small)
     assert_same_rows(result.select("doc_id", "text"), zip(ids, cleaned_plainly(texts)))
     assert result.where("n_dropped > 0").count() > 100
@@ -139,6 +163,38 @@ def test_a_passage_stays_in_its_first_document_but_footers_and_logs_in_none(spar
     assert rows(drop_recurring_lines(docs.limit(0), passage_tokens=50)) == []
 
 
+@pytest.mark.parametrize("passage_tokens", [None, 50])
+def test_a_passage_of_two_to_four_texts_stays_in_the_first_only(spark, as_if_large, passage_tokens):
+    run = [prose(300 + line, length) for line, length in enumerate([3, 20, 20, 20, 2])]
+    # What texts share, how many they are, and what the later ones keep of it.
+    cases = [
+        ([prose(200, 51)], 2, []),
+        ([prose(201, 150)], 4, []),
+        ([*run[:2], "", *run[2:]], 3, [""]),
+        ([prose(202, 50)], 4, [prose(202, 50)]),
+        ([prose(203, 25), prose(204, 25)], 2, [prose(203, 25), prose(204, 25)]),
+        (run[::-1], 1, []),
+    ]
+    texts, wanted = [], []
+    for shared, count, left in cases:
+        for kept in [shared, *[left] * (count - 1)]:
+            own = prose(len(texts), 7 + len(texts))
+            texts.append("\n".join([own, *shared, own]))
+            wanted.append(("\n".join([own, *kept, own]), len(shared) - len(kept)))
+
+    docs = documents(spark, texts * 2)
+    result = drop_recurring_lines(docs.union(docs).repartition(5), passage_tokens=passage_tokens)
+    numbered = [(number, *row) for number, row in enumerate(wanted * 2)]
+    assert_same_rows(result.select("doc_id", "text", "n_dropped"), numbered * 2)
+
+
+def test_a_long_line_of_many_texts_stays_once_even_if_edited(spark):
+    line = prose(200, 60)
+    texts = [f"{number}\n{line} {prose(number // 6, 1)}" for number in range(8)]
+    result = drop_recurring_lines(documents(spark, texts)).select("doc_id", "text")
+    assert_same_rows(result, [(0, texts[0]), *((n, str(n)) for n in range(1, 8))])
+
+
 def test_odd_rows(spark):
     footer, long_line = "All rights reserved.", prose(99, 100_000)
     records = [(number, f"{prose(number, 5)}\n{footer}") for number in range(10, 15)]
