@@ -50,12 +50,17 @@ def merge(one: Column, other: Column) -> Column:
     return F.sort_array(F.array_union(one, other))
 
 
-def resemblance(one: Column, other: Column) -> Column:
-    """The estimated share of both texts' shingles that they have in common; 1 if both are empty."""
+def resemblance(one: Column, other: Column, same_text: Column | None = None) -> Column:
+    """The estimated share of both texts' shingles that they have in common.
+
+    Two empty sketches say nothing of their texts, so `same_text` decides between 1 and 0. Pass it
+    wherever texts can be short: without it the sketches are compared as sets, and count as equal.
+    """
     total = F.size(one) + F.size(other)
+    if_empty = F.lit(1.0) if same_text is None else same_text.cast("double")
     return with_value(
         F.size(F.array_intersect(one, other)),
-        lambda shared: F.when(total == 0, 1.0).otherwise(shared / (total - shared)),
+        lambda shared: F.when(total == 0, if_empty).otherwise(shared / (total - shared)),
     )
 
 

@@ -74,6 +74,13 @@ def test_containment_in_a_collection(spark, as_if_large):
     )
 
 
+def test_texts_with_empty_sketches_are_alike_only_if_equal(spark):
+    pairs = frame(spark, [("yes", "yes"), ("yes", "no"), ("", "no")], "one string, other string")
+    one, other = (sketches.sketch(pairs[name], 2**40) for name in pairs.columns)
+    likeness = sketches.resemblance(one, other, pairs.one == pairs.other)
+    assert rows(pairs.select(F.size(one) + F.size(other), likeness)) == [(0, 1), (0, 0), (0, 0)]
+
+
 def test_odd_rows(spark):
     odd = [(1, None), (2, ""), (3, " \n"), (None, "Two  Words"), *[(5, "two\twords")] * 2]
     docs = with_clashing_columns(frame(spark, odd, DOCUMENTS), "sketch")
