@@ -38,7 +38,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def moderate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score documents with a chain fitted on `labels`, where a `quality` of 0 marks spam."""
     categories = labels.select("doc_id", (F.col("quality") == 0).alias("spam"), "toxic")
-    return score_documents(docs, fit_chain(docs, categories, ["spam", "toxic"]), REJECT_FROM)
+    chain = fit_chain(docs, categories, ["spam", "toxic"])
+    return score_documents(docs, chain, REJECT_FROM, whole_text=["spam"])
 
 
 def training_mix(docs: DataFrame) -> Mix:

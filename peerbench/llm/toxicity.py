@@ -31,6 +31,8 @@ _STEM_LENGTHS = (4, 6)
 # weighs more in a short remark than once in a book.
 _HALF_VALUE_COUNT = 2
 _HALF_VALUE_COUNT_PER_WORD = 0.01
+# A few paragraphs. Windows overlap by half, so one of them holds any passage of half that length.
+_WINDOW_WORDS = 200
 _SLICE_HASHES = 1_000_000
 
 
@@ -98,24 +100,33 @@ def score_documents(
     chain: Sequence[Link],
     reject_from: Mapping[str, float],
     text_column: str = "text",
+    whole_text: Sequence[str] = (),
 ) -> DataFrame:
     """Add `<category>_probability` for each category, and `rejected`.
 
     A row is rejected if any category of `reject_from` reaches the probability given there. A text
-    is scored whole, however long, and a null one like an empty one. Every row stays, repeated ones
-    too, and an empty table stays empty. Columns named like the added ones are replaced.
+    is scored whole, however long, and in overlapping windows that cover every word. Each category
+    gets its highest probability, so that a long text does not dilute a harmful passage. Those in
+    `whole_text` describe a text as a whole, like its quality, and get the whole text's probability.
+
+    A null text is scored like an empty one. Every row stays, repeated ones too, and an empty table
+    stays empty. Columns named like the added ones are replaced.
     """
     categories = [link.category for link in chain]
-    if unknown := reject_from.keys() - set(categories):
+    if unknown := {*reject_from, *whole_text} - set(categories):
         raise ValueError(f"The chain has no categories named {sorted(unknown)}")
+    is_whole = [category in whole_text for category in categories]
 
     @F.arrow_udf("array<double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _weigh_all(batches):
+        for bags in bounded_slices(batches, pc.list_value_length, _SLICE_HASHES):
+            windows, firsts = _with_windows(bags)
+            texts = _weigh(windows)
             earlier = np.empty((len(texts), 0))
             for link in chain:
                 earlier = np.column_stack([earlier, link.model.probabilities(texts, earlier)])
-            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(chain), earlier.ravel())
+            chosen = np.where(is_whole, earlier[firsts], np.maximum.reduceat(earlier, firsts))
+            yield pa.ListArray.from_arrays(np.arange(len(bags) + 1) * len(chain), chosen.ravel())
 
     scored = compute_once(pack(docs), scores=predict(_bag_of_hashes(F.col("row")[text_column])))
     scores = {category: F.col("scores")[number] for number, category in enumerate(categories)}
@@ -175,6 +186,19 @@ def _bag_of_hashes(text: Column) -> Column:
     return with_value(F.regexp_extract_all(F.lower(null_to_empty(text)), F.lit(_WORD), 0), hashes)
 
 
+def _with_windows(bags: pa.Array) -> tuple[pa.Array, list[int]]:
+    """Each text's bag followed by the bags of its windows, and where each text's bags begin."""
+    parts, firsts = [], []
+    for bag in bags:
+        hashes = bag.values.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1)
+        firsts.append(len(parts))
+        parts.append(hashes.ravel())
+        if (last := hashes.shape[1] - _WINDOW_WORDS) > 0:
+            starts = [*range(0, last, _WINDOW_WORDS // 2), last]
+            parts += [hashes[:, start : start + _WINDOW_WORDS].ravel() for start in starts]
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]), np.concatenate(parts)), firsts
+
+
 def _weigh_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     return map(_weigh, bounded_slices(batches, pc.list_value_length, _SLICE_HASHES))
 

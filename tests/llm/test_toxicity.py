@@ -83,6 +83,15 @@ def test_the_sample_keeps_its_bounds_in_any_row_order(corpus, fits):
     assert len(fits[-1][0]) == 10
 
 
+def test_a_long_text_does_not_dilute_a_toxic_passage(spark, chain):
+    book, passage = prose(999, 20_050).split(), (INSULTS * 4)[:10]
+    texts = [" ".join(book[:at] + passage + book[at:]) for at in (0, 195, 10_000, len(book))]
+    texts += [prose(999, 100_000) + " SNORKFACE", " ".join(book)]
+    scored = score_documents(documents(spark, texts), chain, {"abuse": 0.5}, whole_text=["insult"])
+    assert rows(scored.select("doc_id", "rejected")) == [(n, n < 5) for n in range(6)]
+    assert scored.where("insult_probability >= 0.5").isEmpty()
+
+
 def test_odd_rows_are_scored(spark, chain):
     at_the_very_end = prose(999, 100_000) + " SNORKFACE" * 1000
     odd = [(1, None), (2, ""), (None, "you grumblewit"), (4, at_the_very_end), (4, at_the_very_end)]
