@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerbench.functions.text import null_to_empty
 from peerbench.operators.entities import count_rows
-from peerbench.operators.frames import stack_named
+from peerbench.operators.frames import stack, stack_named
 from peerbench.plans.staging import learner_key
 from peerbench.rules import DEFAULT_RULES, Rules
 
@@ -52,8 +52,18 @@ def duplicate_attributes(roster: DataFrame, column: str) -> DataFrame:
 
 
 def unknown_keys(counts: DataFrame, known_counts: DataFrame) -> DataFrame:
-    """The key counts of one table for the ids that another table lacks."""
-    return counts.join(known_counts, "normalized_id", "left_anti")
+    """The key counts of one table for the ids that another table lacks.
+
+    Spark would move an anti-join ahead of the counting, and send all rows of an id to one task.
+    """
+    known = known_counts.select("normalized_id", F.lit(True).alias("is_known"))
+    return (
+        stack([counts, known])
+        .groupBy("normalized_id")
+        .agg(F.sum("row_count").alias("row_count"), F.max("is_known").alias("is_known"))
+        .where("is_known IS NULL")
+        .drop("is_known")
+    )
 
 
 def orphan_keys(unknown_learners: DataFrame, unknown_sessions: DataFrame) -> DataFrame:
