@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from peerbench.jobs import restate
 from peerbench.profiling.profile import Profile
 from tests.support import assert_same_rows, final_plan, frame, learner, model_of, rows
 
@@ -59,3 +60,16 @@ def test_results_are_counted_before_their_ids_are_looked_up(spark):
     count = model.source_events.where(F.col("session_id") == "S101").count()
     wanted = frame(spark, [(count,)], "event_count long")
     assert_same_rows(orphans.where("normalized_id = 'S101'").select("event_count"), wanted)
+
+
+def test_a_restatement_leaves_uncorrected_results_in_place(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events = busy_model(spark).source_events.withColumn("event_id", F.expr("nullif(event_id, '7')"))
+    is_voided = F.expr("int(event_id) % 50 <=> 0")
+    voids = events.where(is_voided | F.isnull("event_id")).selectExpr(
+        "*", "1L AS change_id", "timestamp'2025-01-01' AS changed_at", "true AS is_void"
+    )
+    with recorded_stages(spark) as stages:
+        corrected = restate._corrected(events.union(events), voids.union(voids)).toArrow()
+    assert max(shuffled_rows(stages)) < 4000
+    assert_same_rows(corrected, events.union(events).where(~is_voided))
