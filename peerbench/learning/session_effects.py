@@ -6,12 +6,13 @@ sessions' equations are solved, by preconditioned conjugate gradients in the arr
 Chronopoulos and Gear (1989). The unknowns stay in a DataFrame; each step collects three numbers.
 """
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.operators.frames import stack_named
-from peerbench.operators.joins import fits_broadcast, lookup
-from peerbench.operators.skew import HotKeys
+from peerbench.operators.joins import Partitioned
 from peerbench.scratch import checkpoint, release, written
 
 _MAX_STEPS = 1000
@@ -27,7 +28,11 @@ def session_adjusted_scores(
         penalty: The weight of the squared effects, which pulls thin evidence towards the mean.
         tolerance: A guaranteed bound on the relative error of each adjusted score.
     """
-    sittings = _Sittings(eligible, penalty)
+    with closing(_Sittings(eligible, penalty)) as sittings:
+        return _adjust(sittings, tolerance)
+
+
+def _adjust(sittings: "_Sittings", tolerance: float) -> DataFrame:
     sessions = sittings.session_equations()
     # No adjusted score is known before solving, so aim for half the mean and tighten if need be.
     bound = tolerance * sittings.mean / 2
@@ -49,19 +54,26 @@ def session_adjusted_scores(
 
 
 class _Sittings:
-    """How often each learner sat each session: the sparse matrix of the regression."""
+    """How often each learner sat each session: the sparse matrix of the regression.
+
+    It is laid out once by learner and once by session, so a step shuffles only values and sums.
+    """
 
     def __init__(self, eligible: DataFrame, penalty: float):
         self._penalty = penalty
-        self._cells = checkpoint(
+        cells = checkpoint(
             eligible.groupBy("learner_id", "session_id").agg(
                 F.count("*").alias("n"), F.sum("score_pct").alias("total")
             )
         )
-        self._hot = HotKeys(self._cells)
-        self._learners = checkpoint(self._cells.groupBy("learner_id").agg(*_sums()))
+        self._learners = checkpoint(cells.groupBy("learner_id").agg(*_sums()))
         self.mean = self._learners.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
-        self._is_small = {"learner_id": fits_broadcast(self._learners)}
+        self._cells = {key: Partitioned(cells, key) for key in ("learner_id", "session_id")}
+
+    def close(self) -> None:
+        """Free both layouts."""
+        for layout in self._cells.values():
+            layout.close()
 
     def session_equations(self) -> DataFrame:
         """One row per session, at an `effect` of zero.
@@ -74,7 +86,7 @@ class _Sittings:
             (self._excess() / self._diagonal()).alias("own_effect"),
             (self._penalty / self._diagonal()).alias("slack"),
         )
-        sessions = checkpoint(
+        return checkpoint(
             self._spread(learners, "learner_id")
             .groupBy("session_id")
             .agg(
@@ -91,8 +103,6 @@ class _Sittings:
             )
             .drop("explained")
         )
-        self._is_small["session_id"] = fits_broadcast(sessions)
-        return sessions
 
     def echo(self, sessions: DataFrame, value: Column) -> DataFrame:
         """How much of a `value` per session comes back to each session through its learners."""
@@ -118,9 +128,7 @@ class _Sittings:
         )
 
     def _spread(self, values: DataFrame, key: str) -> DataFrame:
-        if self._is_small[key]:
-            return lookup(self._cells, F.broadcast(values), [key], "inner")
-        return lookup(self._cells, values, [key], "inner", self._hot)
+        return self._cells[key].join(values)
 
     def _excess(self) -> Column:
         return F.col("total") - self.mean * F.col("n")

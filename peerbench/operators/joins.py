@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -13,6 +14,9 @@ from peerbench.scratch import checkpoint
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 INLINE_LIMIT = 1000
 
+_LEAST_TASK_ROWS = 50_000
+_MOST_TASK_ROWS = 3_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -48,6 +52,43 @@ def lookup(
     return rows.join(hinted.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+class Partitioned:
+    """A checkpointed table that is shuffled by `key` once, for joins that move only the other side.
+
+    Hot keys are spread over several tasks. A lost partition is made again from the checkpoint.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        slices = HotKeys(rows).slices(key)
+        self._slices = F.lit(1) if slices is None else slices
+        self._keys = [key, "_salt"]
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(2, min(cores, count // _LEAST_TASK_ROWS), math.ceil(count / _MOST_TASK_ROWS))
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), self._slices))
+        self._rows = (
+            self._with_place(salted)
+            .drop(*self._keys)
+            .repartition(tasks, "_place")
+            .sortWithinPartitions("_place")
+            .persist(StorageLevel.DISK_ONLY)
+        )
+        # Spark relies on the partitioning only once it has been made.
+        self._rows.count()
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """The inner join with `table` on the key, where null equals null."""
+        copies = self._with_place(table.withColumn("_salt", _each_below(self._slices)))
+        return self._rows.join(copies.hint("merge"), "_place").drop("_place", "_salt")
+
+    def close(self) -> None:
+        """Free the partitions, once no join will be read again."""
+        self._rows.unpersist()
+
+    def _with_place(self, rows: DataFrame) -> DataFrame:
+        # A null key leaves out the separator, so it differs from an empty one.
+        return rows.withColumn("_place", F.concat_ws(":", *reversed(self._keys)))
+
+
 def identified(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows that have all of `keys`. As a lookup table, they match no null key."""
     return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from peerbench.jobs import restate
+from peerbench.learning import session_effects
+from peerbench.operators import joins
 from peerbench.profiling.profile import Profile
 from tests.support import assert_same_rows, final_plan, frame, learner, model_of, rows
 
@@ -73,3 +75,23 @@ def test_a_restatement_leaves_uncorrected_results_in_place(spark, set_conf):
         corrected = restate._corrected(events.union(events), voids.union(voids)).toArrow()
     assert max(shuffled_rows(stages)) < 4000
     assert_same_rows(corrected, events.union(events).where(~is_voided))
+
+
+def test_the_sittings_are_not_shuffled_again_in_every_step(spark, set_conf, monkeypatch):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    sittings = spark.range(6000).selectExpr(
+        "string(id % 101) AS learner_id", "string(id % 67) AS session_id", "id / 6000 AS score_pct"
+    )
+    with recorded_stages(spark) as stages:
+        assert session_effects.session_adjusted_scores(sittings).count() == 101 + 67
+    assert shuffled_rows(stages).count(6000) == 3
+
+
+def test_a_partitioned_table_joins_hot_null_and_empty_keys(spark):
+    keys = "element_at(array('a', 'a', 'a', '', NULL, 'b'), int(id % 6) + 1) AS key"
+    table = joins.Partitioned(spark.range(30_000).selectExpr("id", keys), "key")
+    values = frame(spark, [("a", 1), ("", 2), (None, 3), ("c", 4)], "key string, value int")
+    counts = table.join(values).groupBy("key", "value").count()
+    assert_same_rows(counts, [("a", 1, 15_000), ("", 2, 5000), (None, 3, 5000)])
+    table.close()
