@@ -47,8 +47,12 @@ def monthly_snapshots(model: Model) -> DataFrame:
 
 def backfill_snapshots(model: Model, store: Store) -> Version:
     """Store the monthly snapshots, one partition per month, in place of those of an earlier run."""
-    draft = store.draft()
-    draft.write(SNAPSHOTS, monthly_snapshots(model), partition_by="month_end")
+    draft, snapshots = store.draft(), monthly_snapshots(model)
+    months = {
+        end: snapshots.where(F.col("month_end") == date_literal(end))
+        for end in month_ends(model.rules)
+    }
+    draft.write_by_date(SNAPSHOTS, "month_end", months)
     return draft.commit()
 
 

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerbench.operators.frames import one_row_each
+from peerbench.operators.frames import named, one_row_each, stack
 from peerbench.plans import mart
 from peerbench.plans.model import Model
-from peerbench.scratch import checkpoint
+from peerbench.scratch import checkpoint, written
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,7 @@ def compare_scenarios(
     """Every pair's status under both scenarios of each comparison, each with its own benchmarks.
 
     A pair's totals for all scenarios share one row until the end, so no mart is joined to another.
+    Each comparison reads those stored rows on its own, so a filter on one skips the others' work.
 
     Args:
         model: Supplies the cohort members, the grid and the rules.
@@ -66,12 +67,12 @@ def compare_scenarios(
     )
 
     def with_status(rows: DataFrame, side: str) -> DataFrame:
-        named = rows.withColumnsRenamed({f"{side}_{name}": name for name in standing(0)})
+        renamed = rows.withColumnsRenamed({f"{side}_{name}": name for name in standing(0)})
         rules = model.rules
         status = mart.progression_status(F.col("min_events"), rules.min_peers, rules.gap_threshold)
-        return mart.peer_gaps(named, benchmarks, group).withColumn("monitor_status", status)
+        return mart.peer_gaps(renamed, benchmarks, group).withColumn("monitor_status", status)
 
-    sides = one_row_each(
+    records = (
         {
             "comparison": number,
             **{f"before_{name}": value for name, value in standing(before).items()},
@@ -80,12 +81,13 @@ def compare_scenarios(
         for number, (before, after) in enumerate(comparisons)
     )
     cells = (
-        mart.fill_grid(model.coverage_grid, pairs)
+        written(mart.fill_grid(model.coverage_grid, pairs))
         if whole_grid
         else pairs.where("competency_domain IS NOT NULL")
     )
     cell = ("learner_id", *mart.PEER_GROUP)
-    halfway = with_status(cells.select(*cell, sides), "before").select(
+    sides = stack(cells.select(*cell, *named(record)) for record in records)
+    halfway = with_status(sides, "before").select(
         *cell,
         "comparison",
         *(f"after_{name}" for name in standing(0)),

@@ -15,6 +15,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,22 @@ class Draft(Version):
         folder = self._save(name, rows, format, partition_by)
         self._tables[name] = TableFiles(rows.schema.jsonValue(), format, [folder])
 
+    def write_by_date(self, name: str, column: str, parts: Mapping[date, DataFrame]) -> None:
+        """Make `parts`, the rows of each date in `column`, the partitions of the whole table.
+
+        Unlike `partition_by`, this does not sort the rows, which spills all of a large table.
+        """
+        path = own_folder(f"{self.store.root}/{name}/")
+
+        def save(day: date) -> None:
+            writer = parts[day].drop(column).write.options(**_OPTIONS["parquet"])
+            writer.parquet(f"{path}/{column}={day}")
+
+        side_by_side(self.store.spark, save, parts)
+        schema = next(iter(parts.values())).schema.jsonValue()
+        folder = path.removeprefix(f"{self.store.root}/")
+        self._tables[name] = TableFiles(schema, "parquet", [folder])
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several whole tables side by side."""
         side_by_side(self.store.spark, lambda name: self.write(name, tables[name]), tables)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from peerbench.insights import history
 from peerbench.jobs import restate
 from peerbench.learning import session_effects
 from peerbench.operators import joins
@@ -95,3 +96,13 @@ def test_a_partitioned_table_joins_hot_null_and_empty_keys(spark):
     counts = table.join(values).groupBy("key", "value").count()
     assert_same_rows(counts, [("a", 1, 15_000), ("", 2, 5000), (None, 3, 5000)])
     table.close()
+
+
+def test_snapshots_are_written_month_by_month(spark, store):
+    model = busy_model(spark, events=2000)
+    with recorded_stages(spark) as stages:
+        stored = history.backfill_snapshots(model, store)[history.SNAPSHOTS]
+    assert max(stage.outputRecords() for stage in stages) == 100
+    assert_same_rows(
+        stored.groupBy("month_end").count(), [(end, 100) for end in history.month_ends(model.rules)]
+    )
