@@ -33,7 +33,8 @@ MAX_FOLDERS = 32
 MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.2
 
-_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# Most bytes of a model are ids, which Snappy hardly shrinks.
+_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": CSV_OPTIONS}
 
 
 @dataclass(frozen=True)

@@ -106,3 +106,11 @@ def test_snapshots_are_written_month_by_month(spark, store):
     assert_same_rows(
         stored.groupBy("month_end").count(), [(end, 100) for end in history.month_ends(model.rules)]
     )
+
+
+def test_stored_results_take_less_room_than_by_default(spark, store, tmp_path):
+    events = busy_model(spark).source_events
+    events.write.parquet(f"{tmp_path}/plain")
+    stored = store.publish({"events": events})
+    assert store.files.size(*stored.folders("events")) < 0.7 * store.files.size(f"{tmp_path}/plain")
+    assert_same_rows(stored["events"], events)
