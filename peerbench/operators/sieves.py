@@ -5,17 +5,22 @@ the others are shuffled. The bits never exceed the broadcast limit; from some te
 they settle ever fewer rows. The rows are read more than once, so they should be stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerbench.operators import joins
+from peerbench.operators.entities import count_rows
 from peerbench.operators.skew import HotKeys, will_be_broadcast
+from peerbench.scratch import written
 
 _BYTES_PER_WORD = 32
 _KEYS_PER_WORD = 6
+# Each has two of four bits set, so different codes laid over each other never give a code.
+_CODES = (0b0011, 0b0101, 0b0110, 0b1001, 0b1010, 0b1100)
+_NO_CODE = 0b1111
 
 
 def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +31,53 @@ def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return cleared.unionByName(checked.where("_is_found IS NULL").drop("_is_found"))
 
 
+def lookup_flags(
+    rows: DataFrame, tables: Mapping[str, DataFrame], hot: HotKeys | None = None
+) -> DataFrame:
+    """Left-join each table on the key that it is listed by, where null equals null.
+
+    A table has one row per key, and its other columns have a few common combinations of values.
+    """
+    flagged = rows
+    for key, table in tables.items():
+        answers = written(joins.lookup(rows.select(key).distinct(), table, [key], shuffled=True))
+        flagged = _attach(flagged, answers, key, hot)
+    return flagged
+
+
+def _attach(rows: DataFrame, answers: DataFrame, key: str, hot: HotKeys | None) -> DataFrame:
+    """Join `answers`, which holds every key of `rows` once.
+
+    Each key sets the code of its answer in a slot chosen by its hash. Where a slot still shows one
+    code, all its keys have that answer.
+    """
+    flags = answers.drop(key).schema
+    kinds = count_rows(answers, *flags.names, name="_keys")
+    common = dict(zip(_CODES, kinds.orderBy(F.desc("_keys")).take(len(_CODES))))
+    own_code, values = F.lit(_NO_CODE), {flag.name: F.lit(None) for flag in flags}
+    for code, kind in common.items():
+        has_kind = F.lit(True)
+        for flag in flags:
+            value = F.lit(kind[flag.name]).cast(flag.dataType)
+            has_kind &= F.col(flag.name).eqNullSafe(value)
+            values[flag.name] = F.when(F.col("_code") == code, value).otherwise(values[flag.name])
+        own_code = F.when(has_kind, code).otherwise(own_code)
+
+    digest = F.xxhash64(key)
+    word = _word(digest, sum(kind["_keys"] for kind in common.values()))
+    place = (4 * F.pmod(digest, F.lit(16))).cast("int")
+    slot = F.call_function("shiftright", F.col("_marks"), place).bitwiseAND(_NO_CODE)
+    coded = (
+        _with_marks(rows, answers, word, _shifted(own_code, place))
+        .withColumn("_code", F.coalesce(slot, F.lit(_NO_CODE)))
+        .drop("_marks")
+    )
+    is_settled = F.col("_code").isin(*_CODES)
+    settled = coded.where(is_settled).withColumns(values).drop("_code")
+    others = coded.where(~is_settled).drop("_code")
+    return settled.unionByName(joins.lookup(others, answers, [key], hot=hot, shuffled=True))
+
+
 def _sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that a Bloom filter of `table` clears, and the others with `_is_found` or null."""
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))

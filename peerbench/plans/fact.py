@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from peerbench.functions.display import as_words
 from peerbench.labels import CoverageReason, DateQuality, ScoreClass
 from peerbench.operators.frames import stack
-from peerbench.operators.joins import flag_orphans, identified, lookup
+from peerbench.operators.joins import fits_broadcast, flag_orphans, identified, lookup
+from peerbench.operators.sieves import lookup_flags
 from peerbench.operators.skew import HotKeys
 from peerbench.rules import DEFAULT_RULES, Rules
 
@@ -30,6 +31,8 @@ FACT_COLUMNS = (
     "use_in_indicator",
 )
 
+_UNKNOWN_SESSION = {"has_orphan_session": True, "competency_crosswalk_count": 0}
+
 
 def is_active(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a learner's status is exactly the active one; null if it is unknown."""
@@ -85,12 +88,26 @@ def flag_events(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the fact's flags to a table or stream of staged events, given the two lookups above."""
-    placed = lookup(staged, sessions, ["session_id"], hot=hot).fillna(
-        {"has_orphan_session": True, "competency_crosswalk_count": 0}
-    )
+    placed = lookup(staged, sessions, ["session_id"], hot=hot).fillna(_UNKNOWN_SESSION)
     return flag_eligible(placed, learners, rules.require_known_session, hot)
 
 
+def flag_stored_events(
+    staged: DataFrame,
+    learners: DataFrame,
+    sessions: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """`flag_events` for events that are cheap to read again, so that few need be shuffled."""
+    if fits_broadcast(learners) and fits_broadcast(sessions):
+        return flag_events(staged, F.broadcast(learners), F.broadcast(sessions), rules)
+    known = identified(learners, "learner_id").withColumn("has_orphan_learner", F.lit(False))
+    flagged = lookup_flags(staged, {"session_id": sessions, "learner_id": known}, hot)
+    placed = flagged.fillna(_UNKNOWN_SESSION | {"has_orphan_learner": True})
+    return _decide_use(placed, rules.require_known_session)
+
+
 def flag_eligible(
     events: DataFrame, learners: DataFrame, listed_only: bool = False, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -98,6 +115,11 @@ def flag_eligible(
 
     `use_in_indicator` is null when everything holds except that the learner's status is unknown.
     """
+    flagged = flag_orphans(events, learners, "learner_id", "has_orphan_learner", hot)
+    return _decide_use(flagged, listed_only)
+
+
+def _decide_use(flagged: DataFrame, listed_only: bool) -> DataFrame:
     eligible = (
         is_scorable()
         & (F.col("competency_crosswalk_count") > 0)
@@ -106,11 +128,7 @@ def flag_eligible(
     )
     if listed_only:
         eligible &= ~F.col("has_orphan_session")
-    return (
-        flag_orphans(events, learners, "learner_id", "has_orphan_learner", hot)
-        .withColumn("use_in_indicator", eligible)
-        .drop("is_benchmarked")
-    )
+    return flagged.withColumn("use_in_indicator", eligible).drop("is_benchmarked")
 
 
 def coverage_reason() -> Column:

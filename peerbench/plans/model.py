@@ -174,7 +174,12 @@ class Model:
     @_table
     def fact_assessment_event(self) -> DataFrame:
         """One row per assessment result."""
-        return self.flag_events(self.stg_assessment_events).select(*fact.FACT_COLUMNS)
+        staged = self.stg_assessment_events
+        if EVENTS not in self.tables:
+            return self.flag_events(staged).select(*fact.FACT_COLUMNS)
+        return fact.flag_stored_events(
+            staged, self.learner_lookup, self.session_lookup, self.rules, self.hot_keys
+        ).select(*fact.FACT_COLUMNS)
 
     @_table
     def cohort_members(self) -> DataFrame:

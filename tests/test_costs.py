@@ -9,6 +9,7 @@ from peerbench.insights import history
 from peerbench.jobs import restate
 from peerbench.learning import session_effects
 from peerbench.operators import joins
+from peerbench.plans.model import EVENTS
 from peerbench.profiling.profile import Profile
 from tests.support import assert_same_rows, final_plan, frame, learner, model_of, rows
 
@@ -114,3 +115,15 @@ def test_stored_results_take_less_room_than_by_default(spark, store, tmp_path):
     stored = store.publish({"events": events})
     assert store.files.size(*stored.folders("events")) < 0.7 * store.files.size(f"{tmp_path}/plain")
     assert_same_rows(stored["events"], events)
+
+
+def test_few_stored_results_are_shuffled_to_get_their_flags(spark, set_conf, monkeypatch, store):
+    model = busy_model(spark)
+    wanted = model.fact.toArrow()
+    stored = model.given(**store.publish({EVENTS: model.stg_assessment_events}))
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 4000)
+    with recorded_stages(spark) as stages:
+        fact = stored.fact.toArrow()
+    assert max(shuffled_rows(stages)) < 4000
+    assert_same_rows(fact, wanted)
