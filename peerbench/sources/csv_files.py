@@ -3,6 +3,7 @@
 Spark's own reader gives a whole file to one task when fields may hold line breaks, takes one kind
 of line end per file and accepts a quote that never closes. So files of every size are read here as
 lines, block by block, and only the lines of a record that spans several are put together again.
+Only those lines and the headers are shuffled.
 """
 
 import re
@@ -20,8 +21,8 @@ from peerbench.functions.csv_text import (
     split_fields,
     unquote,
 )
-from peerbench.operators.frames import compute_once, stack
-from peerbench.operators.joins import broadcast_if_small
+from peerbench.operators.frames import compute_once, named, stack
+from peerbench.operators.joins import broadcast_if_small, fits_broadcast
 from peerbench.scratch import checkpoint
 
 # How files are written: doubled quotes, line breaks inside quotes and untouched padding.
@@ -73,8 +74,9 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     record = F.col("record")
     is_sound = (F.size("split") == len(schema)) & ~has_broken_quotes(record)
     failure = F.raise_error(F.concat(F.lit("Malformed CSV record in "), "file_path"))
+    records = _records(_mark_inner_lines(lines, blocks), blocks, schema.names)
     checked = compute_once(
-        _records(lines, blocks).withColumn("split", split_fields(record)),
+        records.withColumn("split", split_fields(record)),
         fields=F.when(is_sound, F.col("split")).otherwise(failure),
     )
     return checked.select(
@@ -95,6 +97,7 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
 
     A block does not know by itself whether it starts inside a quoted field. So its few lines that
     can open or close one are followed for both cases, and the blocks before it then decide.
+    Those lines are kept as its `turns`, beside its `first_serial` and `last_serial`.
     """
 
     def follow(turns: Column, starts_quoted: bool) -> Column:
@@ -114,6 +117,9 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
             follow(turns, False).alias("if_plain"),
             follow(turns, True).alias("if_quoted"),
             F.min_by("value", F.when(F.col("is_filled"), F.col("serial"))).alias("first_line"),
+            turns.alias("turns"),
+            F.min("serial").alias("first_serial"),
+            F.max("serial").alias("last_serial"),
         )
         .withColumns({"opens": F.col("if_plain.quoted"), "closes": ~F.col("if_quoted.quoted")})
     )
@@ -121,6 +127,9 @@ def _scan_blocks(lines: DataFrame) -> DataFrame:
     actual = F.when(F.col("starts_quoted"), F.col("if_quoted")).otherwise(F.col("if_plain"))
     return _mark_quoted_starts(followed, in_file, F.lit(False)).select(
         *_BLOCK,
+        "turns",
+        "first_serial",
+        "last_serial",
         "starts_quoted",
         (F.sum(actual.opened).over(in_file) - actual.opened).alias("opened_before"),
         F.when(F.count("first_line").over(in_file) == 1, F.col("first_line")).alias("header"),
@@ -159,20 +168,72 @@ def _check_files(blocks: DataFrame, files: list[str], columns: list[str]) -> Non
         raise MalformedCsv(f"A file with the header {', '.join(columns)} is empty or missing")
 
 
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The text of every data `record`, with its `file_path`."""
+def _inner_serials(blocks: DataFrame) -> DataFrame:
+    """The `serial` of every line that lies between two turns and inside a quoted field."""
+    end = F.struct(*named({"serial": F.col("last_serial") + 1, "opens": False, "closes": False}))
+    turns = blocks.select(
+        *_BLOCK,
+        "first_serial",
+        F.col("starts_quoted").alias("block_starts_quoted"),
+        F.inline(F.concat("turns", F.array(end))),
+    )
+    in_block = Window.partitionBy(_BLOCK).orderBy("serial")
+    return (
+        _mark_quoted_starts(turns, in_block, F.col("block_starts_quoted"))
+        .withColumn("start", F.coalesce(F.lag("serial").over(in_block) + 1, "first_serial"))
+        .where("starts_quoted AND start < serial")
+        .select(F.explode(F.sequence("start", F.col("serial") - 1)).alias("serial"))
+    )
+
+
+def _mark_inner_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add `may_be_inner`, which holds at least for every line in the middle of a quoted field.
+
+    Serials change if Spark deals out the blocks anew, so such lines are remembered by their text.
+    If they are too many to broadcast, or the serials have changed already, any line may be one.
+    """
+    serials = checkpoint(_inner_serials(blocks).withColumn("is_inner", F.lit(True)))
+    if serials.isEmpty():
+        return lines.withColumn("may_be_inner", F.lit(False))
+    undecided = lines.withColumn("may_be_inner", F.lit(True))
+    if not fits_broadcast(serials):
+        return undecided
+    digest = F.xxhash64("value")
+    reread = checkpoint(
+        lines.join(F.broadcast(serials), "serial", "left")
+        .groupBy(_BLOCK)
+        .agg(
+            F.min("serial").alias("first_serial"),
+            F.collect_set(F.when(F.col("is_inner"), digest)).alias("digests"),
+        )
+    )
+    if not blocks.join(reread, [*_BLOCK, "first_serial"], "left_anti").isEmpty():
+        return undecided
+    digests = reread.select(F.explode("digests").alias("digest")).distinct()
+    matched = lines.join(F.broadcast(digests), digest == F.col("digest"), "left")
+    return matched.select(*lines.columns, F.isnotnull("digest").alias("may_be_inner"))
+
+
+def _records(lines: DataFrame, blocks: DataFrame, columns: list[str]) -> DataFrame:
+    """The text of every data `record`, with its `file_path`.
+
+    Only the lines that could be a header or part of a longer record are put in order to find out.
+    """
     starts = blocks.select(
         *_BLOCK,
         F.col("starts_quoted").alias("block_starts_quoted"),
         "opened_before",
         F.isnotnull("header").alias("has_header"),
     )
+    located = lines.join(broadcast_if_small(starts), _BLOCK, "left")
+    may_be_part = F.expr("opens OR closes OR may_be_inner OR block_starts_quoted IS NULL")
+    is_doubtful = may_be_part | _mentions(columns)
     unknown_block = F.raise_error("The CSV files or their blocks changed while they were read")
     in_block = Window.partitionBy(_BLOCK).orderBy("serial")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts_quoted, opens = F.col("starts_quoted"), F.col("opens")
     placed = _mark_quoted_starts(
-        lines.join(broadcast_if_small(starts), _BLOCK, "left"),
+        located.where(is_doubtful),
         in_block,
         F.coalesce("block_starts_quoted", unknown_block),
     ).withColumns(
@@ -189,8 +250,17 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         .agg(F.array_join(parts["value"], "\n").alias("value"))
     )
     whole = data.where(F.col("is_filled") & ~is_part)
+    ordinary = located.where(F.col("is_filled") & ~is_doubtful)
     record = _without_line_end(F.col("value")).alias("record")
-    return stack(rows.select("file_path", record) for rows in (whole, joined))
+    return stack(rows.select("file_path", record) for rows in (ordinary, whole, joined))
+
+
+def _mentions(columns: list[str]) -> Column:
+    """Whether a line holds every column's name, however its quotes are written."""
+    found = F.lit(True)
+    for piece in '"'.join(columns).split('"'):
+        found &= F.col("value").contains(piece)
+    return found
 
 
 def _without_line_end(line: Column) -> Column:

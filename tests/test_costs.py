@@ -11,6 +11,8 @@ from peerbench.learning import session_effects
 from peerbench.operators import joins
 from peerbench.plans.model import EVENTS
 from peerbench.profiling.profile import Profile
+from peerbench.sources.csv_files import read_csv
+from peerbench.sources.schemas import SCHEMAS
 from tests.support import assert_same_rows, final_plan, frame, learner, model_of, rows
 
 
@@ -127,3 +129,14 @@ def test_few_stored_results_are_shuffled_to_get_their_flags(spark, set_conf, mon
         fact = stored.fact.toArrow()
     assert max(shuffled_rows(stages)) < 4000
     assert_same_rows(fact, wanted)
+
+
+def test_ordinary_csv_lines_are_not_shuffled(spark, tmp_path):
+    schema = SCHEMAS["raw_competency_crosswalk"]
+    ordinary, note = [(f"S{n}", "PC") for n in range(2000)], "a\n\nS1,PC\nb"
+    lines = map(",".join, [schema.names, *ordinary, ("S", f'"{note}"'), schema.names, *ordinary])
+    (tmp_path / "links.csv").write_text("\n".join(lines))
+    with recorded_stages(spark) as stages:
+        loaded = read_csv(spark, str(tmp_path), schema).toArrow()
+    assert max(shuffled_rows(stages)) < 10
+    assert_same_rows(loaded, [*ordinary, *ordinary, ("S", note), schema.names])
