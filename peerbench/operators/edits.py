@@ -1,11 +1,38 @@
 """Finding texts that are one edit apart, with an equi-join instead of comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_GAPS = 128
 
 
+def may_have_neighbour(texts: DataFrame) -> DataFrame:
+    """Of one column of distinct texts, all that are one edit or swap from another, and a few more.
+
+    Such texts are equal once at most one character is deleted from each. Looking for that shuffles
+    only hashes, once, so it is a cheap first step to finding the pairs. Long texts are all kept.
+    """
+    text, start = F.col(texts.columns[0]), F.col("_start")
+    shortened = F.concat(F.left(text, start), F.substr(text, start + 2))
+    # Deleting any character of a run gives the same text, which must not count twice.
+    starts_run = (start == 0) | (text.substr(start, F.lit(1)) != text.substr(start + 1, F.lit(1)))
+    shared = (
+        texts.where(F.length(text) <= MAX_GAPS)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .where(starts_run)
+        .select(F.xxhash64(shortened).alias("_key"), F.hash(text).alias("_owner"))
+        .withColumn("_texts", F.count("*").over(Window.partitionBy("_key")))
+        .where("_texts > 1")
+        .select("_owner")
+        .distinct()
+    )
+    return (
+        texts.join(shared.hint("merge"), F.hash(text) == F.col("_owner"), "left")
+        .where(F.isnotnull("_owner") | (F.length(text) >= MAX_GAPS))
+        .drop("_owner")
+    )
+
+
 def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs of texts that differ by exactly one inserted, deleted or replaced character.
 

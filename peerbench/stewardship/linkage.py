@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peerbench.functions.numbers import settle
 from peerbench.functions.text import empty_to_null, fold, relabel
-from peerbench.operators.edits import one_edit_apart, one_swap_apart
+from peerbench.operators.edits import may_have_neighbour, one_edit_apart, one_swap_apart
 from peerbench.operators.entities import latest_per_key
 from peerbench.operators.frames import one_row_each, stack_named
 from peerbench.operators.joins import identified, lookup
@@ -138,7 +138,7 @@ def _describe_values(records: DataFrame) -> DataFrame:
     values = checkpoint(identified(stack_named(counted, "field"), "value"))
     coded = values.select("field", _code(F.col("value")).alias("code"), "bearers")
 
-    texts = values.select("value").distinct()
+    texts = checkpoint(may_have_neighbour(values.select("value").distinct()))
     typos = one_edit_apart(texts, texts.toDF("other")).union(one_swap_apart(texts, "other"))
     near = (
         typos.select(_code(F.col("value")).alias("own"), _code(F.col("other")).alias("code"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from peerbench.insights import history
 from peerbench.jobs import restate
 from peerbench.learning import session_effects
-from peerbench.operators import joins
+from peerbench.operators import edits, joins
 from peerbench.plans.model import EVENTS
 from peerbench.profiling.profile import Profile
 from peerbench.sources.csv_files import read_csv
 from peerbench.sources.schemas import SCHEMAS
+from peerbench.stewardship import linkage
 from tests.support import assert_same_rows, final_plan, frame, learner, model_of, rows
 
 
@@ -140,3 +141,19 @@ def test_ordinary_csv_lines_are_not_shuffled(spark, tmp_path):
         loaded = read_csv(spark, str(tmp_path), schema).toArrow()
     assert max(shuffled_rows(stages)) < 10
     assert_same_rows(loaded, [*ordinary, *ordinary, ("S", note), schema.names])
+
+
+def test_values_without_a_typo_are_keyed_only_once(spark):
+    emails = [f"{uuid.uuid5(uuid.NAMESPACE_DNS, str(n)).hex}@example.org" for n in range(300)]
+    roster = model_of(spark, [learner(str(n), email=email) for n, email in enumerate(emails)])
+    with recorded_stages(spark) as stages:
+        assert rows(linkage.fuzzy_learner_linkage(roster.stg_learners)) == []
+    assert sum(shuffled_rows(stages)) < 2 * sum(map(len, emails))
+
+
+def test_every_text_with_a_neighbour_is_kept(spark):
+    long = "z" * edits.MAX_GAPS
+    near = ["", "é", "anna", "ana", "lee", "ele", "cole", "colt", "😀kim", "kim", long[1:], long]
+    near += [long + "pq", long + "qp"]
+    texts = frame(spark, [(text,) for text in [*near, "mississippi", "otto"]], "text string")
+    assert_same_rows(edits.may_have_neighbour(texts), [(text,) for text in near])
