@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from peerbench.jobs import merges
 from peerbench.jobs.build import store_part
 from peerbench.operators.frames import stack
-from peerbench.operators.joins import broadcast_if_small, lookup, measured
+from peerbench.operators.joins import lookup, measured
+from peerbench.operators.sieves import with_keys
 from peerbench.parallel import side_by_side, together
 from peerbench.plans import mart
 from peerbench.plans.fact import FACT_COLUMNS, is_scorable, learner_lookup
@@ -87,15 +88,15 @@ def refreshed_mart(version: Version) -> DataFrame:
 
 def _replaced_results(old: Model, corrected: DataFrame) -> DataFrame:
     """The corrected events that were stored before, with the learners they belonged to."""
-    event_ids = broadcast_if_small(corrected.select("event_id"))
-    replaced = lookup(old.stg_assessment_events, event_ids, ["event_id"], "left_semi", old.hot_keys)
+    replaced = with_keys(old.stg_assessment_events, corrected, ["event_id"])
     return checkpoint(replaced.select(*_FACT_KEY).distinct())
 
 
 def _reflagged_learners(old: Model, updated: DataFrame) -> DataFrame:
     """The updated learners who are new, or whose results gain or lose their place in the mart."""
     now = learner_lookup(updated, old.rules)
-    return measured(lookup(now, old.learner_lookup, now.columns, "left_anti").select("learner_id"))
+    changed = lookup(now, old.learner_lookup, now.columns, "left_anti", shuffled=True)
+    return measured(changed.select("learner_id"))
 
 
 def _flag_affected(new: Model, corrected: DataFrame, learners: DataFrame) -> DataFrame:

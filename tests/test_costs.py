@@ -9,6 +9,7 @@ from peerbench.insights import history
 from peerbench.jobs import restate
 from peerbench.learning import session_effects
 from peerbench.operators import edits, joins
+from peerbench.operators.sieves import with_keys
 from peerbench.plans.model import EVENTS
 from peerbench.profiling.profile import Profile
 from peerbench.sources.csv_files import read_csv
@@ -157,3 +158,21 @@ def test_every_text_with_a_neighbour_is_kept(spark):
     near += [long + "pq", long + "qp"]
     texts = frame(spark, [(text,) for text in [*near, "mississippi", "otto"]], "text string")
     assert_same_rows(edits.may_have_neighbour(texts), [(text,) for text in near])
+
+
+def test_the_keys_of_a_large_patch_do_not_pass_through_a_broadcast(spark, set_conf, store):
+    events = busy_model(spark).source_events.withColumn("event_id", F.expr("nullif(event_id, '0')"))
+    is_patched = F.expr("coalesce(int(event_id), 0) % 10 = 0")
+    patch = events.where(is_patched).withColumn("score", F.lit("regraded"))
+    draft = store.draft()
+    draft.write("events", events)
+    draft.upsert("events", patch.union(patch), ["event_id"])
+    # The patch exceeds this limit, but Spark's estimate of its key column does not.
+    limit = store.files.size(draft.folders("events")[-1]) // 2
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+    broadcasts = [line for line in final_plan(draft["events"]).splitlines() if "HashedRel" in line]
+    assert broadcasts and not any("string" in line for line in broadcasts)
+    assert_same_rows(draft["events"], events.where(~is_patched).union(patch).union(patch))
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(with_keys(events, patch.union(patch), ["event_id"]), events.where(is_patched))
