@@ -12,6 +12,8 @@ from peerbench.functions.text import null_to_empty, relabel
 # A table of fewer rows cannot overload a task.
 MIN_ROWS = 10_000
 SAMPLE_SHARE = 0.05
+# How much of the compressed input files one task of a fine-grained aggregation is given.
+GROUPING_TASK_BYTES = 6 * 1024 * 1024
 
 # A value is hot from one in so many rows on, at the earliest. That bounds what is collected.
 _ONE_IN = 1000
@@ -98,6 +100,29 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_unsplit else rows
 
 
+def dealt_by(rows: DataFrame, key: str, spread_by: Column, hot: HotKeys | None = None) -> DataFrame:
+    """Prepare an aggregation by `key`, `_lane` and more, where nearby rows rarely share a group.
+
+    It would hold nearly all rows of a file split in memory. So large files are dealt out by key to
+    as many tasks as keep that bounded. The rows of a hot key differ in `_lane` by `spread_by`.
+    """
+    tasks = math.ceil(_file_bytes(rows) / GROUPING_TASK_BYTES)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.withColumn("_lane", F.lit(0))
+    slices = hot.slices(key) if hot else None
+    if slices is None:
+        return rows.repartition(tasks, key).withColumn("_lane", F.lit(0))
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), slices))
+    return laned.repartition(tasks, key, "_lane")
+
+
+def _file_bytes(table: DataFrame) -> int:
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    files = (scan.relation() for scan in scans if scan.nodeName() == "LogicalRelation")
+    return sum(f.sizeInBytes() for f in files if f.getClass().getSimpleName() == "HadoopFsRelation")
+
+
 def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table is marked for broadcast, or small enough by Spark's own estimate.
 

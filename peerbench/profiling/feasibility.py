@@ -12,7 +12,7 @@ from peerbench.labels import CoverageReason, Screening
 from peerbench.operators.entities import count_rows
 from peerbench.operators.joins import lookup
 from peerbench.operators.ranking import rank_labels
-from peerbench.operators.skew import HotKeys
+from peerbench.operators.skew import HotKeys, dealt_by
 from peerbench.plans.fact import coverage_reason, has_valid_score, is_active
 from peerbench.plans.mart import spread_over_domains
 from peerbench.rules import DEFAULT_RULES, Rules
@@ -43,17 +43,20 @@ def tally_events(
 ) -> DataFrame:
     """The screened results, counted per learner, domain and score class for several findings.
 
-    `row_count` counts a result in each of its domains, and `events` in only one of them.
+    `row_count` counts a result in each of its domains, and `events` in only one of them. The counts
+    of a learner with very many results may be spread over several rows.
     """
     session = {"session_id": null_to_empty(F.col("session_id"))}
     domains = links.select("session_id", "competency_domain").withColumns(session)
     is_linked = F.when(F.isnotnull("weight"), True).alias("is_linked")
+    spread = spread_over_domains(events.withColumns(session), domains, hot)
     counts = (
-        spread_over_domains(events.withColumns(session), domains, hot)
-        .groupBy("learner_id", "competency_domain", is_linked, "score_quality_status")
+        dealt_by(spread, "learner_id", F.struct("session_id", "score_pct"), hot)
+        .groupBy("learner_id", "_lane", "competency_domain", is_linked, "score_quality_status")
         .agg(F.count("*").alias("row_count"), F.count_if("is_first").alias("events"))
+        .drop("_lane")
     )
-    return lookup(counts, _enrolment(roster, rules), ["learner_id"]).select(
+    return lookup(counts, _enrolment(roster, rules), ["learner_id"], shuffled=True).select(
         *counts.columns, _outcome().alias("profile_outcome")
     )
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from peerbench.insights import history
 from peerbench.jobs import restate
 from peerbench.learning import session_effects
-from peerbench.operators import edits, joins
+from peerbench.operators import edits, joins, skew
 from peerbench.operators.sieves import with_keys
 from peerbench.plans.model import EVENTS
-from peerbench.profiling.profile import Profile
+from peerbench.profiling import feasibility
+from peerbench.profiling.profile import PreparedProfile, Profile
 from peerbench.sources.csv_files import read_csv
 from peerbench.sources.schemas import SCHEMAS
 from peerbench.stewardship import linkage
@@ -176,3 +177,31 @@ def test_the_keys_of_a_large_patch_do_not_pass_through_a_broadcast(spark, set_co
 
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_same_rows(with_keys(events, patch.union(patch), ["event_id"]), events.where(is_patched))
+
+
+def model_in_a_large_file(spark, store, monkeypatch):
+    """Staged results, half of them one learner's, in a file that is worth many tasks."""
+    model = busy_model(spark)
+    hot_learner = F.expr("if(int(event_id) % 2 = 0, 'LR0000', learner_id)")
+    staged = model.stg_assessment_events.withColumn("learner_id", hot_learner)
+    stored = store.publish({EVENTS: staged})
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    task_bytes = store.files.size(*stored.folders(EVENTS)) // tasks
+    monkeypatch.setattr(skew, "GROUPING_TASK_BYTES", task_bytes)
+    return model.given(**stored)
+
+
+def assert_grouped_where_dealt(result):
+    """No shuffle lies between the one by learner and lane and the aggregation that ends there."""
+    steps = final_plan(result).splitlines()
+    (dealing,) = [n for n, step in enumerate(steps) if "_lane" in step and "Exchange" in step]
+    assert "REPARTITION_BY_NUM" in steps[dealing] and "Aggregate" not in steps[dealing + 1]
+
+
+def test_the_profile_does_not_tally_a_whole_file_in_one_task(spark, store, monkeypatch):
+    model = model_in_a_large_file(spark, store, monkeypatch)
+    tables = (model.stg_assessment_events, model.stg_learners, model.stg_competency_crosswalk)
+    assert_grouped_where_dealt(feasibility.tally_events(*tables, hot=model.hot_keys))
+    prepared, plain = PreparedProfile(model), Profile(model)
+    assert_same_rows(prepared.exclusion_funnel(), plain.exclusion_funnel())
+    assert_same_rows(prepared.feasibility_summary(), plain.feasibility_summary())
