@@ -9,6 +9,7 @@ from peerbench.functions.dates import date_literal
 from peerbench.functions.numbers import settle
 from peerbench.insights.scenarios import Scenario, compare_scenarios
 from peerbench.operators.entities import count_rows
+from peerbench.operators.skew import dealt_by
 from peerbench.plans import mart
 from peerbench.plans.model import Model
 from peerbench.rules import Rules
@@ -78,7 +79,8 @@ def learner_score_trends(model: Model, min_dates: int = 3) -> DataFrame:
         "latest_score_pct": F.max_by(total / count, day),
     }
 
-    daily = mart.pair_totals(model.weighed_events, day)
+    dealt = dealt_by(model.weighed_events, "learner_id", day, model.hot_keys)
+    daily = mart.pair_totals(dealt, day, "_lane")
     return (
         model.scored_pairs_from(mart.add_totals(daily, **trend))
         .where("slope_per_30_days IS NOT NULL")

@@ -10,6 +10,7 @@ from peerbench.jobs import restate
 from peerbench.learning import session_effects
 from peerbench.operators import edits, joins, skew
 from peerbench.operators.sieves import with_keys
+from peerbench.plans import mart
 from peerbench.plans.model import EVENTS
 from peerbench.profiling import feasibility
 from peerbench.profiling.profile import PreparedProfile, Profile
@@ -205,3 +206,18 @@ def test_the_profile_does_not_tally_a_whole_file_in_one_task(spark, store, monke
     prepared, plain = PreparedProfile(model), Profile(model)
     assert_same_rows(prepared.exclusion_funnel(), plain.exclusion_funnel())
     assert_same_rows(prepared.feasibility_summary(), plain.feasibility_summary())
+
+
+def test_trends_do_not_total_the_days_of_a_whole_file_in_one_task(spark, store, monkeypatch):
+    with monkeypatch.context() as scaled:
+        model = model_in_a_large_file(spark, store, scaled)
+        totals, add_up = [], mart.pair_totals
+
+        def recording(*arguments):
+            totals.append(add_up(*arguments))
+            return totals[-1]
+
+        scaled.setattr(mart, "pair_totals", recording)
+        trends = history.learner_score_trends(model)
+    assert_grouped_where_dealt(*totals)
+    assert_same_rows(trends, history.learner_score_trends(model))
